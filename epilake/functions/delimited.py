@@ -24,11 +24,21 @@ _QUOTED_FIELD = rf'(?s)^"({_INSIDE_QUOTES})"(.*)'
 _ANY_DELIMITER = "".join(DELIMITERS)
 
 
-def decode_text(content: Column, file_path: Column) -> Column:
-    """A file's UTF-8 text without byte-order mark and leading empty lines. Other bytes fail the job by name."""
-    text = content.cast("string")
+def checked_utf8(text: Column, file_path: Column) -> Column:
+    """Pass text through, but fail the job, naming the file, if it is not valid UTF-8."""
     unreadable = F.raise_error(F.format_string("Cannot read %s: it is neither a workbook nor UTF-8 text", file_path))
-    return F.when(~F.is_valid_utf8(text), unreadable).otherwise(F.regexp_replace(text, r"^\x{FEFF}?(?:\r?\n)*+", ""))
+    return F.when(~F.is_valid_utf8(text), unreadable).otherwise(text)
+
+
+def decode_text(content: Column, file_path: Column) -> Column:
+    """A file's text without byte-order mark and leading empty lines."""
+    return F.regexp_replace(checked_utf8(content.cast("string"), file_path), r"^\x{FEFF}?(?:\r?\n)*+", "")
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open, under any of the delimiters."""
+    closed_field = f'(?:{_QUOTED}|(?!"))[^{_ANY_DELIMITER}]*+[{_ANY_DELIMITER}]'
+    return line.rlike(rf'^(?:{closed_field})*+"{_INSIDE_QUOTES}\z')
 
 
 def sniff_delimiter(text: Column) -> Column:

@@ -62,35 +62,49 @@ def _shape(pace: np.ndarray, midpoint: np.ndarray, days: np.ndarray) -> np.ndarr
     return 1 / (1 + np.exp(np.minimum(-pace[:, None] * (days - midpoint[:, None]), 100)))
 
 
+def _best_ceiling(overlap: np.ndarray, size: np.ndarray) -> np.ndarray:
+    return np.clip(overlap / size, LOWER_BOUNDS[0], UPPER_BOUNDS[0])
+
+
 def _best_trials(days: np.ndarray, coverage: np.ndarray, reported: np.ndarray) -> np.ndarray:
     """Try a grid of paces and midpoints. For each, the best ceiling follows in closed form."""
     paces, midpoints = (axis.ravel() for axis in np.meshgrid(_TRIAL_PACES, _TRIAL_MIDPOINTS))
     shapes = _shape(paces, midpoints, days)
     overlap, size = coverage @ shapes.T, reported @ np.square(shapes).T
-    ceilings = np.clip(overlap / size, LOWER_BOUNDS[0], UPPER_BOUNDS[0])
+    ceilings = _best_ceiling(overlap, size)
     best = np.argmin(ceilings * (ceilings * size - 2 * overlap), axis=1)
     return np.column_stack([ceilings[np.arange(len(best)), best], paces[best], midpoints[best]])
 
 
-def _refine(curves: np.ndarray, days: np.ndarray, coverage: np.ndarray, reported: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Levenberg-Marquardt steps within the bounds. A step is kept only where it lowers the squared error."""
-
-    def squared_error(trial: np.ndarray) -> np.ndarray:
-        return np.square(coverage - trial[:, :1] * _shape(trial[:, 1], trial[:, 2], days) * reported).sum(axis=1)
+def _refine(
+    curves: np.ndarray, days: np.ndarray, coverage: np.ndarray, reported: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Levenberg-Marquardt steps within the bounds, each followed by the best ceiling for its pace and midpoint.
 
-    error, damping = squared_error(curves), np.full(len(curves), 1e-3)
+    A step is kept only where it lowers the squared error, which is returned with the curves.
+    """
+    trial, error, damping = curves, np.full(len(curves), np.inf), np.full(len(curves), 1e-3)
+    shape = np.zeros_like(coverage)
     for _ in range(_REFINING_STEPS):
-        ceiling, pace, midpoint = np.hsplit(curves, 3)
-        shape = _shape(pace[:, 0], midpoint[:, 0], days) * reported
-        steepness = ceiling * shape * (1 - shape)
-        slopes = np.stack([shape, steepness * (days - midpoint), -steepness * pace], axis=1)
-        pull = (slopes @ (coverage - ceiling * shape)[:, :, None])[:, :, 0]
-        free = np.where(pull < 0, curves > LOWER_BOUNDS, curves < UPPER_BOUNDS)
-        curvature = slopes @ slopes.transpose(0, 2, 1) * free[:, :, None] * free[:, None, :]
-        damped = curvature + np.eye(3) * (curvature * damping[:, None, None] + 1e-12)
-        trial = np.clip(curves + np.linalg.solve(damped, (pull * free)[:, :, None])[:, :, 0], LOWER_BOUNDS, UPPER_BOUNDS)
-        trial_error = squared_error(trial)
+        trial_shape = _shape(trial[:, 1], trial[:, 2], days) * reported
+        trial[:, 0] = _best_ceiling((trial_shape * coverage).sum(axis=1), np.square(trial_shape).sum(axis=1))
+        trial_error = np.square(coverage - trial[:, :1] * trial_shape).sum(axis=1)
         better = trial_error < error
-        curves, error = np.where(better[:, None], trial, curves), np.where(better, trial_error, error)
+        curves[better], shape[better], error[better] = trial[better], trial_shape[better], trial_error[better]
         damping = np.clip(np.where(better, damping / 5, damping * 4), 1e-9, 1e9)
+        trial = np.clip(curves + _step(curves, shape, days, coverage, damping), LOWER_BOUNDS, UPPER_BOUNDS)
     return curves, error
+
+
+def _step(
+    curves: np.ndarray, shape: np.ndarray, days: np.ndarray, coverage: np.ndarray, damping: np.ndarray
+) -> np.ndarray:
+    """A damped Gauss-Newton step, in which a parameter that presses against its bound stays where it is."""
+    ceiling, pace, midpoint = np.hsplit(curves, 3)
+    steepness = ceiling * shape * (1 - shape)
+    slopes = np.stack([shape, steepness * (days - midpoint), -steepness * pace], axis=1)
+    pull = (slopes @ (coverage - ceiling * shape)[:, :, None])[:, :, 0]
+    free = np.where(pull < 0, curves > LOWER_BOUNDS, curves < UPPER_BOUNDS)
+    curvature = slopes @ slopes.transpose(0, 2, 1) * free[:, :, None] * free[:, None, :]
+    damped = curvature + np.eye(3) * (curvature * damping[:, None, None] + 1e-12)
+    return np.linalg.solve(damped, (pull * free)[:, :, None])[:, :, 0]

@@ -33,7 +33,8 @@ def peer_groups(countries: DataFrame, k: int = 4, features: Sequence[str] = PEER
     """
     real = countries.where(~F.col("iso_code").startswith(AGGREGATE_PREFIX)).select("iso_code", *features).dropna()
     points = standardize(materialize(real, "peers"), features).withColumn("features", array_to_vector(F.array(*features)))
-    if points.isEmpty():
+    if points.where(F.exists(F.array(*features), lambda value: value != 0)).isEmpty():
+        # MLlib needs at least two distinct points.
         return points.select("iso_code", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
 
     def fit(seed: int):

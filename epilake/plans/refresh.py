@@ -11,19 +11,21 @@ from epilake.plans.gold import build_gold
 from epilake.plans.silver import build_silver
 from epilake.session import run_together
 from epilake.sources.tables import TableSource
+from epilake.storage import files
 from epilake.storage.layers import Layer, Warehouse
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class _LandedSoFar:
-    """Bronze, where a table for which no file has ever landed is empty."""
+class LandedSoFar:
+    """Bronze, where a table for which no file has ever landed is empty. A half-written table is still an error."""
 
     bronze: Layer
 
     def read(self, table: str) -> DataFrame:
-        if self.bronze.holds(table):
+        """The rows of a bronze table."""
+        if self.bronze.holds(table) or files.exists(self.bronze.spark, self.bronze.path(table)):
             return self.bronze.read(table)
         logger.warning("No file has landed for %s yet, so its silver table will be empty", table)
         return literal_rows(self.bronze.spark, [], "iso_code string")
@@ -45,4 +47,4 @@ def refresh_from_landing(landed: DataFrame, payloads: DataFrame, warehouse: Ware
     staging, bronze = warehouse.staging, warehouse.bronze
     loads = (lambda: ingest_files(landed, staging, bronze), lambda: ingest_feed(payloads, staging, bronze))
     run_together(bronze.spark, lambda load: load(), loads)
-    refresh_from_bronze(_LandedSoFar(bronze), warehouse.silver, warehouse.gold)
+    refresh_from_bronze(LandedSoFar(bronze), warehouse.silver, warehouse.gold)

@@ -4,8 +4,8 @@ SELECT
     column_no,
     upper(column_name) AS column_name,
     CASE stored_type WHEN 'varchar' THEN 'string' WHEN 'bigint' THEN 'double' ELSE stored_type END AS bronze_type,
-    count(*) AS n_rows,
-    count(*) FILTER (cell IS NULL OR stored_type = 'double' AND cell LIKE '%nan') AS n_nulls
+    count(source_cells.column_name) AS n_rows,
+    count(source_cells.column_name) FILTER (cell IS NULL OR stored_type = 'double' AND cell LIKE '%nan') AS n_nulls
 FROM source_columns
-JOIN source_cells USING (table_name, column_name)
+LEFT JOIN source_cells USING (table_name, column_name)
 GROUP BY ALL

@@ -17,6 +17,9 @@ TEXT_EXTENSIONS = ("csv", "CSV")
 WORKBOOK_EXTENSIONS = ("xlsx", "XLSX", "xls", "XLS")
 ZIP_SIGNATURE = b"PK\x03\x04"
 
+# CSV files above this size are ingested split by split instead of whole.
+LARGE_TEXT_BYTES = 16 * 2**20
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _FILE_IN_DROP = r"^[^/]*/([^./][^/]*)\.([^./]+)\z"
 
@@ -25,13 +28,17 @@ class NothingToLoadError(ValueError):
     """A load found no input, which usually means a wrong path."""
 
 
-def read_drops(spark: SparkSession, folders: str, streaming: bool = False) -> DataFrame:
+def read_drops(
+    spark: SparkSession, folders: str, streaming: bool = False, large_bytes: int = LARGE_TEXT_BYTES
+) -> DataFrame:
     """The files in a drop folder, or in all folders matching a glob such as ``landing/*``.
 
+    A CSV file above ``large_bytes`` also has its URI in ``large_source``, so that ingestion need not load it whole.
     Spark lists neither empty files nor those whose name starts with a dot or an underscore.
     """
     folders = files.absolute(spark, folders)
     reader = spark.readStream.schema(_BINARY_FILE_SCHEMA) if streaming else spark.read
+    is_large = (F.col("_metadata.file_size") > large_bytes) & F.lower("_metadata.file_name").endswith(".csv")
     return (
         reader.format("binaryFile")
         .option("recursiveFileLookup", True)
@@ -40,6 +47,7 @@ def read_drops(spark: SparkSession, folders: str, streaming: bool = False) -> Da
             F.regexp_replace("path", f"^(?:[^/]*/){{{folders.count('/')}}}", "").alias("file_path"),
             F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
             "content",
+            F.when(is_large, F.col("_metadata.file_path")).alias("large_source"),
         )
     )
 

@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from epilake.functions import delimited
 from epilake.functions.headers import bronze_names, staged_name
+from epilake.operators.joins import join_skewed
 from epilake.sources import xlsx
-from epilake.sources.workbooks import open_workbooks, text_files_only
+from epilake.sources.large_text import record_texts
+from epilake.sources.workbooks import open_workbooks, text_files_only, unopened_columns
+from epilake.storage.scratch import materialize
 
+_LAYOUT = ("file_path", "table_name", "delimiter", "header", "names")
 _ALL_ITEMS = 2**30
 
 
@@ -20,9 +24,16 @@ def read_records(files: DataFrame) -> DataFrame:
     """One row per kept record of the accepted files.
 
     ``values`` holds its texts by column, ``kinds`` a workbook's cell kinds, and ``header`` and ``names`` the file's
-    headers as written and as bronze names. A file without records has one row whose ``row_no`` is null.
+    headers as written and as bronze names. A row whose ``row_no`` is null is no record; it stands for a header, so
+    that a file without records is still seen. In large text files, ``row_no`` rises but may skip.
     """
-    return _explode_records(_resolve_layout(open_workbooks(files)))
+    if "large_source" not in files.columns:
+        return _explode_records(_resolve_layout(open_workbooks(files)))
+    is_large = F.col("large_source").isNotNull()
+    records = read_records(files.where(~is_large).drop("large_source"))
+    large = files.where(is_large).select(F.col("large_source").alias("source"), "file_path", "table_name")
+    sources = [file.source for file in large.select("source").collect()]
+    return records.unionByName(_large_records(large, record_texts(files.sparkSession, sources))) if sources else records
 
 
 def value_at(position: Column) -> Column:
@@ -106,12 +117,25 @@ def _resolve_layout(blocks: DataFrame, unglue: bool = True) -> DataFrame:
 def _explode_records(layouts: DataFrame) -> DataFrame:
     row, delimiter = F.col("row"), F.col("delimiter")
     values = F.when(delimiter.isNull(), row["values"]).otherwise(delimited.split_fields(_line_of(row), delimiter))
-    described = ("file_path", "table_name", "delimiter", "header", "names")
-    return layouts.select(*described, "first_row", F.posexplode_outer("rows").alias("offset", "row")).select(
-        *described, (F.col("first_row") + F.col("offset")).alias("row_no"), values.alias("values"), "row.kinds"
+    return layouts.select(*_LAYOUT, "first_row", F.posexplode_outer("rows").alias("offset", "row")).select(
+        *_LAYOUT, (F.col("first_row") + F.col("offset")).alias("row_no"), values.alias("values"), "row.kinds"
     )
 
 
+def _large_records(large: DataFrame, texts: DataFrame) -> DataFrame:
+    """Take each file's layout from its first record, and split the other records by it."""
+    texts = materialize(texts, "record_texts")
+    first = texts.groupBy("source").agg(F.min("record_no").alias("record_no"))
+    heads = large.join(texts.join(first, ["source", "record_no"]), "source", "left")
+    heads = heads.withColumnsRenamed({"text": "content", "record_no": "header_no"}).withColumns(unopened_columns())
+    layouts = materialize(_resolve_layout(heads).drop("rows", "first_row"), "layouts")
+
+    row_no = F.nullif(F.col("record_no") - F.col("header_no"), F.lit(0)).alias("row_no")
+    values = F.explode(F.array(delimited.split_fields(F.col("text"), F.col("delimiter")))).alias("values")
+    records = join_skewed(texts, layouts, ["source"]).select(*_LAYOUT, row_no, values)
+    return records.where(F.size("values") <= F.size("header")).withColumn("kinds", F.lit(None).cast("string"))
+
+
 def _explode_fields(records: DataFrame) -> DataFrame:
     titles = F.posexplode_outer("header").alias("position", "title")
     fields = records.where(F.col("row_no").isNotNull()).select("file_path", "row_no", "delimiter", "values", titles)

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from itertools import chain, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -41,10 +41,17 @@ def open_workbooks(files: DataFrame) -> DataFrame:
 
 def text_files_only(files: DataFrame) -> DataFrame:
     """What ``open_workbooks`` gives for the text files, without a Python worker."""
-    is_text, types = F.col("file_format") == "text", from_arrow_schema(_BLOCK)
-    unopened = {name: F.lit(None).cast(types[name].dataType) for name in ("header", "rows")}
-    unopened |= {"content": F.when(is_text, F.col("content")), "first_row": F.lit(1).cast("long")}
-    return spread(files.where(is_text).withColumns(unopened).select(*_BLOCK.names))
+    is_text = F.col("file_format") == "text"
+    # Spark may evaluate later expressions ahead of the filter, and they would fail on the bytes of a workbook.
+    texts = files.where(is_text).withColumns({"content": F.when(is_text, F.col("content")), **unopened_columns()})
+    return spread(texts.select(*_BLOCK.names))
+
+
+def unopened_columns() -> dict[str, Column]:
+    """The block columns of a file that is to be read as text."""
+    types = from_arrow_schema(_BLOCK)
+    values = {"header": None, "first_row": 1, "rows": None}
+    return {name: F.lit(value).cast(types[name].dataType) for name, value in values.items()}
 
 
 def _open_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

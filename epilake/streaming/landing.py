@@ -39,7 +39,7 @@ class StreamedBronze(TableFolder):
 
     def load_batch(self, landed: DataFrame, batch_id: int) -> None:
         """Append the accepted files' records to their tables, then enter in the ledger what is found there."""
-        decoded = read_records(classify_files(landed).where("accepted")).drop("header", "delimiter")
+        decoded = read_records(classify_files(landed.drop("large_source")).where("accepted")).drop("header", "delimiter")
         records = materialize(decoded, "records", self.spark, partition_by="table_name")
         layouts = records.where(F.coalesce("row_no", F.lit(1)) == 1)
         names = layouts.select("table_name", F.explode("names").alias("name"))

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from epilake.session import build_session
 from epilake.storage.layers import Warehouse
+from tests.messy import write_empty_tables, write_messy_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +43,22 @@ def data_dir() -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.scratch(spark)
+
+
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory: pytest.TempPathFactory, small_dir: str) -> str:
+    folder = tmp_path_factory.mktemp("messy")
+    write_messy_tables(folder, like=small_dir)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory, small_dir: str) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder, like=small_dir)
+    return str(folder)
+
+
+@pytest.fixture(params=["data_dir", "messy_dir"])
+def either_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)

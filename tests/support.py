@@ -51,7 +51,7 @@ def assert_same_table(actual: DataFrame, expected: pa.Table):
 def evaluate(spark: SparkSession, expression: Column, inputs: Iterable, schema: str = "x string") -> list:
     """An expression's value for each input, which is a row of ``schema`` or the value of its only column."""
     rows = literal_rows(spark, [item if isinstance(item, tuple) else (item,) for item in inputs], schema)
-    return [value for (value,) in tuples(rows.coalesce(1).select(expression))]
+    return [value for (value,) in rows.coalesce(1).select(expression).collect()]
 
 
 def final_plan(rows: DataFrame) -> str:
