@@ -16,7 +16,7 @@ def calendar_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_known_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each country's last known value of each main measure, and how stale it is."""
-    return series.latest_known(derive_all(spark, TableFolder(spark, data_dir), PANELS))
+    return series.latest_known(derive_all(TableFolder(spark, data_dir), PANELS))
 
 
 def coverage_filled_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from epilake.functions.dates import is_plausible
 from epilake.functions.ratios import capped, percent
 from epilake.operators.reshape import union_all
 from epilake.plans.fact import DAY_KEY
+from epilake.storage.scratch import materialize
 
 # The main running totals and levels of each silver panel.
 MAIN_MEASURES = {
@@ -58,11 +59,12 @@ def latest_known(panels: Mapping[str, DataFrame], measures: Mapping[str, Sequenc
     """Each code's last value of each measure, and by how many days it trails that measure's freshest code."""
 
     def last_values(panel: DataFrame, names: Sequence[str]) -> DataFrame:
-        reports = panel.unpivot(list(DAY_KEY), list(names), "measure", "latest_value").dropna(subset="latest_value")
-        last = F.max(F.struct(F.col("date").alias("last_date"), "latest_value"))
-        return reports.groupBy("iso_code", "measure").agg(last.alias("last")).select("iso_code", "measure", "last.*")
+        reports = [F.struct(F.col("date").alias("last_date"), F.col(name).alias("latest_value")) for name in names]
+        lasts = [F.max(F.when(F.col(name).isNotNull(), report)).alias(name) for name, report in zip(names, reports)]
+        by_code = panel.dropna("all", subset=list(names)).groupBy("iso_code").agg(*lasts)
+        return by_code.unpivot("iso_code", None, "measure", "last").dropna().select("iso_code", "measure", "last.*")
 
-    latest = union_all(last_values(panels[panel], names) for panel, names in measures.items())
+    latest = materialize(union_all(last_values(panels[panel], names) for panel, names in measures.items()), "latest")
     one_row_per_measure = latest.groupBy("measure").agg(F.max("last_date").alias("freshest"))
     staleness = F.datediff("freshest", "last_date").alias("days_stale")
     return latest.join(F.broadcast(one_row_per_measure), "measure").select(*latest.columns, staleness)

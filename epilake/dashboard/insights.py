@@ -21,14 +21,14 @@ _FULL_COVERAGE = "fully_vaccinated_coverage_pct"
 
 def cohort_kpis(gold: GoldModel, cohort: DataFrame) -> DataFrame:
     """The four headline figures for a table of codes, as exactly one row."""
-    return mean_daily_totals(join_skewed(gold.fact, cohort, ["iso_code"], "left_semi"))
+    return mean_daily_totals(join_skewed(gold.flows, cohort, ["iso_code"], "left_semi"))
 
 
 def vaccination_vs_infection(gold: GoldModel, prefix: str = AMERICAS_PREFIX) -> DataFrame:
     """Full vaccination coverage against the infected share of the population, for complete snapshot rows."""
     complete = gold.snapshot.dropna(subset=[_FULL_COVERAGE, "total_cases", "population"])
     infected = percent(F.col("total_cases"), F.col("population")).alias("infection_rate_pct")
-    located = join_skewed(complete, _subregions(gold, prefix), ["iso_code"])
+    located = join_skewed(complete, _subregions(gold, prefix).drop("population"), ["iso_code"])
     return located.select("country", infected, _FULL_COVERAGE, "subregion", "population")
 
 
@@ -53,11 +53,10 @@ def subregion_summary(gold: GoldModel, prefix: str = AMERICAS_PREFIX) -> DataFra
 
     The pairs are never formed. Each side is reduced to one row per code and weighted by the other's row count.
     """
-    history = gold.fact.groupBy("iso_code").agg(
-        F.count("*").cast(WIDE_INTEGER).alias("fact_rows"),
+    history = gold.flows.groupBy("iso_code").agg(
+        F.sum("n_rows").cast(WIDE_INTEGER).alias("fact_rows"),
         total("new_cases").alias("cases"),
         total("new_deaths").alias("deaths"),
-        F.max("population").alias("population"),
     )
     latest = gold.snapshot.groupBy("iso_code").agg(
         F.count("*").cast(WIDE_INTEGER).alias("snapshot_rows"),
@@ -90,4 +89,5 @@ def subregion_summary(gold: GoldModel, prefix: str = AMERICAS_PREFIX) -> DataFra
 
 
 def _subregions(gold: GoldModel, prefix: str) -> DataFrame:
-    return gold.enriched.where(in_regions(prefix)).select("iso_code", "subregion").fillna({"subregion": NO_SUBREGION})
+    members = gold.enriched.where(in_regions(prefix)).select("iso_code", "subregion", "population")
+    return members.fillna({"subregion": NO_SUBREGION})

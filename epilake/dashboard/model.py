@@ -5,15 +5,16 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epilake.plans.fact import DAY_KEY, FactInputs, fact_daily, join_panels, with_rates
-from epilake.plans.gold import COUNTRY_ENRICHED, FACT_TABLE, LATEST_VACCINATED
-from epilake.plans.silver import CASES, COUNTRY, COUNTRY_META, HOSPITAL, TESTS, VACCINATION
-from epilake.session import run_together
+from epilake.operators.joins import join_skewed
+from epilake.plans.fact import DAY_KEY, FLOWS, FactInputs, fact_daily, fact_flows, join_panels, with_rates
+from epilake.plans.gold import COUNTRY_ENRICHED, FACT_TABLE, LATEST_VACCINATED, derive_enriched
+from epilake.plans.silver import CASES
 from epilake.sources.tables import TableSource
 from epilake.storage.layers import Layer
+from epilake.storage.scratch import materialize
 
 LABEL_COLUMNS = (*DAY_KEY, "country", "continent")
 
@@ -26,8 +27,8 @@ class GoldModel(Protocol):
         """The codes, dates, country names and continents that occur together in the fact, each at least once."""
 
     @property
-    def fact(self) -> DataFrame:
-        """All fact rows, with at least the columns carried over from silver."""
+    def flows(self) -> DataFrame:
+        """Cases, deaths and doses by code, date and country name, each row totalling ``n_rows`` fact rows."""
 
     @property
     def snapshot(self) -> DataFrame:
@@ -49,11 +50,11 @@ class StoredGold:
 
     @property
     def labels(self) -> DataFrame:
-        return self.fact.select(*LABEL_COLUMNS)
+        return self.gold.read(FACT_TABLE).select(*LABEL_COLUMNS)
 
     @property
-    def fact(self) -> DataFrame:
-        return self.gold.read(FACT_TABLE)
+    def flows(self) -> DataFrame:
+        return self.gold.read(FACT_TABLE).select(*DAY_KEY, "country", F.lit(1).alias("n_rows"), *FLOWS)
 
     @property
     def snapshot(self) -> DataFrame:
@@ -64,46 +65,37 @@ class StoredGold:
         return self.gold.read(COUNTRY_ENRICHED.name)
 
     def series(self, codes: Sequence[str]) -> DataFrame:
-        return self.fact.where(F.col("iso_code").isin(list(codes)))
+        return self.gold.read(FACT_TABLE).where(F.col("iso_code").isin(list(codes)))
 
 
 @dataclass(frozen=True)
 class DerivedGold:
     """Gold as lazy plans over bronze, for a one-off question that does not warrant a refresh."""
 
-    spark: SparkSession
     bronze: TableSource
 
     @cached_property
     def labels(self) -> DataFrame:
-        return self._cases.select(*LABEL_COLUMNS)
+        return CASES.derive(self.bronze).select(*LABEL_COLUMNS)
 
     @cached_property
-    def fact(self) -> DataFrame:
-        return join_panels(self._inputs)
+    def flows(self) -> DataFrame:
+        return fact_flows(self._inputs)
 
     @cached_property
     def snapshot(self) -> DataFrame:
         vaccinated = self._inputs.vaccination.where(F.col("people_vaccinated").isNotNull())
-        shared_days = self._cases.select(*DAY_KEY).distinct().join(vaccinated.hint("merge"), list(DAY_KEY), "left_semi")
-        return with_rates(join_panels(self._inputs, shared_days.groupBy("iso_code").agg(F.max("date").alias("date"))))
+        reported = join_skewed(self._inputs.cases, vaccinated.select(*DAY_KEY), DAY_KEY, "left_semi")
+        last_days = materialize(reported.groupBy("iso_code").agg(F.max("date").alias("date")), "snapshot_days")
+        return with_rates(join_panels(self._inputs, last_days))
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return COUNTRY_ENRICHED.over(countries=self._countries, metadata=COUNTRY_META.derive(self.bronze))
+        return derive_enriched(self.bronze)
 
     def series(self, codes: Sequence[str]) -> DataFrame:
         return fact_daily(self._inputs.of_codes(codes))
 
-    @cached_property
-    def _cases(self) -> DataFrame:
-        return CASES.derive(self.bronze)
-
-    @cached_property
-    def _countries(self) -> DataFrame:
-        return COUNTRY.derive(self.bronze)
-
     @cached_property
     def _inputs(self) -> FactInputs:
-        panels = run_together(self.spark, lambda panel: panel.derive(self.bronze), (TESTS, HOSPITAL, VACCINATION))
-        return FactInputs(self._cases, *panels, self._countries)
+        return FactInputs.derived(self.bronze)

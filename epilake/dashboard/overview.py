@@ -14,45 +14,44 @@ from epilake.functions.numbers import WIDE_INTEGER
 from epilake.functions.ratios import per_100k, percent
 from epilake.operators.joins import join_skewed
 from epilake.operators.ranking import top_per_group
-from epilake.plans.fact import COVERAGES
+from epilake.plans.fact import COVERAGES, FLOWS
 
-KPI_FLOWS = ("new_cases", "new_deaths", "new_vaccinations")
 PROFILE_METADATA = ("country_api_name", "official_name", "region", "subregion", "capital", "area_km2", "population_api")
 
 
 def mean_daily_totals(rows: DataFrame, *groups: str) -> DataFrame:
     """Mean daily cases, deaths and doses, and deaths as a share of cases, of each group of fact rows."""
-    days = rows.groupBy(*groups, "date").agg(*(total(flow).cast(WIDE_INTEGER).alias(flow) for flow in KPI_FLOWS))
-    means = [(F.sum(flow).cast("double") / F.count(flow)).alias(flow) for flow in KPI_FLOWS]
+    days = rows.groupBy(*groups, "date").agg(*(total(flow).cast(WIDE_INTEGER).alias(flow) for flow in FLOWS))
+    means = [(F.sum(flow).cast("double") / F.count(flow)).alias(flow) for flow in FLOWS]
     return days.groupBy(*groups).agg(*means, percent(F.sum("new_deaths"), F.sum("new_cases")).alias("death_rate_pct"))
 
 
 def kpis(gold: GoldModel, region_filter: str | None = None) -> DataFrame:
     """The four headline figures. A choice that covers no rows has four nulls."""
-    figures = mean_daily_totals(under_region_filter(gold.fact, gold, region_filter), "region_filter")
+    figures = mean_daily_totals(under_region_filter(gold.flows, gold, region_filter), "region_filter")
     return region_choices(gold, region_filter).join(figures, "region_filter", "left")
 
 
 def as_cards(figures: DataFrame) -> DataFrame:
     """Replace the headline figures by the text that the report prints."""
-    cards = {name: format_count(F.col(flow)) for name, flow in zip(("cases_text", "deaths_text", "doses_text"), KPI_FLOWS)}
+    cards = {name: format_count(F.col(flow)) for name, flow in zip(("cases_text", "deaths_text", "doses_text"), FLOWS)}
     cards["death_rate_text"] = format_percent(F.col("death_rate_pct"))
-    return figures.withColumns(cards).drop(*KPI_FLOWS, "death_rate_pct")
+    return figures.withColumns(cards).drop(*FLOWS, "death_rate_pct")
 
 
 def top_cases(gold: GoldModel, region_filter: str | None = None, k: int = 10) -> DataFrame:
     """The countries with the most cases."""
-    return _top_countries(gold, region_filter, k, "cases_total", total("new_cases"))
+    return _top(_totals(gold, "new_cases", "cases_total"), gold, region_filter, k)
 
 
 def top_mortality(gold: GoldModel, region_filter: str | None = None, k: int = 10, nulls_first: bool = False) -> DataFrame:
     """The countries with the most deaths per 100,000 people; ``nulls_first`` puts those without a population on top."""
-    return _top_countries(gold, region_filter, k, "deaths_per_100k_total", _rate_of("new_deaths"), nulls_first)
+    return _top(_rates(gold, "new_deaths", "deaths_per_100k_total"), gold, region_filter, k, nulls_first)
 
 
 def top_incidence(gold: GoldModel, region_filter: str | None = None, k: int = 10, nulls_first: bool = False) -> DataFrame:
     """The countries with the most cases per 100,000 people; ``nulls_first`` puts those without a population on top."""
-    return _top_countries(gold, region_filter, k, "cases_per_100k_total", _rate_of("new_cases"), nulls_first)
+    return _top(_rates(gold, "new_cases", "cases_per_100k_total"), gold, region_filter, k, nulls_first)
 
 
 def snapshot_top(gold: GoldModel, region_filter: str | None = None, k: int = 50) -> DataFrame:
@@ -76,16 +75,18 @@ def _snapshot_figures(gold: GoldModel) -> DataFrame:
     return gold.snapshot.select("country", "iso_code", "total_cases", "total_deaths", fatality, *COVERAGES)
 
 
-def _rate_of(flow: str) -> Column:
-    # All rows of a code carry the same population, so any of them is their mean.
-    return per_100k(total(flow), F.max("population"))
+def _totals(gold: GoldModel, flow: str, name: str) -> DataFrame:
+    return gold.flows.groupBy("country", "iso_code").agg(total(flow).alias(name))
 
 
-def _top_countries(
-    gold: GoldModel, region_filter: str | None, k: int, metric: str, value: Column, nulls_first: bool = False
-) -> DataFrame:
-    scores = gold.fact.groupBy("country", "iso_code").agg(value.alias(metric))
-    highest = F.desc_nulls_first(metric) if nulls_first else F.desc_nulls_last(metric)
+def _rates(gold: GoldModel, flow: str, name: str) -> DataFrame:
+    populated = join_skewed(_totals(gold, flow, name), gold.enriched.select("iso_code", "population"), ["iso_code"], "left")
+    return populated.select("country", "iso_code", per_100k(F.col(name), F.col("population")).alias(name))
+
+
+def _top(scores: DataFrame, gold: GoldModel, region_filter: str | None, k: int, nulls_first: bool = False) -> DataFrame:
+    """Rank countries by the last column of ``scores``."""
+    highest = (F.desc_nulls_first if nulls_first else F.desc_nulls_last)(scores.columns[-1])
     order = [highest, F.asc("iso_code"), F.asc_nulls_last("country")]
     ranked = top_per_group(under_region_filter(scores, gold, region_filter), "region_filter", order, k)
     return ranked.select("region_filter", "rank_no", *scores.columns)

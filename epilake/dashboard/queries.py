@@ -112,4 +112,4 @@ def subregion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gold(spark: SparkSession, data_dir: str) -> DerivedGold:
-    return DerivedGold(spark, TableFolder(spark, data_dir))
+    return DerivedGold(TableFolder(spark, data_dir))

@@ -5,25 +5,31 @@ from pyspark.sql import functions as F
 
 from epilake.functions.numbers import WIDE_INTEGER, quotient
 
-# Above this a double has no room for two decimal places, so there is nothing left to get exact.
-_LARGEST_EXACT_RATIO = 2.0**53 / 100
+# While a dividend stays below this, a division of doubles cannot mistake a near tie for a tie.
+_EXACT_IN_DOUBLES = 2.0**49
 
 
 def rounded_ratio(numerator: Column, denominator: Column, scale: int = 1) -> Column:
     """``numerator * scale / denominator`` to two places, halves away from zero; null for a zero denominator.
 
-    Dividing doubles would misplace ties such as 1.005. This counts whole two-hundredths by integer division
-    instead, in 64 bits where they suffice and in decimals otherwise.
+    Rounding the ratio itself would misplace ties such as 1.005, which no double holds. Counted in hundredths, ties
+    are exact. Very large numerators fall back on slow decimals, unless the ratio is too large to have a fraction.
     """
-    divisor = F.when(denominator != 0, denominator)
-    steps = F.lit(200 * scale)
-    half_cents = F.coalesce(
-        quotient(F.try_multiply(numerator, steps), divisor),
-        quotient(F.try_multiply(numerator.cast(WIDE_INTEGER), steps), divisor),
+
+    def in_decimals(top: Column, bottom: Column) -> Column:
+        thousandths = quotient(F.try_multiply(top.cast(WIDE_INTEGER), F.lit(1_000 * scale)), bottom)
+        return F.round(thousandths, -1) / 10
+
+    dividend = numerator * (100.0 * scale)
+    hundredths = F.try_divide(dividend, denominator)
+    # As a lambda the rare branch is not inlined. Inlined, six ratios make a method too long for the JVM to compile.
+    rare = F.zip_with(F.array(numerator), F.array(denominator), in_decimals)[0]
+    rounded = (
+        F.when(F.abs(dividend) < _EXACT_IN_DOUBLES, (hundredths * 2).cast("long") - hundredths.cast("long"))
+        .when(F.abs(hundredths) < _EXACT_IN_DOUBLES, rare)
+        .otherwise(hundredths)
     )
-    exact = (half_cents - quotient(half_cents, F.lit(2))) / 100
-    estimate = numerator * float(scale) / divisor
-    return F.coalesce(F.when(F.abs(estimate) < _LARGEST_EXACT_RATIO, exact), estimate)
+    return rounded / 100
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -21,9 +21,12 @@ PRECEDENT_AGES = (0, 1, 2, 3, 5, 7, 10, 14, 21, 28, 42, 56)
 # The first report has no time of arrival, so it gets an age before that of any revision.
 _FIRST_REPORT = -1
 
+# Interval bounds are resolved to a thousandth, which bounds the distinct drifts that a percentile has to hold.
+_DRIFT_STEPS = 1_000
+
 
 def count_histories(cases: DataFrame, revisions: DataFrame, settle_days: int) -> DataFrame:
-    """Per code and date, the ``changes`` of its case count by age, and the day of the code's ``first_message``."""
+    """Per code and date, the ``changes`` of its case count by age, and its age at the code's first message."""
     age = F.greatest(F.datediff(F.col("received_at").cast("date"), "date"), F.lit(0))
     aged = revisions.select(*CASE_KEY, *REVISION_ORDER, "new_cases", age.alias("age")).where(F.col("age") <= settle_days)
     first_reports = cases.groupBy(*CASE_KEY).agg(F.sum("new_cases").alias("new_cases"), F.lit(_FIRST_REPORT).alias("age"))
@@ -33,7 +36,8 @@ def count_histories(cases: DataFrame, revisions: DataFrame, settle_days: int) ->
     changes = versions.fillna({"new_cases": 0}).withColumn("change", change).groupBy(*DAY_KEY, "age").agg(F.sum("change").alias("change"))
     histories = changes.groupBy(*DAY_KEY).agg(F.collect_list(F.struct("age", "change")).alias("changes"))
     senders = revisions.groupBy("iso_code").agg(F.min("received_at").cast("date").alias("first_message"))
-    return histories.join(senders, "iso_code", "left")
+    opened_at = F.datediff("first_message", "date").alias("opened_at")
+    return histories.join(senders, "iso_code", "left").select(*DAY_KEY, "changes", opened_at)
 
 
 def nowcast(
@@ -45,35 +49,25 @@ def nowcast(
     Beside the ``reported_cases`` stand ``nowcast_cases``, the interval from ``lower_cases`` to ``upper_cases``, the
     ``change_probability`` and the ``n_precedents`` behind them. Without precedents the interval is null.
     """
-    received_on = F.col("received_at").cast("date")
+    received_on, age = F.col("received_at").cast("date"), F.col("age_days")
     as_of = as_of or revisions.agg(F.max(received_on)).first()[0] or cases.agg(F.max("date")).first()[0]
     today = F.lit(as_of).cast("date")
     histories = count_histories(cases, revisions.where(received_on <= today), settle_days)
     histories = materialize(histories.withColumn("age_days", F.datediff(today, "date")), "histories")
-    ages = F.lit([age for age in PRECEDENT_AGES if age < settle_days])
 
-    age, age_days = F.col("precedent_age"), F.col("age_days")
-    settled = histories.where(age_days >= settle_days).withColumn("settled", _count_at(age_days))
-    precedents = settled.withColumn("precedent_age", F.explode(ages)).withColumn("known", _count_at(age)).dropna(subset="known")
-    drift, tail = _log(F.col("settled")) - _log(F.col("known")), (1 - confidence) / 2
-    one_row_per_age_and_state = precedents.groupBy(age, _state_at(age).alias("state")).agg(
-        F.avg(drift).alias("drift"),
-        F.percentile_approx(drift, [tail, 1 - tail], 1_000).alias("tails"),
-        F.avg((F.col("settled") != F.col("known")).cast("int")).alias("change_probability"),
-        F.count("*").alias("n_precedents"),
-    )
-
-    recent = histories.where(age_days.between(0, settle_days - 1)).withColumns(
-        {
-            "precedent_age": F.array_max(F.filter(ages, lambda candidate: candidate <= age_days)),
-            "state": _state_at(age_days),
-            "reported_cases": _count_at(age_days),
-        }
+    ages = F.lit([days for days in PRECEDENT_AGES if days < settle_days])
+    one_row_per_age_and_state = _precedents(histories.where(age >= settle_days), ages, confidence)
+    recent = histories.where(age.between(0, settle_days - 1)).select(
+        *DAY_KEY,
+        age,
+        _count_at(age).alias("reported_cases"),
+        F.array_max(F.filter(ages, lambda candidate: candidate <= age)).alias("precedent_age"),
+        _state_at(age).alias("state"),
     )
-    matched = recent.dropna(subset="reported_cases").join(F.broadcast(one_row_per_age_and_state), ["precedent_age", "state"], "left")
-    return matched.select(
+    matched = recent.join(F.broadcast(one_row_per_age_and_state), ["precedent_age", "state"], "left")
+    return matched.dropna(subset="reported_cases").select(
         *DAY_KEY,
-        age_days,
+        age,
         "reported_cases",
         _drifted(F.coalesce("drift", F.lit(0.0))).alias("nowcast_cases"),
         _drifted(F.least(F.col("tails")[0], "drift")).alias("lower_cases"),
@@ -83,6 +77,27 @@ def nowcast(
     )
 
 
+def _precedents(settled: DataFrame, ages: Column, confidence: float) -> DataFrame:
+    """Per age and state, how far the settled counts still had to drift, on the logarithmic scale."""
+    # Most days are never revised. Their size is then of no account, so they are counted together before expanding.
+    unrevised = F.array(F.struct(F.lit(_FIRST_REPORT).alias("age"), F.lit(0).cast("long").alias("change")))
+    courses = settled.groupBy(
+        F.when(F.array_max("changes.age") > _FIRST_REPORT, F.col("changes")).otherwise(unrevised).alias("changes"),
+        "opened_at",
+    ).agg(F.count("*").alias("n_days"))
+
+    age, n_days = F.col("precedent_age"), F.col("n_days")
+    stages = courses.withColumn("settled", _count_at(F.array_max("changes.age"))).withColumn("precedent_age", F.explode(ages))
+    known = stages.withColumn("known", _count_at(age)).dropna(subset="known")
+    drift, tail = _log(F.col("settled")) - _log(F.col("known")), (1 - confidence) / 2
+    return known.groupBy(age, _state_at(age).alias("state")).agg(
+        (F.sum(drift * n_days) / F.sum(n_days)).alias("drift"),
+        F.percentile(F.rint(drift * _DRIFT_STEPS) / _DRIFT_STEPS, [tail, 1 - tail], n_days).alias("tails"),
+        (F.sum((F.col("settled") != F.col("known")).cast("int") * n_days) / F.sum(n_days)).alias("change_probability"),
+        F.sum(n_days).alias("n_precedents"),
+    )
+
+
 def _count_at(age: Column) -> Column:
     """The count as it stood at an age; null if nothing had been reported by then."""
     arrived = F.filter("changes", lambda step: step["age"] <= age)
@@ -92,7 +107,7 @@ def _count_at(age: Column) -> Column:
 def _state_at(age: Column) -> Column:
     """Whether by that age the day had been revised, or else whether its country had revised anything."""
     revised = F.exists("changes", lambda step: step["age"].between(0, age))
-    return F.when(revised, "revised").when(F.col("first_message") <= F.date_add("date", age), "open").otherwise("silent")
+    return F.when(revised, "revised").when(F.col("opened_at") <= age, "open").otherwise("silent")
 
 
 def _log(count: Column) -> Column:

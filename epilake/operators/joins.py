@@ -7,6 +7,9 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most keys that are sent to every executor in order to filter tables before they are shuffled.
+MAX_BROADCAST_KEYS = 250_000
+
 
 def join_skewed(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, to ``other``. A null key matches a null key.
@@ -20,6 +23,16 @@ def join_skewed(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def prefilter(tables: Sequence[DataFrame], wanted: DataFrame) -> list[DataFrame]:
+    """Spare a later join with the stored keys ``wanted`` from shuffling rows that it would drop.
+
+    This works only if the keys are counted few enough to broadcast. Otherwise the tables are left as they are.
+    """
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return list(tables)
+    return [rows.join(F.broadcast(wanted), wanted.columns, "left_semi") for rows in tables]
+
+
 def align_panels(base: DataFrame, spine: DataFrame, panels: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Left-join every panel to those rows of ``base`` whose key is in ``spine``. Repeated keys multiply rows.
 

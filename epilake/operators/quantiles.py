@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from epilake.storage.scratch import materialize
 
-# Buckets per e-fold of magnitude. Whatever the data, there are fewer than 2^20 coarse buckets, 2^22 fine ones in a
-# coarse one, and about 2^23 doubles in a fine one, which bounds every window below.
-_COARSE, _FINE = 2**8, 2**30
+# Values are bucketed by rounding them to so many significant bits. Whatever the data, that gives at most 2^18 coarse
+# buckets, 2^23 fine ones in a coarse one and 2^23 doubles in a fine one, which bounds every window below.
+_COARSE, _FINE = 7, 30
 
-# Added to a logarithm so that even that of the smallest double is positive.
-_LOG_SHIFT = 750
+_DOUBLE_BITS = 53
 
 
 def quantile_neighbours(values: DataFrame, group: str, fractions: Mapping[str, float]) -> DataFrame:
@@ -47,11 +46,11 @@ def quantile_neighbours(values: DataFrame, group: str, fractions: Mapping[str, f
     return found.groupBy(group).agg(*(_neighbours(fraction).alias(name) for name, fraction in fractions.items()))
 
 
-def _bucket(resolution: int) -> Column:
-    """A number that never falls as the value rises, on a logarithmic scale so that outliers do not matter."""
-    value = F.col("value")
-    magnitude = F.floor((F.ln(F.abs(value)) + _LOG_SHIFT) * resolution)
-    return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0).alias("bucket")
+def _bucket(bits: int) -> Column:
+    """The value rounded by Veltkamp's splitting, which keeps the order. It is scaled down so as not to overflow."""
+    scaled = F.col("value") * 2.0**-_DOUBLE_BITS
+    shifted = scaled * (2.0 ** (_DOUBLE_BITS - bits) + 1)
+    return (shifted - (shifted - scaled)).alias("bucket")
 
 
 def _count(rows: DataFrame, *keys: str) -> DataFrame:

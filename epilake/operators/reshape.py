@@ -43,12 +43,6 @@ def aggregate_tables(tables: Mapping[str, DataFrame], **aggregates: Column) -> D
     return union_all([stacked, seeds]).groupBy("table_name").agg(*named)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores before costly work, if they come in too few partitions. Large scans pass as they are."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
 def pivot_means(rows: DataFrame, index: str, label: str, value: str, labels: Sequence[str]) -> DataFrame:
     """One row per ``index`` that has a value and one column per label, holding the mean of its values.
 

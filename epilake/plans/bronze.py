@@ -54,6 +54,7 @@ _NUMBER, _TIME, _TRUTH, _OTHER = 1, 2, 4, 8
 _TYPE_OF_BITS = {None: "double", _NUMBER: "double", _TIME: "timestamp_ntz", _TRUTH: "boolean"}
 
 
+
 def storage_name(table_name: str) -> str:
     """The lower-case name under which a table is stored. A file can be called anything, but a folder cannot."""
     if is_identifier(table_name):
@@ -68,7 +69,7 @@ def infer_columns(records: DataFrame) -> dict[str, dict[str, str]]:
     value = value_at(position)
     bit = (
         F.when(value.isNull(), None)
-        .when(is_decimal_text(value), _NUMBER)
+        .when((kind_at(position) == xlsx.NUMBER) | is_decimal_text(value), _NUMBER)
         .when(kind_at(position) == xlsx.TIME, _TIME)
         .when(F.lower(value).isin("true", "false"), _TRUTH)
         .otherwise(_OTHER)
@@ -83,10 +84,16 @@ def infer_columns(records: DataFrame) -> dict[str, dict[str, str]]:
 
 
 def tabulate(records: DataFrame, columns: Mapping[str, str], carry: Sequence[str] = ()) -> DataFrame:
-    """Lay records out in typed columns, matched by name. A column that a file lacks is null for its records."""
-    texts = [value_at((F.array_position("names", name.upper()) - 1).cast("int")).alias(name) for name in columns]
-    typed = [_typed_value(name, column_type).alias(name) for name, column_type in columns.items()]
-    return records.where(F.col("row_no").isNotNull()).select(*carry, *texts).select(*carry, *typed)
+    """Lay records out in typed columns, matched by name. A column that a file lacks is null for its records.
+
+    Dates are repaired. Other values are simply cast, which is right once ``infer_columns`` has seen them all.
+    """
+    texts = [f"get(values, int(array_position(names, '{name.upper()}')) - 1) AS {quoted(name)}" for name in columns]
+    typed = [
+        (repair_date(F.col(name)) if name.upper() == DATE_COLUMN else F.col(name).cast(column_type)).alias(name)
+        for name, column_type in columns.items()
+    ]
+    return records.where(F.col("row_no").isNotNull()).selectExpr(*carry, *texts).select(*carry, *typed)
 
 
 def ingest_files(landed: DataFrame, staging: TableFolder, bronze: Layer) -> dict[str, DataFrame]:
@@ -110,7 +117,15 @@ def ingest_files(landed: DataFrame, staging: TableFolder, bronze: Layer) -> dict
 def stage_declared(landed: DataFrame, table: str, columns: Mapping[str, str], staging: TableFolder) -> DataFrame:
     """Stage one table's files under a declared schema, tagged with ``file_path``. This needs a single pass."""
     records = read_records(accepted_files(landed).where(F.col("table_name") == table.upper()))
-    return staging.overwrite(storage_name(table), tabulate(records, columns, carry=["file_path"]))
+    texts = tabulate(records, dict.fromkeys(columns, "string"), carry=["file_path"])
+    measures = [name for name, column_type in columns.items() if column_type == "double"]
+    # One loop over all measures: a check for each would generate a method too long for the JVM to compile.
+    parsed = texts.withColumn("_numbers", F.transform(F.array(*measures), number_from_text))
+    typed = [
+        (F.col("_numbers")[measures.index(name)] if name in measures else F.col(name).try_cast(column_type)).alias(name)
+        for name, column_type in columns.items()
+    ]
+    return staging.overwrite(storage_name(table), parsed.select("file_path", *typed))
 
 
 def as_bronze(staged: DataFrame) -> DataFrame:
@@ -141,13 +156,6 @@ def ingest_feed(payloads: DataFrame, staging: TableFolder, bronze: Layer) -> Dat
     return bronze.replace(FEED_TABLE, staged)
 
 
-def _typed_value(name: str, column_type: str) -> Column:
-    text = F.col(name)
-    if name.upper() == DATE_COLUMN:
-        return repair_date(text)
-    return number_from_text(text) if column_type == "double" else text.try_cast(column_type)
-
-
 def _collapsed(stored: StructField) -> Column:
     value = F.col(quoted(stored.name))
     if isinstance(stored.dataType, NumericType):

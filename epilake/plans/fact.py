@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake.functions.ratios import per_100k, percent
-from epilake.operators.joins import align_panels
+from epilake.operators.joins import align_panels, join_skewed, prefilter
 from epilake.operators.ranking import most_complete
+from epilake.operators.reshape import union_all
 from epilake.operators.windows import trailing_sums
 from epilake.plans.silver import COUNTRY, PANELS, derive_all
 from epilake.sources.tables import TableSource
@@ -43,10 +44,12 @@ CARRIED_COLUMNS = (
     "total_boosters",
 )
 
+FLOWS = ("new_cases", "new_deaths", "new_vaccinations")
+
 # The derived columns, each with the measure it comes from. The rolling sums span rows, not calendar days.
 ROLLING_ROWS = 7
 ROLLING_SUMS = {f"{flow}_7d": flow for flow in ("new_cases", "new_deaths", "new_tests", "new_vaccinations")}
-DAILY_RATES = {f"{flow}_per_100k": flow for flow in ("new_cases", "new_deaths", "new_vaccinations")}
+DAILY_RATES = {f"{flow}_per_100k": flow for flow in FLOWS}
 COVERAGES = {
     "vaccinated_coverage_pct": "people_vaccinated",
     "fully_vaccinated_coverage_pct": "people_fully_vaccinated",
@@ -72,9 +75,9 @@ class FactInputs:
         return cls(*(table.stored(silver) for table in (*PANELS, COUNTRY)))
 
     @classmethod
-    def derived(cls, spark: SparkSession, bronze: TableSource) -> "FactInputs":
+    def derived(cls, bronze: TableSource) -> "FactInputs":
         """Clean them from bronze on the way, without storing silver."""
-        return cls(*derive_all(spark, bronze, (*PANELS, COUNTRY)).values())
+        return cls(*derive_all(bronze, (*PANELS, COUNTRY)).values())
 
     def of_codes(self, codes: Sequence[str]) -> "FactInputs":
         """Narrow all inputs to some codes. A code's fact rows depend on no other code."""
@@ -89,14 +92,34 @@ def dedupe_countries(countries: DataFrame) -> DataFrame:
 def join_panels(inputs: FactInputs, days: DataFrame | None = None) -> DataFrame:
     """The carried columns: each case row beside the other panels' rows of its day and its country's population.
 
-    ``days``, a table of distinct codes and dates, narrows the result to those country-days.
+    ``days``, a stored table of distinct codes and dates, narrows the result to those country-days.
     """
+    cases, *panels = inputs.cases, inputs.tests, inputs.hospital, inputs.vaccination
     if days is None:
-        days = inputs.cases.select(*DAY_KEY).distinct()
-    populations = dedupe_countries(inputs.countries).select("iso_code", "population")
-    spine = days.join(populations, "iso_code", "left")
-    joined = align_panels(inputs.cases, spine, [inputs.tests, inputs.hospital, inputs.vaccination], DAY_KEY)
-    return joined.select(*CARRIED_COLUMNS)
+        days = cases.select(*DAY_KEY).distinct()
+    else:
+        cases, *panels = prefilter([cases, *panels], days)
+    spine = days.join(dedupe_countries(inputs.countries).select("iso_code", "population"), "iso_code", "left")
+    return align_panels(cases, spine, panels, DAY_KEY).select(*CARRIED_COLUMNS)
+
+
+def fact_flows(inputs: FactInputs) -> DataFrame:
+    """Per case row, the number ``n_rows`` of fact rows that it gives and their total cases, deaths and doses.
+
+    This serves sums over the fact without building it. The other panels are reduced to their row counts per day,
+    and only the days on which they multiply rows or add doses are joined.
+    """
+    marks = [
+        inputs.tests.selectExpr(*DAY_KEY, "1 AS tests"),
+        inputs.hospital.selectExpr(*DAY_KEY, "1 AS hospital"),
+        inputs.vaccination.selectExpr(*DAY_KEY, "1 AS vaccination", "new_vaccinations"),
+    ]
+    tests, hospital, vaccination = (F.greatest(F.count(mark), F.lit(1)) for mark in ("tests", "hospital", "vaccination"))
+    copies, doses = tests * hospital * vaccination, tests * hospital * F.sum("new_vaccinations")
+    days = union_all(marks).groupBy(*DAY_KEY).agg(copies.alias("n_rows"), doses.alias("new_vaccinations"))
+    weighted = join_skewed(inputs.cases, days.where("n_rows > 1 OR new_vaccinations != 0"), DAY_KEY, "left")
+    scaled = {flow: F.col(flow) * F.col("n_rows") for flow in ("new_cases", "new_deaths")}
+    return weighted.fillna({"n_rows": 1}).withColumns(scaled).select(*DAY_KEY, "country", "n_rows", *FLOWS)
 
 
 def with_rates(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from epilake.operators.ranking import most_complete_query
 from epilake.plans.fact import FACT_COLUMNS, FactInputs, fact_daily
 from epilake.plans.reports import table_extents
-from epilake.plans.silver import COUNTRY, COUNTRY_META, require_complete
+from epilake.plans.silver import COUNTRY, COUNTRY_META, derive_all, require_complete
 from epilake.sources.tables import TableSource
 from epilake.storage.layers import Layer
 
@@ -87,7 +87,8 @@ def store_fact(inputs: FactInputs, gold: Layer) -> DataFrame:
 
 def derive_enriched(bronze: TableSource) -> DataFrame:
     """The rows of the enriched country view, worked out from bronze without storing anything."""
-    return COUNTRY_ENRICHED.over(countries=COUNTRY.derive(bronze), metadata=COUNTRY_META.derive(bronze))
+    countries, metadata = derive_all(bronze, (COUNTRY, COUNTRY_META)).values()
+    return COUNTRY_ENRICHED.over(countries=countries, metadata=metadata)
 
 
 def publish_enriched(silver: Layer, gold: Layer) -> DataFrame:

@@ -113,7 +113,7 @@ def lenient_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
 def gold_fact_daily(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild the country-by-day fact straight from bronze."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    return gold.store_fact(FactInputs.derived(spark, TableFolder(spark, data_dir)), warehouse.gold)
+    return gold.store_fact(FactInputs.derived(TableFolder(spark, data_dir)), warehouse.gold)
 
 
 def gold_latest_by_date(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -201,7 +201,7 @@ def merge_case_revisions(spark: SparkSession, data_dir: str, warehouse: Warehous
 def incremental_fact_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the cases and the fact, apply all revisions to both, and return the updated fact."""
     warehouse, source = warehouse or Warehouse.scratch(spark), TableFolder(spark, data_dir)
-    inputs, fact = FactInputs.derived(spark, source), revisions.fact_table(warehouse.gold)
+    inputs, fact = FactInputs.derived(source), revisions.fact_table(warehouse.gold)
     first_loads = (
         lambda: fact.replace(fact_daily(inputs)),
         lambda: revisions.cases_table(warehouse.silver).replace(revisions.unrevised(silver.stamp(inputs.cases))),

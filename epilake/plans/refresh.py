@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from epilake.operators.reshape import literal_rows
 from epilake.plans.bronze import ingest_feed, ingest_files
@@ -23,12 +23,17 @@ class LandedSoFar:
 
     bronze: Layer
 
+    @property
+    def spark(self) -> SparkSession:
+        """The layer's session."""
+        return self.bronze.spark
+
     def read(self, table: str) -> DataFrame:
         """The rows of a bronze table."""
-        if self.bronze.holds(table) or files.exists(self.bronze.spark, self.bronze.path(table)):
+        if self.bronze.holds(table) or files.exists(self.spark, self.bronze.path(table)):
             return self.bronze.read(table)
         logger.warning("No file has landed for %s yet, so its silver table will be empty", table)
-        return literal_rows(self.bronze.spark, [], "iso_code string")
+        return literal_rows(self.spark, [], "iso_code string")
 
 
 def refresh_from_bronze(

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType, TimestampType
 
@@ -35,9 +35,14 @@ def verbatim(value: Column, stored_as: DataType) -> Column:
     return value if isinstance(stored_as, StringType) else value.cast("string")
 
 
+def is_day(value: Column, stored_as: DataType) -> Column:
+    """Whether a value is a day in strict ISO text, or one that bronze has typed already."""
+    return (value if isinstance(stored_as, _TEMPORAL) else iso_day(verbatim(value, stored_as))).isNotNull()
+
+
 def day(value: Column, stored_as: DataType) -> Column:
-    """Read a day from strict ISO text, unless bronze has typed it already."""
-    return value.cast("date") if isinstance(stored_as, _TEMPORAL) else iso_day(verbatim(value, stored_as))
+    """Read a day for which ``is_day`` has vouched."""
+    return (value if isinstance(stored_as, _TEMPORAL) else verbatim(value, stored_as)).try_cast("date")
 
 
 def day_of_epoch(value: Column, stored_as: DataType) -> Column:
@@ -48,7 +53,7 @@ def day_of_epoch(value: Column, stored_as: DataType) -> Column:
 # Why a bronze row can be dropped: the column to look at, and what must hold of it for the row to stay.
 ROW_CHECKS: dict[str, tuple[str, Cleaner]] = {
     "null_code": ("iso_code", lambda code, _: code.isNotNull()),
-    "bad_date": ("date", lambda value, stored_as: day(value, stored_as).isNotNull()),
+    "bad_date": ("date", is_day),
     "aggregate": ("iso_code", lambda code, stored_as: ~is_aggregate_code(verbatim(code, stored_as))),
 }
 
@@ -231,9 +236,9 @@ PANELS = (CASES, TESTS, HOSPITAL, VACCINATION)
 LAYER_TABLES = (*PANELS, COUNTRY, COUNTRY_META)
 
 
-def derive_all(spark: SparkSession, bronze: TableSource, tables: Sequence[SilverTable]) -> dict[str, DataFrame]:
+def derive_all(bronze: TableSource, tables: Sequence[SilverTable]) -> dict[str, DataFrame]:
     """The rows of several silver tables by name, without storing them. Their sources are opened concurrently."""
-    return dict(run_together(spark, lambda table: (table.name, table.derive(bronze)), tables))
+    return dict(run_together(bronze.spark, lambda table: (table.name, table.derive(bronze)), tables))
 
 
 def stamp(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Profiles of any set of named tables.
 
-The columns of all tables are melted into one long table of values, so each statistic is a single job however many
-tables and columns there are.
+Each statistic is one job, however many tables and columns there are. Counts, moments and sketches are reduced within
+each task. Only frequencies and exact quartiles need the values melted into one long table.
 """
 
 from collections.abc import Callable, Mapping
@@ -16,14 +16,13 @@ from pyspark.sql.types import (
     FloatType,
     NumericType,
     StringType,
-    StructField,
     TimestampNTZType,
     TimestampType,
 )
 
 from epilake.functions.aggregates import total
 from epilake.functions.dates import instant_of_seconds, micros_since_1970
-from epilake.functions.numbers import WIDE_INTEGER, finite, floor_quotient, nan_to_null
+from epilake.functions.numbers import WIDE_INTEGER, floor_quotient, nan_to_null, safe_double
 from epilake.operators.quantiles import quantile_neighbours
 from epilake.operators.ranking import preview
 from epilake.operators.reshape import aggregate_tables, literal_rows, quoted, union_all
@@ -36,41 +35,68 @@ PROFILE_TABLE = "source_profile"
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 _COLUMN_KEY = ["table_name", "column_name"]
+_COUNT_AND_EXTREMES = {"n_values": "count({0})", "min_value": "min({0})", "max_value": "max({0})"}
+
+# The column types that each statistic applies to. The first also gives a result without rows its schema.
+_ANY = (StringType, DataType)
+_TEXTS = (StringType,)
+_NUMBERS = (DoubleType, NumericType)
+_TIMES = (DateType, TimestampNTZType, TimestampType)
 
 
 @dataclass(frozen=True)
-class _Melted:
-    """The ``columns`` of some types, and their non-null ``values``, linked by ``column_id``."""
+class _Columns:
+    """The columns of some types in several tables. Each of the ``parts`` has its columns named by ``column_id``."""
 
-    columns: DataFrame
-    values: DataFrame
+    described: DataFrame
+    parts: list[DataFrame]
 
     @classmethod
-    def of(cls, tables: Tables, types: type | tuple[type, ...], read: Callable[[StructField], Column]) -> "_Melted":
+    def of(cls, tables: Tables, types: tuple[type, ...], read: Callable[[Column, DataType], Column]) -> "_Columns":
         spark, described, parts = next(iter(tables.values())).sparkSession, [], []
         for name, rows in tables.items():
-            chosen = {number: field for number, field in enumerate(rows.schema, 1) if isinstance(field.dataType, types)}
-            if chosen:
-                cells = rows.select(F.posexplode(F.array(*map(read, chosen.values()))))
-                parts.append(cells.selectExpr(f"pos + {len(described)} AS column_id", "col AS value").dropna())
-            for number, field in chosen.items():
-                described.append((len(described), name, field.name, number, field.dataType.simpleString()))
+            chosen = []
+            for number, field in enumerate(rows.schema, 1):
+                if isinstance(field.dataType, types):
+                    chosen.append(read(F.col(quoted(field.name)), field.dataType).alias(str(len(described))))
+                    described.append((len(described), name, field.name, number, field.dataType.simpleString()))
+            parts += [rows.select(*chosen)] if chosen else []
         schema = "column_id int, table_name string, column_name string, column_no int, data_type string"
-        values = union_all(parts or [literal_rows(spark, [], "column_id int, value long")])
-        return cls(literal_rows(spark, described, schema), values)
+        placeholder = read(F.lit(None).cast(types[0]()), types[0]()).alias("0")
+        return cls(literal_rows(spark, described, schema), parts or [spark.range(0).select(placeholder)])
+
+    def values(self) -> DataFrame:
+        """All non-null values, as ``column_id`` and ``value``."""
+        return self._each("{0}").dropna()
 
-    def summarize(self, **aggregates: Column) -> DataFrame:
-        return self.values.groupBy("column_id").agg(*(figure.alias(name) for name, figure in aggregates.items()))
+    def summarize(self, **aggregates: str) -> DataFrame:
+        """One row per column of SQL aggregates, in which ``{0}`` stands for the column."""
+        figures = ", ".join(f"{aggregate} AS {name}" for name, aggregate in aggregates.items())
+        return self._each(f"struct({figures})").select("column_id", "value.*")
 
     def report(self, figures: DataFrame, *columns: Column | str) -> DataFrame:
-        return self.columns.join(figures, "column_id", "left").select(*_COLUMN_KEY, *columns)
+        """Figures by table and column name; a column without figures keeps its row, with counts of 0."""
+        zeros = {name: F.coalesce(name, F.lit(0)) for name in figures.columns if name.startswith("n_")}
+        return self.described.join(figures, "column_id", "left").withColumns(zeros).select(*_COLUMN_KEY, *columns)
+
+    def _each(self, template: str) -> DataFrame:
+        return union_all(
+            part.selectExpr(f"array({', '.join(template.format(quoted(name)) for name in part.columns)}) AS items")
+            .select(F.posexplode_outer("items"))
+            .selectExpr(f"pos + {part.columns[0]} AS column_id", "col AS value")
+            for part in self.parts
+        )
 
 
 def profile_shape(tables: Tables) -> DataFrame:
     """Rows, columns and repeated rows of each table. Nulls equal each other, and NaN equals null."""
-    copies = {name: rows.groupBy(*map(_present, rows.schema)).agg(F.count("*").alias("_copies")) for name, rows in tables.items()}
+
+    def copies(rows: DataFrame) -> DataFrame:
+        columns = [_present(F.col(quoted(field.name)), field.dataType) for field in rows.schema]
+        return rows.groupBy(*columns).agg(F.count("*").alias("_copies")).select("_copies")
+
     counts = aggregate_tables(
-        {name: rows.select("_copies") for name, rows in copies.items()},
+        {name: copies(rows) for name, rows in tables.items()},
         n_rows=total("_copies"),
         n_duplicates=total("_copies") - F.count("_copies"),
     )
@@ -80,70 +106,62 @@ def profile_shape(tables: Tables) -> DataFrame:
 
 def profile_columns(tables: Tables) -> DataFrame:
     """Position, type and number of missing values, NaN included, of each column."""
-    gaps = _Melted.of(tables, DataType, lambda field: F.when(_present(field).isNull(), True))
-    return gaps.report(gaps.summarize(n_missing=F.count("*")), "column_no", "data_type", _or_zero("n_missing"))
+    columns = _Columns.of(tables, _ANY, _present)
+    return columns.report(columns.summarize(n_missing="count(*) - count({0})"), "column_no", "data_type", "n_missing")
 
 
 def describe_numeric(tables: Tables) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of each numeric column's finite values."""
-    numbers = _Melted.of(tables, NumericType, _finite_number)
-    moments = numbers.summarize(mean=F.avg("value"), stddev=F.stddev_samp("value"), **_count_and_extremes())
-    figures = moments.join(quantile_neighbours(numbers.values, "column_id", QUARTILES), "column_id")
-    quartiles = [F.expr(f"{name}.lower + ({name}.upper - {name}.lower) * {name}.weight AS {name}") for name in QUARTILES]
-    return numbers.report(figures, _or_zero("n_values"), "mean", "stddev", "min_value", *quartiles, "max_value")
-
-
-def approx_describe_numeric(tables: Tables, rank_error: float = 0.001) -> DataFrame:
-    """Count, extremes and estimated quartiles in one scan. An estimate's rank is off by ``rank_error`` at most."""
-    numbers = _Melted.of(tables, NumericType, _finite_number)
-    estimates = F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error))
-    figures = numbers.summarize(estimates=estimates, **_count_and_extremes())
-    quartiles = [F.col("estimates")[position].alias(name) for position, name in enumerate(QUARTILES)]
-    return numbers.report(figures, _or_zero("n_values"), "min_value", *quartiles, "max_value")
+    numbers = _Columns.of(tables, _NUMBERS, safe_double)
+    figures = _with_quartiles(numbers, F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"))
+    quartiles = [F.expr(f"{q}.lower + ({q}.upper - {q}.lower) * {q}.weight AS {q}") for q in QUARTILES]
+    return numbers.report(figures, "n_values", "mean", "stddev", "min_value", *quartiles, "max_value")
+
+
+def approx_describe_numeric(tables: Tables, sketch_size: int = 8_192) -> DataFrame:
+    """Count, extremes and estimated quartiles in one scan. By default, ranks are right to about 0.04%."""
+    numbers = _Columns.of(tables, _NUMBERS, safe_double)
+    figures = numbers.summarize(sketch=f"kll_sketch_agg_double({{0}}, {sketch_size:d})", **_COUNT_AND_EXTREMES)
+    quartiles = [
+        F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(fraction))).alias(name)
+        for name, fraction in QUARTILES.items()
+    ]
+    return numbers.report(figures, "n_values", "min_value", *quartiles, "max_value")
 
 
 def describe_categorical(tables: Tables) -> DataFrame:
     """Count, distinct count and most frequent value of each text column; ties go to the smallest value."""
-    texts = _Melted.of(tables, StringType, _present)
-    frequencies = texts.values.groupBy("column_id", "value").count()
+    texts = _Columns.of(tables, _TEXTS, _present)
+    frequencies = texts.values().groupBy("column_id", "value").count()
     figures = frequencies.groupBy("column_id").agg(
         F.sum("count").alias("n_values"),
         F.count("*").alias("n_distinct"),
-        F.min(F.struct(-F.col("count"), "value"))["value"].cast("string").alias("top_value"),
+        F.min(F.struct(-F.col("count"), "value"))["value"].alias("top_value"),
         F.max("count").alias("top_count"),
     )
-    return texts.report(figures, _or_zero("n_values"), _or_zero("n_distinct"), "top_value", "top_count")
+    return texts.report(figures, *figures.columns[1:])
 
 
 def approx_distinct_counts(tables: Tables, sketch_bits: int = 14) -> DataFrame:
     """Count and estimated distinct count of each column in one scan; the default standard error is under 1%."""
-
-    def fingerprint(field: StructField) -> Column:
-        value = _present(field)
-        return F.when(value.isNotNull(), F.xxhash64(value))
-
-    hashes = _Melted.of(tables, DataType, fingerprint)
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", sketch_bits))
-    figures = hashes.summarize(n_values=F.count("*"), approx_distinct=estimate)
-    return hashes.report(figures, _or_zero("n_values"), _or_zero("approx_distinct"))
+    columns = _Columns.of(tables, _ANY, _present)
+    estimate = f"hll_sketch_estimate(hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {sketch_bits:d}))"
+    figures = columns.summarize(n_values="count({0})", approx_distinct=estimate)
+    return columns.report(figures, "n_values", "approx_distinct")
 
 
 def describe_temporal(tables: Tables) -> DataFrame:
     """Count, mean, extremes and exact quartiles of each date or time column, floored to the second, in UTC."""
-    micros = _Melted.of(
-        tables, (DateType, TimestampNTZType, TimestampType), lambda field: micros_since_1970(_present(field), field.dataType)
-    )
-    mean = floor_quotient(F.sum(F.col("value").cast(WIDE_INTEGER)), F.count("*"))
-    moments = micros.summarize(mean=mean, **_count_and_extremes())
-    quartiles = {
-        name: F.expr(f"{name}.lower + ({name}.upper - {name}.lower) * int({name}.weight * 4) div 4") for name in QUARTILES
+    micros = _Columns.of(tables, _TIMES, micros_since_1970)
+    figures = _with_quartiles(micros, F.sum(F.col("value").cast(WIDE_INTEGER)).alias("total"))
+    exact = {
+        "mean": floor_quotient(F.col("total"), F.col("n_values")),
+        "min_value": F.col("min_value"),
+        **{q: F.expr(f"{q}.lower + ({q}.upper - {q}.lower) * int({q}.weight * 4) div 4") for q in QUARTILES},
+        "max_value": F.col("max_value"),
     }
-    figures = moments.join(quantile_neighbours(micros.values, "column_id", QUARTILES).withColumns(quartiles), "column_id")
-    instants = [
-        instant_of_seconds(floor_quotient(F.col(name), F.lit(1_000_000))).alias(name)
-        for name in ("mean", "min_value", *QUARTILES, "max_value")
-    ]
-    return micros.report(figures, _or_zero("n_values"), *instants)
+    instants = [instant_of_seconds(floor_quotient(value, F.lit(10**6))).alias(name) for name, value in exact.items()]
+    return micros.report(figures, "n_values", *instants)
 
 
 def profile_tables(tables: Tables) -> DataFrame:
@@ -167,18 +185,13 @@ def store_profile(tables: Tables, layer: Layer) -> DataFrame:
     return run_together(layer.spark, lambda name: layer.replace(name, outputs[name]), outputs)[0]
 
 
-def _present(field: StructField) -> Column:
-    value = F.col(quoted(field.name))
-    return nan_to_null(value) if isinstance(field.dataType, (DoubleType, FloatType)) else value
-
-
-def _finite_number(field: StructField) -> Column:
-    return finite(F.col(quoted(field.name)).cast("double"))
-
-
-def _count_and_extremes() -> dict[str, Column]:
-    return {"n_values": F.count("*"), "min_value": F.min("value"), "max_value": F.max("value")}
+def _with_quartiles(columns: _Columns, *aggregates: Column) -> DataFrame:
+    """The aggregates of each column that has values, with its count, extremes and the neighbours of its quartiles."""
+    values = columns.values()
+    basics = [F.expr(f"{aggregate.format('value')} AS {name}") for name, aggregate in _COUNT_AND_EXTREMES.items()]
+    figures = values.groupBy("column_id").agg(*basics, *aggregates)
+    return figures.join(quantile_neighbours(values, "column_id", QUARTILES), "column_id")
 
 
-def _or_zero(count: str) -> Column:
-    return F.coalesce(count, F.lit(0)).alias(count)
+def _present(value: Column, stored_as: DataType) -> Column:
+    return nan_to_null(value) if isinstance(stored_as, (DoubleType, FloatType)) else value

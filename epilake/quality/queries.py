@@ -63,7 +63,7 @@ def profile_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the country-days that occur more than once in a silver panel and so multiply fact rows."""
-    panels = silver.derive_all(spark, TableFolder(spark, data_dir), silver.PANELS)
+    panels = silver.derive_all(TableFolder(spark, data_dir), silver.PANELS)
     return checks.publish_for_session(checks.DUPLICATE_KEYS_VIEW, checks.duplicate_keys_query, panels)
 
 
@@ -75,7 +75,7 @@ def null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per country how the days of each other panel line up with those of cases."""
-    panels = silver.derive_all(spark, TableFolder(spark, data_dir), silver.PANELS)
+    panels = silver.derive_all(TableFolder(spark, data_dir), silver.PANELS)
     return checks.join_audit(panels.pop(silver.CASES.name), panels)
 
 

@@ -18,7 +18,7 @@ WORKBOOK_EXTENSIONS = ("xlsx", "XLSX", "xls", "XLS")
 ZIP_SIGNATURE = b"PK\x03\x04"
 
 # CSV files above this size are ingested split by split instead of whole.
-LARGE_TEXT_BYTES = 16 * 2**20
+LARGE_TEXT_BYTES = 64 * 2**20
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _FILE_IN_DROP = r"^[^/]*/([^./][^/]*)\.([^./]+)\z"

@@ -17,22 +17,26 @@ from epilake.storage.scratch import materialize
 
 _SPLIT = ["source", "split"]
 
+# The two states in which a line or a split can be entered: outside or inside quotes.
+_ENTRIES = ("closed", "open")
+
 
 def record_texts(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
     """The non-empty records of the files at the given URIs, as ``source``, a rising ``record_no`` and the ``text``."""
-    lines = _lines(spark, sources)
     in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
-    judged = materialize(lines.withColumns(_composed(in_split)), "lines")
-    placed = join_skewed(judged, _split_entries(judged), _SPLIT)
-
-    is_open = F.when(F.col("enters_open"), F.col("open_if_open")).otherwise(F.col("open_if_closed"))
     earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    numbered = placed.select(
-        *_SPLIT,
-        "line_no",
-        "text",
-        (F.col("records_before") + F.count_if(~is_open).over(earlier)).alias("record_no"),
-        (is_open | F.coalesce(F.lag(is_open).over(in_split), "enters_open")).alias("is_piece"),
+    judged = _lines(spark, sources).withColumns(_composed(in_split))
+    judged = judged.withColumns(
+        {f"ends_if_{entry}": F.count_if(~F.col(f"open_if_{entry}")).over(earlier) for entry in _ENTRIES}
+        | {f"continues_if_{entry}": F.lag(f"open_if_{entry}", 1, entry == "open").over(in_split) for entry in _ENTRIES}
+    )
+    judged = materialize(judged, "lines")
+
+    def actual(figure: str) -> Column:
+        return F.when(F.col("enters_open"), F.col(f"{figure}_if_open")).otherwise(F.col(f"{figure}_if_closed"))
+
+    numbered = join_skewed(judged, _split_entries(judged), _SPLIT).withColumns(
+        {"record_no": F.col("records_before") + actual("ends"), "is_piece": actual("open") | actual("continues")}
     )
     pieces = F.array_sort(F.collect_list(F.struct("split", "line_no", "text")))
     joined = numbered.where("is_piece").groupBy("source", "record_no").agg(F.array_join(pieces["text"], "\n"))

@@ -1,8 +1,8 @@
 """One shape for the records of all landed files, whatever their format, delimiter or columns.
 
 Text files and one-column workbooks are both treated as a column of lines that is then split into fields. Work
-that depends on the header alone is done once per file or block, and records are never shuffled. All explosions are
-outer ones, because for an inner one Spark infers a filter that would parse every file a second time.
+that depends on the header alone is done once per file or block. Headers and rows are exploded with the outer
+functions, because for an inner one Spark infers a filter that would parse every file a second time.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,7 +38,7 @@ def read_records(files: DataFrame) -> DataFrame:
 
 def value_at(position: Column) -> Column:
     """A record's value at a zero-based column position; null if it is missing or the record too short."""
-    return delimited.missing_to_null(F.get("values", position))
+    return F.get("values", position)
 
 
 def kind_at(position: Column) -> Column:
@@ -77,14 +77,15 @@ def workbook_cells(files: DataFrame) -> DataFrame:
 
 def header_names(files: DataFrame) -> DataFrame:
     """One row per header column of the accepted files, with its staging name and its bronze name."""
-    layouts = _resolve_layout(open_workbooks(files).where(F.col("first_row") == 1))
-    return layouts.select("file_path", "names", F.posexplode_outer("header").alias("position", "title")).select(
+    layouts = _resolve_layout(open_workbooks(files))
+    columns = layouts.select("file_path", "names", F.posexplode_outer("header").alias("position", "title")).select(
         "file_path",
         (F.col("position") + 1).alias("column_no"),
         F.col("title").alias("header"),
         staged_name(F.col("title")).alias("staged_name"),
         F.get("names", "position").alias("bronze_name"),
     )
+    return columns.distinct()
 
 
 def _resolve_layout(blocks: DataFrame, unglue: bool = True) -> DataFrame:
@@ -116,7 +117,8 @@ def _resolve_layout(blocks: DataFrame, unglue: bool = True) -> DataFrame:
 
 def _explode_records(layouts: DataFrame) -> DataFrame:
     row, delimiter = F.col("row"), F.col("delimiter")
-    values = F.when(delimiter.isNull(), row["values"]).otherwise(delimited.split_fields(_line_of(row), delimiter))
+    texts = F.when(delimiter.isNull(), row["values"]).otherwise(delimited.split_fields(_line_of(row), delimiter))
+    values = F.transform(texts, delimited.missing_to_null)
     return layouts.select(*_LAYOUT, "first_row", F.posexplode_outer("rows").alias("offset", "row")).select(
         *_LAYOUT, (F.col("first_row") + F.col("offset")).alias("row_no"), values.alias("values"), "row.kinds"
     )
@@ -124,14 +126,14 @@ def _explode_records(layouts: DataFrame) -> DataFrame:
 
 def _large_records(large: DataFrame, texts: DataFrame) -> DataFrame:
     """Take each file's layout from its first record, and split the other records by it."""
-    texts = materialize(texts, "record_texts")
     first = texts.groupBy("source").agg(F.min("record_no").alias("record_no"))
     heads = large.join(texts.join(first, ["source", "record_no"]), "source", "left")
     heads = heads.withColumnsRenamed({"text": "content", "record_no": "header_no"}).withColumns(unopened_columns())
     layouts = materialize(_resolve_layout(heads).drop("rows", "first_row"), "layouts")
 
     row_no = F.nullif(F.col("record_no") - F.col("header_no"), F.lit(0)).alias("row_no")
-    values = F.explode(F.array(delimited.split_fields(F.col("text"), F.col("delimiter")))).alias("values")
+    fields = F.transform(delimited.split_fields(F.col("text"), F.col("delimiter")), delimited.missing_to_null)
+    values = F.explode(F.array(fields)).alias("values")
     records = join_skewed(texts, layouts, ["source"]).select(*_LAYOUT, row_no, values)
     return records.where(F.size("values") <= F.size("header")).withColumn("kinds", F.lit(None).cast("string"))
 

@@ -18,6 +18,10 @@ _SUFFIX = ".parquet"
 class TableSource(Protocol):
     """Anything that serves tables by name, such as a folder or a warehouse layer."""
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session in which the tables are read."""
+
     def read(self, table: str) -> DataFrame:
         """The rows of a table."""
 

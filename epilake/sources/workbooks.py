@@ -1,42 +1,37 @@
 """Opening workbooks on the executors."""
 
 from collections.abc import Iterator
-from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from epilake.operators.reshape import spread
 from epilake.session import send_with_tasks
 from epilake.sources import xlsx
 
 send_with_tasks(__name__, xlsx.__name__)
 
-BLOCK_ROWS = 2_000
+PIECE_BYTES = 2**20
 
-_ROW = pa.struct([("values", pa.list_(pa.string())), ("kinds", pa.string())])
-_BLOCK = pa.schema(
-    [
-        ("file_path", pa.string()),
-        ("table_name", pa.string()),
-        ("content", pa.binary()),
-        ("header", pa.list_(pa.string())),
-        ("first_row", pa.int64()),
-        ("rows", pa.list_(_ROW)),
-    ]
-)
+_TEXTS = pa.list_(pa.string())
+_FILE = {"file_path": pa.string(), "table_name": pa.string(), "content": pa.binary(), "header": _TEXTS}
+_PIECE_TYPES = (pa.binary(), pa.int64(), pa.map_(pa.string(), pa.string()), _TEXTS, pa.bool_())
+_PIECE = pa.schema(_FILE | {"piece": pa.struct(zip(xlsx.Piece._fields, _PIECE_TYPES))})
+_BLOCK = pa.schema(_FILE | {"first_row": pa.int64(), "rows": pa.list_(pa.struct({"values": _TEXTS, "kinds": pa.string()}))})
 
 
 def open_workbooks(files: DataFrame) -> DataFrame:
     """Turn each workbook into blocks of ``rows`` with their ``header`` and the number of their ``first_row``.
 
     A text file, and a workbook that fails to open, stays one row that keeps its ``content``, to be read as text.
-    A compressed sheet cannot be split, so each workbook is one task's work; its format bounds it to a million rows.
+
+    Only unzipping has to be one task's work. The sheets are cut into pieces as they stream out, and pieces and text
+    files are dealt out evenly for the far costlier parsing, so one large workbook does not hold up the job.
     """
-    inputs = spread(files.select("file_path", "table_name", "file_format", "content"))
-    return inputs.mapInArrow(_open_batches, from_arrow_schema(_BLOCK))
+    inputs = files.select("file_path", "table_name", "file_format", "content")
+    pieces = inputs.mapInArrow(_cut_workbooks, from_arrow_schema(_PIECE))
+    return pieces.hint("rebalance").mapInArrow(_read_pieces, from_arrow_schema(_BLOCK))
 
 
 def text_files_only(files: DataFrame) -> DataFrame:
@@ -44,7 +39,7 @@ def text_files_only(files: DataFrame) -> DataFrame:
     is_text = F.col("file_format") == "text"
     # Spark may evaluate later expressions ahead of the filter, and they would fail on the bytes of a workbook.
     texts = files.where(is_text).withColumns({"content": F.when(is_text, F.col("content")), **unopened_columns()})
-    return spread(texts.select(*_BLOCK.names))
+    return texts.select(*_BLOCK.names)
 
 
 def unopened_columns() -> dict[str, Column]:
@@ -54,33 +49,51 @@ def unopened_columns() -> dict[str, Column]:
     return {name: F.lit(value).cast(types[name].dataType) for name, value in values.items()}
 
 
-def _open_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, size = [], 0
+        for row in (row for file in batch.to_pylist() for row in _cut_file(file)):
+            rows.append(row)
+            size += len(row["content"] or b"") + (len(row["piece"].xml) if "piece" in row else 0)
+            if size >= PIECE_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _PIECE)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, _PIECE)
+
+
+def _cut_file(file: dict) -> Iterator[dict]:
+    opened = False
+    try:
+        if file["file_format"] == "workbook":
+            for titles, piece in xlsx.cut_first_sheet(file["content"], PIECE_BYTES):
+                opened = True
+                yield file | {"content": None, "header": titles, "piece": piece}
+    except xlsx.READING_ERRORS as error:
+        if opened:
+            raise _unreadable(file, error) from error
+    if not opened:
+        yield file
+
+
+def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        unopened = []
-        for file in batch.to_pylist():
-            try:
-                blocks = _sheet_blocks(file) if file["file_format"] == "workbook" else []
-            except xlsx.UNPACKING_ERRORS:
-                blocks = []
-            if not blocks:
-                unopened.append({**file, "first_row": 1})
-            yield from blocks
-        yield pa.RecordBatch.from_pylist(unopened, _BLOCK)
-
-
-def _sheet_blocks(file: dict) -> list[pa.RecordBatch]:
-    rows = xlsx.first_sheet_rows(file["content"])
-    titles, _ = next(rows, ([], ""))
-    width, blocks = len(titles), []
-    while block := list(islice(rows, BLOCK_ROWS)):
-        width = max(width, *(len(values) for values, _ in block))
-        blocks.append(pa.array(block, _ROW))
-    if width == 1 or not blocks:
-        # A single column may hold delimited lines, which are numbered only after the overlong ones are gone.
-        blocks = [pa.chunked_array(blocks, _ROW).combine_chunks()]
-    header = [title or "" for title in chain(titles, [""] * (width - len(titles)))]
-    described = [[file["file_path"]], [file["table_name"]], [None], [header]]
-    return [
-        pa.record_batch([*described, [1 + n * BLOCK_ROWS], pa.ListArray.from_arrays([0, len(block)], block)], _BLOCK)
-        for n, block in enumerate(blocks)
-    ]
+        rows_at_once = max(1, len(batch) * PIECE_BYTES // max(1, batch.nbytes))
+        for start in range(0, len(batch), rows_at_once):
+            yield pa.RecordBatch.from_pylist([*map(_read_block, batch.slice(start, rows_at_once).to_pylist())], _BLOCK)
+
+
+def _read_block(file: dict) -> dict:
+    if file["piece"] is None:
+        return file | {"first_row": 1}
+    piece = xlsx.Piece(**file["piece"])
+    try:
+        rows = list(xlsx.read_piece(piece))[0 if piece.rows_before else 1 :]
+    except xlsx.READING_ERRORS as error:
+        raise _unreadable(file, error) from error
+    untitled = max((len(values) for values, _ in rows), default=0) - len(file["header"])
+    header = [title or "" for title in file["header"]] + [""] * untitled
+    return file | {"header": header, "first_row": max(piece.rows_before, 1), "rows": rows}
+
+
+def _unreadable(file: dict, error: Exception) -> ValueError:
+    return ValueError(f"Cannot read {file['file_path']}: {error!r}")

@@ -1,4 +1,4 @@
-"""Unpacking a workbook's first sheet into cell texts: the one step of ingestion that Spark has no function for."""
+"""Unzipping a sheet and reading its XML into cell texts: the only steps of ingestion that Spark has no function for."""
 
 import posixpath
 import re
@@ -7,64 +7,108 @@ from collections.abc import Iterator
 from datetime import datetime, timedelta
 from functools import cache
 from io import BytesIO
+from typing import IO, NamedTuple
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
 # What a cell holds, as one letter per cell.
 TEXT, NUMBER, BOOLEAN, TIME = "tnbd"
 
-# What unpacking raises when a file is not a sound workbook.
-UNPACKING_ERRORS = (BadZipFile, zlib.error, EOFError, RuntimeError, ElementTree.ParseError, LookupError, ValueError)
+# What reading raises when a file is not a sound workbook.
+READING_ERRORS = (BadZipFile, zlib.error, EOFError, RuntimeError, ElementTree.ParseError, LookupError, ValueError)
 
-# Fixed by the file format: the built-in date and time formats, and day zero of its two date systems.
+# Fixed by the file format: the built-in date and time formats, day zero of its two date systems, and a sheet's size.
 _TIME_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _ORIGIN_1900, _ORIGIN_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 
+# The serials that lie in the years 1 to 9999 in both date systems. Others stay numbers.
+_LEAST_SERIAL, _GREATEST_SERIAL = -693_593, 2_957_003
+
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
+_ROWS_START = re.compile(rb"<(\w+:|)sheetData\s*(/?)>")
+_ROW_NUMBER = re.compile(rb"""<(?:\w+:)?row\b(?:[^>]*?\sr=["'](\d+))?""")
+_SHARED_INDEX = re.compile(rb"""t=["']s["'][^>]*>\s*<(?:\w+:)?v>(\d+)""")
+
+
+class Piece(NamedTuple):
+    """Consecutive rows of a sheet as an XML document of their own, with all that is needed to read them."""
+
+    xml: bytes
+    rows_before: int
+    shared_texts: list[tuple[str, str]]
+    time_styles: list[str]
+    is_1904: bool
+
 
+def cut_first_sheet(content: bytes, piece_bytes: int) -> Iterator[tuple[list[str | None], Piece]]:
+    """Cut the first tab into pieces of about ``piece_bytes`` of XML, each yielded with the texts of row 1.
 
-def first_sheet_rows(content: bytes) -> Iterator[tuple[list[str | None], str]]:
-    """Yield each row of the first tab, from row 1 without gaps, as its cell texts by column and their kinds."""
+    A sheet with a single title stays whole: it may hold delimited lines, which are numbered once the overlong ones
+    are gone.
+    """
     archive = ZipFile(BytesIO(content))
     book_path = _related_parts(archive, "")["officeDocument"]
     book, parts = ElementTree.fromstring(archive.read(book_path)), _related_parts(archive, book_path)
-    namespace = book.tag.removesuffix("workbook")
     first_tab = {name.rpartition("}")[2]: value for name, value in book.findall("{*}sheets/{*}sheet")[0].items()}
     is_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
-    origin = _ORIGIN_1904 if is_1904 else _ORIGIN_1900
-    shared = [_rich_text(item, namespace) for item in _elements(archive, parts.get("sharedStrings"), namespace + "si")]
-    time_styles = _time_styles(archive, parts.get("styles"))
-    value_tag, inline_tag, column_index = namespace + "v", namespace + "is", cache(_column_index)
-
-    rows_done = 0
-    for row in _elements(archive, parts[first_tab["id"]], namespace + "row"):
-        values, kinds, column = [], [], -1
+    styles = _time_styles(archive.read(parts["styles"])) if "styles" in parts else []
+    shared = [*map(_rich_text, _elements(archive.open(parts["sharedStrings"]), "si"))] if "sharedStrings" in parts else []
+
+    sheet = archive.open(parts[first_tab["id"]])
+    prologue, prefix, is_empty, pending = _ROWS_START.split(sheet.read(max(piece_bytes, 2**20)), maxsplit=1)
+    row_end, rows_end = b"</%srow>" % prefix, b"</%ssheetData>" % prefix
+
+    def piece(rows: bytes, rows_before: int) -> Piece:
+        rows = b"" if is_empty else rows.partition(rows_end)[0]
+        xml = b"%s<%ssheetData>%s%s</%sworksheet>" % (prologue, prefix, rows, rows_end, prefix)
+        used = [(index.decode(), shared[int(index)]) for index in set(_SHARED_INDEX.findall(rows))]
+        return Piece(xml, rows_before, used, styles, is_1904)
+
+    titles, _ = next(read_piece(piece(b"".join(pending.partition(row_end)[:2]), 0)), ([], ""))
+    rows_before = 0
+    while more := sheet.read(piece_bytes if len(titles) > 1 else -1):
+        rows, found, rest = pending.rpartition(row_end)
+        if found and len(titles) > 1:
+            yield titles, piece(rows + row_end, rows_before)
+            for number in _ROW_NUMBER.findall(rows):
+                rows_before = int(number or rows_before + 1)
+            pending = rest
+        pending += more
+    yield titles, piece(pending, rows_before)
+
+
+def read_piece(piece: Piece) -> Iterator[tuple[list[str | None], str]]:
+    """Yield each row, without gaps, as its cell texts by column and their kinds."""
+    shared, column_index, rows_done = dict(piece.shared_texts), cache(_column_index), piece.rows_before
+    time_origins = dict.fromkeys(piece.time_styles, _ORIGIN_1904 if piece.is_1904 else _ORIGIN_1900)
+    for row in _elements(BytesIO(piece.xml), "row"):
+        values, kinds, column, value_tag = [], "", -1, row.tag.removesuffix("row") + "v"
         for cell in row:
-            address, cell_type, text = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
+            address, cell_type, text, kind = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag), TEXT
             column = column_index(address.rstrip("0123456789")) if address else column + 1
             if cell_type == "inlineStr":
-                text, kind = _rich_text(cell.find(inline_tag), namespace), TEXT
+                text = "".join(map(_rich_text, cell))
             elif not text or cell_type == "e":
                 continue
             elif cell_type == "n":
-                text, kind = _number_or_time(text, origin if cell.get("s", "0") in time_styles else None)
+                text, kind = _number_or_time(text, time_origins.get(cell.get("s", "0")))
+            elif cell_type == "s":
+                text = shared[text]
             elif cell_type == "b":
                 text, kind = "true" if text in ("1", "true") else "false", BOOLEAN
             elif cell_type == "d":
                 text, kind = datetime.fromisoformat(text).replace(tzinfo=None).isoformat(" ", "seconds"), TIME
-            else:
-                text, kind = shared[int(text)] if cell_type == "s" else text, TEXT
             if skipped := column - len(values):
                 values += [None] * skipped
                 kinds += TEXT * skipped
             values.append(text)
-            kinds.append(kind)
+            kinds += kind
         row_number = int(row.get("r", rows_done + 1))
         if not rows_done < row_number <= _MAX_ROWS:
             raise ValueError(f"Row {row_number} is out of place")
         yield from [([], "")] * (row_number - rows_done - 1)
-        yield values, "".join(kinds)
+        yield values, kinds
         rows_done = row_number
 
 
@@ -74,37 +118,37 @@ def _related_parts(archive: ZipFile, part: str) -> dict[str, str]:
     paths = {}
     for link in ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
         path = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
-        paths[link.attrib["Id"]] = paths[posixpath.basename(link.attrib["Type"])] = path
+        if path in archive.namelist():
+            paths[link.attrib["Id"]] = paths[posixpath.basename(link.attrib["Type"])] = path
     return paths
 
 
-def _elements(archive: ZipFile, part: str | None, tag: str) -> Iterator[ElementTree.Element]:
-    if part is not None:
-        for _, element in ElementTree.iterparse(archive.open(part)):
-            if element.tag == tag:
-                yield element
-                element.clear()
+def _elements(xml: IO[bytes], name: str) -> Iterator[ElementTree.Element]:
+    suffix = "}" + name
+    for _, element in ElementTree.iterparse(xml):
+        if element.tag.endswith(suffix):
+            yield element
+            element.clear()
 
 
-def _rich_text(item: ElementTree.Element | None, namespace: str) -> str:
+def _rich_text(item: ElementTree.Element) -> str:
     """Plain text, or the formatted runs joined. Phonetic hints are no part of the text."""
-    runs = [] if item is None else [item, *item.findall(namespace + "r")]
-    return "".join([run.findtext(namespace + "t", "") for run in runs])
+    if item.tag.endswith("}t"):
+        return item.text or ""
+    return "".join([_rich_text(part) for part in item if part.tag.endswith(("}t", "}r"))])
 
 
-def _time_styles(archive: ZipFile, part: str | None) -> set[str]:
-    if part is None:
-        return set()
-    styles = ElementTree.fromstring(archive.read(part))
+def _time_styles(xml: bytes) -> list[str]:
+    styles = ElementTree.fromstring(xml)
     is_time = dict.fromkeys(map(str, _TIME_FORMAT_IDS), True)
     for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
         placeholders = _FORMAT_LITERALS.sub("", custom.get("formatCode", "")).lower()
         is_time[custom.get("numFmtId")] = any(letter in placeholders for letter in "ymdhs")
-    return {str(n) for n, style in enumerate(styles.iterfind("{*}cellXfs/{*}xf")) if is_time.get(style.get("numFmtId"))}
+    return [str(n) for n, style in enumerate(styles.iterfind("{*}cellXfs/{*}xf")) if is_time.get(style.get("numFmtId"))]
 
 
 def _number_or_time(text: str, time_origin: datetime | None) -> tuple[str, str]:
-    if time_origin is not None and -693_000 < float(text) < 2_957_000:
+    if time_origin and _LEAST_SERIAL <= float(text) <= _GREATEST_SERIAL:
         return (time_origin + timedelta(seconds=(float(text) * 86_400 + 0.5) // 1)).isoformat(" "), TIME
     return repr(float(text)) if "E" in text or "e" in text else text, NUMBER
 

@@ -97,6 +97,4 @@ class PartitionedTable:
         return incoming
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        placed = rows.withColumn(PARTITION_COLUMN, self.partition).hint("rebalance", PARTITION_COLUMN)
-        return placed.sortWithinPartitions(PARTITION_COLUMN, *self.keys)
+        return rows.withColumn(PARTITION_COLUMN, self.partition).sortWithinPartitions(PARTITION_COLUMN, *self.keys)

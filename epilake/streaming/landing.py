@@ -37,11 +37,10 @@ class StreamedBronze(TableFolder):
             return literal_rows(self.spark, [], LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self._ledger_path).drop(BATCH_COLUMN)
 
-    def load_batch(self, landed: DataFrame, batch_id: int) -> None:
-        """Append the accepted files' records to their tables, then enter in the ledger what is found there."""
-        decoded = read_records(classify_files(landed.drop("large_source")).where("accepted")).drop("header", "delimiter")
+    def load_batch(self, decoded: DataFrame, batch_id: int) -> None:
+        """Append records to their tables, then enter in the ledger what is found there."""
         records = materialize(decoded, "records", self.spark, partition_by="table_name")
-        layouts = records.where(F.coalesce("row_no", F.lit(1)) == 1)
+        layouts = materialize(records.select("file_path", "table_name", "names").distinct(), "layouts")
         names = layouts.select("table_name", F.explode("names").alias("name"))
         tables = dict(names.groupBy("table_name").agg(F.array_sort(F.collect_set("name"))).collect())
 
@@ -53,7 +52,7 @@ class StreamedBronze(TableFolder):
 
         stored = union_all([layouts.select("file_path").limit(0), *run_together(self.spark, append, tables)])
         counts = stored.groupBy("file_path").agg(F.count("*").alias("n_rows"))
-        entries = layouts.select("file_path", "table_name", F.array_size("names").alias("n_columns"))
+        entries = layouts.groupBy("file_path", "table_name").agg(F.max(F.array_size("names")).alias("n_columns"))
         self._write_batch(entries.join(counts, "file_path", "left").fillna(0), self._ledger_path, batch_id)
 
     @property
@@ -68,4 +67,5 @@ class StreamedBronze(TableFolder):
 
 def ingest_as_landed(landed: DataFrame, bronze: StreamedBronze) -> DataStreamWriter:
     """Load a stream of files, such as ``read_drops(..., streaming=True)``."""
-    return checkpointed(landed, bronze.location, "landed_files").foreachBatch(bronze.load_batch)
+    decoded = read_records(classify_files(landed.drop("large_source")).where("accepted")).drop("header", "delimiter")
+    return checkpointed(decoded, bronze.location, "landed_files").foreachBatch(bronze.load_batch)

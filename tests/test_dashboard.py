@@ -36,7 +36,7 @@ def gold(request, spark):
     for name, (schema, rows) in TABLES.items():
         warehouse.bronze.replace(name, literal_rows(spark, rows, f"iso_code string, {schema}"))
     if request.param == "derived":
-        return DerivedGold(spark, warehouse.bronze)
+        return DerivedGold(warehouse.bronze)
     refresh_from_bronze(warehouse.bronze, warehouse.silver, warehouse.gold)
     return StoredGold(warehouse.gold)
 

@@ -27,6 +27,10 @@ class Overriding:
     folder: TableFolder
     swapped: dict[str, DataFrame]
 
+    @property
+    def spark(self):
+        return self.folder.spark
+
     def read(self, table: str) -> DataFrame:
         return self.swapped[table] if table in self.swapped else self.folder.read(table)
 

@@ -31,7 +31,7 @@ def test_revisions_reach_a_refreshed_warehouse_in_any_batches_and_order(spark, m
 
 
 def test_a_revision_rewrites_only_the_months_it_reaches(spark, messy_dir, warehouse):
-    inputs = FactInputs.derived(spark, TableFolder(spark, messy_dir))
+    inputs = FactInputs.derived(TableFolder(spark, messy_dir))
     cases, fact = revisions.cases_table(warehouse.silver), revisions.fact_table(warehouse.gold)
     cases.replace(revisions.unrevised(silver.stamp(inputs.cases)))
     fact.replace(fact_daily(inputs))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from epilake.operators.reshape import literal_rows
 from epilake.sources import feed, queries, records
 from epilake.sources.landing import NothingToLoadError, accepted_files, read_drops
-from epilake.sources.workbooks import BLOCK_ROWS
+from epilake.sources.workbooks import PIECE_BYTES, open_workbooks
 from tests.files import MISSING, PlainFile, landed, read_file, read_landed, workbook, workbook_of_xml
 from tests.support import assert_same_rows, final_plan, settings, tuples
 
@@ -133,16 +133,24 @@ def test_workbook_features_that_spreadsheet_programs_write(spark):
     )
 
 
-def test_long_sheets_keep_their_row_numbers_and_one_header(spark):
-    numbers = range(1, 2 * BLOCK_ROWS + 2)
+def test_long_sheets_are_read_in_pieces_and_keep_their_row_numbers(spark):
+    numbers = range(1, PIECE_BYTES // 20)
+    every_other_row = "".join(f'<row r="{n + 1}"><c><v>{n}</v></c><c><v>0</v></c></row>' for n in range(0, numbers[-1] + 1, 2))
     contents = {
-        "d/proper.xlsx": workbook([["n"], *([n] for n in numbers[:-1]), [numbers[-1], "late column"]]),
+        "d/proper.xlsx": workbook([["n", "m"], *([n, f"text {n}"] for n in numbers[:-1]), [numbers[-1], None, "late"]]),
         "d/glued.xlsx": workbook([["n;m"], ["too;many;fields"], [None], *([f"{n};x"] for n in numbers)]),
+        "d/gaps.xlsx": workbook_of_xml(every_other_row),
+        "d/unnumbered.xlsx": workbook_of_xml("".join(f"<row><c><v>{n}</v></c><c><v>0</v></c></row>" for n in [0, *numbers])),
     }
     files = accepted_files(landed(spark, contents))
-    found = records.read_records(files).select("row_no", F.get("values", 0))
-    assert_same_rows(found, [(n, str(n)) for n in numbers] * 2)
-    assert sorted(row.bronze_name for row in records.header_names(files).collect()) == ["C_COL", "M", "N", "N"]
+    blocks = dict(open_workbooks(files).groupBy("file_path").count().collect())
+    assert blocks.pop("d/glued.xlsx") == 1 and min(blocks.values()) > 1
+
+    found = records.read_records(files).groupBy("file_path").agg(F.count_distinct("row_no"), F.expr("count_if(get(values, 0) = row_no)"))
+    last_even = numbers[-1] // 2 * 2
+    expected = {path: (len(numbers), len(numbers)) for path in contents} | {"d/gaps.xlsx": (last_even, last_even // 2)}
+    assert {row[0]: row[1:] for row in found.collect()} == expected
+    assert sorted(tuples(records.header_names(files).where("file_path = 'd/proper.xlsx'").select("bronze_name"))) == [("C_COL",), ("M",), ("N",)]
 
 
 def test_the_glue_may_show_only_in_the_first_value(spark):
@@ -156,8 +164,13 @@ def test_a_workbook_that_fails_to_open_is_retried_as_text(spark):
     assert_same_rows(cells.select("column_no", "text_value"), [(1, "1"), (2, "2")])
 
 
-@pytest.mark.parametrize("path, content", [("d/latin.csv", b"a\nS\xe3o"), ("d/cut.xlsx", workbook([["a"], [1]])[:200])])
-def test_an_unreadable_file_fails_the_job_by_name(spark, path, content):
+@pytest.mark.parametrize("path", ["d/latin.csv", "d/cut.xlsx", "d/malformed.xlsx"])
+def test_an_unreadable_file_fails_the_job_by_name(spark, path):
+    content = {
+        "d/latin.csv": b"a\nS\xe3o",
+        "d/cut.xlsx": workbook([["a"], [1]])[:200],
+        "d/malformed.xlsx": workbook_of_xml("<row></row><row><c></row>"),
+    }[path]
     with pytest.raises(PySparkException, match=f"Cannot read {path}"):
         records.read_records(accepted_files(landed(spark, {"d/fine.csv": "a\n1", path: content}))).collect()
 
