@@ -34,7 +34,7 @@ REPORTS: dict[str, Callable[[GoldModel, argparse.Namespace], DataFrame]] = {
     "profile": lambda gold, chosen: overview.country_profiles(gold, *chosen.country[:1]),
     "coverage": lambda gold, chosen: trends.coverage_curve(gold, *chosen.country[:1]),
     "americas-kpis": lambda gold, _: overview.as_cards(insights.cohort_kpis(gold, selectors.cohort(gold))),
-    "vaccination-vs-infection": lambda gold, _: insights.vaccination_vs_infection(gold),
+    "vaccination-vs-infection": lambda gold, _: insights.with_chart_titles(insights.vaccination_vs_infection(gold)),
     "subregions": lambda gold, _: insights.subregion_summary(gold),
 }
 

@@ -11,8 +11,13 @@ from epilake.functions.numbers import WIDE_INTEGER
 from epilake.functions.ratios import per_100k, percent, rounded_ratio
 from epilake.operators.joins import join_skewed
 
-# The report's label for countries without a sub-region.
+# The report's label for countries without a sub-region, and its titles for the columns of the scatter chart.
 NO_SUBREGION = "Sem sub-região"
+CHART_TITLES = {
+    "infection_rate_pct": "Infecção (%)",
+    "fully_vaccinated_coverage_pct": "Vacinação Completa (%)",
+    "population": "População",
+}
 
 MIN_CORRELATION_POINTS = 3
 
@@ -32,8 +37,13 @@ def vaccination_vs_infection(gold: GoldModel, prefix: str = AMERICAS_PREFIX) ->
     return located.select("country", infected, _FULL_COVERAGE, "subregion", "population")
 
 
+def with_chart_titles(points: DataFrame) -> DataFrame:
+    """Name the columns as the chart shows them."""
+    return points.withColumnsRenamed(CHART_TITLES)
+
+
 def vaccination_infection_correlation(gold: GoldModel) -> DataFrame:
-    """Per region, the correlation of full coverage with the infected share, and its slope, over one point per country."""
+    """Per region, the correlation of full coverage and infected share, and its slope, with a point per country."""
     usable = gold.snapshot.dropna(subset=["people_fully_vaccinated", "total_cases"]).where(F.col("population") > 0)
     points = usable.groupBy("iso_code").agg(
         (F.max("people_fully_vaccinated") * 100.0 / F.max("population")).alias("x"),
@@ -73,7 +83,9 @@ def subregion_summary(gold: GoldModel, prefix: str = AMERICAS_PREFIX) -> DataFra
         beyond_decimals = F.round(F.try_divide(over_pairs * 100_000.0 * populated_pairs, pair_population), 2)
         return F.coalesce(per_100k(F.try_multiply(over_pairs, populated_pairs), pair_population), beyond_decimals)
 
-    coverage = rounded_ratio(F.sum(F.col("coverage_hundredths") * fact_rows), F.sum(F.col("coverages") * fact_rows) * 100)
+    coverage = rounded_ratio(
+        F.sum(F.col("coverage_hundredths") * fact_rows), F.sum(F.col("coverages") * fact_rows) * 100
+    )
     return (
         history.join(latest, "iso_code")
         .join(_subregions(gold, prefix), "iso_code")

@@ -3,7 +3,7 @@
 ``region_filter`` is a region, ``ALL_REGIONS`` for no filter, or ``None`` for every choice at once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake.dashboard.model import GoldModel
@@ -44,12 +44,16 @@ def top_cases(gold: GoldModel, region_filter: str | None = None, k: int = 10) ->
     return _top(_totals(gold, "new_cases", "cases_total"), gold, region_filter, k)
 
 
-def top_mortality(gold: GoldModel, region_filter: str | None = None, k: int = 10, nulls_first: bool = False) -> DataFrame:
+def top_mortality(
+    gold: GoldModel, region_filter: str | None = None, k: int = 10, nulls_first: bool = False
+) -> DataFrame:
     """The countries with the most deaths per 100,000 people; ``nulls_first`` puts those without a population on top."""
     return _top(_rates(gold, "new_deaths", "deaths_per_100k_total"), gold, region_filter, k, nulls_first)
 
 
-def top_incidence(gold: GoldModel, region_filter: str | None = None, k: int = 10, nulls_first: bool = False) -> DataFrame:
+def top_incidence(
+    gold: GoldModel, region_filter: str | None = None, k: int = 10, nulls_first: bool = False
+) -> DataFrame:
     """The countries with the most cases per 100,000 people; ``nulls_first`` puts those without a population on top."""
     return _top(_rates(gold, "new_cases", "cases_per_100k_total"), gold, region_filter, k, nulls_first)
 
@@ -57,7 +61,10 @@ def top_incidence(gold: GoldModel, region_filter: str | None = None, k: int = 10
 def snapshot_top(gold: GoldModel, region_filter: str | None = None, k: int = 50) -> DataFrame:
     """The snapshot rows with the most cases, with fatality rate and vaccination coverage."""
     figures = _snapshot_figures(gold)
-    order = [F.desc_nulls_last("total_cases"), *map(F.asc_nulls_last, ("iso_code", "country", "total_deaths", *COVERAGES))]
+    order = [
+        F.desc_nulls_last("total_cases"),
+        *map(F.asc_nulls_last, ("iso_code", "country", "total_deaths", *COVERAGES)),
+    ]
     ranked = top_per_group(under_region_filter(figures, gold, region_filter), "region_filter", order, k)
     return ranked.select("region_filter", "rank_no", *figures.columns)
 
@@ -80,7 +87,9 @@ def _totals(gold: GoldModel, flow: str, name: str) -> DataFrame:
 
 
 def _rates(gold: GoldModel, flow: str, name: str) -> DataFrame:
-    populated = join_skewed(_totals(gold, flow, name), gold.enriched.select("iso_code", "population"), ["iso_code"], "left")
+    populated = join_skewed(
+        _totals(gold, flow, name), gold.enriched.select("iso_code", "population"), ["iso_code"], "left"
+    )
     return populated.select("country", "iso_code", per_100k(F.col(name), F.col("population")).alias(name))
 
 

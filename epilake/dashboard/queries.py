@@ -63,6 +63,11 @@ def compare_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.compare_trends(gold, [*trends.default_names(gold), *trends.FEATURED_COUNTRIES])
 
 
+def compare_trends_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out the rolling case sums of the featured countries side by side, wherever in the world they lie."""
+    return trends.wide_trends(_gold(spark, data_dir))
+
+
 def country_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every country's profile."""
     return overview.country_profiles(_gold(spark, data_dir))
@@ -84,6 +89,11 @@ def cohort_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.cohort_kpis(gold, selectors.cohort(gold))
 
 
+def cohort_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format the headline figures of the Americas as the report prints them."""
+    return overview.as_cards(cohort_kpis(spark, data_dir))
+
+
 def cohort_trends_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out the rolling case sums of the featured American countries side by side."""
     gold = _gold(spark, data_dir)

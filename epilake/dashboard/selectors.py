@@ -9,6 +9,7 @@ from epilake.dashboard.model import GoldModel
 from epilake.functions.text import is_in_any_case, starts_with_any_case
 from epilake.operators.joins import join_skewed
 from epilake.operators.reshape import literal_rows
+from epilake.storage.scratch import materialize
 
 # The region filter's label for "no filter".
 ALL_REGIONS = "(Todas)"
@@ -34,12 +35,15 @@ def regions(gold: GoldModel) -> DataFrame:
 
 
 def countries(gold: GoldModel) -> DataFrame:
-    """Every name with each of its codes, the code it resolves to, and whether it is in the snapshot and the Americas."""
+    """Every name and code, the code that the name resolves to, and whether it is in the snapshot and the Americas."""
     pair = ["country", "iso_code"]
     listed = gold.labels.select(*pair, F.lit(False).alias("in_snapshot"))
-    pairs = listed.union(gold.snapshot.select(*pair, F.lit(True))).groupBy(*pair).agg(F.max("in_snapshot").alias("in_snapshot"))
+    both = listed.union(gold.snapshot.select(*pair, F.lit(True)))
+    pairs = materialize(both.groupBy(*pair).agg(F.max("in_snapshot").alias("in_snapshot")), "countries")
     named = pairs.where(F.col("country").isNotNull())
-    resolved = join_skewed(pairs, named.groupBy("country").agg(F.min("iso_code").alias("resolved_code")), ["country"], "left")
+    resolved = join_skewed(
+        pairs, named.groupBy("country").agg(F.min("iso_code").alias("resolved_code")), ["country"], "left"
+    )
     flagged = join_skewed(resolved, cohort(gold).withColumn("in_cohort", F.lit(True)), ["iso_code"], "left")
     in_cohort = F.col("in_cohort").isNotNull().alias("in_cohort")
     return flagged.select(*pair, "resolved_code", "in_snapshot", in_cohort).orderBy(*map(F.asc_nulls_last, pair))
@@ -97,4 +101,6 @@ def under_region_filter(rows: DataFrame, gold: GoldModel, region_filter: str | N
     if region_filter is not None:
         return join_skewed(rows, code_regions.where(F.col("region_filter") == region_filter), ["iso_code"])
     both = F.explode(F.array(F.lit(ALL_REGIONS), "region_filter"))
-    return join_skewed(rows, code_regions, ["iso_code"], "left").withColumn("region_filter", both).dropna(subset="region_filter")
+    return join_skewed(
+        rows, code_regions, ["iso_code"], "left"
+    ).withColumn("region_filter", both).dropna(subset="region_filter")

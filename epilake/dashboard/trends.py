@@ -28,7 +28,9 @@ def compare_trends(gold: GoldModel, names: Sequence[str]) -> DataFrame:
     return series.select("country", "date", "new_cases_7d", "new_deaths_7d", "new_vaccinations_7d").orderBy("date")
 
 
-def wide_trends(gold: GoldModel, names: Sequence[str] = FEATURED_COUNTRIES, within: DataFrame | None = None) -> DataFrame:
+def wide_trends(
+    gold: GoldModel, names: Sequence[str] = FEATURED_COUNTRIES, within: DataFrame | None = None
+) -> DataFrame:
     """Rolling case sums with one row per date and one column per name, such as ``united_states``.
 
     Names are looked up among the codes ``within``, if given. Several values on one date are averaged.

@@ -74,7 +74,9 @@ def first_matching_format(text: Column, formats: Sequence[str] = DATE_FORMATS) -
     attempts = []
     for date_format in formats:
         day = day_in_format(text, date_format)
-        attempts.append(F.when(day.isNotNull(), F.struct(day.alias("date"), F.lit(date_format).alias("matched_format"))))
+        attempts.append(
+            F.when(day.isNotNull(), F.struct(day.alias("date"), F.lit(date_format).alias("matched_format")))
+        )
     return F.coalesce(*attempts)
 
 

@@ -28,12 +28,18 @@ _DRIFT_STEPS = 1_000
 def count_histories(cases: DataFrame, revisions: DataFrame, settle_days: int) -> DataFrame:
     """Per code and date, the ``changes`` of its case count by age, and its age at the code's first message."""
     age = F.greatest(F.datediff(F.col("received_at").cast("date"), "date"), F.lit(0))
-    aged = revisions.select(*CASE_KEY, *REVISION_ORDER, "new_cases", age.alias("age")).where(F.col("age") <= settle_days)
-    first_reports = cases.groupBy(*CASE_KEY).agg(F.sum("new_cases").alias("new_cases"), F.lit(_FIRST_REPORT).alias("age"))
+    aged = revisions.select(
+        *CASE_KEY, *REVISION_ORDER, "new_cases", age.alias("age")
+    ).where(F.col("age") <= settle_days)
+    first_reports = cases.groupBy(*CASE_KEY).agg(
+        F.sum("new_cases").alias("new_cases"), F.lit(_FIRST_REPORT).alias("age")
+    )
     versions = union_all([first_reports.dropna(subset="new_cases"), newest(aged, [*CASE_KEY, "age"], REVISION_ORDER)])
 
     change = F.col("new_cases") - F.lag("new_cases", default=0).over(Window.partitionBy(*CASE_KEY).orderBy("age"))
-    changes = versions.fillna({"new_cases": 0}).withColumn("change", change).groupBy(*DAY_KEY, "age").agg(F.sum("change").alias("change"))
+    changes = versions.fillna({"new_cases": 0}).withColumn("change", change).groupBy(*DAY_KEY, "age").agg(
+        F.sum("change").alias("change")
+    )
     histories = changes.groupBy(*DAY_KEY).agg(F.collect_list(F.struct("age", "change")).alias("changes"))
     senders = revisions.groupBy("iso_code").agg(F.min("received_at").cast("date").alias("first_message"))
     opened_at = F.datediff("first_message", "date").alias("opened_at")
@@ -87,7 +93,9 @@ def _precedents(settled: DataFrame, ages: Column, confidence: float) -> DataFram
     ).agg(F.count("*").alias("n_days"))
 
     age, n_days = F.col("precedent_age"), F.col("n_days")
-    stages = courses.withColumn("settled", _count_at(F.array_max("changes.age"))).withColumn("precedent_age", F.explode(ages))
+    stages = courses.withColumn("settled", _count_at(F.array_max("changes.age"))).withColumn(
+        "precedent_age", F.explode(ages)
+    )
     known = stages.withColumn("known", _count_at(age)).dropna(subset="known")
     drift, tail = _log(F.col("settled")) - _log(F.col("known")), (1 - confidence) / 2
     return known.groupBy(age, _state_at(age).alias("state")).agg(
@@ -101,7 +109,9 @@ def _precedents(settled: DataFrame, ages: Column, confidence: float) -> DataFram
 def _count_at(age: Column) -> Column:
     """The count as it stood at an age; null if nothing had been reported by then."""
     arrived = F.filter("changes", lambda step: step["age"] <= age)
-    return F.aggregate(arrived, F.lit(None).cast("long"), lambda count, step: F.coalesce(count, F.lit(0)) + step["change"])
+    return F.aggregate(
+        arrived, F.lit(None).cast("long"), lambda count, step: F.coalesce(count, F.lit(0)) + step["change"]
+    )
 
 
 def _state_at(age: Column) -> Column:

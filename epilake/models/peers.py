@@ -23,16 +23,22 @@ def standardize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         F.array(*map(F.avg, features)), F.array(*(F.when(varies(name), F.stddev_pop(name)) for name in features))
     ).first()
     scales = zip(features, means, spreads)
-    return rows.withColumns({name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, mean, spread in scales})
+    return rows.withColumns(
+        {name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, mean, spread in scales}
+    )
 
 
-def peer_groups(countries: DataFrame, k: int = 4, features: Sequence[str] = PEER_FEATURES, starts: int = 4) -> DataFrame:
+def peer_groups(
+    countries: DataFrame, k: int = 4, features: Sequence[str] = PEER_FEATURES, starts: int = 4
+) -> DataFrame:
     """Each real country's ``cluster_no`` by k-means, and its ``distance`` from that cluster's mean.
 
     One start can settle on a poor split, so several run side by side and the tightest wins.
     """
     real = countries.where(~F.col("iso_code").startswith(AGGREGATE_PREFIX)).select("iso_code", *features).dropna()
-    points = standardize(materialize(real, "peers"), features).withColumn("features", array_to_vector(F.array(*features)))
+    points = standardize(materialize(real, "peers"), features).withColumn(
+        "features", array_to_vector(F.array(*features))
+    )
     if points.where(F.exists(F.array(*features), lambda value: value != 0)).isEmpty():
         # MLlib needs at least two distinct points.
         return points.select("iso_code", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
@@ -52,7 +58,9 @@ def weekly_curves(cases: DataFrame, min_active_weeks: int = 8) -> DataFrame:
     week = F.unix_date(week_start(F.col("date"))).alias("week")
     weeks = cases.groupBy("iso_code", week).agg(total("new_cases").cast("double").alias("cases")).where("cases != 0")
     curves = weeks.groupBy("iso_code").agg(
-        F.array_sort(F.collect_list(F.struct("week", "cases"))).alias("curve"), F.count_if(F.col("cases") > 0).alias("active")
+        F.array_sort(
+            F.collect_list(F.struct("week", "cases"))
+        ).alias("curve"), F.count_if(F.col("cases") > 0).alias("active")
     )
     active = curves.where(F.col("active") >= min_active_weeks)
     return active.selectExpr("iso_code AS id", "curve.week AS axes", "curve.cases AS weights")

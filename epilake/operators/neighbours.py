@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from epilake.operators.joins import join_skewed
 from epilake.operators.ranking import top_per_group
 from epilake.operators.reshape import union_all
-from epilake.session import send_with_tasks
+from epilake.session import send_with_tasks, shuffle_width
 from epilake.storage.scratch import materialize
 
 send_with_tasks(__name__)
@@ -69,8 +69,12 @@ def _carve(members: DataFrame, cell_size: int) -> list[DataFrame]:
 def _split(members: DataFrame, cell_size: int, fan_out: int) -> DataFrame:
     drawn = members.withColumn("draw", F.xxhash64("id", "cell"))
     n_blocks = F.ceil(F.col("size") / _BLOCK_SIZE)
-    enough_for_half_full_cells = F.col("rank_no") <= F.ceil(F.col("size") * 2 * fan_out / cell_size)
-    leaders = top_per_group(drawn, "cell", [F.asc("draw"), F.asc("id")], MAX_LEADERS).where(enough_for_half_full_cells)
+    # Draws are uniform over 64 bits, so the lowest ones are found without ranking all members.
+    front_runners = drawn.where(F.col("draw") / 2.0**64 + 0.5 < 2 * MAX_LEADERS / F.col("size"))
+    ranked = top_per_group(front_runners, "cell", [F.asc("draw"), F.asc("id")], MAX_LEADERS)
+    enough_for_half_full_cells = F.ceil(F.col("size") * 2 * fan_out / cell_size)
+    leaders = ranked.where(F.col("rank_no") <= enough_for_half_full_cells)
+    leaders = leaders.repartition(shuffle_width(members.sparkSession), "draw")
     blocks = union_all(
         [
             leaders.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1))),

@@ -38,7 +38,9 @@ def quantile_neighbours(values: DataFrame, group: str, fractions: Mapping[str, f
     histogram = _count(coarse, group, "bucket").withColumns(
         {"offset": F.lit(0), "total": F.sum("n").over(Window.partitionBy(group))}
     )
-    candidates = materialize(_count(narrow(coarse, histogram, [group, "bucket"]), *place, "value"), "quantile_candidates")
+    candidates = materialize(
+        _count(narrow(coarse, histogram, [group, "bucket"]), *place, "value"), "quantile_candidates"
+    )
 
     fine = candidates.select("*", _bucket(_FINE))
     finalists = narrow(fine, _count(fine, *place, "bucket"), [group, "offset", "bucket"])

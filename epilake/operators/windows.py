@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epilake.session import shuffle_width
+
 # monotonically_increasing_id keeps a row's position within its partition in this many low bits.
 _POSITION_BITS = 33
 
@@ -25,21 +27,17 @@ def trailing_sums(rows: DataFrame, key: str, order: Sequence[str], sums: Mapping
         rows.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(*map(F.asc_nulls_last, columns), "_source")
         .sortWithinPartitions(*map(F.desc_nulls_first, columns))
-        .withColumns({"_home": F.spark_partition_id(), "_from_end": F.monotonically_increasing_id() % 2**_POSITION_BITS})
+        .withColumns(
+            {"_home": F.spark_partition_id(), "_from_end": F.monotonically_increasing_id() % 2**_POSITION_BITS}
+        )
     )
 
     # Range bounds are rows of the table, so no inner slice is empty and a row matters to `lookback` slices at most.
-    n_slices = _shuffle_width(rows)
     home = F.col("_home")
-    farthest = F.when(F.col("_from_end") < lookback, F.least(home + lookback, F.lit(n_slices - 1))).otherwise(home)
-    lent = ranges.withColumn("_slice", F.explode(F.sequence(home, farthest))).repartitionById(n_slices, "_slice")
+    farthest = F.when(F.col("_from_end") < lookback, home + lookback).otherwise(home)
+    lent = ranges.withColumn("_slice", F.explode(F.sequence(home, farthest)))
+    slices = lent.repartitionById(shuffle_width(rows.sparkSession), "_slice")
 
     frame = Window.partitionBy("_slice", key).orderBy("_home", F.desc("_from_end")).rowsBetween(-lookback, 0)
-    summed = lent.withColumns({name: F.sum(measure).over(frame) for name, measure in sums.items()})
+    summed = slices.withColumns({name: F.sum(measure).over(frame) for name, measure in sums.items()})
     return summed.where(F.col("_slice") == home).select(*rows.columns, *sums)
-
-
-def _shuffle_width(rows: DataFrame) -> int:
-    conf = rows.sparkSession.conf
-    adaptive_start = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(int(conf.get("spark.sql.shuffle.partitions")), int(adaptive_start or 0))

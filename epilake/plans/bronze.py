@@ -54,7 +54,6 @@ _NUMBER, _TIME, _TRUTH, _OTHER = 1, 2, 4, 8
 _TYPE_OF_BITS = {None: "double", _NUMBER: "double", _TIME: "timestamp_ntz", _TRUTH: "boolean"}
 
 
-
 def storage_name(table_name: str) -> str:
     """The lower-case name under which a table is stored. A file can be called anything, but a folder cannot."""
     if is_identifier(table_name):
@@ -90,26 +89,33 @@ def tabulate(records: DataFrame, columns: Mapping[str, str], carry: Sequence[str
     """
     texts = [f"get(values, int(array_position(names, '{name.upper()}')) - 1) AS {quoted(name)}" for name in columns]
     typed = [
-        (repair_date(F.col(name)) if name.upper() == DATE_COLUMN else F.col(name).cast(column_type)).alias(name)
+        (repair_date(F.col(name)) if name.upper() == DATE_COLUMN else F.col(name).try_cast(column_type)).alias(name)
         for name, column_type in columns.items()
     ]
     return records.where(F.col("row_no").isNotNull()).selectExpr(*carry, *texts).select(*carry, *typed)
 
 
+def read_tables(landed: DataFrame, delimiter: str | None = None) -> dict[str, DataFrame]:
+    """One typed table per file name, with bronze column names. Every file is decoded once, before this returns."""
+    decoded = read_records(accepted_files(landed), delimiter).select("names", "row_no", "values", "kinds", "table_name")
+    records = materialize(decoded, "records", partition_by="table_name")
+    return {
+        table: tabulate(records.where(F.col("table_name") == table), columns)
+        for table, columns in infer_columns(records).items()
+    }
+
+
 def ingest_files(landed: DataFrame, staging: TableFolder, bronze: Layer) -> dict[str, DataFrame]:
-    """Stage and load one table per file name, and return the loaded tables by name.
+    """Stage and load the tables of the landed files, and return the loaded tables by name.
 
-    Every file is decoded once, and all are decoded before any table is replaced, so an unreadable file leaves
-    bronze as it was. Staged outputs of earlier runs are not loaded again.
+    An unreadable file fails the job before any table is replaced. What earlier runs staged is not loaded again.
     """
-    decoded = read_records(accepted_files(landed)).select("names", "row_no", "values", "kinds", "table_name")
-    records = materialize(decoded, "records", partition_by="table_name")
-    tables = infer_columns(records)
+    tables = read_tables(landed)
 
     def stage_and_load(table: str) -> DataFrame:
-        columns = {name.lower(): column_type for name, column_type in tables[table].items()}
-        staged = staging.overwrite(storage_name(table), tabulate(records.where(F.col("table_name") == table), columns))
-        return bronze.replace(storage_name(table), staged.toDF(*tables[table]))
+        names = tables[table].columns
+        staged = staging.overwrite(storage_name(table), tables[table].toDF(*map(str.lower, names)))
+        return bronze.replace(storage_name(table), staged.toDF(*names))
 
     return dict(zip(tables, run_together(bronze.spark, stage_and_load, tables)))
 

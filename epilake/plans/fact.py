@@ -114,7 +114,9 @@ def fact_flows(inputs: FactInputs) -> DataFrame:
         inputs.hospital.selectExpr(*DAY_KEY, "1 AS hospital"),
         inputs.vaccination.selectExpr(*DAY_KEY, "1 AS vaccination", "new_vaccinations"),
     ]
-    tests, hospital, vaccination = (F.greatest(F.count(mark), F.lit(1)) for mark in ("tests", "hospital", "vaccination"))
+    tests, hospital, vaccination = (
+        F.greatest(F.count(mark), F.lit(1)) for mark in ("tests", "hospital", "vaccination")
+    )
     copies, doses = tests * hospital * vaccination, tests * hospital * F.sum("new_vaccinations")
     days = union_all(marks).groupBy(*DAY_KEY).agg(copies.alias("n_rows"), doses.alias("new_vaccinations"))
     weighted = join_skewed(inputs.cases, days.where("n_rows > 1 OR new_vaccinations != 0"), DAY_KEY, "left")

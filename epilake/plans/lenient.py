@@ -46,7 +46,9 @@ def _panel(name: str, source: str, *measures: str) -> SilverTable:
 
 CASES = _panel("cases_clean", "cases_dataset", "total_cases", "new_cases", "total_deaths", "new_deaths")
 SIDE_PANELS = (
-    _panel("vaccination_clean", "vaccination_dataset", "people_vaccinated", "people_fully_vaccinated", "total_boosters"),
+    _panel(
+        "vaccination_clean", "vaccination_dataset", "people_vaccinated", "people_fully_vaccinated", "total_boosters"
+    ),
     _panel("hospital_clean", "hospital_dataset", "icu_patients", "hosp_patients", "weekly_icu_admissions"),
     _panel("tests_clean", "tests_dataset", "total_tests", "new_tests", "new_tests_smoothed", "positive_rate"),
 )

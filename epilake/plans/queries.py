@@ -238,7 +238,9 @@ def _rebuild(table: silver.SilverTable, spark: SparkSession, data_dir: str, ware
     return table.rebuild(TableFolder(spark, data_dir), (warehouse or Warehouse.scratch(spark)).silver)
 
 
-def _publish_over_fact(view: gold.GoldView, spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
+def _publish_over_fact(
+    view: gold.GoldView, spark: SparkSession, data_dir: str, warehouse: Warehouse | None
+) -> DataFrame:
     warehouse = warehouse or Warehouse.scratch(spark)
     gold_fact_daily(spark, data_dir, warehouse)
     return view.publish(warehouse.gold, fact=warehouse.gold.qualified(gold.FACT_TABLE))

@@ -11,7 +11,9 @@ from epilake.operators.reshape import aggregate_tables, literal_rows, quoted, st
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``n_rows`` of each table."""
-    return aggregate_tables({name: rows.select(F.lit(1).alias("one")) for name, rows in tables.items()}, n_rows=total("one"))
+    return aggregate_tables(
+        {name: rows.select(F.lit(1).alias("one")) for name, rows in tables.items()}, n_rows=total("one")
+    )
 
 
 def table_extents(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -25,7 +27,9 @@ def table_extents(tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, rows in tables.items()
     }
     return aggregate_tables(
-        keys, n_rows=total("one"), n_codes=F.count_distinct("iso_code"), first_date=F.min("date"), last_date=F.max("date")
+        keys, n_rows=total("one"), n_codes=F.count_distinct("iso_code"), first_date=F.min("date"), last_date=F.max(
+            "date"
+        )
     )
 
 
@@ -38,10 +42,14 @@ def column_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     ]
     counts = stack(
         {
-            name: rows.agg(F.count("*").alias("n_rows"), F.array(*map(F.count, map(quoted, rows.columns))).alias("filled"))
+            name: rows.agg(
+                F.count("*").alias("n_rows"), F.array(*map(F.count, map(quoted, rows.columns))).alias("filled")
+            )
             for name, rows in tables.items()
         }
     )
-    schema = literal_rows(counts.sparkSession, columns, "table_name string, column_no int, column_name string, bronze_type string")
+    schema = literal_rows(
+        counts.sparkSession, columns, "table_name string, column_no int, column_name string, bronze_type string"
+    )
     n_nulls = F.col("n_rows") - F.element_at("filled", F.col("column_no"))
     return schema.join(counts, "table_name").select(*schema.columns, "n_rows", n_nulls.alias("n_nulls"))

@@ -43,7 +43,9 @@ def fact_table(gold: Layer) -> PartitionedTable:
 
 def unrevised(cases: DataFrame) -> DataFrame:
     """Give case rows the empty version of rows that no revision has touched."""
-    return cases.withColumns({"received_at": F.lit(None).cast("timestamp_ntz"), "revision_id": F.lit(None).cast("long")})
+    return cases.withColumns(
+        {"received_at": F.lit(None).cast("timestamp_ntz"), "revision_id": F.lit(None).cast("long")}
+    )
 
 
 def merge_revisions(messages: DataFrame, silver: Layer) -> DataFrame:

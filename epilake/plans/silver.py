@@ -77,7 +77,9 @@ class SilverTable:
         if self.checks:
             bronze = bronze.where(reduce(and_, (_apply(bronze, *ROW_CHECKS[check]) for check in self.checks)))
         cleaned = [
-            _apply(bronze, self.read_from.get(name, name), cleaner).alias(name) for name, cleaner in self.columns.items()
+            _apply(
+                bronze, self.read_from.get(name, name), cleaner
+            ).alias(name) for name, cleaner in self.columns.items()
         ]
         return bronze.select(*carry, *cleaned)
 

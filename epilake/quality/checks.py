@@ -6,16 +6,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epilake.functions.dates import is_plausible
+from epilake.functions.ratios import percent
 from epilake.operators.components import smallest_connected
 from epilake.operators.joins import join_skewed
 from epilake.operators.reshape import stack
 from epilake.plans.fact import DAY_KEY
 from epilake.plans.silver import PANELS
 from epilake.storage.layers import Layer
+from epilake.storage.scratch import materialize
 
 DUPLICATE_KEYS_VIEW = "quality_duplicate_keys"
 NULL_KEYS_VIEW = "quality_null_keys"
 
+# Each conflict is the first figure of a row exceeding the second.
+VACCINATION_BOUNDS = {
+    "people_over_doses": ("people_vaccinated", "total_vaccinations"),
+    "fully_over_people": ("people_fully_vaccinated", "people_vaccinated"),
+    "boosters_over_doses": ("total_boosters", "total_vaccinations"),
+}
+
 
 def duplicate_keys_query(tables: Mapping[str, str], keys: Sequence[str] = DAY_KEY) -> str:
     """SQL for the complete keys that occur more than once. ``tables`` maps a label to each table's name in SQL."""
@@ -36,7 +45,9 @@ def null_keys_query(tables: Mapping[str, str], keys: Sequence[str] = DAY_KEY) ->
     )
 
 
-def publish_for_session(view: str, query: Callable[[Mapping[str, str]], str], tables: Mapping[str, DataFrame]) -> DataFrame:
+def publish_for_session(
+    view: str, query: Callable[[Mapping[str, str]], str], tables: Mapping[str, DataFrame]
+) -> DataFrame:
     """Publish a check over DataFrames as a view of this session, and return its rows."""
     spark = next(iter(tables.values())).sparkSession
     spark.sql(query({name: f"{{{name}}}" for name in tables}), **tables).createOrReplaceTempView(view)
@@ -45,7 +56,9 @@ def publish_for_session(view: str, query: Callable[[Mapping[str, str]], str], ta
 
 def publish_quality_views(bronze: Layer, silver: Layer) -> None:
     """Publish in silver the repeated keys of the silver panels and the null keys of the bronze ones."""
-    silver.publish(DUPLICATE_KEYS_VIEW, duplicate_keys_query({panel.name: silver.registered(panel.name) for panel in PANELS}))
+    silver.publish(
+        DUPLICATE_KEYS_VIEW, duplicate_keys_query({panel.name: silver.registered(panel.name) for panel in PANELS})
+    )
     silver.publish(NULL_KEYS_VIEW, null_keys_query({panel.source: bronze.registered(panel.source) for panel in PANELS}))
 
 
@@ -75,12 +88,16 @@ def join_audit(cases: DataFrame, panels: Mapping[str, DataFrame]) -> DataFrame:
 def running_total_breaks(cases: DataFrame) -> DataFrame:
     """The days on which a place's running total fell, or rose by something else than its new cases."""
     reported = cases.dropna(subset=["country", "total_cases"])
-    highest = reported.groupBy("iso_code", "country", "date").agg(F.max(F.struct("total_cases", "new_cases")).alias("kept"))
+    highest = reported.groupBy("iso_code", "country", "date").agg(
+        F.max(F.struct("total_cases", "new_cases")).alias("kept")
+    )
     by_date = Window.partitionBy("iso_code", "country").orderBy("date")
     previous = F.when(F.lag("date").over(by_date) == F.date_sub("date", 1), F.lag("kept.total_cases").over(by_date))
     return (
         highest.select("iso_code", "country", "date", previous.alias("previous_total"), "kept.*")
-        .selectExpr("*", "total_cases - previous_total - new_cases AS unexplained", "total_cases < previous_total AS total_fell")
+        .selectExpr(
+            "*", "total_cases - previous_total - new_cases AS unexplained", "total_cases < previous_total AS total_fell"
+        )
         .where("total_fell OR unexplained != 0")
     )
 
@@ -98,13 +115,30 @@ def reporting_gaps(cases: DataFrame) -> DataFrame:
     return gaps.where("n_days > 0")
 
 
+def population_mismatches(enriched: DataFrame, tolerance_pct: float = 5.0) -> DataFrame:
+    """The countries whose two population figures differ by more than the tolerance, which skews all their rates."""
+    gap = percent(F.col("population_diff"), F.col("population")).alias("gap_pct")
+    compared = enriched.select("iso_code", "population", "population_api", "population_diff", gap)
+    return compared.where((F.abs("gap_pct") > tolerance_pct) | F.expr("population = 0 AND population_api != 0"))
+
+
+def vaccination_conflicts(vaccination: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per code and ``conflict``, the days on which a vaccination figure exceeds one that should bound it."""
+    flags = [F.max(F.col(part) > F.col(whole)).alias(name) for name, (part, whole) in VACCINATION_BOUNDS.items()]
+    days = vaccination.groupBy(*DAY_KEY).agg(*flags, F.max("people_vaccinated").alias("people"))
+    days = days.join(countries, "iso_code", "left").withColumn("people_over_population", F.expr("people > population"))
+    conflicts = days.unpivot(list(DAY_KEY), [*VACCINATION_BOUNDS, "people_over_population"], "conflict", "found")
+    spans = [F.count("*").alias("n_days"), F.min("date").alias("first_date"), F.max("date").alias("last_date")]
+    return conflicts.where("found").groupBy("iso_code", "conflict").agg(*spans)
+
+
 def alias_groups(cases: DataFrame, metadata: DataFrame) -> DataFrame:
     """Group the codes that a chain of shared names links, so that a lookup by name may hit any of them.
 
     Each code is linked only to the smallest code of each of its names, never to all its namesakes.
     """
     labels = cases.select("iso_code", F.col("country").alias("name")).union(metadata.select("iso_code", "country_name"))
-    labels = labels.where("iso_code != ''").distinct()
+    labels = materialize(labels.where("iso_code != ''").distinct(), "labels")
     named = labels.where("name != ''")
     namesakes = join_skewed(named, named.groupBy("name").agg(F.min("iso_code").alias("smallest")), ["name"])
     roots = smallest_connected(namesakes.select("iso_code", "smallest")).toDF("iso_code", "group_code")

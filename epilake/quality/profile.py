@@ -178,10 +178,12 @@ def profile_tables(tables: Tables) -> DataFrame:
 
 
 def store_profile(tables: Tables, layer: Layer) -> DataFrame:
-    """Replace the stored profile, stamped ``generated_at``, and a ``<table>_preview`` of each table; return the profile."""
+    """Replace and return the stored profile, stamped ``generated_at``. Each table gets a ``<table>_preview``."""
     outputs = {PROFILE_TABLE: profile_tables(tables).withColumn("generated_at", F.current_timestamp())}
     for name, rows in tables.items():
-        outputs[f"{name}_preview"] = preview(rows, [column for column in rows.columns if column.lower() in ("iso_code", "date")])
+        outputs[f"{name}_preview"] = preview(
+            rows, [column for column in rows.columns if column.lower() in ("iso_code", "date")]
+        )
     return run_together(layer.spark, lambda name: layer.replace(name, outputs[name]), outputs)[0]
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from epilake.functions.dates import iso_day
 from epilake.operators.ranking import preview
 from epilake.plans import silver
-from epilake.plans.fact import DAY_KEY
+from epilake.plans.fact import DAY_KEY, dedupe_countries
+from epilake.plans.gold import derive_enriched
 from epilake.plans.revisions import REVISION_TABLE
 from epilake.quality import checks, profile, repairs
 from epilake.sources.tables import PANELS, SOURCE_TABLES, TableFolder
@@ -89,6 +90,19 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.reporting_gaps(silver.CASES.derive(TableFolder(spark, data_dir)))
 
 
+def population_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the countries for which the feed and the demography file disagree on the population by over 5%."""
+    return checks.population_mismatches(derive_enriched(TableFolder(spark, data_dir)))
+
+
+def vaccination_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the days on which a country's vaccination figures contradict each other or its population."""
+    vaccination, countries = silver.derive_all(
+        TableFolder(spark, data_dir), (silver.VACCINATION, silver.COUNTRY)
+    ).values()
+    return checks.vaccination_conflicts(vaccination, dedupe_countries(countries))
+
+
 def country_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the codes that are linked through shared or changed names."""
     bronze = TableFolder(spark, data_dir)

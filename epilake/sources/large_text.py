@@ -82,6 +82,8 @@ def _split_entries(judged: DataFrame) -> DataFrame:
         F.count_if(~F.col("open_if_open")).alias("ends_if_open"),
     )
     in_file = Window.partitionBy("source").orderBy("split")
-    entered = splits.withColumns(_composed(in_file)).withColumn("enters_open", F.lag(verdicts[0], 1, False).over(in_file))
+    entered = splits.withColumns(_composed(in_file)).withColumn(
+        "enters_open", F.lag(verdicts[0], 1, False).over(in_file)
+    )
     ends = F.when(F.col("enters_open"), F.col("ends_if_open")).otherwise(F.col("ends_if_closed"))
     return entered.select(*_SPLIT, "enters_open", (F.sum(ends).over(in_file) - ends).alias("records_before"))

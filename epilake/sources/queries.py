@@ -1,16 +1,19 @@
-"""What the landed files hold, step by step. ``data_dir`` has a ``landed_files`` table or drop folders of real files."""
+"""What has arrived, step by step. For files, ``data_dir`` holds a ``landed_files`` table or real drop folders."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epilake.sources import records
+from epilake.sources import feed, records
 from epilake.sources.landing import accepted_files, discover_files, open_landing
+from epilake.sources.tables import TableFolder
 
 
 def discover_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every landed file, whether it will be ingested, into which table, and its true format."""
     size = F.octet_length("content").cast("long").alias("size_bytes")
-    return discover_files(open_landing(spark, data_dir)).select("file_path", size, "accepted", "table_name", "file_format")
+    return discover_files(open_landing(spark, data_dir)).select(
+        "file_path", size, "accepted", "table_name", "file_format"
+    )
 
 
 def read_delimited_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +34,8 @@ def split_glued_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def sanitize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the column name that each header of each file gets."""
     return records.header_names(accepted_files(open_landing(spark, data_dir)))
+
+
+def unusable_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the responses of the metadata feed that gave no records, and why."""
+    return feed.unusable_payloads(TableFolder(spark, data_dir).read(feed.PAYLOAD_TABLE))

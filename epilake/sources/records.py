@@ -20,20 +20,24 @@ _LAYOUT = ("file_path", "table_name", "delimiter", "header", "names")
 _ALL_ITEMS = 2**30
 
 
-def read_records(files: DataFrame) -> DataFrame:
-    """One row per kept record of the accepted files.
+def read_records(files: DataFrame, delimiter: str | None = None) -> DataFrame:
+    """One row per kept record of the accepted files. Text files are split by ``delimiter``, if one is given.
 
     ``values`` holds its texts by column, ``kinds`` a workbook's cell kinds, and ``header`` and ``names`` the file's
     headers as written and as bronze names. A row whose ``row_no`` is null is no record; it stands for a header, so
     that a file without records is still seen. In large text files, ``row_no`` rises but may skip.
     """
+    if delimiter not in (None, *delimited.DELIMITERS):
+        raise ValueError(f"The delimiter must be one of {delimited.DELIMITERS}")
     if "large_source" not in files.columns:
-        return _explode_records(_resolve_layout(open_workbooks(files)))
+        return _explode_records(_resolve_layout(open_workbooks(files), delimiter))
     is_large = F.col("large_source").isNotNull()
-    records = read_records(files.where(~is_large).drop("large_source"))
+    records = read_records(files.where(~is_large).drop("large_source"), delimiter)
     large = files.where(is_large).select(F.col("large_source").alias("source"), "file_path", "table_name")
     sources = [file.source for file in large.select("source").collect()]
-    return records.unionByName(_large_records(large, record_texts(files.sparkSession, sources))) if sources else records
+    if not sources:
+        return records
+    return records.unionByName(_large_records(large, record_texts(files.sparkSession, sources), delimiter))
 
 
 def value_at(position: Column) -> Column:
@@ -88,14 +92,15 @@ def header_names(files: DataFrame) -> DataFrame:
     return columns.distinct()
 
 
-def _resolve_layout(blocks: DataFrame, unglue: bool = True) -> DataFrame:
+def _resolve_layout(blocks: DataFrame, given_delimiter: str | None = None, unglue: bool = True) -> DataFrame:
     """Find each block's delimiter, null for a proper sheet, and its real header, and drop overlong lines."""
     text, delimiter, header, rows = map(F.col, ("text", "delimiter", "header", "rows"))
     is_text, is_delimited = text.isNotNull(), delimiter.isNotNull()
 
     cell_values = F.array_compact(F.transform(rows, lambda row: delimited.missing_to_null(_line_of(row))))
     glue = delimited.first_delimiter_in(F.concat_ws("", header[0], F.get(cell_values, 0)))
-    found = F.when(is_text, delimited.sniff_delimiter(text)).when(F.lit(unglue) & (F.size(header) == 1), glue)
+    in_text = F.lit(given_delimiter) if given_delimiter else delimited.sniff_delimiter(text)
+    found = F.when(is_text, in_text).when(F.lit(unglue) & (F.size(header) == 1), glue)
 
     header_line = F.when(is_text, delimited.first_record(text, delimiter)).otherwise(header[0])
     real_header = F.when(is_delimited, delimited.split_fields(header_line, delimiter)).otherwise(header)
@@ -124,12 +129,12 @@ def _explode_records(layouts: DataFrame) -> DataFrame:
     )
 
 
-def _large_records(large: DataFrame, texts: DataFrame) -> DataFrame:
+def _large_records(large: DataFrame, texts: DataFrame, delimiter: str | None) -> DataFrame:
     """Take each file's layout from its first record, and split the other records by it."""
     first = texts.groupBy("source").agg(F.min("record_no").alias("record_no"))
     heads = large.join(texts.join(first, ["source", "record_no"]), "source", "left")
     heads = heads.withColumnsRenamed({"text": "content", "record_no": "header_no"}).withColumns(unopened_columns())
-    layouts = materialize(_resolve_layout(heads).drop("rows", "first_row"), "layouts")
+    layouts = materialize(_resolve_layout(heads, delimiter).drop("rows", "first_row"), "layouts")
 
     row_no = F.nullif(F.col("record_no") - F.col("header_no"), F.lit(0)).alias("row_no")
     fields = F.transform(delimited.split_fields(F.col("text"), F.col("delimiter")), delimited.missing_to_null)

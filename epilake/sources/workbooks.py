@@ -18,7 +18,9 @@ _TEXTS = pa.list_(pa.string())
 _FILE = {"file_path": pa.string(), "table_name": pa.string(), "content": pa.binary(), "header": _TEXTS}
 _PIECE_TYPES = (pa.binary(), pa.int64(), pa.map_(pa.string(), pa.string()), _TEXTS, pa.bool_())
 _PIECE = pa.schema(_FILE | {"piece": pa.struct(zip(xlsx.Piece._fields, _PIECE_TYPES))})
-_BLOCK = pa.schema(_FILE | {"first_row": pa.int64(), "rows": pa.list_(pa.struct({"values": _TEXTS, "kinds": pa.string()}))})
+_BLOCK = pa.schema(
+    _FILE | {"first_row": pa.int64(), "rows": pa.list_(pa.struct({"values": _TEXTS, "kinds": pa.string()}))}
+)
 
 
 def open_workbooks(files: DataFrame) -> DataFrame:

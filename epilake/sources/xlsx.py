@@ -53,7 +53,9 @@ def cut_first_sheet(content: bytes, piece_bytes: int) -> Iterator[tuple[list[str
     first_tab = {name.rpartition("}")[2]: value for name, value in book.findall("{*}sheets/{*}sheet")[0].items()}
     is_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
     styles = _time_styles(archive.read(parts["styles"])) if "styles" in parts else []
-    shared = [*map(_rich_text, _elements(archive.open(parts["sharedStrings"]), "si"))] if "sharedStrings" in parts else []
+    shared = [
+        *map(_rich_text, _elements(archive.open(parts["sharedStrings"]), "si"))
+    ] if "sharedStrings" in parts else []
 
     sheet = archive.open(parts[first_tab["id"]])
     prologue, prefix, is_empty, pending = _ROWS_START.split(sheet.read(max(piece_bytes, 2**20)), maxsplit=1)

@@ -1,7 +1,8 @@
 """Warehouse layers: catalog schemas of Parquet tables and the views over them."""
 
+import json
 import re
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from epilake.storage.scratch import scratch_path, unique_name
 
 _IDENTIFIER = re.compile(r"[A-Za-z0-9][A-Za-z0-9_]*")
 
-# Notes beside the data: the layer's latest rebuild, and in each table the rebuild in which it was finished.
+# Notes beside the data: the layer's latest rebuild, and each table's finished copy.
 _REBUILD_NOTE = "_REBUILD"
 _FINISHED_NOTE = "_FINISHED"
 
@@ -31,9 +32,27 @@ def _checked(name: str) -> str:
     return name.lower()
 
 
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+@dataclass(frozen=True)
+class _Copy:
+    """A completely written copy of a table: its subfolder, its layout, and the rebuild that it belongs to."""
+
+    folder: str
+    columns: str
+    partition_by: str | None
+    rebuild: str | None
+
+
 @dataclass(frozen=True)
 class Layer:
-    """The catalog schema ``name``, whose tables are folders under ``location``."""
+    """The catalog schema ``name``, whose tables are folders under ``location``.
+
+    A table has two subfolders that are written in turn, and the catalog is pointed at the new one only when it is
+    complete. Readers keep the old rows while the new ones are written, and a failed write leaves the table as it was.
+    """
 
     spark: SparkSession
     name: str
@@ -54,16 +73,26 @@ class Layer:
 
     def create(self) -> None:
         """Create the schema if it is missing."""
-        location = self.location.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{_checked(self.name)}` LOCATION '{location}'")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{_checked(self.name)}` LOCATION {_literal(self.location)}")
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a table whole, schema included, and return its rows as stored."""
-        self.create()
-        rows.write.saveAsTable(self.qualified(table), "parquet", "overwrite", partition_by, path=self.path(table))
-        files.write_note(self.spark, f"{self.path(table)}/{_FINISHED_NOTE}", self._latest_rebuild())
+        """Replace a table whole, schema included, and return its rows as stored. The rows may come from itself."""
+        live = self._finished_copy(table)
+        folder = "green" if live and live.folder == "blue" else "blue"
+        copy = _Copy(folder, rows.schema.toNullable().toDDL(), partition_by, self._latest_rebuild())
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.path(table)}/{folder}", mode="overwrite", partitionBy=partition_by)
+        files.write_note(self.spark, f"{self.path(table)}/{_FINISHED_NOTE}", json.dumps(asdict(copy)))
+        self._register(table, copy)
         return self.spark.table(self.qualified(table))
 
+    def replace_partitions(self, table: str, rows: DataFrame) -> None:
+        """Replace those partitions of a table for which there are rows, once all of them have been computed."""
+        name, live = self.registered(table), self._finished_copy(table)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self.path(table)}/{live.folder}", mode="overwrite", partitionBy=live.partition_by)
+        self.spark.catalog.recoverPartitions(name)
+
     def publish(self, view: str, query: str) -> DataFrame:
         """Publish a query as a named view, evaluated whenever it is read, and return its rows."""
         self.create()
@@ -76,19 +105,16 @@ class Layer:
 
     def registered(self, table: str) -> str:
         """The qualified name of a table, which is entered first if the session that stored it kept no catalog."""
-        name, catalog = self.qualified(table), self.spark.catalog
-        if not catalog.tableExists(name):
-            if self._finished_in(table) is None:
-                raise UnfinishedTableError(f"There is no finished table {name} in {self.location}")
-            self.create()
-            catalog.createTable(name, self.path(table), "parquet")
-            if any(column.isPartition for column in catalog.listColumns(name)):
-                catalog.recoverPartitions(name)
-        return name
+        if not self.spark.catalog.tableExists(self.qualified(table)):
+            copy = self._finished_copy(table)
+            if copy is None:
+                raise UnfinishedTableError(f"There is no finished table {table} in {self.location}")
+            self._register(table, copy)
+        return self.qualified(table)
 
     def holds(self, table: str) -> bool:
         """Whether the table can be read."""
-        return self.spark.catalog.tableExists(self.qualified(table)) or self._finished_in(table) is not None
+        return self.spark.catalog.tableExists(self.qualified(table)) or self._finished_copy(table) is not None
 
     def begin_rebuild(self) -> None:
         """Mark all tables as out of date until each has been replaced."""
@@ -97,13 +123,29 @@ class Layer:
 
     def is_current(self, table: str) -> bool:
         """Whether the table was written to its end since the latest rebuild began."""
-        return self._finished_in(table) == self._latest_rebuild()
+        copy = self._finished_copy(table)
+        return copy is not None and copy.rebuild == self._latest_rebuild()
 
-    def _latest_rebuild(self) -> str:
-        return files.read_note(self.spark, f"{self.location}/{_REBUILD_NOTE}") or "none"
-
-    def _finished_in(self, table: str) -> str | None:
-        return files.read_note(self.spark, f"{self.path(table)}/{_FINISHED_NOTE}")
+    def _register(self, table: str, copy: _Copy) -> None:
+        name, catalog = self.qualified(table), self.spark.catalog
+        self.create()
+        if catalog.tableExists(name):
+            # Dropping an external table only forgets it, whereas dropping a managed one would delete its files.
+            if catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is taken by a table or view that this layer did not make")
+            self.spark.sql(f"DROP TABLE {name}")
+        partitioning = f"PARTITIONED BY (`{copy.partition_by}`)" if copy.partition_by else ""
+        location = _literal(files.absolute(self.spark, f"{self.path(table)}/{copy.folder}"))
+        self.spark.sql(f"CREATE TABLE {name} ({copy.columns}) USING parquet {partitioning} LOCATION {location}")
+        if copy.partition_by:
+            catalog.recoverPartitions(name)
+
+    def _latest_rebuild(self) -> str | None:
+        return files.read_note(self.spark, f"{self.location}/{_REBUILD_NOTE}")
+
+    def _finished_copy(self, table: str) -> _Copy | None:
+        note = files.read_note(self.spark, f"{self.path(table)}/{_FINISHED_NOTE}")
+        return _Copy(**json.loads(note)) if note else None
 
 
 @dataclass(frozen=True)

@@ -63,7 +63,7 @@ class PartitionedTable:
         """Lay out by partition a table that a full refresh wrote in one piece. Nothing happens if it already is."""
         stored = self.layer.read(self.name)
         if PARTITION_COLUMN not in stored.columns:
-            self.replace(prepare(materialize(stored, self.name)))
+            self.replace(prepare(stored))
 
     def rewrite(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the stored rows of the partitions in which ``touched`` rows lie through ``change``.
@@ -74,9 +74,7 @@ class PartitionedTable:
         if not partitions:
             return
         stored = self.layer.read(self.name).where(F.col(PARTITION_COLUMN).isin(partitions)).drop(PARTITION_COLUMN)
-        writer = self._arranged(change(stored).select(*stored.columns)).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.layer.path(self.name), mode="overwrite", partitionBy=PARTITION_COLUMN)
-        self.layer.spark.catalog.recoverPartitions(self.layer.qualified(self.name))
+        self.layer.replace_partitions(self.name, self._arranged(change(stored).select(*stored.columns)))
 
     def upsert(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
         """Let each key's newest row take the place of its stored rows, and return those newest rows.

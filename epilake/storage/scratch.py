@@ -6,6 +6,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epilake.session import is_local
 from epilake.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -38,7 +39,7 @@ def materialize(
 @cache
 def _application_folder(spark: SparkSession, shared: str | None) -> str:
     if shared is None:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = tempfile.gettempdir()
     folder = f"{shared.rstrip('/')}/{unique_name('epilake')}"

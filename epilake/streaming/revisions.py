@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from epilake.functions.dates import week_start
 from epilake.operators.reshape import literal_rows
-from epilake.plans.revisions import CASE_KEY, REVISION_ORDER, clean_revisions
+from epilake.plans.revisions import CASE_KEY, REVISION_ORDER, apply_revisions, clean_revisions
 from epilake.storage import files
 from epilake.storage.layers import Layer
 from epilake.storage.partitioned import PartitionedTable, by_period
@@ -43,6 +43,12 @@ def read_log(silver: Layer) -> DataFrame:
     return silver.spark.read.schema(empty.schema).parquet(path) if files.exists(silver.spark, path) else empty
 
 
+def revise_warehouse(messages: DataFrame, silver: Layer, gold: Layer) -> DataStreamWriter:
+    """Carry each batch into the silver cases and the fact. The merge ignores repeats, so this needs no state."""
+    writer = checkpointed(messages, gold.location, "revised_fact")
+    return writer.foreachBatch(lambda batch, _: apply_revisions(batch, silver, gold))
+
+
 def current_table(layer: Layer) -> PartitionedTable:
     """The current version of each revised place and day."""
     return PartitionedTable(layer, CURRENT_TABLE, CASE_KEY, by_period("date"))
@@ -52,7 +58,9 @@ def track_current(messages: DataFrame, layer: Layer) -> DataStreamWriter:
     """Keep each key's last revision, its number of revisions, and how its cases moved since the first."""
     revision = F.struct(*REVISION_ORDER, "new_cases", "new_deaths")
     history = distinct_revisions(messages).groupBy("iso_code", "country", "date")
-    current = history.agg(F.min(revision).alias("first"), F.max(revision).alias("last"), F.count("*").alias("n_revisions"))
+    current = history.agg(
+        F.min(revision).alias("first"), F.max(revision).alias("last"), F.count("*").alias("n_revisions")
+    )
     versions = current.selectExpr(
         "iso_code",
         "country",

@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from epilake.session import is_local
 from epilake.storage import files
 from epilake.storage.scratch import scratch_path
 
@@ -19,6 +21,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = Lock()
+
 
 def checkpointed(stream: DataFrame, location: str, job: str) -> DataStreamWriter:
     """A writer that records its progress under ``location``, so that it resumes where it stopped."""
@@ -32,7 +36,7 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> Dat
 
 def catch_up(spark: SparkSession, job: DataStreamWriter) -> None:
     """Process everything that has arrived since the job last ran, then stop."""
-    with _state_on_disk(spark):
+    with _STARTING, _state_defaults(spark):
         query = job.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -50,7 +54,9 @@ def replay(
     """
     spark = rows.sparkSession
     outbox, inbox = scratch_path(spark, "outbox"), scratch_path(spark, "inbox")
-    rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries).write.parquet(outbox, partitionBy="delivery")
+    rows.withColumn(
+        "delivery", F.monotonically_increasing_id() % deliveries
+    ).write.parquet(outbox, partitionBy="delivery")
     files.make_temporary_folder(spark, inbox)
     writer = job(read_inbox(spark, inbox, schema))
     for name in files.list_names(spark, outbox):
@@ -60,11 +66,15 @@ def replay(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    # A query copies the session's settings when it starts, so the session can be left as it was.
-    unset = [setting for setting in STATE_SETTINGS if spark.conf.get(setting, None) is None]
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so afterwards the session can be put back as it was."""
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never merged, and Spark's default of 200 is far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
     for setting in unset:
-        spark.conf.set(setting, STATE_SETTINGS[setting])
+        spark.conf.set(setting, defaults[setting])
     try:
         yield
     finally:

@@ -32,14 +32,20 @@ def add_batch(case_rows: DataFrame, batch_id: int, regions: DataFrame, table: Pa
     The batch is reduced to country-days before it meets the regions, so a large country is no hot key in that join.
     Each total remembers the last batch that it includes, which makes a batch that is run again harmless.
     """
-    days = case_rows.groupBy(*DAY_KEY).agg(F.count("*"), total("new_cases"), total("new_deaths")).toDF(*DAY_KEY, *_FIGURES)
-    sums = days.join(regions, "iso_code", "left").groupBy(*table.keys).agg(*(F.sum(name).alias(name) for name in _FIGURES))
+    days = case_rows.groupBy(*DAY_KEY).agg(
+        F.count("*"), total("new_cases"), total("new_deaths")
+    ).toDF(*DAY_KEY, *_FIGURES)
+    sums = days.join(regions, "iso_code", "left").groupBy(*table.keys).agg(
+        *(F.sum(name).alias(name) for name in _FIGURES)
+    )
     increments = materialize(sums, "increments", table.layer.spark)
 
     def added(stored: DataFrame) -> DataFrame:
         is_stored, is_included = F.col(BATCH_COLUMN).isNotNull(), F.max(BATCH_COLUMN) >= batch_id
         figures = [
-            F.when(is_included, F.sum(F.when(is_stored, F.col(name)))).otherwise(F.sum(name)).alias(name) for name in _FIGURES
+            F.when(
+                is_included, F.sum(F.when(is_stored, F.col(name)))
+            ).otherwise(F.sum(name)).alias(name) for name in _FIGURES
         ]
         both = stored.unionByName(increments, allowMissingColumns=True).groupBy(*table.keys)
         return both.agg(*figures, F.greatest(F.max(BATCH_COLUMN), F.lit(batch_id)).alias(BATCH_COLUMN))
@@ -51,5 +57,7 @@ def maintain_totals(raw_cases: DataFrame, enriched: DataFrame, layer: Layer) ->
     """Keep the totals current. Regions are fixed when this is called; codes without one form the null region."""
     regions, table = materialize(enriched.select("iso_code", "region"), "regions"), totals_table(layer)
     table.create(", ".join(["region string", "date date", *(f"{name} long" for name in (*_FIGURES, BATCH_COLUMN))]))
-    writer = checkpointed(CASES.clean(raw_cases).select(*DAY_KEY, "new_cases", "new_deaths"), layer.location, TOTALS_TABLE)
+    writer = checkpointed(
+        CASES.clean(raw_cases).select(*DAY_KEY, "new_cases", "new_deaths"), layer.location, TOTALS_TABLE
+    )
     return writer.foreachBatch(lambda case_rows, batch_id: add_batch(case_rows, batch_id, regions, table))

@@ -27,7 +27,9 @@ def workbook_of_xml(rows: str, shared: str = "", styles: str = _STYLES, settings
     """A workbook whose first tab holds the given rows. That tab is stored second, behind a decoy."""
 
     def links(*targets: tuple[str, str]) -> str:
-        items = (f'<Relationship Id="r{n}" Type="{_LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        items = (
+            f'<Relationship Id="r{n}" Type="{_LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        )
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     tabs = '<sheet name="Data" sheetId="2" r:id="r1"/><sheet name="Notes" sheetId="1" r:id="r0"/>'
@@ -74,7 +76,10 @@ def workbook(rows: Iterable[Sequence]) -> bytes:
 
 def landed(spark: SparkSession, contents: Mapping[str, bytes | str]) -> DataFrame:
     """A table of landed files from their paths and contents."""
-    rows = [(path, datetime(2021, 8, 1), data.encode() if isinstance(data, str) else data) for path, data in contents.items()]
+    rows = [
+        (path, datetime(2021, 8, 1), data.encode() if isinstance(data, str) else data)
+        for path, data in contents.items()
+    ]
     return literal_rows(spark, rows, "file_path string, modified_at timestamp_ntz, content binary")
 
 
@@ -161,7 +166,9 @@ def plain_tables(files: Sequence[PlainFile]) -> dict[str, dict[str, list]]:
 def _split(path: str, rows: Iterable[list[str]], delimiter: str, sheet: list[list] | None) -> PlainFile:
     header, *rest = filter(None, rows)
     padded = [row + [""] * (len(header) - len(row)) for row in rest if len(row) <= len(header)]
-    return PlainFile(path, header, [[None if value in MISSING else value for value in row] for row in padded], delimiter, sheet)
+    return PlainFile(
+        path, header, [[None if value in MISSING else value for value in row] for row in padded], delimiter, sheet
+    )
 
 
 def _first_sheet(content: bytes) -> list[list]:
@@ -179,7 +186,10 @@ def _first_sheet(content: bytes) -> list[list]:
             return shared[int(text)] if kind == "s" else text == "1" if kind == "b" else text
         return DAY_ZERO + timedelta(seconds=round(float(text) * 86_400)) if cell.getAttribute("s") else float(text)
 
-    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in elements("xl/_rels/workbook.xml.rels", "Relationship")}
+    targets = {
+        link.getAttribute("Id"): link.getAttribute("Target")
+        for link in elements("xl/_rels/workbook.xml.rels", "Relationship")
+    }
     first_tab = targets[elements("xl/workbook.xml", "sheet")[0].getAttribute("r:id")].removeprefix("/xl/")
     shared = [text_of(item) for item in elements("xl/sharedStrings.xml", "si")]
     rows = [

@@ -39,7 +39,10 @@ FIRST_DAY, N_DAYS = date(2020, 8, 20), 60
 def write_messy_tables(folder: Path, like: str, seed: int = 7) -> None:
     """Write all ten source tables, with the schemas of those in the folder ``like``."""
     maker = _Maker(random.Random(seed), like)
-    tables = {name: maker.panel(name) for name in ("cases_dataset", "tests_dataset", "hospital_dataset", "vaccination_dataset")}
+    tables = {
+        name: maker.panel(name)
+        for name in ("cases_dataset", "tests_dataset", "hospital_dataset", "vaccination_dataset")
+    }
     tables["country_dataset"] = maker.countries()
     tables["landed_files"] = maker.files(tables)
     tables |= {
@@ -55,7 +58,11 @@ def write_messy_tables(folder: Path, like: str, seed: int = 7) -> None:
 def write_empty_tables(folder: Path, like: str) -> None:
     """Write every table without rows, except that one file with only a header has landed."""
     for path in Path(like).glob("*.parquet"):
-        header = {"file_path": "a/cases_dataset.csv", "modified_at": datetime(2021, 8, 1), "content": b"iso_code,date\n"}
+        header = {
+            "file_path": "a/cases_dataset.csv",
+            "modified_at": datetime(2021, 8, 1),
+            "content": b"iso_code,date\n",
+        }
         rows = [header] if path.stem == "landed_files" else []
         pq.write_table(pa.Table.from_pylist(rows, pq.read_schema(path)), folder / path.name)
 
@@ -76,7 +83,10 @@ class _Maker:
 
     def rows(self, table: str, keys: list[dict]) -> list[dict]:
         numbers = [field.name for field in self.schema(table) if field.type == pa.float64()]
-        return [{name: self.mostly(float(self.chance.randrange(300)), ODD_NUMBERS) for name in numbers} | key for key in keys]
+        return [
+            {name: self.mostly(float(self.chance.randrange(300)), ODD_NUMBERS) for name in numbers} | key
+            for key in keys
+        ]
 
     def day_keys(self, districts: int, share: float) -> list[dict]:
         return [
@@ -94,11 +104,28 @@ class _Maker:
         ]
 
     def panel(self, table: str) -> list[dict]:
-        keys = self.day_keys(districts=4, share=0.95) if table == "cases_dataset" else self.day_keys(districts=1, share=0.7)
+        keys = self.day_keys(districts=4, share=0.95) if table == "cases_dataset" else self.day_keys(
+            districts=1, share=0.7
+        )
         return self.with_repeats(self.rows(table, keys))
 
     def countries(self) -> list[dict]:
-        texts = ["12.5", " 7 ", "1e3", "+.5", "-3.", "2.450.125", "1,234.50", "$ 12", "1d", "NaN", "-", "1e999", "", None]
+        texts = [
+            "12.5",
+            " 7 ",
+            "1e3",
+            "+.5",
+            "-3.",
+            "2.450.125",
+            "1,234.50",
+            "$ 12",
+            "1d",
+            "NaN",
+            "-",
+            "1e999",
+            "",
+            None,
+        ]
         keys = [
             {
                 "iso_code": code,
@@ -137,7 +164,10 @@ class _Maker:
 
     def revisions(self) -> list[dict]:
         keys = [
-            key | {"revision_id": number, "received_at": datetime(2020, 9, 6, 0, 30) + timedelta(days=self.chance.randrange(9))}
+            key | {
+                "revision_id": number,
+                "received_at": datetime(2020, 9, 6, 0, 30) + timedelta(days=self.chance.randrange(9)),
+            }
             for number, key in enumerate(self.chance.choices(self.day_keys(districts=4, share=0.08), k=120))
         ]
         return self.with_repeats(self.rows("case_revisions", keys))
@@ -156,19 +186,36 @@ class _Maker:
             }
             return {"cca3": code} | {name: value for name, value in fields.items() if self.chance.random() < 0.85}
 
-        arrays = [[record(code) for code in self.chance.choices(["bra", "BRA ", "CHL", "NEW", None], k=4)] for _ in range(6)]
+        arrays = [
+            [record(code) for code in self.chance.choices(["bra", "BRA ", "CHL", "NEW", None], k=4)] for _ in range(6)
+        ]
         bodies = [json.dumps(array, indent=self.chance.choice([None, 2])) for array in arrays]
-        responses = [(200, body) for body in [*bodies, bodies[0][:-1], bodies[0] + "]", "[]", "[{}]", json.dumps(record("ONE")), None]]
+        responses = [
+            (200, body)
+            for body in [*bodies, bodies[0][:-1], bodies[0] + "]", "[]", "[{}]", json.dumps(record("ONE")), None]
+        ]
         return [
-            {"payload_id": number, "fetched_at": datetime(2021, 7, self.chance.choice([1, 2])), "http_status": status, "body": body}
+            {
+                "payload_id": number,
+                "fetched_at": datetime(2021, 7, self.chance.choice([1, 2])),
+                "http_status": status,
+                "body": body,
+            }
             for number, (status, body) in enumerate([*responses, (503, bodies[0]), (429, "<h1>Slow down</h1>")])
         ]
 
     def files(self, tables: dict[str, list[dict]]) -> list[dict]:
-        contents = {"a/notes.txt": b"x", "a/old/cases_dataset.csv": b"x", "a/.hidden.csv": b"x", "a/tests_dataset.Csv": b"x"}
+        contents = {
+            "a/notes.txt": b"x",
+            "a/old/cases_dataset.csv": b"x",
+            "a/.hidden.csv": b"x",
+            "a/tests_dataset.Csv": b"x",
+        }
         for table, rows in tables.items():
             for drop, delimiter in zip("abcd", ",;\t|"):
-                columns = [name for name in self.schema(table).names if name == "iso_code" or self.chance.random() < 0.95]
+                columns = [
+                    name for name in self.schema(table).names if name == "iso_code" or self.chance.random() < 0.95
+                ]
                 self.chance.shuffle(columns)
                 header = [self.chance.choice([name, f" {name} ", name.replace("_", " ").title()]) for name in columns]
                 cells = [[self.cell(row[name]) for name in columns] for row in self.chance.sample(rows, len(rows) // 4)]
@@ -182,9 +229,14 @@ class _Maker:
                 name = list(forms)[(len(table) + "abcd".index(drop)) % 4]
                 contents[f"{drop}/{name}"] = forms[name]
         contents["a/Site list (v2).xlsx"] = workbook(
-            [["a b", "a-b", "A_B_2", None, "9%", "Open?", "Seen"], [1, "x", "NA", 2.5, None, True, datetime(2020, 9, 6, 0, 30)]]
+            [
+                ["a b", "a-b", "A_B_2", None, "9%", "Open?", "Seen"],
+                [1, "x", "NA", 2.5, None, True, datetime(2020, 9, 6, 0, 30)],
+            ]
         )
-        return [{"file_path": path, "modified_at": datetime(2021, 8, 1), "content": data} for path, data in contents.items()]
+        return [
+            {"file_path": path, "modified_at": datetime(2021, 8, 1), "content": data} for path, data in contents.items()
+        ]
 
     def cell(self, value: object) -> object:
         return str(value) if isinstance(value, float) and not math.isfinite(value) else value

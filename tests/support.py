@@ -36,7 +36,9 @@ def assert_same_rows(actual: DataFrame | pa.Table | Iterable[tuple], expected: D
     """Compare two bags of rows, allowing only for the order in which floats were added."""
     found, wanted = (sorted(tuples(rows), key=_sort_key) for rows in (actual, expected))
     for found_row, wanted_row in zip(found, wanted):
-        if found_row != wanted_row and not (len(found_row) == len(wanted_row) and all(map(_same, found_row, wanted_row))):
+        if found_row != wanted_row and not (
+            len(found_row) == len(wanted_row) and all(map(_same, found_row, wanted_row))
+        ):
             raise AssertionError(f"Found {found_row}\nwanted {wanted_row}")
     assert len(found) == len(wanted), f"Found {len(found)} rows, wanted {len(wanted)}"
 

@@ -39,7 +39,9 @@ def test_the_ingestion_report_matches_a_plain_reading(spark, either_dir):
 
 def test_case_files_of_all_formats_are_staged_under_the_declared_schema(spark, either_dir, warehouse):
     def declared(name: str, value: object) -> object:
-        return plain_date(value) if name == "date" else plain_number(value) if bronze.CASE_COLUMNS[name] == "double" else value
+        return plain_date(value) if name == "date" else plain_number(value) if bronze.CASE_COLUMNS[
+            name
+        ] == "double" else value
 
     files = [file for file in read_landed(either_dir) if file.table == "CASES_DATASET"]
     rows = [(file.path, dict(zip(file.names, record))) for file in files for record in file.records]
@@ -53,7 +55,10 @@ def test_a_refresh_from_files_equals_the_fact_of_their_plainly_read_tables(spark
         if (given := Path(either_dir, f"{table.lower()}.parquet")).exists():
             schema, absent = pq.read_schema(given), [None] * len(columns["ISO_CODE"])
             typed = [
-                [value if field.type == pa.string() else plain_number(value) for value in columns.get(field.name.upper(), absent)]
+                [
+                    value if field.type == pa.string() else plain_number(value)
+                    for value in columns.get(field.name.upper(), absent)
+                ]
                 for field in schema
             ]
             pq.write_table(pa.table(typed, schema=schema), tmp_path / given.name)
@@ -61,7 +66,8 @@ def test_a_refresh_from_files_equals_the_fact_of_their_plainly_read_tables(spark
 
     refreshed = queries.refresh_all(spark, either_dir)
     fact, enriched = definition("gold_fact_daily"), definition("gold_country_enriched")
-    statement = f"SELECT {', '.join(refreshed.columns)} FROM ({fact}) LEFT JOIN (SELECT iso_code, region FROM ({enriched})) USING (iso_code)"
+    regions = f"SELECT iso_code, region FROM ({enriched})"
+    statement = f"SELECT {', '.join(refreshed.columns)} FROM ({fact}) LEFT JOIN ({regions}) USING (iso_code)"
     assert not refreshed.isEmpty()
     assert_same_rows(refreshed, run_sql(str(tmp_path), statement))
 
@@ -84,6 +90,11 @@ def test_types_are_judged_on_all_files_of_a_table(spark, warehouse):
     assert dict(table.dtypes)["NONE"] == "double"
 
 
+def test_a_given_delimiter_overrides_the_sniffed_one(spark):
+    table = bronze.read_tables(landed(spark, {"a/t.csv": "city, state, land;n\nRio, RJ, BR;1"}), delimiter=";")["T"]
+    assert (table.columns, tuples(table)) == (["CITY_STATE_LAND", "N"], [("Rio, RJ, BR", 1.0)])
+
+
 def test_a_second_ingestion_replaces_its_own_tables_only_and_a_failed_one_none(spark, warehouse):
     def ingest(contents: dict) -> dict:
         return bronze.ingest_files(landed(spark, contents), warehouse.staging, warehouse.bronze)
@@ -99,7 +110,12 @@ def test_a_second_ingestion_replaces_its_own_tables_only_and_a_failed_one_none(s
 def test_any_file_name_gives_a_table_inside_the_layer(spark, warehouse):
     contents = {"a/x y.csv": "v\n1", "a/x-y.csv": "v\n2", "a/_é=`.csv": "v\n3", "a/blank.csv": ""}
     loaded = bronze.ingest_files(landed(spark, contents), warehouse.staging, warehouse.bronze)
-    assert {name: tuples(rows) for name, rows in loaded.items()} == {"X Y": [(1,)], "X-Y": [(2,)], "_É=`": [(3,)], "BLANK": []}
+    assert {name: tuples(rows) for name, rows in loaded.items()} == {
+        "X Y": [(1,)],
+        "X-Y": [(2,)],
+        "_É=`": [(3,)],
+        "BLANK": [],
+    }
     assert loaded["BLANK"].columns == ["_RAW"]
 
 

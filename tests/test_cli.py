@@ -23,7 +23,13 @@ def test_refresh_revise_and_report(tmp_path, capsys):
     (tmp_path / "landing/drop/cases_dataset.xlsx").write_bytes(workbook(cases))
     (tmp_path / "landing/drop/country_dataset.csv").write_text("iso_code;population\nCUB;1000\n")
     (tmp_path / "feed/all.json").write_text(json.dumps([{"cca3": "CUB", "region": "Americas"}]))
-    message = {"revision_id": 1, "received_at": datetime(2021, 7, 9), "iso_code": "CUB", "location": "Cuba", "date": "2021-07-01"}
+    message = {
+        "revision_id": 1,
+        "received_at": datetime(2021, 7, 9),
+        "iso_code": "CUB",
+        "location": "Cuba",
+        "date": "2021-07-01",
+    }
     pq.write_table(pa.Table.from_pylist([message | {"new_cases": 1234.0}]), tmp_path / "revisions.parquet")
     place = ["--warehouse", str(tmp_path / "my lake"), "--layers", "cli_bronze", "cli_silver", "cli_gold"]
 

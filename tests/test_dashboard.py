@@ -22,7 +22,10 @@ TABLES = {
         [("AAA", str(day), "Alfa", "Asia", n, 10 * n, None) for n, day in enumerate(DAYS, 1)]
         + [("BBB", "2021-01-01", "Bravo", "Caribbean", 4, 4, 1), ("CCC", "2021-01-01", "Bravo", None, 0, 0, 0)],
     ),
-    "vaccination_dataset": ("date string, people_vaccinated long, people_fully_vaccinated long", [("AAA", "2021-01-03", 1200, 1100)]),
+    "vaccination_dataset": (
+        "date string, people_vaccinated long, people_fully_vaccinated long",
+        [("AAA", "2021-01-03", 1200, 1100)],
+    ),
     "tests_dataset": ("date string", []),
     "hospital_dataset": ("date string", []),
     "country_dataset": ("population long", [("AAA", 1000), ("BBB", 0), ("DDD", 5)]),
@@ -52,12 +55,16 @@ def test_rankings_put_unknown_rates_last_unless_asked(gold):
         (1, "ALFA", "AAA", 3600.0),
         (2, "BRAVO", "BBB", None),
     ]
-    assert [row.iso_code for row in overview.top_mortality(gold, ALL_REGIONS, nulls_first=True).collect()] == ["BBB", "CCC", "AAA"]
+    assert [
+        row.iso_code for row in overview.top_mortality(gold, ALL_REGIONS, nulls_first=True).collect()
+    ] == ["BBB", "CCC", "AAA"]
     assert tuples(overview.top_cases(gold, "EUROPE")) == [("EUROPE", 1, "BRAVO", "BBB", 4)]
 
 
 def test_the_snapshot_is_as_of_the_last_vaccination_report(gold):
-    assert tuples(overview.snapshot_top(gold, "AMERICAS")) == [("AMERICAS", 1, "ALFA", "AAA", 30, None, None, 120.0, 110.0, None)]
+    assert tuples(overview.snapshot_top(gold, "AMERICAS")) == [
+        ("AMERICAS", 1, "ALFA", "AAA", 30, None, None, 120.0, 110.0, None)
+    ]
     assert tuples(overview.country_profiles(gold, "alfa").select("iso_code", "region")) == [("AAA", "AMERICAS")]
     assert overview.country_profiles(gold, "Bravo").isEmpty()
 

@@ -22,7 +22,9 @@ def test_cleaning_drops_only_spaces_and_upper_cases_by_unicode_rules(spark):
 
 
 def test_aggregate_codes_are_judged_untrimmed(spark):
-    check(spark, text.is_aggregate_code, {"owid_wrl": True, "OWIDX": True, "OWID ": True, "OWID": False, " OWID_X": False})
+    check(
+        spark, text.is_aggregate_code, {"owid_wrl": True, "OWIDX": True, "OWID ": True, "OWID": False, " OWID_X": False}
+    )
 
 
 def test_counts_from_doubles_round_halves_away_from_zero(spark):
@@ -45,12 +47,18 @@ def test_doubles_come_only_from_decimal_text(spark):
 
 
 def test_scrubbing_guesses_nothing(spark):
-    check(spark, numbers.scrub_number, {"$ 12.5": 12.5, "1,234": 1234, "1.5E+03": 1.503, "2.450.125": None, "1-2": None, "-": None})
+    check(
+        spark,
+        numbers.scrub_number,
+        {"$ 12.5": 12.5, "1,234": 1234, "1.5E+03": 1.503, "2.450.125": None, "1-2": None, "-": None},
+    )
 
 
 def test_iso_days_are_strict(spark):
     cases = {"2020-02-29": date(2020, 2, 29), "0001-01-01": date.min}
-    check(spark, dates.iso_day, cases | dict.fromkeys(["2021-02-29", "2021-1-5", "2021-01-05\n", "44197", "0000-01-01"]))
+    check(
+        spark, dates.iso_day, cases | dict.fromkeys(["2021-02-29", "2021-1-5", "2021-01-05\n", "44197", "0000-01-01"])
+    )
 
 
 def test_date_repair_reads_loose_text_and_serials_within_bounds(spark):
@@ -79,7 +87,9 @@ def test_the_size_of_an_epoch_number_gives_its_unit(spark):
 
 def test_instants_survive_a_round_trip_through_an_hour_that_the_zone_skips(spark):
     def there_and_back(moment):
-        return dates.instant_of_seconds(numbers.floor_quotient(dates.micros_since_1970(moment, TimestampNTZType()), F.lit(10**6)))
+        return dates.instant_of_seconds(
+            numbers.floor_quotient(dates.micros_since_1970(moment, TimestampNTZType()), F.lit(10**6))
+        )
 
     moments = [datetime(2020, 9, 6, 0, 30), datetime(1969, 12, 31, 23, 59, 59, 7), datetime.min, datetime.max]
     check(spark, there_and_back, {moment: moment.replace(microsecond=0) for moment in moments}, "x timestamp_ntz")
@@ -90,7 +100,9 @@ def test_ratios_equal_exact_fractions_rounded_half_away_from_zero(spark, scale):
     chance = random.Random(scale)
     ties = [(odd * size, 200 * scale * size) for odd in range(-301, 302, 2) for size in (1, 10**11 + 3)]
     near_ties = [(n + step, d) for n, d in ties for step in (-1, 1)]
-    wide = [(chance.randrange(-(2**63), 2**63), chance.choice([-1, 1]) * chance.randrange(2**40, 2**63)) for _ in range(300)]
+    wide = [
+        (chance.randrange(-(2**63), 2**63), chance.choice([-1, 1]) * chance.randrange(2**40, 2**63)) for _ in range(300)
+    ]
     pairs = ties + near_ties + wide
 
     def exact(n, d):
@@ -107,7 +119,14 @@ def test_capping_keeps_an_unknown_share_unknown(spark):
 
 
 def test_report_formats(spark):
-    counts = {1234567.9: "1.234.567", -1234.9: "-1.234", -0.4: "0", 1e19: "10.000.000.000.000.000.000", math.nan: "0", None: "0"}
+    counts = {
+        1234567.9: "1.234.567",
+        -1234.9: "-1.234",
+        -0.4: "0",
+        1e19: "10.000.000.000.000.000.000",
+        math.nan: "0",
+        None: "0",
+    }
     check(spark, formatting.format_count, counts, "x double")
     check(spark, formatting.format_percent, {1.5: "1,50%", -1234.56: "-1234,56%", None: "0,00%"}, "x double")
 
@@ -118,7 +137,10 @@ def test_staged_names(spark):
 
 def test_bronze_names_are_safe_and_distinct(spark):
     long = "x" * 239 + " y"
-    rows = [([" Total Cases ", "GDP (US$)", "65 older", "%%", "População", ""],), (["a b", "a_b_2", "a-b", "A_B_2", long, long],)]
+    rows = [
+        ([" Total Cases ", "GDP (US$)", "65 older", "%%", "População", ""],),
+        (["a b", "a_b_2", "a-b", "A_B_2", long, long],),
+    ]
     assert evaluate(spark, headers.bronze_names(F.col("x")), rows, "x array<string>") == [
         ["TOTAL_CASES", "GDP_US", "C_65_OLDER", "C_COL", "POPULA_O", "C_COL_2"],
         ["A_B", "A_B_2", "A_B_3", "A_B_2_2", "X" * 239 + "_", "X" * 239 + "__2"],

@@ -61,14 +61,18 @@ def test_the_fact_files_are_sorted_ranges_of_code_and_date(built):
 
 
 def test_gold_is_one_table_and_four_views_in_the_catalog(spark, built):
-    kinds = {entry.name: entry.tableType for entry in spark.catalog.listTables(built.gold.name) if not entry.isTemporary}
+    kinds = {
+        entry.name: entry.tableType for entry in spark.catalog.listTables(built.gold.name) if not entry.isTemporary
+    }
     views = ["gold_latest_by_date", "gold_latest_vaccinated", "gold_trend", "gold_country_enriched"]
     assert kinds == {"gold_fact_daily": "EXTERNAL", **dict.fromkeys(views, "VIEW")}
     assert built.gold.read("gold_country_enriched").columns[-1] == "created_at"
 
 
 def test_a_new_catalog_finds_the_stored_layers(spark, built, data_dir):
-    stored_silver, stored_gold = (Layer(spark, f"{layer.name}_again", layer.location) for layer in (built.silver, built.gold))
+    stored_silver, stored_gold = (
+        Layer(spark, f"{layer.name}_again", layer.location) for layer in (built.silver, built.gold)
+    )
     gold.publish_views(stored_silver, stored_gold)
     assert_same_rows(gold.gold_report(stored_gold), defined(data_dir, "gold_layer_sizes"))
 
@@ -81,7 +85,11 @@ def test_silver_reads_only_the_columns_it_needs_and_never_shuffles(source):
 
 
 def test_silver_takes_bronze_columns_in_any_case_and_type(spark):
-    bronze = literal_rows(spark, [("a", date(2021, 1, 1), " 2.5", True)], "ISO_CODE string, Date date, NEW_TESTS string, TOTAL_TESTS boolean")
+    bronze = literal_rows(
+        spark,
+        [("a", date(2021, 1, 1), " 2.5", True)],
+        "ISO_CODE string, Date date, NEW_TESTS string, TOTAL_TESTS boolean",
+    )
     assert tuples(silver.TESTS.clean(bronze)) == [("A", date(2021, 1, 1), None, 3, None, None, None, None)]
 
 
@@ -101,7 +109,9 @@ def test_neither_half_written_nor_outdated_tables_count_as_finished(source, ware
     fact_files = warehouse.gold.read(gold.FACT_TABLE).inputFiles()
 
     # The write of this table is made to fail part of the way through.
-    failing = F.when(F.monotonically_increasing_id() > 50, F.raise_error("made-up failure")).otherwise(F.col("new_tests"))
+    failing = F.when(
+        F.monotonically_increasing_id() > 50, F.raise_error("made-up failure")
+    ).otherwise(F.col("new_tests"))
     broken = Overriding(source, {"tests_dataset": source.read("tests_dataset").withColumn("new_tests", failing)})
     with pytest.raises((PySparkException, Py4JJavaError), match="made-up failure"):
         silver.build_silver(broken, warehouse.silver, stop_after=2)
@@ -109,6 +119,7 @@ def test_neither_half_written_nor_outdated_tables_count_as_finished(source, ware
     with pytest.raises(UnfinishedTableError):
         gold.build_gold(warehouse.silver, warehouse.gold)
     assert warehouse.gold.read(gold.FACT_TABLE).inputFiles() == fact_files
+    assert_same_rows(silver.TESTS.stored(warehouse.silver), defined(messy_dir, "silver_tests"))
 
     refresh_from_bronze(source, warehouse.silver, warehouse.gold, resume=True)
     assert_same_rows(warehouse.gold.read("gold_trend"), defined(messy_dir, "gold_trend"))
@@ -125,7 +136,10 @@ def test_the_quarantine_holds_the_whole_rows_that_silver_lacks(spark, source, wa
 def test_the_lenient_build_rescues_rows_and_reports_what_is_left(spark, source, warehouse):
     spellings = ["2021-01-05", "2021/01/05", "20210106", "2021-01-07 10:00:00", "1800-01-01"]
     tables = {
-        "cases_dataset": ([("a", day, 1.5) for day in spellings] + [(None, "2021-01-05", 9.0)], "date string, new_cases double"),
+        "cases_dataset": (
+            [("a", day, 1.5) for day in spellings] + [(None, "2021-01-05", 9.0)],
+            "date string, new_cases double",
+        ),
         "tests_dataset": ([("A", "20210105", 7.0), ("A", "never", 8.0)], "date string, new_tests double"),
         "country_dataset": ([("A", None), ("A", "$ 1,200")], "gdp_per_capita string"),
         "policy_dataset": ([("A", 20210106, 10.0), ("A", 1609891200, 60.0)], "date long, stringencyindex double"),
@@ -151,6 +165,13 @@ def test_the_lenient_build_loses_no_case_row(spark, source, messy_dir):
     assert queries.lenient_build(spark, messy_dir).count() >= source.read("cases_dataset").count()
 
 
+def test_a_table_can_be_replaced_from_itself_again_and_again(spark, warehouse):
+    rows = spark.range(3)
+    for _ in range(3):
+        rows = warehouse.gold.replace("counter", rows.selectExpr("id + 1 AS id"))
+    assert_same_rows(rows, [(3,), (4,), (5,)])
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b", "_hidden", "a`b"])
 def test_a_table_name_cannot_leave_its_layer(warehouse, name):
     with pytest.raises(ValueError, match="Not usable"):

@@ -56,26 +56,34 @@ def test_peer_groups_are_settled_and_about_as_tight_as_the_best_of_many_starts(s
     found = queries.cluster_countries(spark, data_dir).toPandas().set_index("iso_code")
     groups = found.cluster_no[countries.index].to_numpy()
     assert len(found) == len(points) and set(groups) == {0, 1, 2, 3}
-    assert found.distance[countries.index].to_numpy() == pytest.approx(distances(groups)[np.arange(len(points)), groups])
+    assert found.distance[countries.index].to_numpy() == pytest.approx(
+        distances(groups)[np.arange(len(points)), groups]
+    )
     assert np.mean(distances(groups).argmin(axis=1) == groups) >= 0.98
     assert np.square(found.distance).sum() <= 1.1 * min(costs)
 
 
 @pytest.mark.parametrize("ages, n_groups", [([1.0] * 60 + [2.0, 2.001, 90.0], 4), ([5.0, 5.0, 6.0], 2), ([5.0], 1)])
 def test_few_distinct_countries_each_get_a_group_of_their_own(spark, ages, n_groups):
-    countries = literal_rows(spark, [(str(n), age, 0.1) for n, age in enumerate(ages)], "iso_code string, age double, hdi double")
+    countries = literal_rows(
+        spark, [(str(n), age, 0.1) for n, age in enumerate(ages)], "iso_code string, age double, hdi double"
+    )
     found = peers.peer_groups(countries, features=["age", "hdi"]).toPandas()
     assert found.cluster_no.nunique() == n_groups
     assert found.distance.to_numpy() == pytest.approx(0, abs=1e-9)
 
 
 def test_coverage_curves_fit_at_least_as_well_as_a_fine_grid(spark, either_dir):
-    points = frame(either_dir, "full_vaccination_reports").merge(frame(either_dir, "dedupe_country_dim").query("population > 0"))
+    points = frame(either_dir, "full_vaccination_reports").merge(
+        frame(either_dir, "dedupe_country_dim").query("population > 0")
+    )
     series = {code: rows for code, rows in points.groupby("iso_code") if len(rows) >= 10}
     found = queries.fit_coverage_curves(spark, either_dir).collect()
     assert {row.iso_code: row.n_points for row in found} == {code: len(rows) for code, rows in series.items()}
 
-    paces, midpoints = (axis.reshape(-1, 1) for axis in np.meshgrid(np.linspace(0, 1, 61) ** 3, np.arange(-200, 400, 2)))
+    paces, midpoints = (
+        axis.reshape(-1, 1) for axis in np.meshgrid(np.linspace(0, 1, 61) ** 3, np.arange(-200, 400, 2))
+    )
     for row in found:
         rows = series[row.iso_code]
         days = (rows.observed_on - pd.Timestamp(coverage.DAY_ZERO)).dt.days.to_numpy()
@@ -89,8 +97,17 @@ def test_coverage_curves_fit_at_least_as_well_as_a_fine_grid(spark, either_dir):
 
 
 def test_a_known_coverage_curve_is_recovered_beside_flat_and_falling_ones(spark):
-    shapes = {"S": lambda t: 70 / (1 + np.exp(-0.06 * (t - 120))), "ZERO": lambda t: 0, "OVER": lambda t: 500, "DOWN": lambda t: -t}
-    rows = [(code, coverage.DAY_ZERO + timedelta(t), round(share(t) * 1e7)) for code, share in shapes.items() for t in range(0, 180, 9)]
+    shapes = {
+        "S": lambda t: 70 / (1 + np.exp(-0.06 * (t - 120))),
+        "ZERO": lambda t: 0,
+        "OVER": lambda t: 500,
+        "DOWN": lambda t: -t,
+    }
+    rows = [
+        (code, coverage.DAY_ZERO + timedelta(t), round(share(t) * 1e7))
+        for code, share in shapes.items()
+        for t in range(0, 180, 9)
+    ]
     vaccination = literal_rows(spark, rows, "iso_code string, date date, people_fully_vaccinated long")
     countries = literal_rows(spark, [(code, 10**9) for code in shapes], "iso_code string, population long")
     found = {row.iso_code: row for row in coverage.fit_coverage_curves(vaccination, countries).collect()}
@@ -100,7 +117,9 @@ def test_a_known_coverage_curve_is_recovered_beside_flat_and_falling_ones(spark)
 
 def test_expected_mortality_is_the_least_squares_fit_with_the_stored_coefficients(spark, either_dir, warehouse):
     deaths = frame(either_dir, "silver_cases").dropna(subset="new_deaths").groupby("iso_code").new_deaths.sum()
-    countries = frame(either_dir, "dedupe_country_dim").query("population > 0").dropna(subset=list(mortality.RISK_FACTORS))
+    countries = frame(either_dir, "dedupe_country_dim").query("population > 0").dropna(
+        subset=list(mortality.RISK_FACTORS)
+    )
     rows = countries.join(deaths, on="iso_code", how="inner").assign(intercept=1.0)
     design, rates = rows[["intercept", *mortality.RISK_FACTORS]], rows.new_deaths * 100_000 / rows.population
     expected = design @ np.linalg.lstsq(design, rates)[0]
@@ -119,14 +138,19 @@ def test_forecasts_cover_the_right_weeks_and_beat_repeating_the_last_week(spark,
     expected = [
         (code, monday.date(), complete[code, monday - week], cases)
         for (code, monday), cases in complete.items()
-        if monday.date() >= forecast.FIRST_TEST_WEEK and {(code, monday - week), (code, monday - 2 * week)} <= complete.keys()
+        if monday.date() >= forecast.FIRST_TEST_WEEK and {
+            (code, monday - week),
+            (code, monday - 2 * week),
+        } <= complete.keys()
     ]
     forecasts = queries.forecast_weekly_cases(spark, data_dir)
     assert_same_rows(forecasts.drop("forecast_cases"), expected)
 
     logs = np.log1p(forecasts.select("previous_cases", "actual_cases", "forecast_cases").toPandas())
     assert logs.forecast_cases.min() >= 0
-    assert (logs.forecast_cases - logs.actual_cases).abs().mean() < 0.85 * (logs.previous_cases - logs.actual_cases).abs().mean()
+    assert (logs.forecast_cases - logs.actual_cases).abs().mean() < 0.85 * (
+        logs.previous_cases - logs.actual_cases
+    ).abs().mean()
 
 
 def test_a_forecast_does_not_see_its_own_week_or_later_ones(spark, small_dir):
@@ -144,7 +168,9 @@ def test_nowcast_intervals_hold_the_counts_that_came_later(spark, data_dir):
     cases, revisions = CASES.derive(source), clean_revisions(source.read("case_revisions"))
     backtests = [nowcast.nowcast(cases, revisions, date(2021, month, 1)).toArrow() for month in (3, 4, 5)]
     settled = frame(data_dir, "merged_cases").groupby(["iso_code", "date"]).new_cases.sum()
-    rows = pd.concat(table.to_pandas(date_as_object=False) for table in backtests).join(settled, on=["iso_code", "date"])
+    rows = pd.concat(
+        table.to_pandas(date_as_object=False) for table in backtests
+    ).join(settled, on=["iso_code", "date"])
 
     uncertain, changed = rows[rows.upper_cases > rows.lower_cases + 1], rows.new_cases != rows.reported_cases
     assert len(uncertain) > 100

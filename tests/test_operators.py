@@ -18,7 +18,7 @@ from epilake.operators.reshape import literal_rows, pivot_means
 from epilake.operators.windows import trailing_sums
 from tests.support import assert_same_rows, final_plan, settings, tuples
 
-# Settings under which a small table behaves like a huge one: nothing is broadcast, and small partitions count as skewed.
+# With these a small table behaves like a huge one: nothing is broadcast, and small partitions count as skewed.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
@@ -34,7 +34,10 @@ UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
         {"spark.sql.shuffle.partitions": "1"},
         {"spark.sql.adaptive.enabled": "false"},
         {"spark.sql.shuffle.partitions": "90", **UNCOALESCED},
-        {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "40", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"},
+        {
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "40",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        },
     ],
 )
 def test_trailing_sums_do_not_depend_on_where_the_slices_fall(spark, session_settings):
@@ -62,9 +65,22 @@ def test_trailing_sums_split_even_a_run_of_identical_rows(spark):
     assert sum(task[2] for task in tasks) == 32_000 - 6
 
 
+def test_trailing_sums_survive_the_loss_of_shuffle_output(spark):
+    rows = spark.range(20_000, numPartitions=8).selectExpr("id % 2 AS key", "id % 5 AS day", "id % 3 AS n")
+    with settings(spark, UNCOALESCED):
+        summed = trailing_sums(rows, "key", ["day", "n"], {"total": "n"}, 7)
+        before = summed.collect()
+        # Spark forgets all map output, as it does when an executor dies, and has to compute it again.
+        environment = spark.sparkContext._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert summed.collect() == before
+
+
 @pytest.fixture
 def hot_rows(spark):
-    return spark.range(60_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, 0) AS key", "md5(string(id)) AS payload")
+    return spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 10 = 0, id, 0) AS key", "md5(string(id)) AS payload"
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -89,7 +105,9 @@ def test_aligned_panels_multiply_repeats_and_never_match_a_null_key(spark):
 
 def test_the_most_complete_row_is_kept_whole(spark):
     rows = [("a", None, None), ("a", None, 1), ("a", 5, None), ("a", 9, None), ("b", 2, 2), ("b", 2, 1), ("b", 1, None)]
-    assert_same_rows(most_complete(literal_rows(spark, rows, "key string, x int, y int"), "key"), [("a", 5, None), ("b", 2, 1)])
+    assert_same_rows(
+        most_complete(literal_rows(spark, rows, "key string, x int, y int"), "key"), [("a", 5, None), ("b", 2, 1)]
+    )
 
 
 def test_the_newest_row_wins_with_its_nulls(spark):
@@ -126,31 +144,48 @@ def test_quantile_neighbours_are_exact_on_awkward_distributions(spark):
         [5e-324, -5e-324, 1.7e308, -1.7e308],
     ]
     fractions = {"least": 0.0, "low": 0.25, "middle": 0.5, "high": 0.9, "most": 1.0}
-    values = literal_rows(spark, [(n, value) for n, sample in enumerate(samples) for value in sample], "id int, value double")
+    values = literal_rows(
+        spark, [(n, value) for n, sample in enumerate(samples) for value in sample], "id int, value double"
+    )
 
     found = {row.id: row for row in quantile_neighbours(values, "id", fractions).collect()}
     for n, ascending in enumerate(map(sorted, samples)):
         for name, fraction in fractions.items():
             position = fraction * (len(ascending) - 1)
-            assert tuple(found[n][name]) == (ascending[math.floor(position)], ascending[math.ceil(position)], position % 1)
+            assert tuple(found[n][name]) == (
+                ascending[math.floor(position)],
+                ascending[math.ceil(position)],
+                position % 1,
+            )
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = random.Random(3).sample(range(100), 100)
-    links = [*zip(chain, chain[1:]), *((999, n) for n in range(500, 600)), (201, 202), (202, 200), (200, 201), (300, 300)]
+    links = [
+        *zip(chain, chain[1:]),
+        *((999, n) for n in range(500, 600)),
+        (201, 202),
+        (202, 200),
+        (200, 201),
+        (300, 300),
+    ]
     expected = [(n, 0) for n in range(1, 100)] + [(n, 500) for n in [*range(501, 600), 999]] + [(201, 200), (202, 200)]
     assert_same_rows(smallest_connected(literal_rows(spark, links * 2, "a int, b int")), expected)
 
 
 def search(spark, vectors: np.ndarray, **options) -> list:
     rows = [(n, np.flatnonzero(vector).tolist(), vector[vector != 0].tolist()) for n, vector in enumerate(vectors)]
-    return nearest_neighbours(literal_rows(spark, rows, "id int, axes array<int>, weights array<double>"), 5, **options).collect()
+    return nearest_neighbours(
+        literal_rows(spark, rows, "id int, axes array<int>, weights array<double>"), 5, **options
+    ).collect()
 
 
 def test_neighbours_are_found_through_several_depths_of_cells_despite_identical_vectors(spark):
     chance, weeks = np.random.default_rng(4), np.arange(30)
     peaks, widths = chance.uniform(0, 30, (2, 1_500, 1)), chance.uniform(1, 5, (2, 1_500, 1))
-    vectors = (chance.uniform(20, 100, (2, 1_500, 1)) * np.exp(-np.square((weeks - peaks) / widths))).sum(axis=0).round()
+    vectors = (
+        chance.uniform(20, 100, (2, 1_500, 1)) * np.exp(-np.square((weeks - peaks) / widths))
+    ).sum(axis=0).round()
     vectors[:500] = vectors[0]
     vectors[-1] = -np.ones(30)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -171,10 +206,14 @@ def test_few_vectors_get_all_others_as_neighbours(spark, n_vectors):
 def test_least_squares_fits_collinear_and_constant_features_exactly(spark):
     x, z, noise = np.random.default_rng(5).normal(size=(3, 40))
     table = np.column_stack([x * 1e6, 0.3 - x, np.full(40, 0.1), z, 2 * x - z + noise])
-    rows = literal_rows(spark, [tuple(row) for row in table.tolist()], "a double, b double, c double, d double, y double")
+    rows = literal_rows(
+        spark, [tuple(row) for row in table.tolist()], "a double, b double, c double, d double, y double"
+    )
     design = np.column_stack([np.ones(40), x, z])
     expected = design @ np.linalg.lstsq(design, table[:, -1])[0]
 
     model = least_squares(rows, list("abcd"), "y")
     assert [value for (value,) in tuples(rows.select(model.predict()))] == pytest.approx(expected, abs=1e-9)
-    assert least_squares(rows.limit(1), ["a"], "y").coefficients == least_squares(rows.limit(0), ["a"], "y").coefficients == {"a": 0}
+    assert least_squares(rows.limit(1), ["a"], "y").coefficients == least_squares(
+        rows.limit(0), ["a"], "y"
+    ).coefficients == {"a": 0}

@@ -60,7 +60,10 @@ def test_any_table_can_be_profiled_even_without_text_columns(spark):
     )
     assert_same_rows(
         profile.describe_temporal(tables).select("column_name", "mean", "q3"),
-        [("day", datetime(1969, 12, 2, 6), datetime(1969, 12, 2, 12)), ("at", datetime(2021, 1, 1, 2, 15), datetime(2021, 1, 1, 2, 30))],
+        [
+            ("day", datetime(1969, 12, 2, 6), datetime(1969, 12, 2, 12)),
+            ("at", datetime(2021, 1, 1, 2, 15), datetime(2021, 1, 1, 2, 30)),
+        ],
     )
 
 

@@ -9,6 +9,7 @@ from epilake.plans import revisions, silver
 from epilake.plans.fact import FactInputs, fact_daily
 from epilake.plans.refresh import refresh_from_bronze
 from epilake.sources.tables import TableFolder
+from epilake.streaming.revisions import MESSAGE_SCHEMA
 from tests.support import assert_same_rows, defined
 
 
@@ -37,8 +38,7 @@ def test_a_revision_rewrites_only_the_months_it_reaches(spark, messy_dir, wareho
     fact.replace(fact_daily(inputs))
     before = {*cases.read().inputFiles(), *fact.read().inputFiles()}
 
-    schema = "revision_id long, received_at timestamp_ntz, iso_code string, location string, date string, new_cases double"
-    message = literal_rows(spark, [(1, datetime(2021, 1, 1), "CUB", "Cuba", "2020-09-29", 5.0)], schema)
+    message = literal_rows(spark, [(1, datetime(2021, 1, 1), "CUB", None, "Cuba", "2020-09-29", 5.0)], MESSAGE_SCHEMA)
     revisions.apply_revisions(message, warehouse.silver, warehouse.gold, inputs)
 
     def rewritten(table) -> set[str]:
@@ -58,6 +58,8 @@ def test_a_revision_reaches_six_listed_dates_each_way_however_far_apart(spark):
 def test_older_or_repeated_feed_responses_change_nothing(spark, messy_dir, warehouse):
     source, table = TableFolder(spark, messy_dir), revisions.current_meta_table(warehouse.silver)
     revisions.store_current_meta(silver.COUNTRY_META.derive(source), table)
-    payloads, expected = source.read("country_payloads"), defined(messy_dir, "upserted_country_meta").drop_columns("change_kind")
+    payloads, expected = source.read("country_payloads"), defined(
+        messy_dir, "upserted_country_meta"
+    ).drop_columns("change_kind")
     for batch in (payloads, payloads.where("day(fetched_at) = 1"), payloads):
         assert_same_rows(revisions.upsert_meta(batch, table).drop("change_kind"), expected)

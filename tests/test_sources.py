@@ -51,7 +51,13 @@ def test_glued_workbooks_are_split_as_the_standard_library_splits_them(spark, ei
 
 def test_workbook_cells_match_a_plain_reading(spark, either_dir):
     expected = [
-        (file.path, row_no, column_no, title or "", *(value if type(value) is kind else None for kind in (str, float, bool, datetime)))
+        (
+            file.path,
+            row_no,
+            column_no,
+            title or "",
+            *(value if type(value) is kind else None for kind in (str, float, bool, datetime)),
+        )
         for file in read_landed(either_dir)
         for row_no, row in enumerate((file.sheet or [])[1:], 1)
         for column_no, (title, value) in enumerate(zip(file.sheet[0], row), 1)
@@ -79,15 +85,26 @@ def test_random_text_files_round_trip_without_python_workers(spark):
 
 def test_odd_text_is_kept_whole(spark):
     long = 'many ""quotes"",\n' * 50_000
-    contents = {"d/long.csv": f'a,b\n"{long}",2', "d/open.csv": 'a,b\n"1,2\n3,4\n', "d/empty.csv": "", "d/one.csv": '\n\na\n \n""\n'}
-    fields = records.delimited_fields(accepted_files(landed(spark, contents))).orderBy("file_path", "row_no", "column_no")
+    contents = {
+        "d/long.csv": f'a,b\n"{long}",2',
+        "d/open.csv": 'a,b\n"1,2\n3,4\n',
+        "d/empty.csv": "",
+        "d/one.csv": '\n\na\n \n""\n',
+    }
+    fields = records.delimited_fields(accepted_files(landed(spark, contents))).orderBy(
+        "file_path", "row_no", "column_no"
+    )
     assert [row.value for row in fields.collect()] == [long.replace('""', '"'), "2", " ", None, '"1', "2", "3", "4"]
 
 
 @pytest.mark.parametrize("split_bytes", ["40", "700", "1MB"])
 def test_large_text_files_give_the_same_records_wherever_they_are_split(spark, tmp_path, split_bytes):
     chance = random.Random(2)
-    contents = {"a [1]+%20.csv": random_text_file(chance, 120), "b.CSV": random_text_file(chance, 60), "header.csv": b"only;header"}
+    contents = {
+        "a [1]+%20.csv": random_text_file(chance, 120),
+        "b.CSV": random_text_file(chance, 60),
+        "header.csv": b"only;header",
+    }
     contents |= {"long.csv": b'\r\n\nx,y\n"' + b"line\n" * 60 + b'",1\n2,3', "tiny.csv": b"x\n1"}
     (tmp_path / "drop").mkdir()
     for name, content in contents.items():
@@ -99,7 +116,9 @@ def test_large_text_files_give_the_same_records_wherever_they_are_split(spark, t
         rows = found.orderBy("file_path", "row_no").select("file_path", "header", padded, "row_no").collect()
 
     plain = [read_file(f"drop/{name}", content) for name, content in sorted(contents.items())]
-    assert [row[:3] for row in rows if row.row_no] == [(file.path, file.header, record) for file in plain for record in file.records]
+    assert [row[:3] for row in rows if row.row_no] == [
+        (file.path, file.header, record) for file in plain for record in file.records
+    ]
     assert {row.file_path: row.header for row in rows} == {file.path: file.header for file in plain}
 
 
@@ -112,14 +131,29 @@ def test_a_large_text_file_is_never_loaded_whole(spark, tmp_path):
 
 
 def test_workbook_features_that_spreadsheet_programs_write(spark):
-    styles = """<numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/><numFmt numFmtId="165" formatCode='[Red]0.0" days"'/></numFmts>
-        <cellStyleXfs><xf numFmtId="14"/></cellStyleXfs><cellXfs><xf/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>"""
+    styles = """
+        <numFmts>
+            <numFmt numFmtId="164" formatCode="dd/mm/yyyy"/><numFmt numFmtId="165" formatCode='[Red]0.0" days"'/>
+        </numFmts>
+        <cellStyleXfs><xf numFmtId="14"/></cellStyleXfs>
+        <cellXfs><xf/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>
+    """
     shared = "<si><r><t>ri</t></r><r><t>ch </t></r><rPh><t>hint</t></rPh></si>"
-    rows = """<row r="1"><c r="A1" t="inlineStr"><is><t> a </t></is></c></row>
-        <row r="3"><c r="A3" t="s"><v>0</v></c><c r="B3" t="e"><v>#DIV/0!</v></c><c r="AB3" s="1"><v>44197.499999</v></c></row>
-        <row><c s="2"><v>1E-3</v></c><c t="str"><f>A1</f><v>NA</v></c><c s="1"/><c t="b"><v>0</v></c><c t="d"><v>2021-07-01</v></c></row>"""
+    rows = """
+        <row r="1"><c r="A1" t="inlineStr"><is><t> a </t></is></c></row>
+        <row r="3">
+            <c r="A3" t="s"><v>0</v></c><c r="B3" t="e"><v>#DIV/0!</v></c><c r="AB3" s="1"><v>44197.499999</v></c>
+        </row>
+        <row>
+            <c s="2"><v>1E-3</v></c><c t="str"><f>A1</f><v>NA</v></c><c s="1"/>
+            <c t="b"><v>0</v></c><c t="d"><v>2021-07-01</v></c>
+        </row>
+    """
     day_one = '<row/><row><c s="1"><v>1</v></c></row>'
-    contents = {"d/a.xlsx": workbook_of_xml(rows, shared, styles), "d/b.xlsx": workbook_of_xml(day_one, settings='<workbookPr date1904="1"/>')}
+    contents = {
+        "d/a.xlsx": workbook_of_xml(rows, shared, styles),
+        "d/b.xlsx": workbook_of_xml(day_one, settings='<workbookPr date1904="1"/>'),
+    }
     assert_same_rows(
         records.workbook_cells(accepted_files(landed(spark, contents | {"d/blank.xlsx": workbook([])}))),
         [
@@ -135,26 +169,37 @@ def test_workbook_features_that_spreadsheet_programs_write(spark):
 
 def test_long_sheets_are_read_in_pieces_and_keep_their_row_numbers(spark):
     numbers = range(1, PIECE_BYTES // 20)
-    every_other_row = "".join(f'<row r="{n + 1}"><c><v>{n}</v></c><c><v>0</v></c></row>' for n in range(0, numbers[-1] + 1, 2))
+    every_other_row = "".join(
+        f'<row r="{n + 1}"><c><v>{n}</v></c><c><v>0</v></c></row>' for n in range(0, numbers[-1] + 1, 2)
+    )
     contents = {
         "d/proper.xlsx": workbook([["n", "m"], *([n, f"text {n}"] for n in numbers[:-1]), [numbers[-1], None, "late"]]),
         "d/glued.xlsx": workbook([["n;m"], ["too;many;fields"], [None], *([f"{n};x"] for n in numbers)]),
         "d/gaps.xlsx": workbook_of_xml(every_other_row),
-        "d/unnumbered.xlsx": workbook_of_xml("".join(f"<row><c><v>{n}</v></c><c><v>0</v></c></row>" for n in [0, *numbers])),
+        "d/unnumbered.xlsx": workbook_of_xml(
+            "".join(f"<row><c><v>{n}</v></c><c><v>0</v></c></row>" for n in [0, *numbers])
+        ),
     }
     files = accepted_files(landed(spark, contents))
     blocks = dict(open_workbooks(files).groupBy("file_path").count().collect())
     assert blocks.pop("d/glued.xlsx") == 1 and min(blocks.values()) > 1
 
-    found = records.read_records(files).groupBy("file_path").agg(F.count_distinct("row_no"), F.expr("count_if(get(values, 0) = row_no)"))
+    found = records.read_records(files).groupBy("file_path").agg(
+        F.count_distinct("row_no"), F.expr("count_if(get(values, 0) = row_no)")
+    )
     last_even = numbers[-1] // 2 * 2
     expected = {path: (len(numbers), len(numbers)) for path in contents} | {"d/gaps.xlsx": (last_even, last_even // 2)}
     assert {row[0]: row[1:] for row in found.collect()} == expected
-    assert sorted(tuples(records.header_names(files).where("file_path = 'd/proper.xlsx'").select("bronze_name"))) == [("C_COL",), ("M",), ("N",)]
+    assert sorted(
+        tuples(records.header_names(files).where("file_path = 'd/proper.xlsx'").select("bronze_name"))
+    ) == [("C_COL",), ("M",), ("N",)]
 
 
 def test_the_glue_may_show_only_in_the_first_value(spark):
-    contents = {"d/a.xlsx": workbook([["name"], ['"x|y"'], ["too|long"], ["z"]]), "d/b.xlsx": workbook([["name"], ["x"], ["y,z"]])}
+    contents = {
+        "d/a.xlsx": workbook([["name"], ['"x|y"'], ["too|long"], ["z"]]),
+        "d/b.xlsx": workbook([["name"], ["x"], ["y,z"]]),
+    }
     fields = records.glued_fields(accepted_files(landed(spark, contents)))
     assert_same_rows(fields, [("d/a.xlsx", 1, 1, "name", "|", "x|y"), ("d/a.xlsx", 2, 1, "name", "|", "z")])
 
@@ -176,7 +221,13 @@ def test_an_unreadable_file_fails_the_job_by_name(spark, path):
 
 
 def test_real_drop_folders_are_discovered(spark, tmp_path):
-    contents = {"d1/a.b.CSV": b"x", "d1/text.xlsx": b"x,y", "d1/old/a.csv": b"x", "d 2/Real.xls": b"PK\x03\x04", "d 2/a.Csv": b"x"}
+    contents = {
+        "d1/a.b.CSV": b"x",
+        "d1/text.xlsx": b"x,y",
+        "d1/old/a.csv": b"x",
+        "d 2/Real.xls": b"PK\x03\x04",
+        "d 2/a.Csv": b"x",
+    }
     for path, content in contents.items():
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(content)
@@ -198,19 +249,41 @@ def test_a_landing_without_accepted_files_is_an_error(spark):
 
 
 def test_odd_fields_and_items_of_a_response_spoil_nothing_else(spark, tmp_path):
-    wrong_types = {"cca3": " ab", "name": "flat", "capital": "one", "latlng": ["1.5", "east"], "area": "vast", "population": "7"}
+    wrong_types = {
+        "cca3": " ab",
+        "name": "flat",
+        "capital": "one",
+        "latlng": ["1.5", "east"],
+        "area": "vast",
+        "population": "7",
+    }
     full = {"cca3": "cd", "languages": {"z": "Zeta", "a": "Alfa"}, "currencies": {}, "timezones": ["UTC"]}
-    (tmp_path / "all.json").write_text(json.dumps([wrong_types, 5, None, {"region": "no code"}, full]), encoding="utf-8-sig")
+    (tmp_path / "all.json").write_text(
+        json.dumps([wrong_types, 5, None, {"region": "no code"}, full]), encoding="utf-8-sig"
+    )
     flat = feed.country_records(feed.read_feed_files(spark, str(tmp_path)))
     assert_same_rows(
-        flat.select("iso_code", "country_name", "capital", "area", "lat", "lon", "languages", "currencies", "population_api"),
-        [(" AB", None, None, None, 1.5, None, None, None, 7.0), ("CD", None, None, None, None, None, "Zeta,Alfa", "", None)],
+        flat.select(
+            "iso_code", "country_name", "capital", "area", "lat", "lon", "languages", "currencies", "population_api"
+        ),
+        [
+            (" AB", None, None, None, 1.5, None, None, None, 7.0),
+            ("CD", None, None, None, None, None, "Zeta,Alfa", "", None),
+        ],
     )
 
 
 def test_unusable_responses_are_reported_and_give_no_records(spark):
     good = '[{"cca3": "A"}]'
-    responses = [(500, good), (200, None), (200, good[:-1]), (200, good + " x"), (200, good[1:-1]), (200, ""), (200, " [] ")]
+    responses = [
+        (500, good),
+        (200, None),
+        (200, good[:-1]),
+        (200, good + " x"),
+        (200, good[1:-1]),
+        (200, ""),
+        (200, " [] "),
+    ]
     rows = [(n, datetime(2021, 7, 1), *response) for n, response in enumerate(responses)]
     payloads = literal_rows(spark, rows, "payload_id long, fetched_at timestamp_ntz, http_status int, body string")
     assert feed.country_records(payloads).isEmpty()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from epilake.plans.gold import derive_enriched
+from epilake.plans.refresh import refresh_from_bronze
 from epilake.plans.silver import CASES
 from epilake.sources.landing import read_drops
 from epilake.sources.tables import TableFolder
@@ -45,7 +46,9 @@ def deliver_with_a_crash(spark, rows, inbox: Path, job) -> None:
 def test_region_totals_count_a_repeated_batch_once(spark, messy_dir, warehouse, tmp_path):
     source, layer = TableFolder(spark, messy_dir), warehouse.gold
     enriched = derive_enriched(source)
-    deliver_with_a_crash(spark, source.read("cases_dataset"), tmp_path, lambda rows: totals.maintain_totals(rows, enriched, layer))
+    deliver_with_a_crash(
+        spark, source.read("cases_dataset"), tmp_path, lambda rows: totals.maintain_totals(rows, enriched, layer)
+    )
     assert_same_rows(totals.totals_table(layer).read().drop(totals.BATCH_COLUMN), defined(messy_dir, "region_totals"))
 
 
@@ -55,6 +58,16 @@ def test_current_versions_survive_a_repeated_batch(spark, messy_dir, warehouse,
     assert_same_rows(revisions.current_table(layer).read(), defined(messy_dir, "latest_revisions"))
 
 
+def test_a_crash_between_silver_and_gold_is_made_good_when_the_stream_resumes(spark, messy_dir, warehouse, tmp_path):
+    source, layers = TableFolder(spark, messy_dir), (warehouse.silver, warehouse.gold)
+    refresh_from_bronze(source, *layers)
+    deliver_with_a_crash(
+        spark, source.read("case_revisions"), tmp_path, lambda rows: revisions.revise_warehouse(rows, *layers)
+    )
+    expected = defined(messy_dir, "revised_fact")
+    assert_same_rows(warehouse.gold.read("gold_fact_daily").select(*expected.column_names), expected)
+
+
 def test_a_backfill_takes_several_batches_with_state_on_disk_and_leaves_the_session_alone(spark, messy_dir, warehouse):
     queries.stream_silver_cases(spark, messy_dir, warehouse)
     offsets = Path(urlparse(warehouse.silver.location).path, "_checkpoints", revisions.LOG_TABLE, "offsets")
@@ -80,13 +93,26 @@ def test_real_files_are_ingested_once_although_columns_change_and_a_batch_crashe
     land("a", {"cases_dataset.csv": b"iso_code,date,new_cases\nx,44197,1\n,,\n", "header.csv": b"a;b"})
     with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(StreamingQueryException, match="made-up crash"):
         crash_after(monkeypatch, landing.StreamedBronze, "load_batch")
-        land("b", {"Cases_Dataset.xlsx": workbook([["New Cases", "File Path", "Date", "ISO code"], ["many", "own", 44198, "y"]])})
+        land(
+            "b",
+            {
+                "Cases_Dataset.xlsx": workbook(
+                    [["New Cases", "File Path", "Date", "ISO code"], ["many", "own", 44198, "y"]]
+                )
+            },
+        )
     land("c", {"notes.txt": b"no table"})
 
     assert_same_rows(
         bronze.ledger(),
-        [("a/cases_dataset.csv", "CASES_DATASET", 3, 2), ("a/header.csv", "HEADER", 2, 0), ("b/Cases_Dataset.xlsx", "CASES_DATASET", 4, 1)],
+        [
+            ("a/cases_dataset.csv", "CASES_DATASET", 3, 2),
+            ("a/header.csv", "HEADER", 2, 0),
+            ("b/Cases_Dataset.xlsx", "CASES_DATASET", 4, 1),
+        ],
     )
     tags = [("a/cases_dataset.csv", None)] * 2 + [("b/Cases_Dataset.xlsx", "own")]
     assert_same_rows(bronze.read("CASES_DATASET").select("file_path", "_FILE_PATH"), tags)
-    assert_same_rows(CASES.derive(bronze).selectExpr("iso_code", "day(date)", "new_cases"), [("X", 1, 1), ("Y", 2, None)])
+    assert_same_rows(
+        CASES.derive(bronze).selectExpr("iso_code", "day(date)", "new_cases"), [("X", 1, 1), ("Y", 2, None)]
+    )
