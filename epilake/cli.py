@@ -1,4 +1,4 @@
-"""The command line: refresh a warehouse, apply revisions to it, print its reports, or run any single query."""
+"""The command line: refresh a warehouse, revise it, check it, print its reports, or run any single query."""
 
 import argparse
 import inspect
@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epilake.dashboard import insights, overview, selectors, trends
 from epilake.dashboard.model import GoldModel, StoredGold
+from epilake.plans.bronze import read_tables, storage_name
 from epilake.plans.gold import gold_report, publish_views
 from epilake.plans.refresh import LandedSoFar, refresh_from_bronze, refresh_from_landing
 from epilake.plans.revisions import apply_revisions
+from epilake.quality import checks
+from epilake.quality.profile import store_profile
 from epilake.session import build_session
 from epilake.sources.feed import read_feed_files
 from epilake.sources.landing import read_drops
@@ -20,6 +23,8 @@ from epilake.storage.layers import Warehouse
 
 QUERY_PACKAGES = ("sources", "plans", "dashboard", "quality", "analysis", "models", "streaming")
 
+CHECKS = {"duplicate-keys": checks.DUPLICATE_KEYS_VIEW, "null-keys": checks.NULL_KEYS_VIEW}
+
 REPORTS: dict[str, Callable[[GoldModel, argparse.Namespace], DataFrame]] = {
     "latest-date": lambda gold, _: selectors.latest_date(gold),
     "regions": lambda gold, _: selectors.regions(gold),
@@ -77,6 +82,9 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     options.add_argument("--region", type=str.upper, help="only this region; by default every choice of the filter")
     options.add_argument("--country", action="append", default=[], help="a country's name; trends take several")
 
+    command(check).add_argument("name", choices=CHECKS)
+    command(profile).add_argument("landing", help="a drop folder, or a glob of them")
+
     options = command(query, needs_warehouse=False)
     options.add_argument("name", choices=available_queries(), metavar="name", help="see 'epilake list'")
     options.add_argument("data_dir", help="a folder of source tables")
@@ -117,6 +125,19 @@ def report(spark: SparkSession, chosen: argparse.Namespace) -> DataFrame:
     return REPORTS[chosen.name](StoredGold(warehouse.gold), chosen)
 
 
+def check(spark: SparkSession, chosen: argparse.Namespace) -> DataFrame:
+    """Publish the quality views over the stored panels, and read one."""
+    warehouse = _warehouse(spark, chosen)
+    checks.publish_quality_views(warehouse.bronze, warehouse.silver)
+    return warehouse.silver.read(CHECKS[chosen.name])
+
+
+def profile(spark: SparkSession, chosen: argparse.Namespace) -> DataFrame:
+    """Profile landed files without loading them, and store the profile in the bronze layer."""
+    tables = read_tables(read_drops(spark, chosen.landing))
+    return store_profile({storage_name(name): rows for name, rows in tables.items()}, _warehouse(spark, chosen).bronze)
+
+
 def query(spark: SparkSession, chosen: argparse.Namespace) -> DataFrame:
     """Run one query over a folder of source tables."""
     function = available_queries()[chosen.name]

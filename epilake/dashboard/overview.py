@@ -87,9 +87,8 @@ def _totals(gold: GoldModel, flow: str, name: str) -> DataFrame:
 
 
 def _rates(gold: GoldModel, flow: str, name: str) -> DataFrame:
-    populated = join_skewed(
-        _totals(gold, flow, name), gold.enriched.select("iso_code", "population"), ["iso_code"], "left"
-    )
+    populations = gold.enriched.select("iso_code", "population")
+    populated = join_skewed(_totals(gold, flow, name), populations, ["iso_code"], "left")
     return populated.select("country", "iso_code", per_100k(F.col(name), F.col("population")).alias(name))
 
 

@@ -7,9 +7,16 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epilake.session import fits_one_task, shuffle_width
+from epilake.storage.scratch import materialize
+
 # The most keys that are sent to every executor in order to filter tables before they are shuffled.
 MAX_BROADCAST_KEYS = 250_000
 
+# A key with about this many rows is too much for one task. It shows as so many hits in a sample.
+HOT_KEY_ROWS = 1_000_000
+_SAMPLE_HITS = 100
+
 
 def join_skewed(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, to ``other``. A null key matches a null key.
@@ -33,6 +40,30 @@ def prefilter(tables: Sequence[DataFrame], wanted: DataFrame) -> list[DataFrame]
     return [rows.join(F.broadcast(wanted), wanted.columns, "left_semi") for rows in tables]
 
 
+def left_join_salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Left-join ``other``, which may have hot keys. Adaptive execution cannot split the right side of a left join.
+
+    A sample finds the hot keys; it affects only how the work is spread. Their rows are salted with the task they come
+    from, and meet a copy of ``rows`` for each salt. Without hot keys this is a plain sort-merge join.
+    """
+    hot = None if fits_one_task(other) else _hot_keys(other, keys, hot_rows)
+    if hot is None or hot.isEmpty():
+        return rows.join(other.hint("merge"), list(keys), "left")
+
+    n_salts = F.when(F.col("_hot"), shuffle_width(rows.sparkSession)).otherwise(1)
+    copies = join_skewed(rows, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    marked = join_skewed(other.withColumn("_source", F.spark_partition_id()), hot, keys, "left")
+    salted = marked.withColumn("_salt", F.col("_source") % n_salts).drop("_hot")
+    joined = copies.join(salted.hint("merge"), [*keys, "_salt"], "left")
+    # A hot key has a match under some salt, so its copies that found none must not become rows of nulls.
+    return joined.where("_hot IS NULL OR _source IS NOT NULL").drop("_hot", "_salt", "_source")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
+    hits = rows.select(*keys).dropna().sample(min(1.0, _SAMPLE_HITS / hot_rows), seed=0).groupBy(*keys).count()
+    return materialize(hits.where(F.col("count") >= _SAMPLE_HITS).select(*keys, F.lit(True).alias("_hot")), "hot_keys")
+
+
 def align_panels(base: DataFrame, spine: DataFrame, panels: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Left-join every panel to those rows of ``base`` whose key is in ``spine``. Repeated keys multiply rows.
 
@@ -41,5 +72,5 @@ def align_panels(base: DataFrame, spine: DataFrame, panels: Sequence[DataFrame],
     never broadcast.
     """
     for panel in panels:
-        spine = spine.join(panel.hint("merge"), list(keys), "left")
+        spine = left_join_salted(spine, panel, keys)
     return join_skewed(base, spine.hint("merge"), keys)

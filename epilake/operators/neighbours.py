@@ -21,7 +21,7 @@ send_with_tasks(__name__)
 MAX_LEADERS = 512
 
 # How many leaders a vector follows at each depth; the last figure holds from there on.
-FAN_OUT = (4, 3, 2)
+FAN_OUT = (4, 3)
 
 # Members are assigned to leaders in blocks of this size, so a large cell is the work of many tasks.
 _BLOCK_SIZE = 4_096

@@ -14,7 +14,7 @@ _POSITION_BITS = 33
 def trailing_sums(rows: DataFrame, key: str, order: Sequence[str], sums: Mapping[str, str], span: int) -> DataFrame:
     """Add, for each ``name: measure`` of ``sums``, the sum over a row and the ``span - 1`` before it in its series.
 
-    Rows follow ``order``, ascending with nulls last. Nulls are skipped, and a frame of nulls sums to null.
+    Rows follow ``order``, ascending with nulls last. Nulls are skipped; a sum of nulls alone, or too large, is null.
 
     A window over ``key`` would put a whole series in one task. Here the sorted table is cut into even slices,
     through series and through runs of equal rows alike. Each slice lends its last rows to the slices after it,
@@ -39,5 +39,5 @@ def trailing_sums(rows: DataFrame, key: str, order: Sequence[str], sums: Mapping
     slices = lent.repartitionById(shuffle_width(rows.sparkSession), "_slice")
 
     frame = Window.partitionBy("_slice", key).orderBy("_home", F.desc("_from_end")).rowsBetween(-lookback, 0)
-    summed = slices.withColumns({name: F.sum(measure).over(frame) for name, measure in sums.items()})
+    summed = slices.withColumns({name: F.try_sum(measure).over(frame) for name, measure in sums.items()})
     return summed.where(F.col("_slice") == home).select(*rows.columns, *sums)

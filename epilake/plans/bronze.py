@@ -2,7 +2,6 @@
 
 import hashlib
 import re
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -76,9 +75,11 @@ def infer_columns(records: DataFrame) -> dict[str, dict[str, str]]:
     cells = records.select("table_name", "values", "kinds", F.posexplode_outer("names").alias("position", "name"))
     columns = cells.groupBy("table_name", "name").agg(F.min(position).alias("place"), F.bit_or(bit).alias("bits"))
 
-    tables: dict[str, dict[str, str]] = defaultdict(dict)
+    tables: dict[str, dict[str, str]] = {}
     for column in sorted(columns.collect(), key=lambda row: (row.table_name, row.place or 0, row.name or "")):
-        tables[column.table_name].update({column.name: _TYPE_OF_BITS.get(column.bits, "string")} if column.name else {})
+        types = tables.setdefault(column.table_name, {})
+        if column.name is not None:
+            types[column.name] = _TYPE_OF_BITS.get(column.bits, "string")
     return {table: types or {PLACEHOLDER_COLUMN: "string"} for table, types in tables.items()}
 
 

@@ -35,7 +35,9 @@ PROFILE_TABLE = "source_profile"
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 _COLUMN_KEY = ["table_name", "column_name"]
-_COUNT_AND_EXTREMES = {"n_values": "count({0})", "min_value": "min({0})", "max_value": "max({0})"}
+_COUNT = {"n_values": ("count({0})", "sum")}
+_EXTREMES = {"min_value": ("min({0})", "min"), "max_value": ("max({0})", "max")}
+_TASKS_PER_MERGE = 256
 
 # The column types that each statistic applies to. The first also gives a result without rows its schema.
 _ANY = (StringType, DataType)
@@ -67,25 +69,36 @@ class _Columns:
 
     def values(self) -> DataFrame:
         """All non-null values, as ``column_id`` and ``value``."""
-        return self._each("{0}").dropna()
+        return union_all(_by_column(part.select(_array_of("{0}", part)), part) for part in self.parts).dropna()
 
-    def summarize(self, **aggregates: str) -> DataFrame:
-        """One row per column of SQL aggregates, in which ``{0}`` stands for the column."""
-        figures = ", ".join(f"{aggregate} AS {name}" for name, aggregate in aggregates.items())
-        return self._each(f"struct({figures})").select("column_id", "value.*")
+    def summarize(self, **figures: tuple[str, str]) -> DataFrame:
+        """One row per column. A figure is an SQL aggregate over the column ``{0}``, and the one that merges its parts.
+
+        The parts of a bounded number of tasks are merged first, so that no task receives a sketch from every other.
+        """
+        partial = f"struct({', '.join(f'{aggregate} AS {name}' for name, (aggregate, _) in figures.items())})"
+        team = F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
+        partials = union_all(
+            _by_column(part.withColumn("team", team).groupBy("team").agg(_array_of(partial, part)), part)
+            for part in self.parts
+        )
+        merged = [F.expr(f"{merge}(value.{name}) AS {name}") for name, (_, merge) in figures.items()]
+        return partials.groupBy("column_id").agg(*merged)
 
     def report(self, figures: DataFrame, *columns: Column | str) -> DataFrame:
         """Figures by table and column name; a column without figures keeps its row, with counts of 0."""
         zeros = {name: F.coalesce(name, F.lit(0)) for name in figures.columns if name.startswith("n_")}
         return self.described.join(figures, "column_id", "left").withColumns(zeros).select(*_COLUMN_KEY, *columns)
 
-    def _each(self, template: str) -> DataFrame:
-        return union_all(
-            part.selectExpr(f"array({', '.join(template.format(quoted(name)) for name in part.columns)}) AS items")
-            .select(F.posexplode_outer("items"))
-            .selectExpr(f"pos + {part.columns[0]} AS column_id", "col AS value")
-            for part in self.parts
-        )
+
+def _array_of(template: str, part: DataFrame) -> Column:
+    return F.expr(f"array({', '.join(template.format(quoted(name)) for name in part.columns)}) AS items")
+
+
+def _by_column(arrays: DataFrame, part: DataFrame) -> DataFrame:
+    return arrays.select(F.posexplode_outer("items")).selectExpr(
+        f"pos + {part.columns[0]} AS column_id", "col AS value"
+    )
 
 
 def profile_shape(tables: Tables) -> DataFrame:
@@ -107,7 +120,8 @@ def profile_shape(tables: Tables) -> DataFrame:
 def profile_columns(tables: Tables) -> DataFrame:
     """Position, type and number of missing values, NaN included, of each column."""
     columns = _Columns.of(tables, _ANY, _present)
-    return columns.report(columns.summarize(n_missing="count(*) - count({0})"), "column_no", "data_type", "n_missing")
+    figures = columns.summarize(n_missing=("count(*) - count({0})", "sum"))
+    return columns.report(figures, "column_no", "data_type", "n_missing")
 
 
 def describe_numeric(tables: Tables) -> DataFrame:
@@ -121,7 +135,8 @@ def describe_numeric(tables: Tables) -> DataFrame:
 def approx_describe_numeric(tables: Tables, sketch_size: int = 8_192) -> DataFrame:
     """Count, extremes and estimated quartiles in one scan. By default, ranks are right to about 0.04%."""
     numbers = _Columns.of(tables, _NUMBERS, safe_double)
-    figures = numbers.summarize(sketch=f"kll_sketch_agg_double({{0}}, {sketch_size:d})", **_COUNT_AND_EXTREMES)
+    sketch = (f"kll_sketch_agg_double({{0}}, {sketch_size:d})", "kll_merge_agg_double")
+    figures = numbers.summarize(sketch=sketch, **_COUNT, **_EXTREMES)
     quartiles = [
         F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(fraction))).alias(name)
         for name, fraction in QUARTILES.items()
@@ -145,9 +160,10 @@ def describe_categorical(tables: Tables) -> DataFrame:
 def approx_distinct_counts(tables: Tables, sketch_bits: int = 14) -> DataFrame:
     """Count and estimated distinct count of each column in one scan; the default standard error is under 1%."""
     columns = _Columns.of(tables, _ANY, _present)
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {sketch_bits:d}))"
-    figures = columns.summarize(n_values="count({0})", approx_distinct=estimate)
-    return columns.report(figures, "n_values", "approx_distinct")
+    sketch = (f"hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {sketch_bits:d})", "hll_union_agg")
+    figures = columns.summarize(sketch=sketch, **_COUNT)
+    estimate = F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0))
+    return columns.report(figures, "n_values", estimate.alias("approx_distinct"))
 
 
 def describe_temporal(tables: Tables) -> DataFrame:
@@ -190,7 +206,7 @@ def store_profile(tables: Tables, layer: Layer) -> DataFrame:
 def _with_quartiles(columns: _Columns, *aggregates: Column) -> DataFrame:
     """The aggregates of each column that has values, with its count, extremes and the neighbours of its quartiles."""
     values = columns.values()
-    basics = [F.expr(f"{aggregate.format('value')} AS {name}") for name, aggregate in _COUNT_AND_EXTREMES.items()]
+    basics = [F.count("*").alias("n_values"), F.min("value").alias("min_value"), F.max("value").alias("max_value")]
     figures = values.groupBy("column_id").agg(*basics, *aggregates)
     return figures.join(quantile_neighbours(values, "column_id", QUARTILES), "column_id")
 

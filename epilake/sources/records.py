@@ -89,7 +89,7 @@ def header_names(files: DataFrame) -> DataFrame:
         staged_name(F.col("title")).alias("staged_name"),
         F.get("names", "position").alias("bronze_name"),
     )
-    return columns.distinct()
+    return columns.dropna(subset="column_no").distinct()
 
 
 def _resolve_layout(blocks: DataFrame, given_delimiter: str | None = None, unglue: bool = True) -> DataFrame:

@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -66,10 +68,27 @@ def read_note(spark: SparkSession, location: str) -> str | None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, location: str) -> None:
-    """Make a folder that goes when the application ends. An existing one is refused, as it is not ours."""
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Make a new folder. An existing one is refused, so whatever ends up in it is the caller's own."""
     file_system, path = _locate(spark, location)
     if file_system.exists(path):
         raise FileExistsError(location)
     file_system.mkdirs(path)
+
+
+def make_application_folder(spark: SparkSession, location: str) -> None:
+    """Make a new folder that goes when the application ends."""
+    make_folder(spark, location)
+    file_system, path = _locate(spark, location)
     file_system.deleteOnExit(path)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, location: str) -> Iterator[str]:
+    """Make a new folder that goes when the block ends."""
+    make_folder(spark, location)
+    file_system, path = _locate(spark, location)
+    try:
+        yield location
+    finally:
+        file_system.delete(path, True)

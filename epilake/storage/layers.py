@@ -58,11 +58,6 @@ class Layer:
     name: str
     location: str
 
-    @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> "Layer":
-        """A new layer in scratch space, for jobs that are given no place of their own."""
-        return cls(spark, unique_name(purpose), scratch_path(spark, purpose))
-
     def qualified(self, table: str) -> str:
         """The name by which SQL refers to a table or view of this layer."""
         return f"`{_checked(self.name)}`.`{_checked(table)}`"

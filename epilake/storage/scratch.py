@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,8 @@ from epilake.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def unique_name(purpose: str) -> str:
     """A name that no other run uses."""
@@ -18,9 +23,20 @@ def unique_name(purpose: str) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh path that lasts as long as this application."""
+    """A fresh path that lasts as long as the enclosing ``scratch_scope``, or else this application."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    return f"{_application_folder(spark, shared)}/{unique_name(purpose)}"
+    return f"{_scope_folder.get() or _application_folder(spark, shared)}/{unique_name(purpose)}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block takes when it ends. An endless stream would otherwise fill the folder."""
+    with files.temporary_folder(spark, scratch_path(spark, "scope")) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(
@@ -43,5 +59,5 @@ def _application_folder(spark: SparkSession, shared: str | None) -> str:
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = tempfile.gettempdir()
     folder = f"{shared.rstrip('/')}/{unique_name('epilake')}"
-    files.make_temporary_folder(spark, folder)
+    files.make_application_folder(spark, folder)
     return folder

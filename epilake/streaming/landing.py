@@ -12,7 +12,7 @@ from epilake.sources.records import read_records
 from epilake.sources.tables import TableFolder
 from epilake.storage import files
 from epilake.storage.scratch import materialize
-from epilake.streaming.runner import checkpointed
+from epilake.streaming.runner import checkpointed, tidily
 
 FILE_SCHEMA = "file_path string, modified_at timestamp_ntz, content binary"
 LEDGER_SCHEMA = "file_path string, table_name string, n_columns int, n_rows long"
@@ -68,4 +68,4 @@ class StreamedBronze(TableFolder):
 def ingest_as_landed(landed: DataFrame, bronze: StreamedBronze) -> DataStreamWriter:
     """Load a stream of files, such as ``read_drops(..., streaming=True)``."""
     decoded = read_records(classify_files(landed.drop("large_source")).where("accepted")).drop("header", "delimiter")
-    return checkpointed(decoded, bronze.location, "landed_files").foreachBatch(bronze.load_batch)
+    return checkpointed(decoded, bronze.location, "landed_files").foreachBatch(tidily(bronze.spark, bronze.load_batch))

@@ -10,7 +10,7 @@ from epilake.plans.revisions import CASE_KEY, REVISION_ORDER, apply_revisions, c
 from epilake.storage import files
 from epilake.storage.layers import Layer
 from epilake.storage.partitioned import PartitionedTable, by_period
-from epilake.streaming.runner import checkpointed
+from epilake.streaming.runner import checkpointed, tidily
 
 MESSAGE_SCHEMA = """
     revision_id long, received_at timestamp_ntz, iso_code string, continent string, location string, date string,
@@ -46,7 +46,7 @@ def read_log(silver: Layer) -> DataFrame:
 def revise_warehouse(messages: DataFrame, silver: Layer, gold: Layer) -> DataStreamWriter:
     """Carry each batch into the silver cases and the fact. The merge ignores repeats, so this needs no state."""
     writer = checkpointed(messages, gold.location, "revised_fact")
-    return writer.foreachBatch(lambda batch, _: apply_revisions(batch, silver, gold))
+    return writer.foreachBatch(tidily(gold.spark, lambda batch, _: apply_revisions(batch, silver, gold)))
 
 
 def current_table(layer: Layer) -> PartitionedTable:
@@ -98,4 +98,4 @@ def _upsert_changes(aggregates: DataFrame, table: PartitionedTable, message_coun
     """Store the groups that each batch changed. Their message count only grows, so it serves as their version."""
     table.create(aggregates.schema)
     writer = checkpointed(aggregates, table.layer.location, table.name).outputMode("update")
-    return writer.foreachBatch(lambda changed, _: table.upsert(changed, [message_count]))
+    return writer.foreachBatch(tidily(table.layer.spark, lambda changed, _: table.upsert(changed, [message_count])))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from epilake.session import is_local
 from epilake.storage import files
-from epilake.storage.scratch import scratch_path
+from epilake.storage.scratch import scratch_path, scratch_scope
 
 # State that never expires must not live on the heap. These apply unless the session sets its own.
 STATE_SETTINGS = {
@@ -29,6 +29,16 @@ def checkpointed(stream: DataFrame, location: str, job: str) -> DataStreamWriter
     return stream.writeStream.option("checkpointLocation", f"{location}/_checkpoints/{job}")
 
 
+def tidily(spark: SparkSession, store: Callable[[DataFrame, int], object]) -> Callable[[DataFrame, int], None]:
+    """A function for ``foreachBatch`` that frees the scratch space of each batch once it is stored."""
+
+    def store_batch(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            store(rows, batch_id)
+
+    return store_batch
+
+
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
     """The stream of Parquet files that arrive in a folder or its subfolders."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
@@ -57,7 +67,7 @@ def replay(
     rows.withColumn(
         "delivery", F.monotonically_increasing_id() % deliveries
     ).write.parquet(outbox, partitionBy="delivery")
-    files.make_temporary_folder(spark, inbox)
+    files.make_folder(spark, inbox)
     writer = job(read_inbox(spark, inbox, schema))
     for name in files.list_names(spark, outbox):
         if name.startswith("delivery="):

@@ -11,7 +11,7 @@ from epilake.plans.silver import CASES
 from epilake.storage.layers import Layer
 from epilake.storage.partitioned import PartitionedTable, by_period
 from epilake.storage.scratch import materialize
-from epilake.streaming.runner import checkpointed
+from epilake.streaming.runner import checkpointed, tidily
 
 CASE_SCHEMA = ", ".join(f"{name} {column_type}" for name, column_type in CASE_COLUMNS.items())
 
@@ -60,4 +60,4 @@ def maintain_totals(raw_cases: DataFrame, enriched: DataFrame, layer: Layer) ->
     writer = checkpointed(
         CASES.clean(raw_cases).select(*DAY_KEY, "new_cases", "new_deaths"), layer.location, TOTALS_TABLE
     )
-    return writer.foreachBatch(lambda case_rows, batch_id: add_batch(case_rows, batch_id, regions, table))
+    return writer.foreachBatch(tidily(layer.spark, lambda rows, batch_id: add_batch(rows, batch_id, regions, table)))

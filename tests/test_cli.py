@@ -22,6 +22,8 @@ def test_refresh_revise_and_report(tmp_path, capsys):
     cases = [["ISO Code", "Location", "Date", "New Cases"], ["cub", "Cuba", datetime(2021, 7, 1), 30]]
     (tmp_path / "landing/drop/cases_dataset.xlsx").write_bytes(workbook(cases))
     (tmp_path / "landing/drop/country_dataset.csv").write_text("iso_code;population\nCUB;1000\n")
+    for panel in ("tests", "hospital", "vaccination"):
+        (tmp_path / f"landing/drop/{panel}_dataset.csv").write_text("iso_code,date\nCUB,\n")
     (tmp_path / "feed/all.json").write_text(json.dumps([{"cca3": "CUB", "region": "Americas"}]))
     message = {
         "revision_id": 1,
@@ -37,6 +39,9 @@ def test_refresh_revise_and_report(tmp_path, capsys):
     cli.main(["report", "top-incidence", "--region", "Americas", "--output", f"{tmp_path}/top", *place])
     assert pq.read_table(tmp_path / "top")["cases_per_100k_total"].to_pylist() == [3000.0]
 
+    cli.main(["check", "null-keys", "--output", f"{tmp_path}/nulls", *place])
+    assert sorted(pq.read_table(tmp_path / "nulls")["null_keys"].to_pylist()) == [0, 1, 1, 1]
+
     cli.main(["revise", f"{tmp_path}/revisions.parquet", *place])
     for report in cli.REPORTS:
         cli.main(["report", report, "--country", "Cuba", *place])
@@ -47,6 +52,13 @@ def test_refresh_revise_and_report(tmp_path, capsys):
     assert "1.234" not in capsys.readouterr().out
 
 
+def test_landed_files_are_profiled(tmp_path, capsys):
+    (tmp_path / "Sites 1.csv").write_text("Beds Free\n1\n4\n")
+    cli.main(["profile", str(tmp_path), "--warehouse", f"{tmp_path}_lake", "--layers", "profiled", "unused", "unused"])
+    printed = capsys.readouterr().out
+    assert "BEDS_FREE" in printed and "1.75" in printed
+
+
 def test_queries_are_listed_and_run_by_name(small_dir, capsys):
     cli.main(["list"])
     assert "top_incidence" in capsys.readouterr().out

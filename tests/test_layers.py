@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from epilake.operators.reshape import literal_rows
 from epilake.plans import gold, lenient, queries, silver
 from epilake.plans.refresh import refresh_from_bronze
+from epilake.session import run_together
 from epilake.sources.tables import TableFolder
+from epilake.storage import files
 from epilake.storage.layers import Layer, UnfinishedTableError, Warehouse
-from epilake.storage.scratch import scratch_path
+from epilake.storage.scratch import materialize, scratch_path, scratch_scope
 from tests.support import assert_same_rows, defined, final_plan, tuples
 
 
@@ -180,3 +182,11 @@ def test_a_table_name_cannot_leave_its_layer(warehouse, name):
 
 def test_scratch_space_lies_in_the_sessions_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_path(spark, "test")
+
+
+def test_a_scratch_scope_frees_its_own_copies_and_no_others(spark):
+    outside = materialize(spark.range(1), "outside")
+    with scratch_scope(spark):
+        inside = run_together(spark, lambda purpose: materialize(spark.range(1), purpose).inputFiles()[0], ["a", "b"])
+    assert not any(files.exists(spark, path) for path in inside)
+    assert outside.count() == 1

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epilake.operators.components import smallest_connected
-from epilake.operators.joins import align_panels, join_skewed
+from epilake.operators.joins import align_panels, join_skewed, left_join_salted
 from epilake.operators.neighbours import nearest_neighbours
 from epilake.operators.quantiles import quantile_neighbours
 from epilake.operators.ranking import most_complete, newest, preview, top_per_group
@@ -21,6 +21,8 @@ from tests.support import assert_same_rows, final_plan, settings, tuples
 # With these a small table behaves like a huge one: nothing is broadcast, and small partitions count as skewed.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.files.maxPartitionBytes": "20KB",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
 }
@@ -96,6 +98,17 @@ def test_a_hot_key_is_split_when_panels_are_aligned(spark, hot_rows):
         assert "skew=true" in final_plan(align_panels(hot_rows, hot_rows.select("key").distinct(), panels, ["key"]))
 
 
+def test_a_hot_key_on_the_right_of_a_left_join_is_salted_without_changing_the_rows(spark):
+    left = literal_rows(spark, [(0, "a"), (0, "b"), (5, "c"), (-1, "d"), (None, "e")], "key long, name string")
+    right = spark.range(40_000, numPartitions=8).selectExpr(
+        "CASE WHEN id >= 10000 THEN 0 WHEN id < 5000 THEN id END AS key", "id"
+    )
+    with settings(spark, AS_IF_HUGE | UNCOALESCED):
+        joined = left_join_salted(left, right, ["key"], hot_rows=2_000)
+        assert_same_rows(joined, left.join(right, "key", "left"))
+        assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_aligned_panels_multiply_repeats_and_never_match_a_null_key(spark):
     base = literal_rows(spark, [(1, "x"), (1, "y"), (2, "z"), (None, "n")], "key int, base string")
     panel = literal_rows(spark, [(1, 10), (1, 11), (3, 30), (None, 99)], "key int, extra int")
