@@ -79,7 +79,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
     options = command(report)
     options.add_argument("name", choices=REPORTS)
-    options.add_argument("--region", type=str.upper, help="only this region; by default every choice of the filter")
+    options.add_argument("--region", type=_region, help="one choice of the region filter; by default all of them")
     options.add_argument("--country", action="append", default=[], help="a country's name; trends take several")
 
     command(check).add_argument("name", choices=CHECKS)
@@ -160,5 +160,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(chosen.show, truncate=60)
 
 
+def _region(text: str) -> str:
+    return text if text == selectors.ALL_REGIONS else text.upper()
+
+
 def _warehouse(spark: SparkSession, chosen: argparse.Namespace) -> Warehouse:
     return Warehouse.at(spark, chosen.warehouse, *chosen.layers)

@@ -26,7 +26,7 @@ _FULL_COVERAGE = "fully_vaccinated_coverage_pct"
 
 def cohort_kpis(gold: GoldModel, cohort: DataFrame) -> DataFrame:
     """The four headline figures for a table of codes, as exactly one row."""
-    return mean_daily_totals(join_skewed(gold.flows, cohort, ["iso_code"], "left_semi"))
+    return mean_daily_totals(gold.day_totals.join(cohort, "iso_code", "left_semi"))
 
 
 def vaccination_vs_infection(gold: GoldModel, prefix: str = AMERICAS_PREFIX) -> DataFrame:
@@ -63,7 +63,7 @@ def subregion_summary(gold: GoldModel, prefix: str = AMERICAS_PREFIX) -> DataFra
 
     The pairs are never formed. Each side is reduced to one row per code and weighted by the other's row count.
     """
-    history = gold.flows.groupBy("iso_code").agg(
+    history = gold.day_totals.groupBy("iso_code").agg(
         F.sum("n_rows").cast(WIDE_INTEGER).alias("fact_rows"),
         total("new_cases").alias("cases"),
         total("new_deaths").alias("deaths"),

@@ -8,8 +8,18 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epilake.functions.aggregates import total
 from epilake.operators.joins import join_skewed
-from epilake.plans.fact import DAY_KEY, FLOWS, FactInputs, fact_daily, fact_flows, join_panels, with_rates
+from epilake.plans.fact import (
+    DAY_KEY,
+    FLOWS,
+    FactInputs,
+    fact_daily,
+    join_panels,
+    totals_by_country,
+    totals_by_day,
+    with_rates,
+)
 from epilake.plans.gold import COUNTRY_ENRICHED, FACT_TABLE, LATEST_VACCINATED, derive_enriched
 from epilake.plans.silver import CASES
 from epilake.sources.tables import TableSource
@@ -27,8 +37,12 @@ class GoldModel(Protocol):
         """The codes, dates, country names and continents that occur together in the fact, each at least once."""
 
     @property
-    def flows(self) -> DataFrame:
-        """Cases, deaths and doses by code, date and country name, each row totalling ``n_rows`` fact rows."""
+    def day_totals(self) -> DataFrame:
+        """The fact's ``n_rows`` and its total cases, deaths and doses, per code and date."""
+
+    @property
+    def country_totals(self) -> DataFrame:
+        """The fact's total cases and deaths, per country name and code."""
 
     @property
     def snapshot(self) -> DataFrame:
@@ -53,8 +67,12 @@ class StoredGold:
         return self.gold.read(FACT_TABLE).select(*LABEL_COLUMNS)
 
     @property
-    def flows(self) -> DataFrame:
-        return self.gold.read(FACT_TABLE).select(*DAY_KEY, "country", F.lit(1).alias("n_rows"), *FLOWS)
+    def day_totals(self) -> DataFrame:
+        return self._totals(*DAY_KEY)
+
+    @property
+    def country_totals(self) -> DataFrame:
+        return self._totals("country", "iso_code")
 
     @property
     def snapshot(self) -> DataFrame:
@@ -67,6 +85,10 @@ class StoredGold:
     def series(self, codes: Sequence[str]) -> DataFrame:
         return self.gold.read(FACT_TABLE).where(F.col("iso_code").isin(list(codes)))
 
+    def _totals(self, *keys: str) -> DataFrame:
+        sums = [total(flow).alias(flow) for flow in FLOWS]
+        return self.gold.read(FACT_TABLE).groupBy(*keys).agg(F.count("*").alias("n_rows"), *sums)
+
 
 @dataclass(frozen=True)
 class DerivedGold:
@@ -79,8 +101,12 @@ class DerivedGold:
         return CASES.derive(self.bronze).select(*LABEL_COLUMNS)
 
     @cached_property
-    def flows(self) -> DataFrame:
-        return fact_flows(self._inputs)
+    def day_totals(self) -> DataFrame:
+        return totals_by_day(self._inputs)
+
+    @cached_property
+    def country_totals(self) -> DataFrame:
+        return totals_by_country(self._inputs)
 
     @cached_property
     def snapshot(self) -> DataFrame:

@@ -20,7 +20,7 @@ PROFILE_METADATA = ("country_api_name", "official_name", "region", "subregion",
 
 
 def mean_daily_totals(rows: DataFrame, *groups: str) -> DataFrame:
-    """Mean daily cases, deaths and doses, and deaths as a share of cases, of each group of fact rows."""
+    """Mean daily cases, deaths and doses, and deaths as a share of cases, of each group of country-days."""
     days = rows.groupBy(*groups, "date").agg(*(total(flow).cast(WIDE_INTEGER).alias(flow) for flow in FLOWS))
     means = [(F.sum(flow).cast("double") / F.count(flow)).alias(flow) for flow in FLOWS]
     return days.groupBy(*groups).agg(*means, percent(F.sum("new_deaths"), F.sum("new_cases")).alias("death_rate_pct"))
@@ -28,7 +28,7 @@ def mean_daily_totals(rows: DataFrame, *groups: str) -> DataFrame:
 
 def kpis(gold: GoldModel, region_filter: str | None = None) -> DataFrame:
     """The four headline figures. A choice that covers no rows has four nulls."""
-    figures = mean_daily_totals(under_region_filter(gold.flows, gold, region_filter), "region_filter")
+    figures = mean_daily_totals(under_region_filter(gold.day_totals, gold, region_filter), "region_filter")
     return region_choices(gold, region_filter).join(figures, "region_filter", "left")
 
 
@@ -83,7 +83,7 @@ def _snapshot_figures(gold: GoldModel) -> DataFrame:
 
 
 def _totals(gold: GoldModel, flow: str, name: str) -> DataFrame:
-    return gold.flows.groupBy("country", "iso_code").agg(total(flow).alias(name))
+    return gold.country_totals.select("country", "iso_code", F.col(flow).alias(name))
 
 
 def _rates(gold: GoldModel, flow: str, name: str) -> DataFrame:

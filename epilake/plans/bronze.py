@@ -3,12 +3,13 @@
 import hashlib
 import re
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructField, TimestampNTZType, TimestampType
 
-from epilake.functions.dates import repair_date
+from epilake.functions.dates import FIRST_PLAUSIBLE_DAY, LAST_PLAUSIBLE_DAY, repair_date
 from epilake.functions.headers import bronze_names
 from epilake.functions.numbers import is_decimal_text, nan_to_null, number_from_text
 from epilake.operators.reshape import quoted
@@ -28,6 +29,10 @@ FEED_REJECTS_TABLE = "country_payloads_unusable"
 DATE_COLUMN = "DATE"
 PLACEHOLDER_COLUMN = "_RAW"
 
+# Repaired dates outside these bounds become null.
+DateBounds = tuple[date, date]
+DATE_BOUNDS = (FIRST_PLAUSIBLE_DAY, LAST_PLAUSIBLE_DAY)
+
 # The declared columns of the cases table.
 CASE_COLUMNS = {
     "iso_code": "string",
@@ -83,35 +88,42 @@ def infer_columns(records: DataFrame) -> dict[str, dict[str, str]]:
     return {table: types or {PLACEHOLDER_COLUMN: "string"} for table, types in tables.items()}
 
 
-def tabulate(records: DataFrame, columns: Mapping[str, str], carry: Sequence[str] = ()) -> DataFrame:
+def tabulate(
+    records: DataFrame, columns: Mapping[str, str], carry: Sequence[str] = (), bounds: DateBounds = DATE_BOUNDS
+) -> DataFrame:
     """Lay records out in typed columns, matched by name. A column that a file lacks is null for its records.
 
     Dates are repaired. Other values are simply cast, which is right once ``infer_columns`` has seen them all.
     """
+
+    def typed(name: str) -> Column:
+        text = F.col(name)
+        return (repair_date(text, *bounds) if name.upper() == DATE_COLUMN else text.try_cast(columns[name])).alias(name)
+
     texts = [f"get(values, int(array_position(names, '{name.upper()}')) - 1) AS {quoted(name)}" for name in columns]
-    typed = [
-        (repair_date(F.col(name)) if name.upper() == DATE_COLUMN else F.col(name).try_cast(column_type)).alias(name)
-        for name, column_type in columns.items()
-    ]
-    return records.where(F.col("row_no").isNotNull()).selectExpr(*carry, *texts).select(*carry, *typed)
+    return records.where(F.col("row_no").isNotNull()).selectExpr(*carry, *texts).select(*carry, *map(typed, columns))
 
 
-def read_tables(landed: DataFrame, delimiter: str | None = None) -> dict[str, DataFrame]:
+def read_tables(
+    landed: DataFrame, delimiter: str | None = None, bounds: DateBounds = DATE_BOUNDS
+) -> dict[str, DataFrame]:
     """One typed table per file name, with bronze column names. Every file is decoded once, before this returns."""
     decoded = read_records(accepted_files(landed), delimiter).select("names", "row_no", "values", "kinds", "table_name")
     records = materialize(decoded, "records", partition_by="table_name")
     return {
-        table: tabulate(records.where(F.col("table_name") == table), columns)
+        table: tabulate(records.where(F.col("table_name") == table), columns, bounds=bounds)
         for table, columns in infer_columns(records).items()
     }
 
 
-def ingest_files(landed: DataFrame, staging: TableFolder, bronze: Layer) -> dict[str, DataFrame]:
+def ingest_files(
+    landed: DataFrame, staging: TableFolder, bronze: Layer, bounds: DateBounds = DATE_BOUNDS
+) -> dict[str, DataFrame]:
     """Stage and load the tables of the landed files, and return the loaded tables by name.
 
     An unreadable file fails the job before any table is replaced. What earlier runs staged is not loaded again.
     """
-    tables = read_tables(landed)
+    tables = read_tables(landed, bounds=bounds)
 
     def stage_and_load(table: str) -> DataFrame:
         names = tables[table].columns

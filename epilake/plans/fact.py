@@ -1,11 +1,13 @@
 """The country-by-day fact: four panels and population, with rolling sums and rates."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epilake.functions.aggregates import total
 from epilake.functions.ratios import per_100k, percent
 from epilake.operators.joins import align_panels, join_skewed, prefilter
 from epilake.operators.ranking import most_complete
@@ -58,6 +60,8 @@ COVERAGES = {
 
 FACT_COLUMNS = (*CARRIED_COLUMNS, *ROLLING_SUMS, *DAILY_RATES, *COVERAGES)
 
+_SIDE_PANELS = ("tests", "hospital", "vaccination")
+
 
 @dataclass(frozen=True)
 class FactInputs:
@@ -103,27 +107,6 @@ def join_panels(inputs: FactInputs, days: DataFrame | None = None) -> DataFrame:
     return align_panels(cases, spine, panels, DAY_KEY).select(*CARRIED_COLUMNS)
 
 
-def fact_flows(inputs: FactInputs) -> DataFrame:
-    """Per case row, the number ``n_rows`` of fact rows that it gives and their total cases, deaths and doses.
-
-    This serves sums over the fact without building it. The other panels are reduced to their row counts per day,
-    and only the days on which they multiply rows or add doses are joined.
-    """
-    marks = [
-        inputs.tests.selectExpr(*DAY_KEY, "1 AS tests"),
-        inputs.hospital.selectExpr(*DAY_KEY, "1 AS hospital"),
-        inputs.vaccination.selectExpr(*DAY_KEY, "1 AS vaccination", "new_vaccinations"),
-    ]
-    tests, hospital, vaccination = (
-        F.greatest(F.count(mark), F.lit(1)) for mark in ("tests", "hospital", "vaccination")
-    )
-    copies, doses = tests * hospital * vaccination, tests * hospital * F.sum("new_vaccinations")
-    days = union_all(marks).groupBy(*DAY_KEY).agg(copies.alias("n_rows"), doses.alias("new_vaccinations"))
-    weighted = join_skewed(inputs.cases, days.where("n_rows > 1 OR new_vaccinations != 0"), DAY_KEY, "left")
-    scaled = {flow: F.col(flow) * F.col("n_rows") for flow in ("new_cases", "new_deaths")}
-    return weighted.fillna({"n_rows": 1}).withColumns(scaled).select(*DAY_KEY, "country", "n_rows", *FLOWS)
-
-
 def with_rates(rows: DataFrame) -> DataFrame:
     """Add the daily rates per 100,000 people and the vaccination coverages."""
     population = F.col("population")
@@ -136,3 +119,41 @@ def fact_daily(inputs: FactInputs, days: DataFrame | None = None) -> DataFrame:
     """The whole fact, in partitions that are sorted ranges of code and date."""
     summed = trailing_sums(join_panels(inputs, days), "iso_code", CARRIED_COLUMNS[1:], ROLLING_SUMS, ROLLING_ROWS)
     return with_rates(summed).select(*FACT_COLUMNS)
+
+
+def totals_by_day(inputs: FactInputs) -> DataFrame:
+    """The fact's ``n_rows`` and its total cases, deaths and doses per code and date, without building the fact.
+
+    A join repeats each panel's rows of a day once for every combination of the other panels' rows. So the panels
+    are counted and summed together in one aggregation, and the sums are multiplied by those counts.
+    """
+    days = union_all([inputs.cases.withColumn("cases", F.lit(1)), _side_panel_rows(inputs)]).groupBy(*DAY_KEY)
+    cases, (tests, hospital, vaccination) = F.count("cases"), _side_panel_factors()
+    totals = days.agg(
+        (cases * tests * hospital * vaccination).alias("n_rows"),
+        (total("new_cases") * tests * hospital * vaccination).alias("new_cases"),
+        (total("new_deaths") * tests * hospital * vaccination).alias("new_deaths"),
+        (cases * tests * hospital * total("new_vaccinations")).alias("new_vaccinations"),
+    )
+    return totals.where("n_rows > 0")
+
+
+def totals_by_country(inputs: FactInputs) -> DataFrame:
+    """The fact's total cases and deaths per country name and code, without building the fact.
+
+    Only the few days on which another panel repeats are joined to the cases, to weight them.
+    """
+    days = _side_panel_rows(inputs).groupBy(*DAY_KEY).agg(math.prod(_side_panel_factors()).alias("copies"))
+    weighted = join_skewed(inputs.cases, days.where("copies > 1"), DAY_KEY, "left").fillna({"copies": 1})
+    sums = [total(F.col(flow) * F.col("copies")).alias(flow) for flow in ("new_cases", "new_deaths")]
+    return weighted.groupBy("country", "iso_code").agg(*sums)
+
+
+def _side_panel_rows(inputs: FactInputs) -> DataFrame:
+    """The rows of the three other panels, each marked in a column named after its panel."""
+    return union_all(getattr(inputs, panel).withColumn(panel, F.lit(1)) for panel in _SIDE_PANELS)
+
+
+def _side_panel_factors() -> list[Column]:
+    """By how much each of those panels multiplies a day's rows. A left join keeps a day that the panel lacks."""
+    return [F.greatest(F.count(panel), F.lit(1)) for panel in _SIDE_PANELS]

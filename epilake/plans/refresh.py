@@ -9,7 +9,6 @@ from epilake.operators.reshape import literal_rows
 from epilake.plans.bronze import ingest_feed, ingest_files
 from epilake.plans.gold import build_gold
 from epilake.plans.silver import build_silver
-from epilake.session import run_together
 from epilake.sources.tables import TableSource
 from epilake.storage import files
 from epilake.storage.layers import Layer, Warehouse
@@ -49,7 +48,6 @@ def refresh_from_bronze(
 
 def refresh_from_landing(landed: DataFrame, payloads: DataFrame, warehouse: Warehouse) -> None:
     """Rebuild all three layers from landed files and feed responses."""
-    staging, bronze = warehouse.staging, warehouse.bronze
-    loads = (lambda: ingest_files(landed, staging, bronze), lambda: ingest_feed(payloads, staging, bronze))
-    run_together(bronze.spark, lambda load: load(), loads)
-    refresh_from_bronze(LandedSoFar(bronze), warehouse.silver, warehouse.gold)
+    ingest_files(landed, warehouse.staging, warehouse.bronze)
+    ingest_feed(payloads, warehouse.staging, warehouse.bronze)
+    refresh_from_bronze(LandedSoFar(warehouse.bronze), warehouse.silver, warehouse.gold)

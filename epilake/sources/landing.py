@@ -20,6 +20,9 @@ ZIP_SIGNATURE = b"PK\x03\x04"
 # CSV files above this size are ingested split by split instead of whole.
 LARGE_TEXT_BYTES = 64 * 2**20
 
+# A stream of files would otherwise ignore one whose time is a week behind the newest, and take a backlog all at once.
+FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxFilesPerTrigger": "100000"}
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _FILE_IN_DROP = r"^[^/]*/([^./][^/]*)\.([^./]+)\z"
 
@@ -37,7 +40,7 @@ def read_drops(
     Spark lists neither empty files nor those whose name starts with a dot or an underscore.
     """
     folders = files.absolute(spark, folders)
-    reader = spark.readStream.schema(_BINARY_FILE_SCHEMA) if streaming else spark.read
+    reader = spark.readStream.schema(_BINARY_FILE_SCHEMA).options(**FILE_STREAM_OPTIONS) if streaming else spark.read
     is_large = (F.col("_metadata.file_size") > large_bytes) & F.lower("_metadata.file_name").endswith(".csv")
     return (
         reader.format("binaryFile")

@@ -25,7 +25,7 @@ def read_records(files: DataFrame, delimiter: str | None = None) -> DataFrame:
 
     ``values`` holds its texts by column, ``kinds`` a workbook's cell kinds, and ``header`` and ``names`` the file's
     headers as written and as bronze names. A row whose ``row_no`` is null is no record; it stands for a header, so
-    that a file without records is still seen. In large text files, ``row_no`` rises but may skip.
+    that a file without records is still seen. In large text files, ``row_no`` only gives the order.
     """
     if delimiter not in (None, *delimited.DELIMITERS):
         raise ValueError(f"The delimiter must be one of {delimited.DELIMITERS}")
@@ -136,11 +136,20 @@ def _large_records(large: DataFrame, texts: DataFrame, delimiter: str | None) ->
     heads = heads.withColumnsRenamed({"text": "content", "record_no": "header_no"}).withColumns(unopened_columns())
     layouts = materialize(_resolve_layout(heads, delimiter).drop("rows", "first_row"), "layouts")
 
-    row_no = F.nullif(F.col("record_no") - F.col("header_no"), F.lit(0)).alias("row_no")
-    fields = F.transform(delimited.split_fields(F.col("text"), F.col("delimiter")), delimited.missing_to_null)
-    values = F.explode(F.array(fields)).alias("values")
-    records = join_skewed(texts, layouts, ["source"]).select(*_LAYOUT, row_no, values)
-    return records.where(F.size("values") <= F.size("header")).withColumn("kinds", F.lit(None).cast("string"))
+    # A stray quote can join the lines of several records, so each text is cut again by the file's own delimiter.
+    own = F.col("delimiter")
+    lines = F.posexplode(delimited.fitting_records(F.col("text"), own, F.size("header"))).alias("offset", "line")
+    distance = F.col("record_no") - F.col("header_no")
+    return (
+        join_skewed(texts, layouts, ["source"])
+        .select(*_LAYOUT, "record_no", "header_no", lines)
+        .select(
+            *_LAYOUT,
+            F.when(distance + F.col("offset") > 0, distance).alias("row_no"),
+            F.transform(delimited.split_fields(F.col("line"), own), delimited.missing_to_null).alias("values"),
+            F.lit(None).cast("string").alias("kinds"),
+        )
+    )
 
 
 def _explode_fields(records: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from epilake.storage.scratch import materialize
 
 PARTITION_COLUMN = "_partition"
 
+_LAST_PARTITIONED_DAY = date(2099, 12, 31)
+
 
 def by_period(day_column: str, period: str = "month") -> Column:
     """Partition by ``week``, ``month``, ``quarter`` or ``year``, numbered by its first day as YYYYMMDD.
@@ -25,7 +28,7 @@ def by_period(day_column: str, period: str = "month") -> Column:
     """
     start = F.trunc(day_column, period)
     number = F.year(start) * 10_000 + F.month(start) * 100 + F.dayofmonth(start)
-    return F.when(is_plausible(F.col(day_column)), number).otherwise(0)
+    return F.when(is_plausible(F.col(day_column), last=_LAST_PARTITIONED_DAY), number).otherwise(0)
 
 
 def by_hash(column: str, buckets: int) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from epilake.session import is_local
+from epilake.sources.landing import FILE_STREAM_OPTIONS
 from epilake.storage import files
 from epilake.storage.scratch import scratch_path, scratch_scope
 
@@ -41,7 +42,7 @@ def tidily(spark: SparkSession, store: Callable[[DataFrame, int], object]) -> Ca
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
     """The stream of Parquet files that arrive in a folder or its subfolders."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **FILE_STREAM_OPTIONS).parquet(inbox)
 
 
 def catch_up(spark: SparkSession, job: DataStreamWriter) -> None:

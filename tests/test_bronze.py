@@ -90,9 +90,10 @@ def test_types_are_judged_on_all_files_of_a_table(spark, warehouse):
     assert dict(table.dtypes)["NONE"] == "double"
 
 
-def test_a_given_delimiter_overrides_the_sniffed_one(spark):
-    table = bronze.read_tables(landed(spark, {"a/t.csv": "city, state, land;n\nRio, RJ, BR;1"}), delimiter=";")["T"]
-    assert (table.columns, tuples(table)) == (["CITY_STATE_LAND", "N"], [("Rio, RJ, BR", 1.0)])
+def test_a_given_delimiter_and_date_bounds_override_the_usual_ones(spark):
+    files = landed(spark, {"a/t.csv": "city, state, land;date\nRio, RJ, BR;2030-1-2"})
+    table = bronze.read_tables(files, delimiter=";", bounds=(date(2030, 1, 1), date.max))["T"]
+    assert (table.columns, tuples(table)) == (["CITY_STATE_LAND", "DATE"], [("Rio, RJ, BR", "2030-01-02")])
 
 
 def test_a_second_ingestion_replaces_its_own_tables_only_and_a_failed_one_none(spark, warehouse):

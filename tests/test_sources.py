@@ -106,6 +106,7 @@ def test_large_text_files_give_the_same_records_wherever_they_are_split(spark, t
         "header.csv": b"only;header",
     }
     contents |= {"long.csv": b'\r\n\nx,y\n"' + b"line\n" * 60 + b'",1\n2,3', "tiny.csv": b"x\n1"}
+    contents["stray.csv"] = b'x,y\n1;"a,2\n3,"b"\n'
     (tmp_path / "drop").mkdir()
     for name, content in contents.items():
         (tmp_path / "drop" / name).write_bytes(content)
@@ -122,6 +123,13 @@ def test_large_text_files_give_the_same_records_wherever_they_are_split(spark, t
     assert {row.file_path: row.header for row in rows} == {file.path: file.header for file in plain}
 
 
+@pytest.mark.parametrize("large_bytes", [5, 500])
+def test_a_quote_that_never_closes_costs_no_record_in_a_file_of_any_size(spark, tmp_path, large_bytes):
+    (tmp_path / "open.csv").write_text('x,y\n"never closed,4\n5,6\n')
+    found = records.read_records(accepted_files(read_drops(spark, str(tmp_path), large_bytes=large_bytes)))
+    assert_same_rows(found.dropna(subset="row_no").select("values"), [(['"never closed', "4"],), (["5", "6"],)])
+
+
 def test_a_large_text_file_is_never_loaded_whole(spark, tmp_path):
     (tmp_path / "large.csv").write_text("x\n" + "1\n" * 100)
     (tmp_path / "small.csv").write_text("x\n1\n")

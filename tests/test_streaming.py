@@ -1,6 +1,7 @@
 """The streaming jobs across batches, restarts and crashes."""
 
 import json
+import os
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -81,13 +82,15 @@ def test_the_ledger_matches_a_plain_reading(spark, either_dir):
     assert_same_rows(queries.stream_landed_files(spark, either_dir), expected)
 
 
-def test_real_files_are_ingested_once_although_columns_change_and_a_batch_crashes(spark, tmp_path):
+def test_real_files_are_ingested_once_despite_old_times_new_columns_and_a_crash(spark, tmp_path):
     bronze = landing.StreamedBronze(spark, str(tmp_path / "bronze"))
 
     def land(drop: str, contents: dict[str, bytes]) -> None:
         (tmp_path / "landing" / drop).mkdir(parents=True)
         for name, content in contents.items():
             (tmp_path / "landing" / drop / name).write_bytes(content)
+            if drop != "a":
+                os.utime(tmp_path / "landing" / drop / name, (10**9, 10**9))
         catch_up(spark, landing.ingest_as_landed(read_drops(spark, f"{tmp_path}/landing/*", streaming=True), bronze))
 
     land("a", {"cases_dataset.csv": b"iso_code,date,new_cases\nx,44197,1\n,,\n", "header.csv": b"a;b"})
