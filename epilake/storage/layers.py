@@ -75,7 +75,7 @@ class Layer:
         live = self._finished_copy(table)
         folder = "green" if live and live.folder == "blue" else "blue"
         copy = _Copy(folder, rows.schema.toNullable().toDDL(), partition_by, self._latest_rebuild())
-        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer = rows.write.option("partitionOverwriteMode", "STATIC")
         writer.parquet(f"{self.path(table)}/{folder}", mode="overwrite", partitionBy=partition_by)
         files.write_note(self.spark, f"{self.path(table)}/{_FINISHED_NOTE}", json.dumps(asdict(copy)))
         self._register(table, copy)
@@ -84,7 +84,7 @@ class Layer:
     def replace_partitions(self, table: str, rows: DataFrame) -> None:
         """Replace those partitions of a table for which there are rows, once all of them have been computed."""
         name, live = self.registered(table), self._finished_copy(table)
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.option("partitionOverwriteMode", "DYNAMIC")
         writer.parquet(f"{self.path(table)}/{live.folder}", mode="overwrite", partitionBy=live.partition_by)
         self.spark.catalog.recoverPartitions(name)
 
