@@ -18,6 +18,7 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = f'"{_INSIDE_QUOTES}"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^%1$s\r\n]++|\r(?!\n))*+"
 _RECORD = rf"{_FIELD}(?:[%1$s]{_FIELD})*+"
+_ENDED_RECORD = rf"({_RECORD})(?:\r?\n|\z)"
 _FITTING_RECORD = rf"(?:({_FIELD}(?:[%1$s]{_FIELD}){{0,%2$d}}+)|{_RECORD})(?:\r?\n|\z)"
 _DELIMITED_FIELD = rf"[%1$s]((?:{_QUOTED})?+[^%1$s]*+)"
 _QUOTED_FIELD = rf'(?s)^"({_INSIDE_QUOTES})"(.*)'
@@ -35,6 +36,11 @@ def decode_text(content: Column, file_path: Column) -> Column:
     return F.regexp_replace(checked_utf8(content.cast("string"), file_path), r"^\x{FEFF}?(?:\r?\n)*+", "")
 
 
+def has_undoubled_quote(line: Column) -> Column:
+    """Whether a line has a quote that could open or close a field for good, which a doubled one cannot."""
+    return F.replace(line, F.lit('""')).contains('"')
+
+
 def ends_inside_quotes(line: Column) -> Column:
     """Whether a line that starts a record leaves a quoted field open, under any of the delimiters."""
     closed_field = f'(?:{_QUOTED}|(?!"))[^{_ANY_DELIMITER}]*+[{_ANY_DELIMITER}]'
@@ -64,8 +70,13 @@ def first_record(text: Column, delimiter: Column) -> Column:
     return F.regexp_substr(text, F.format_string("^" + _RECORD, delimiter))
 
 
+def all_records(text: Column, delimiter: Column) -> Column:
+    """The records of a text, in order, without empty lines."""
+    return F.array_remove(F.regexp_extract_all(text, F.format_string(_ENDED_RECORD, delimiter), 1), "")
+
+
 def fitting_records(text: Column, delimiter: Column, width: Column) -> Column:
-    """The records of a text, in order, without empty lines and without those of more than ``width`` fields."""
+    """Like ``all_records``, but without those of more than ``width`` fields."""
     return F.array_remove(F.regexp_extract_all(text, F.format_string(_FITTING_RECORD, delimiter, width - 1), 1), "")
 
 

@@ -65,9 +65,8 @@ def unusable_payloads(payloads: DataFrame) -> DataFrame:
         .when(F.col("body").isNull(), "no_body")
         .when(_array_items(F.col("body")).isNull(), "not_a_json_array")
     )
-    return payloads.select(
-        "payload_id", "fetched_at", "http_status", problem.alias("problem")
-    ).where("problem IS NOT NULL")
+    judged = payloads.select("payload_id", "fetched_at", "http_status", problem.alias("problem"))
+    return judged.where(F.col("problem").isNotNull())
 
 
 def _array_items(body: Column) -> Column:

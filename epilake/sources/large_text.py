@@ -1,8 +1,11 @@
 """Text files too large for one task, read split by split.
 
 Spark splits a text file at line ends, but a line end inside quotes is not the end of a record, and a task cannot
-tell whether its split starts inside quotes. So each line is judged for both cases. These verdicts compose, first
-within each split and then over the few splits of a file, which gives every line its true state and record number.
+tell whether its split starts inside quotes. So the lines are judged in three steps:
+
+1. Within each split, every line's state is worked out twice: as if the split began outside quotes, and inside.
+2. The splits of a file, one row each, are chained to find out which of the two is true of each.
+3. The lines take the figures of the true case, and those that belong to one record are joined.
 """
 
 from collections.abc import Sequence
@@ -10,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from epilake.functions.delimited import checked_utf8, ends_inside_quotes
+from epilake.functions.delimited import checked_utf8, ends_inside_quotes, has_undoubled_quote
 from epilake.operators.joins import join_skewed
 from epilake.storage import files
 from epilake.storage.scratch import materialize
@@ -22,25 +25,28 @@ _ENTRIES = ("closed", "open")
 
 
 def record_texts(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
-    """The non-empty records of the files at the given URIs, as ``source``, a rising ``record_no`` and the ``text``."""
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
-    earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    judged = _lines(spark, sources).withColumns(_composed(in_split))
-    judged = judged.withColumns(
-        {f"ends_if_{entry}": F.count_if(~F.col(f"open_if_{entry}")).over(earlier) for entry in _ENTRIES}
-        | {f"continues_if_{entry}": F.lag(f"open_if_{entry}", 1, entry == "open").over(in_split) for entry in _ENTRIES}
+    """The non-empty records of the files at the given URIs: ``source``, the ``line_no`` they start on, and ``text``."""
+    judged = materialize(_judge_within_splits(_lines(spark, sources)), "lines")
+    placed = join_skewed(judged, _chain_splits(judged), _SPLIT)
+
+    line_no = F.col("line_id") + F.col("line_shift")
+    # A quote that is still open after the last quote mark never closes. It must not gather the rest of the file.
+    is_piece = (_actual("open") | _actual("continues")) & (line_no <= F.col("last_quote_line"))
+    lines = placed.select(
+        "source",
+        line_no.alias("line_no"),
+        "text",
+        (F.col("records_before") + _actual("ends")).alias("record_no"),
+        is_piece.alias("is_piece"),
     )
-    judged = materialize(judged, "lines")
-
-    def actual(figure: str) -> Column:
-        return F.when(F.col("enters_open"), F.col(f"{figure}_if_open")).otherwise(F.col(f"{figure}_if_closed"))
 
-    numbered = join_skewed(judged, _split_entries(judged), _SPLIT).withColumns(
-        {"record_no": F.col("records_before") + actual("ends"), "is_piece": actual("open") | actual("continues")}
+    pieces = F.array_sort(F.collect_list(F.struct("line_no", "text")))["text"]
+    joined = (
+        lines.where("is_piece")
+        .groupBy("source", "record_no")
+        .agg(F.min("line_no").alias("line_no"), F.array_join(pieces, "\n").alias("text"))
     )
-    pieces = F.array_sort(F.collect_list(F.struct("split", "line_no", "text")))
-    joined = numbered.where("is_piece").groupBy("source", "record_no").agg(F.array_join(pieces["text"], "\n"))
-    records = numbered.where("NOT is_piece").select("source", "record_no", "text").union(joined)
+    records = lines.where("NOT is_piece").drop("is_piece").unionByName(joined).drop("record_no")
     return records.withColumn("text", F.regexp_replace("text", r"\r\z", "")).where("text != ''")
 
 
@@ -49,11 +55,11 @@ def _lines(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
     raw = spark.read.text([files.literal_path(source) for source in sources], lineSep="\n").select(
         F.col("_metadata.file_path").alias("source"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_no"),
+        F.monotonically_increasing_id().alias("line_id"),
         checked_utf8(F.col("value"), F.col("_metadata.file_path")).alias("text"),
     )
-    text, has_quote = F.col("text"), F.col("text").contains('"')
-    return raw.withColumns(
+    text, has_quote = F.col("text"), F.col("has_quote")
+    return raw.withColumn("has_quote", has_undoubled_quote(text)).withColumns(
         {
             "open_if_closed": has_quote & ends_inside_quotes(text),
             "open_if_open": ~has_quote | ends_inside_quotes(F.concat(F.lit('"'), text)),
@@ -61,8 +67,49 @@ def _lines(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
     )
 
 
+def _judge_within_splits(lines: DataFrame) -> DataFrame:
+    """For either way of entering a line's split: if the line ends and starts in quotes, and the records before it."""
+    in_split = Window.partitionBy(*_SPLIT).orderBy("line_id")
+    earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    figures = {}
+    for entry in _ENTRIES:
+        is_open = F.col(f"open_if_{entry}")
+        figures[f"ends_if_{entry}"] = F.count_if(~is_open).over(earlier)
+        figures[f"continues_if_{entry}"] = F.lag(is_open, default=entry == "open").over(in_split)
+    return lines.withColumns(_composed(in_split)).withColumns(figures)
+
+
+def _chain_splits(judged: DataFrame) -> DataFrame:
+    """One row per split: whether it starts inside quotes, and what turns its own counts into those of its file."""
+    splits = judged.groupBy(*_SPLIT).agg(
+        *(F.max_by(f"open_if_{entry}", "line_id").alias(f"open_if_{entry}") for entry in _ENTRIES),
+        *(F.count_if(~F.col(f"open_if_{entry}")).alias(f"ends_if_{entry}") for entry in _ENTRIES),
+        F.count("*").alias("n_lines"),
+        F.max("line_id").alias("last_id"),
+        F.max(F.when(F.col("has_quote"), F.col("line_id"))).alias("last_quote_id"),
+    )
+    in_file = Window.partitionBy("source").orderBy("split")
+    entered = splits.withColumns(_composed(in_file)).withColumns(
+        {
+            "enters_open": F.lag("open_if_closed", default=False).over(in_file),
+            "line_shift": F.sum("n_lines").over(in_file) - F.col("last_id"),
+        }
+    )
+    return entered.select(
+        *_SPLIT,
+        "enters_open",
+        "line_shift",
+        (F.sum(_actual("ends")).over(in_file) - _actual("ends")).alias("records_before"),
+        F.max(F.col("last_quote_id") + F.col("line_shift")).over(Window.partitionBy("source")).alias("last_quote_line"),
+    )
+
+
 def _composed(order: WindowSpec) -> dict[str, Column]:
-    """The two verdicts for everything up to and including a row. A row keeps, flips or fixes the state."""
+    """The two verdicts for everything up to and including a row.
+
+    A row keeps the state, flips it, or fixes it whatever it was. So the state after a row is the last fixed one,
+    or else the state of entry, flipped as often as rows have flipped it since.
+    """
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     if_closed, if_open = F.col("open_if_closed"), F.col("open_if_open")
     flipped = F.count_if(if_closed & ~if_open).over(so_far) % 2 == 1
@@ -73,17 +120,6 @@ def _composed(order: WindowSpec) -> dict[str, Column]:
     }
 
 
-def _split_entries(judged: DataFrame) -> DataFrame:
-    """Whether each split starts inside quotes, and how many records end before it."""
-    verdicts = ("open_if_closed", "open_if_open")
-    splits = judged.groupBy(*_SPLIT).agg(
-        *(F.max_by(verdict, "line_no").alias(verdict) for verdict in verdicts),
-        F.count_if(~F.col("open_if_closed")).alias("ends_if_closed"),
-        F.count_if(~F.col("open_if_open")).alias("ends_if_open"),
-    )
-    in_file = Window.partitionBy("source").orderBy("split")
-    entered = splits.withColumns(_composed(in_file)).withColumn(
-        "enters_open", F.lag(verdicts[0], 1, False).over(in_file)
-    )
-    ends = F.when(F.col("enters_open"), F.col("ends_if_open")).otherwise(F.col("ends_if_closed"))
-    return entered.select(*_SPLIT, "enters_open", (F.sum(ends).over(in_file) - ends).alias("records_before"))
+def _actual(figure: str) -> Column:
+    """Of a figure that was worked out for both ways of entering a split, the one that applies."""
+    return F.when(F.col("enters_open"), F.col(f"{figure}_if_open")).otherwise(F.col(f"{figure}_if_closed"))

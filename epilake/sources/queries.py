@@ -36,6 +36,16 @@ def sanitize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.header_names(accepted_files(open_landing(spark, data_dir)))
 
 
+def landed_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each bronze column how many of its table's files lack it, and how its header varies."""
+    return records.header_drift(accepted_files(open_landing(spark, data_dir)))
+
+
+def skipped_landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the overlong records that ingestion skips, so that their publishers can be told."""
+    return records.skipped_records(accepted_files(open_landing(spark, data_dir)))
+
+
 def unusable_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the responses of the metadata feed that gave no records, and why."""
     return feed.unusable_payloads(TableFolder(spark, data_dir).read(feed.PAYLOAD_TABLE))

@@ -5,7 +5,7 @@ that depends on the header alone is done once per file or block. Headers and row
 functions, because for an inner one Spark infers a filter that would parse every file a second time.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epilake.functions import delimited
@@ -81,43 +81,108 @@ def workbook_cells(files: DataFrame) -> DataFrame:
 
 def header_names(files: DataFrame) -> DataFrame:
     """One row per header column of the accepted files, with its staging name and its bronze name."""
-    layouts = _resolve_layout(open_workbooks(files))
-    columns = layouts.select("file_path", "names", F.posexplode_outer("header").alias("position", "title")).select(
-        "file_path",
-        (F.col("position") + 1).alias("column_no"),
-        F.col("title").alias("header"),
-        staged_name(F.col("title")).alias("staged_name"),
-        F.get("names", "position").alias("bronze_name"),
+    return _header_columns(files).drop("table_name")
+
+
+def header_drift(files: DataFrame) -> DataFrame:
+    """Per table and bronze column: the files that have it and that lack it, and its spellings and positions.
+
+    A column that few files have is often a renamed one, which ingestion loads beside the original.
+    """
+    columns = _header_columns(files).groupBy("table_name", F.col("bronze_name").alias("column_name"))
+    usage = columns.agg(
+        F.count("*").alias("n_files"),
+        F.count_if(F.col("column_no") == 1).alias("n_files_begun"),
+        F.count_distinct("header").alias("n_spellings"),
+        F.min("column_no").alias("first_position"),
+        F.max("column_no").alias("last_position"),
     )
-    return columns.dropna(subset="column_no").distinct()
+    # Every file has exactly one first column, so these add up to the table's files.
+    table_files = F.sum("n_files_begun").over(Window.partitionBy("table_name"))
+    without = (table_files - F.col("n_files")).alias("n_files_without")
+    figures = ["n_files", without, "n_spellings", "first_position", "last_position"]
+    return usage.select("table_name", "column_name", *figures)
 
 
-def _resolve_layout(blocks: DataFrame, given_delimiter: str | None = None, unglue: bool = True) -> DataFrame:
-    """Find each block's delimiter, null for a proper sheet, and its real header, and drop overlong lines."""
-    text, delimiter, header, rows = map(F.col, ("text", "delimiter", "header", "rows"))
-    is_text, is_delimited = text.isNotNull(), delimiter.isNotNull()
+def skipped_records(files: DataFrame) -> DataFrame:
+    """The records that ingestion drops for having more fields than their header, as they were written.
 
-    cell_values = F.array_compact(F.transform(rows, lambda row: delimited.missing_to_null(_line_of(row))))
-    glue = delimited.first_delimiter_in(F.concat_ws("", header[0], F.get(cell_values, 0)))
-    in_text = F.lit(given_delimiter) if given_delimiter else delimited.sniff_delimiter(text)
-    found = F.when(is_text, in_text).when(F.lit(unglue) & (F.size(header) == 1), glue)
+    ``record_no`` counts all of a file's records after the header, kept or not.
+    """
+    text, delimiter = F.col("text"), F.col("delimiter")
+    in_text = F.slice(delimited.all_records(text, delimiter), 2, _ALL_ITEMS)
+    in_cells = F.filter(F.transform("rows", _line_of), lambda line: line != "")
+    lines = F.posexplode_outer(F.coalesce(in_text, in_cells)).alias("position", "record")
+    return (
+        _find_header(open_workbooks(files))
+        .select("file_path", "delimiter", F.size("header").alias("n_columns"), lines)
+        .select(
+            "file_path",
+            (F.col("position") + 1).cast("long").alias("record_no"),
+            "n_columns",
+            F.array_size(delimited.split_fields(F.col("record"), delimiter)).alias("n_fields"),
+            "record",
+        )
+        .where("n_fields > n_columns")
+    )
 
-    header_line = F.when(is_text, delimited.first_record(text, delimiter)).otherwise(header[0])
-    real_header = F.when(is_delimited, delimited.split_fields(header_line, delimiter)).otherwise(header)
 
-    def fits(row: Column) -> Column:
-        return (_line_of(row) != "") & (F.size(delimited.split_fields(_line_of(row), delimiter)) <= F.size(header))
+def _header_columns(files: DataFrame) -> DataFrame:
+    titles = F.posexplode_outer("header").alias("position", "title")
+    return (
+        _find_header(open_workbooks(files))
+        .select("file_path", "table_name", "names", titles)
+        .where(F.col("position").isNotNull())
+        .select(
+            "file_path",
+            "table_name",
+            (F.col("position") + 1).alias("column_no"),
+            F.col("title").alias("header"),
+            staged_name(F.col("title")).alias("staged_name"),
+            F.get("names", "position").alias("bronze_name"),
+        )
+        .distinct()
+    )
+
+
+def _resolve_layout(blocks: DataFrame, given_delimiter: str | None = None, unglue: bool = True) -> DataFrame:
+    return _keep_fitting_rows(_find_header(blocks, given_delimiter, unglue))
+
 
-    lines = F.slice(delimited.fitting_records(text, delimiter, F.size(header)), 2, _ALL_ITEMS)
-    kept = F.when(text != "", F.transform(lines, _line_as_row)).when(is_delimited, F.filter(rows, fits)).otherwise(rows)
+def _find_header(blocks: DataFrame, given_delimiter: str | None = None, unglue: bool = True) -> DataFrame:
+    """Add each block's ``delimiter``, null for a proper sheet, and its real ``header`` with the bronze ``names``."""
+    text, delimiter, header = map(F.col, ("text", "delimiter", "header"))
 
+    cell_values = F.array_compact(F.transform("rows", lambda row: delimited.missing_to_null(_line_of(row))))
+    in_cells = delimited.first_delimiter_in(F.concat_ws("", header[0], F.get(cell_values, 0)))
+    in_text = F.lit(given_delimiter) if given_delimiter else delimited.sniff_delimiter(text)
+    found = F.when(text.isNotNull(), in_text).when(F.lit(unglue) & (F.size(header) == 1), in_cells)
+
+    header_line = F.when(text.isNotNull(), delimited.first_record(text, delimiter)).otherwise(header[0])
+    real_header = F.when(delimiter.isNotNull(), delimited.split_fields(header_line, delimiter)).otherwise(header)
     return (
         blocks.withColumn("text", delimited.decode_text(F.col("content"), F.col("file_path")))
         .withColumn("delimiter", found)
         .withColumn("header", real_header)
-        .withColumns({"rows": kept, "names": bronze_names(header)})
-        .drop("content", "text")
+        .withColumn("names", bronze_names(header))
+        .drop("content")
+    )
+
+
+def _keep_fitting_rows(blocks: DataFrame) -> DataFrame:
+    """Cut each ``text`` into ``rows`` of one line each, and drop the lines with more fields than the header."""
+    text, delimiter, rows, width = F.col("text"), F.col("delimiter"), F.col("rows"), F.size("header")
+
+    def fits(row: Column) -> Column:
+        return (_line_of(row) != "") & (F.size(delimited.split_fields(_line_of(row), delimiter)) <= width)
+
+    lines = F.slice(delimited.fitting_records(text, delimiter, width), 2, _ALL_ITEMS)
+    kept = (
+        F.when(text != "", F.transform(lines, _line_as_row))
+        .when(delimiter.isNotNull(), F.filter(rows, fits))
+        .otherwise(rows)
     )
+    return blocks.withColumn("rows", kept).drop("text")
 
 
 def _explode_records(layouts: DataFrame) -> DataFrame:
@@ -131,18 +196,18 @@ def _explode_records(layouts: DataFrame) -> DataFrame:
 
 def _large_records(large: DataFrame, texts: DataFrame, delimiter: str | None) -> DataFrame:
     """Take each file's layout from its first record, and split the other records by it."""
-    first = texts.groupBy("source").agg(F.min("record_no").alias("record_no"))
-    heads = large.join(texts.join(first, ["source", "record_no"]), "source", "left")
-    heads = heads.withColumnsRenamed({"text": "content", "record_no": "header_no"}).withColumns(unopened_columns())
+    first = texts.groupBy("source").agg(F.min("line_no").alias("line_no"))
+    heads = large.join(texts.join(first, ["source", "line_no"]), "source", "left")
+    heads = heads.withColumnsRenamed({"text": "content", "line_no": "header_no"}).withColumns(unopened_columns())
     layouts = materialize(_resolve_layout(heads, delimiter).drop("rows", "first_row"), "layouts")
 
     # A stray quote can join the lines of several records, so each text is cut again by the file's own delimiter.
     own = F.col("delimiter")
     lines = F.posexplode(delimited.fitting_records(F.col("text"), own, F.size("header"))).alias("offset", "line")
-    distance = F.col("record_no") - F.col("header_no")
+    distance = F.col("line_no") - F.col("header_no")
     return (
         join_skewed(texts, layouts, ["source"])
-        .select(*_LAYOUT, "record_no", "header_no", lines)
+        .select(*_LAYOUT, "line_no", "header_no", lines)
         .select(
             *_LAYOUT,
             F.when(distance + F.col("offset") > 0, distance).alias("row_no"),

@@ -1,6 +1,8 @@
 """Opening workbooks on the executors."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,15 +14,18 @@ from epilake.sources import xlsx
 
 send_with_tasks(__name__, xlsx.__name__)
 
+# A sheet is cut into pieces of about this much XML. A workbook up to the second size has hardly more, and stays whole.
 PIECE_BYTES = 2**20
+SMALL_WORKBOOK_BYTES = 2**16
 
 _TEXTS = pa.list_(pa.string())
 _FILE = {"file_path": pa.string(), "table_name": pa.string(), "content": pa.binary(), "header": _TEXTS}
 _PIECE_TYPES = (pa.binary(), pa.int64(), pa.map_(pa.string(), pa.string()), _TEXTS, pa.bool_())
-_PIECE = pa.schema(_FILE | {"piece": pa.struct(zip(xlsx.Piece._fields, _PIECE_TYPES))})
-_BLOCK = pa.schema(
-    _FILE | {"first_row": pa.int64(), "rows": pa.list_(pa.struct({"values": _TEXTS, "kinds": pa.string()}))}
-)
+_ROW = pa.struct({"values": _TEXTS, "kinds": pa.string()})
+
+# A part is a whole file or a piece of a sheet. Reading it gives one block.
+_PART = pa.schema(_FILE | {"file_format": pa.string(), "piece": pa.struct(zip(xlsx.Piece._fields, _PIECE_TYPES))})
+_BLOCK = pa.schema(_FILE | {"first_row": pa.int64(), "rows": pa.list_(_ROW)})
 
 
 def open_workbooks(files: DataFrame) -> DataFrame:
@@ -28,12 +33,11 @@ def open_workbooks(files: DataFrame) -> DataFrame:
 
     A text file, and a workbook that fails to open, stays one row that keeps its ``content``, to be read as text.
 
-    Only unzipping has to be one task's work. The sheets are cut into pieces as they stream out, and pieces and text
-    files are dealt out evenly for the far costlier parsing, so one large workbook does not hold up the job.
+    Only unzipping has to be one task's work. Large sheets are cut into pieces as they stream out, and pieces and
+    other files are dealt out evenly for the far costlier parsing, so one large workbook does not hold up the job.
     """
-    inputs = files.select("file_path", "table_name", "file_format", "content")
-    pieces = inputs.mapInArrow(_cut_workbooks, from_arrow_schema(_PIECE))
-    return pieces.hint("rebalance").mapInArrow(_read_pieces, from_arrow_schema(_BLOCK))
+    parts = _flat_map(files.select("file_path", "table_name", "file_format", "content"), _cut_file, _PART)
+    return _flat_map(parts.hint("rebalance"), _read_part, _BLOCK)
 
 
 def text_files_only(files: DataFrame) -> DataFrame:
@@ -41,7 +45,7 @@ def text_files_only(files: DataFrame) -> DataFrame:
     is_text = F.col("file_format") == "text"
     # Spark may evaluate later expressions ahead of the filter, and they would fail on the bytes of a workbook.
     texts = files.where(is_text).withColumns({"content": F.when(is_text, F.col("content")), **unopened_columns()})
-    return texts.select(*_BLOCK.names)
+    return texts.select(*_BLOCK.names).hint("rebalance")
 
 
 def unopened_columns() -> dict[str, Column]:
@@ -51,51 +55,76 @@ def unopened_columns() -> dict[str, Column]:
     return {name: F.lit(value).cast(types[name].dataType) for name, value in values.items()}
 
 
-def _cut_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, size = [], 0
-        for row in (row for file in batch.to_pylist() for row in _cut_file(file)):
-            rows.append(row)
-            size += len(row["content"] or b"") + (len(row["piece"].xml) if "piece" in row else 0)
-            if size >= PIECE_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, _PIECE)
-                rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _PIECE)
-
+def _flat_map(rows: DataFrame, convert: Callable[[dict], Iterator[tuple[dict, int]]], schema: pa.Schema) -> DataFrame:
+    """Replace each row by those that ``convert`` yields. It yields each with a rough size, to keep batches small."""
 
-def _cut_file(file: dict) -> Iterator[dict]:
-    opened = False
-    try:
-        if file["file_format"] == "workbook":
-            for titles, piece in xlsx.cut_first_sheet(file["content"], PIECE_BYTES):
-                opened = True
-                yield file | {"content": None, "header": titles, "piece": piece}
-    except xlsx.READING_ERRORS as error:
-        if opened:
-            raise _unreadable(file, error) from error
-    if not opened:
-        yield file
+    def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, pending_bytes = [], 0
+        for batch in batches:
+            for row, n_bytes in chain.from_iterable(map(convert, batch.to_pylist())):
+                pending.append(row)
+                pending_bytes += n_bytes
+                if pending_bytes >= PIECE_BYTES:
+                    yield pa.RecordBatch.from_pylist(pending, schema)
+                    pending, pending_bytes = [], 0
+        if pending:
+            yield pa.RecordBatch.from_pylist(pending, schema)
 
+    return rows.mapInArrow(convert_batches, from_arrow_schema(schema))
 
-def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows_at_once = max(1, len(batch) * PIECE_BYTES // max(1, batch.nbytes))
-        for start in range(0, len(batch), rows_at_once):
-            yield pa.RecordBatch.from_pylist([*map(_read_block, batch.slice(start, rows_at_once).to_pylist())], _BLOCK)
 
+def _cut_file(file: dict) -> Iterator[tuple[dict, int]]:
+    """A large workbook as pieces that each carry its header; any other file as it is.
 
-def _read_block(file: dict) -> dict:
-    if file["piece"] is None:
-        return file | {"first_row": 1}
-    piece = xlsx.Piece(**file["piece"])
+    A sheet with a single title stays whole too: it may hold delimited lines, which can be numbered only once the
+    overlong ones are gone.
+    """
+    pieces = _open(file) if len(file["content"]) > SMALL_WORKBOOK_BYTES else None
+    if pieces is not None:
+        with _naming_on_error(file):
+            first = next(pieces)
+            titles, _ = next(xlsx.read_piece(first), xlsx.EMPTY_ROW)
+            if len(titles) > 1:
+                for piece in chain([first], pieces):
+                    yield file | {"content": None, "header": titles, "piece": piece}, len(piece.xml)
+                return
+    yield file, len(file["content"])
+
+
+def _read_part(part: dict) -> Iterator[tuple[dict, int]]:
+    pieces = [xlsx.Piece(**part["piece"])] if part["piece"] else _open(part)
+    if pieces is None:
+        yield part | {"first_row": 1}, len(part["content"])
+        return
+
+    rows, n_bytes = [], 0
+    with _naming_on_error(part):
+        for piece in pieces:
+            rows.extend(xlsx.read_piece(piece))
+            n_bytes += len(piece.xml)
+
+    titles, rows_before = part["header"] or [], part["piece"]["rows_before"] if part["piece"] else 0
+    if rows and not rows_before:
+        titles, _ = rows.pop(0)
+    untitled = max((len(values) for values, _ in rows), default=0) - len(titles)
+    header = [title or "" for title in titles] + [""] * untitled
+    yield part | {"content": None, "header": header, "first_row": max(rows_before, 1), "rows": rows}, n_bytes
+
+
+def _open(file: dict) -> Iterator[xlsx.Piece] | None:
+    """The pieces of a file's first sheet, or ``None`` if it is no workbook after all."""
+    if file["file_format"] != "workbook":
+        return None
+    pieces = xlsx.cut_first_sheet(file["content"], PIECE_BYTES)
     try:
-        rows = list(xlsx.read_piece(piece))[0 if piece.rows_before else 1 :]
-    except xlsx.READING_ERRORS as error:
-        raise _unreadable(file, error) from error
-    untitled = max((len(values) for values, _ in rows), default=0) - len(file["header"])
-    header = [title or "" for title in file["header"]] + [""] * untitled
-    return file | {"header": header, "first_row": max(piece.rows_before, 1), "rows": rows}
+        return chain([next(pieces)], pieces)
+    except xlsx.READING_ERRORS:
+        return None
 
 
-def _unreadable(file: dict, error: Exception) -> ValueError:
-    return ValueError(f"Cannot read {file['file_path']}: {error!r}")
+@contextmanager
+def _naming_on_error(file: dict) -> Iterator[None]:
+    try:
+        yield
+    except xlsx.READING_ERRORS as error:
+        raise ValueError(f"Cannot read {file['file_path']}: {error!r}") from error

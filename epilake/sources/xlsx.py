@@ -14,6 +14,10 @@ from zipfile import BadZipFile, ZipFile
 # What a cell holds, as one letter per cell.
 TEXT, NUMBER, BOOLEAN, TIME = "tnbd"
 
+# A row is its cell texts by column and their kinds.
+Row = tuple[list[str | None], str]
+EMPTY_ROW: Row = ([], "")
+
 # What reading raises when a file is not a sound workbook.
 READING_ERRORS = (BadZipFile, zlib.error, EOFError, RuntimeError, ElementTree.ParseError, LookupError, ValueError)
 
@@ -41,21 +45,15 @@ class Piece(NamedTuple):
     is_1904: bool
 
 
-def cut_first_sheet(content: bytes, piece_bytes: int) -> Iterator[tuple[list[str | None], Piece]]:
-    """Cut the first tab into pieces of about ``piece_bytes`` of XML, each yielded with the texts of row 1.
-
-    A sheet with a single title stays whole: it may hold delimited lines, which are numbered once the overlong ones
-    are gone.
-    """
+def cut_first_sheet(content: bytes, piece_bytes: int) -> Iterator[Piece]:
+    """Cut the first tab, between rows, into one or more pieces of about ``piece_bytes`` of XML."""
     archive = ZipFile(BytesIO(content))
     book_path = _related_parts(archive, "")["officeDocument"]
     book, parts = ElementTree.fromstring(archive.read(book_path)), _related_parts(archive, book_path)
     first_tab = {name.rpartition("}")[2]: value for name, value in book.findall("{*}sheets/{*}sheet")[0].items()}
     is_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
     styles = _time_styles(archive.read(parts["styles"])) if "styles" in parts else []
-    shared = [
-        *map(_rich_text, _elements(archive.open(parts["sharedStrings"]), "si"))
-    ] if "sharedStrings" in parts else []
+    shared = list(_shared_texts(archive.open(parts["sharedStrings"]))) if "sharedStrings" in parts else []
 
     sheet = archive.open(parts[first_tab["id"]])
     prologue, prefix, is_empty, pending = _ROWS_START.split(sheet.read(max(piece_bytes, 2**20)), maxsplit=1)
@@ -64,53 +62,63 @@ def cut_first_sheet(content: bytes, piece_bytes: int) -> Iterator[tuple[list[str
     def piece(rows: bytes, rows_before: int) -> Piece:
         rows = b"" if is_empty else rows.partition(rows_end)[0]
         xml = b"%s<%ssheetData>%s%s</%sworksheet>" % (prologue, prefix, rows, rows_end, prefix)
-        used = [(index.decode(), shared[int(index)]) for index in set(_SHARED_INDEX.findall(rows))]
+        used = [(index.decode(), shared[int(index)]) for index in dict.fromkeys(_SHARED_INDEX.findall(rows))]
         return Piece(xml, rows_before, used, styles, is_1904)
 
-    titles, _ = next(read_piece(piece(b"".join(pending.partition(row_end)[:2]), 0)), ([], ""))
     rows_before = 0
-    while more := sheet.read(piece_bytes if len(titles) > 1 else -1):
-        rows, found, rest = pending.rpartition(row_end)
-        if found and len(titles) > 1:
-            yield titles, piece(rows + row_end, rows_before)
+    while more := sheet.read(piece_bytes):
+        rows, found, pending = pending.rpartition(row_end)
+        if found:
+            yield piece(rows + row_end, rows_before)
             for number in _ROW_NUMBER.findall(rows):
                 rows_before = int(number or rows_before + 1)
-            pending = rest
         pending += more
-    yield titles, piece(pending, rows_before)
+    yield piece(pending, rows_before)
 
 
-def read_piece(piece: Piece) -> Iterator[tuple[list[str | None], str]]:
-    """Yield each row, without gaps, as its cell texts by column and their kinds."""
-    shared, column_index, rows_done = dict(piece.shared_texts), cache(_column_index), piece.rows_before
+def read_piece(piece: Piece) -> Iterator[Row]:
+    """Yield each row of a piece. A row that the sheet skips is yielded empty."""
+    shared, column_index = dict(piece.shared_texts), cache(_column_index)
     time_origins = dict.fromkeys(piece.time_styles, _ORIGIN_1904 if piece.is_1904 else _ORIGIN_1900)
-    for row in _elements(BytesIO(piece.xml), "row"):
-        values, kinds, column, value_tag = [], "", -1, row.tag.removesuffix("row") + "v"
+    sheet = ElementTree.fromstring(piece.xml)
+    row_tag, value_tag = (sheet.tag.removesuffix("worksheet") + name for name in ("row", "v"))
+
+    def read_cell(cell: ElementTree.Element) -> tuple[str | None, str]:
+        cell_type, text = cell.get("t", "n"), cell.findtext(value_tag)
+        if cell_type == "inlineStr":
+            return "".join(map(_rich_text, cell)), TEXT
+        if not text or cell_type == "e":
+            return None, TEXT
+        if cell_type == "n":
+            return _number_or_time(text, time_origins.get(cell.get("s", "0")))
+        if cell_type == "b":
+            return "true" if text in ("1", "true") else "false", BOOLEAN
+        if cell_type == "d":
+            return datetime.fromisoformat(text).replace(tzinfo=None).isoformat(" ", "seconds"), TIME
+        return shared[text] if cell_type == "s" else text, TEXT
+
+    def read_row(row: ElementTree.Element) -> Row:
+        values, kinds, column = [], "", -1
         for cell in row:
-            address, cell_type, text, kind = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag), TEXT
+            address = cell.get("r")
             column = column_index(address.rstrip("0123456789")) if address else column + 1
-            if cell_type == "inlineStr":
-                text = "".join(map(_rich_text, cell))
-            elif not text or cell_type == "e":
+            text, kind = read_cell(cell)
+            if text is None:
                 continue
-            elif cell_type == "n":
-                text, kind = _number_or_time(text, time_origins.get(cell.get("s", "0")))
-            elif cell_type == "s":
-                text = shared[text]
-            elif cell_type == "b":
-                text, kind = "true" if text in ("1", "true") else "false", BOOLEAN
-            elif cell_type == "d":
-                text, kind = datetime.fromisoformat(text).replace(tzinfo=None).isoformat(" ", "seconds"), TIME
             if skipped := column - len(values):
                 values += [None] * skipped
                 kinds += TEXT * skipped
             values.append(text)
             kinds += kind
+        return values, kinds
+
+    rows_done = piece.rows_before
+    for row in sheet.iter(row_tag):
         row_number = int(row.get("r", rows_done + 1))
         if not rows_done < row_number <= _MAX_ROWS:
             raise ValueError(f"Row {row_number} is out of place")
-        yield from [([], "")] * (row_number - rows_done - 1)
-        yield values, kinds
+        yield from [EMPTY_ROW] * (row_number - rows_done - 1)
+        yield read_row(row)
         rows_done = row_number
 
 
@@ -125,11 +133,10 @@ def _related_parts(archive: ZipFile, part: str) -> dict[str, str]:
     return paths
 
 
-def _elements(xml: IO[bytes], name: str) -> Iterator[ElementTree.Element]:
-    suffix = "}" + name
+def _shared_texts(xml: IO[bytes]) -> Iterator[str]:
     for _, element in ElementTree.iterparse(xml):
-        if element.tag.endswith(suffix):
-            yield element
+        if element.tag.endswith("}si"):
+            yield _rich_text(element)
             element.clear()
 
 

@@ -1,8 +1,10 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import json
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -46,24 +48,26 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Cannot move {source} to {target}")
 
 
-def write_note(spark: SparkSession, location: str, text: str) -> None:
-    """Write a short text file."""
+def write_note(spark: SparkSession, location: str, content: Any) -> None:
+    """Write a small JSON file."""
     file_system, path = _locate(spark, location)
     stream = file_system.create(path)
     try:
-        stream.write(text.encode())
+        stream.write(json.dumps(content).encode())
     finally:
         stream.close()
 
 
-def read_note(spark: SparkSession, location: str) -> str | None:
-    """Read a short text file; ``None`` if it is missing."""
+def read_note(spark: SparkSession, location: str) -> Any:
+    """Read a small JSON file; ``None`` if it is missing, or was cut off because its writer died."""
     file_system, path = _locate(spark, location)
     if not file_system.exists(path):
         return None
     stream = file_system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return json.loads(stream.readAllBytes())
+    except json.JSONDecodeError:
+        return None
     finally:
         stream.close()
 

@@ -1,6 +1,5 @@
 """Warehouse layers: catalog schemas of Parquet tables and the views over them."""
 
-import json
 import re
 from dataclasses import asdict, dataclass
 
@@ -12,9 +11,13 @@ from epilake.storage.scratch import scratch_path, unique_name
 
 _IDENTIFIER = re.compile(r"[A-Za-z0-9][A-Za-z0-9_]*")
 
-# Notes beside the data: the layer's latest rebuild, and each table's finished copy.
-_REBUILD_NOTE = "_REBUILD"
-_FINISHED_NOTE = "_FINISHED"
+# The two subfolders of a table, which are written in turn.
+_COPY_FOLDERS = ("blue", "green")
+
+# Notes beside the data: the layer's latest rebuild, each finished copy, and the partitions before a table's last update.
+_REBUILD_NOTE = "_rebuild.json"
+_FINISHED_NOTE = "_finished_{folder}.json"
+_UPDATE_NOTE = "_update.json"
 
 
 class UnfinishedTableError(RuntimeError):
@@ -38,8 +41,10 @@ def _literal(text: str) -> str:
 
 @dataclass(frozen=True)
 class _Copy:
-    """A completely written copy of a table: its subfolder, its layout, and the rebuild that it belongs to."""
+    """A completely written copy of a table. Of two, the one with the higher ``version`` is live."""
 
+    id: str
+    version: int
     folder: str
     columns: str
     partition_by: str | None
@@ -72,20 +77,31 @@ class Layer:
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table whole, schema included, and return its rows as stored. The rows may come from itself."""
-        live = self._finished_copy(table)
-        folder = "green" if live and live.folder == "blue" else "blue"
-        copy = _Copy(folder, rows.schema.toNullable().toDDL(), partition_by, self._latest_rebuild())
-        writer = rows.write.option("partitionOverwriteMode", "STATIC")
-        writer.parquet(f"{self.path(table)}/{folder}", mode="overwrite", partitionBy=partition_by)
-        files.write_note(self.spark, f"{self.path(table)}/{_FINISHED_NOTE}", json.dumps(asdict(copy)))
+        live = self._live_copy(table)
+        version = live.version + 1 if live else 0
+        copy = _Copy(
+            id=unique_name("copy"),
+            version=version,
+            folder=_COPY_FOLDERS[version % 2],
+            columns=rows.schema.toNullable().toDDL(),
+            partition_by=partition_by,
+            rebuild=self._latest_rebuild(),
+        )
+        self._overwrite(table, copy, rows, "STATIC")
+        files.write_note(self.spark, self._finished_note(table, copy.folder), asdict(copy))
         self._register(table, copy)
         return self.spark.table(self.qualified(table))
 
     def replace_partitions(self, table: str, rows: DataFrame) -> None:
-        """Replace those partitions of a table for which there are rows, once all of them have been computed."""
-        name, live = self.registered(table), self._finished_copy(table)
-        writer = rows.write.option("partitionOverwriteMode", "DYNAMIC")
-        writer.parquet(f"{self.path(table)}/{live.folder}", mode="overwrite", partitionBy=live.partition_by)
+        """Replace those partitions of a table for which there are rows, once all of them have been computed.
+
+        Spark then swaps the partitions one by one. Their names are noted first, so that one which is lost because
+        the application dies in mid-swap makes reading fail, instead of leaving a gap that nobody sees.
+        """
+        name, live = self.registered(table), self._live_copy(table)
+        before = {"copy": live.id, "partitions": self._partitions(table, live)}
+        files.write_note(self.spark, f"{self.path(table)}/{_UPDATE_NOTE}", before)
+        self._overwrite(table, live, rows, "DYNAMIC")
         self.spark.catalog.recoverPartitions(name)
 
     def publish(self, view: str, query: str) -> DataFrame:
@@ -99,17 +115,21 @@ class Layer:
         return self.spark.table(self.registered(table))
 
     def registered(self, table: str) -> str:
-        """The qualified name of a table, which is entered first if the session that stored it kept no catalog."""
-        if not self.spark.catalog.tableExists(self.qualified(table)):
-            copy = self._finished_copy(table)
-            if copy is None:
-                raise UnfinishedTableError(f"There is no finished table {table} in {self.location}")
-            self._register(table, copy)
-        return self.qualified(table)
+        """The qualified name of a table or view, once the catalog points at the table's live copy.
+
+        A session without a lasting catalog thus sees the tables that other applications have stored or replaced.
+        """
+        name, live = self.qualified(table), self._live_copy(table)
+        if live is not None:
+            self._require_all_partitions(table, live)
+            self._register(table, live)
+        elif not self.spark.catalog.tableExists(name):
+            raise UnfinishedTableError(f"There is no finished table {table} in {self.location}")
+        return name
 
     def holds(self, table: str) -> bool:
-        """Whether the table can be read."""
-        return self.spark.catalog.tableExists(self.qualified(table)) or self._finished_copy(table) is not None
+        """Whether there is such a table or view."""
+        return self.spark.catalog.tableExists(self.qualified(table)) or self._live_copy(table) is not None
 
     def begin_rebuild(self) -> None:
         """Mark all tables as out of date until each has been replaced."""
@@ -118,29 +138,56 @@ class Layer:
 
     def is_current(self, table: str) -> bool:
         """Whether the table was written to its end since the latest rebuild began."""
-        copy = self._finished_copy(table)
-        return copy is not None and copy.rebuild == self._latest_rebuild()
+        live = self._live_copy(table)
+        return live is not None and live.rebuild == self._latest_rebuild()
+
+    def _overwrite(self, table: str, copy: _Copy, rows: DataFrame, partition_mode: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", partition_mode)
+        writer.parquet(f"{self.path(table)}/{copy.folder}", mode="overwrite", partitionBy=copy.partition_by)
 
     def _register(self, table: str, copy: _Copy) -> None:
+        """Point the catalog at a copy, unless the table's comment shows that it already does."""
         name, catalog = self.qualified(table), self.spark.catalog
-        self.create()
+        comment = f"Version {copy.version} ({copy.id}) of {self.path(table)}"
         if catalog.tableExists(name):
+            entry = catalog.getTable(name)
+            if entry.description == comment:
+                return
             # Dropping an external table only forgets it, whereas dropping a managed one would delete its files.
-            if catalog.getTable(name).tableType != "EXTERNAL":
+            if entry.tableType != "EXTERNAL":
                 raise ValueError(f"{name} is taken by a table or view that this layer did not make")
             self.spark.sql(f"DROP TABLE {name}")
+
+        self.create()
         partitioning = f"PARTITIONED BY (`{copy.partition_by}`)" if copy.partition_by else ""
-        location = _literal(files.absolute(self.spark, f"{self.path(table)}/{copy.folder}"))
-        self.spark.sql(f"CREATE TABLE {name} ({copy.columns}) USING parquet {partitioning} LOCATION {location}")
+        location = files.absolute(self.spark, f"{self.path(table)}/{copy.folder}")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({copy.columns}) USING parquet {partitioning}"
+            f" LOCATION {_literal(location)} COMMENT {_literal(comment)}"
+        )
         if copy.partition_by:
             catalog.recoverPartitions(name)
 
+    def _partitions(self, table: str, copy: _Copy) -> list[str]:
+        names = files.list_names(self.spark, f"{self.path(table)}/{copy.folder}")
+        return [name for name in names if name.startswith(f"{copy.partition_by}=")]
+
+    def _require_all_partitions(self, table: str, copy: _Copy) -> None:
+        before = copy.partition_by and files.read_note(self.spark, f"{self.path(table)}/{_UPDATE_NOTE}")
+        if not before or before["copy"] != copy.id:
+            return
+        if lost := sorted(set(before["partitions"]) - set(self._partitions(table, copy))):
+            raise UnfinishedTableError(f"An update of {table} was cut short and lost {', '.join(lost)}; rebuild it")
+
     def _latest_rebuild(self) -> str | None:
         return files.read_note(self.spark, f"{self.location}/{_REBUILD_NOTE}")
 
-    def _finished_copy(self, table: str) -> _Copy | None:
-        note = files.read_note(self.spark, f"{self.path(table)}/{_FINISHED_NOTE}")
-        return _Copy(**json.loads(note)) if note else None
+    def _finished_note(self, table: str, folder: str) -> str:
+        return f"{self.path(table)}/{_FINISHED_NOTE.format(folder=folder)}"
+
+    def _live_copy(self, table: str) -> _Copy | None:
+        notes = (files.read_note(self.spark, self._finished_note(table, folder)) for folder in _COPY_FOLDERS)
+        return max((_Copy(**note) for note in notes if note), key=lambda copy: copy.version, default=None)
 
 
 @dataclass(frozen=True)
@@ -156,7 +203,7 @@ class Warehouse:
     def at(
         cls, spark: SparkSession, root: str, bronze: str = "bronze", silver: str = "silver", gold: str = "gold"
     ) -> "Warehouse":
-        """A warehouse under one folder, with the given layer names."""
+        """A warehouse under one folder. Warehouses that share a catalog need layer names of their own."""
         root = files.absolute(spark, root)
         layers = (Layer(spark, name, f"{root}/{name}") for name in (bronze, silver, gold))
         return cls(TableFolder(spark, f"{root}/staging"), *layers)

@@ -85,13 +85,17 @@ def landed(spark: SparkSession, contents: Mapping[str, bytes | str]) -> DataFram
 
 @dataclass
 class PlainFile:
-    """A file read in memory. ``sheet`` has a workbook's cells as found, before any splitting."""
+    """A file read in memory.
+
+    ``sheet`` has a workbook's cells as found, before any splitting, and ``skipped`` the overlong records by number.
+    """
 
     path: str
     header: list[str]
     records: list[list]
     delimiter: str | None
     sheet: list[list] | None
+    skipped: dict[int, list[str]]
 
     @property
     def table(self) -> str:
@@ -128,7 +132,7 @@ def read_file(path: str, content: bytes) -> PlainFile:
         for delimiter in ",;\t|":
             if delimiter in "".join(lines[:2]):
                 return _split(path, (next(csv.reader([line], delimiter=delimiter)) for line in lines), delimiter, sheet)
-    return PlainFile(path, [title or "" for title in sheet[0]], records, None, sheet)
+    return PlainFile(path, [title or "" for title in sheet[0]], records, None, sheet, {})
 
 
 def plain_number(value: object) -> float | None:
@@ -166,9 +170,9 @@ def plain_tables(files: Sequence[PlainFile]) -> dict[str, dict[str, list]]:
 def _split(path: str, rows: Iterable[list[str]], delimiter: str, sheet: list[list] | None) -> PlainFile:
     header, *rest = filter(None, rows)
     padded = [row + [""] * (len(header) - len(row)) for row in rest if len(row) <= len(header)]
-    return PlainFile(
-        path, header, [[None if value in MISSING else value for value in row] for row in padded], delimiter, sheet
-    )
+    records = [[None if value in MISSING else value for value in row] for row in padded]
+    skipped = {number: row for number, row in enumerate(rest, 1) if len(row) > len(header)}
+    return PlainFile(path, header, records, delimiter, sheet, skipped)
 
 
 def _first_sheet(content: bytes) -> list[list]:

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +19,7 @@ from epilake.session import run_together
 from epilake.sources.tables import TableFolder
 from epilake.storage import files
 from epilake.storage.layers import Layer, UnfinishedTableError, Warehouse
-from epilake.storage.scratch import materialize, scratch_path, scratch_scope
+from epilake.storage.scratch import materialize, scratch_path, scratch_scope, unique_name
 from tests.support import assert_same_rows, defined, final_plan, tuples
 
 
@@ -111,9 +112,8 @@ def test_neither_half_written_nor_outdated_tables_count_as_finished(source, ware
     fact_files = warehouse.gold.read(gold.FACT_TABLE).inputFiles()
 
     # The write of this table is made to fail part of the way through.
-    failing = F.when(
-        F.monotonically_increasing_id() > 50, F.raise_error("made-up failure")
-    ).otherwise(F.col("new_tests"))
+    part_way = F.monotonically_increasing_id() > 50
+    failing = F.when(part_way, F.raise_error("made-up failure")).otherwise(F.col("new_tests"))
     broken = Overriding(source, {"tests_dataset": source.read("tests_dataset").withColumn("new_tests", failing)})
     with pytest.raises((PySparkException, Py4JJavaError), match="made-up failure"):
         silver.build_silver(broken, warehouse.silver, stop_after=2)
@@ -174,6 +174,44 @@ def test_a_table_can_be_replaced_from_itself_again_and_again(spark, warehouse):
     assert_same_rows(rows, [(3,), (4,), (5,)])
 
 
+def layer_in(spark, folder: Path) -> Layer:
+    """A layer as another application would see it: the same folder, but a catalog schema of its own."""
+    return Layer(spark, unique_name("layer"), str(folder))
+
+
+def test_a_reader_follows_replacements_made_by_another_application(spark, tmp_path):
+    writer, reader = layer_in(spark, tmp_path), layer_in(spark, tmp_path)
+    for sizes in ([1], [2], [3, 4]):
+        for size in sizes:
+            writer.replace("numbers", spark.range(size))
+        assert reader.read("numbers").count() == sizes[-1]
+
+
+def test_a_writer_that_dies_while_marking_its_copy_finished_leaves_the_old_one_live(spark, tmp_path):
+    for size in (1, 2):
+        layer_in(spark, tmp_path).replace("numbers", spark.range(size))
+    # The newest note is made to look cut off, and its checksum to look unwritten.
+    for note in (tmp_path / "numbers").glob("*green.json*"):
+        note.write_bytes(b"" if note.suffix == ".crc" else note.read_bytes()[:20])
+
+    restarted = layer_in(spark, tmp_path)
+    assert restarted.read("numbers").count() == 1
+    assert tuples(restarted.replace("numbers", restarted.read("numbers").selectExpr("id + 5 AS id"))) == [(5,)]
+
+
+def test_a_partition_lost_in_mid_swap_is_noticed_until_the_table_is_rebuilt(spark, tmp_path):
+    layer, rows = layer_in(spark, tmp_path), spark.range(4).selectExpr("id", "id % 2 AS part")
+    layer.replace("numbers", rows, partition_by="part")
+    layer.replace_partitions("numbers", rows.where("part = 1"))
+    # The new partition is made to look as if it had never left Spark's staging folder.
+    (tmp_path / "numbers/blue/part=1").rename(tmp_path / "numbers/blue/.spark-staging")
+
+    with pytest.raises(UnfinishedTableError, match="lost part=1"):
+        layer.read("numbers")
+    layer.replace("numbers", rows.where("part = 0"), partition_by="part")
+    assert layer.read("numbers").count() == 2
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b", "_hidden", "a`b"])
 def test_a_table_name_cannot_leave_its_layer(warehouse, name):
     with pytest.raises(ValueError, match="Not usable"):

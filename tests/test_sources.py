@@ -4,15 +4,18 @@ import csv
 import io
 import json
 import random
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake.operators.reshape import literal_rows
 from epilake.sources import feed, queries, records
 from epilake.sources.landing import NothingToLoadError, accepted_files, read_drops
+from epilake.sources.large_text import record_texts
 from epilake.sources.workbooks import PIECE_BYTES, open_workbooks
 from tests.files import MISSING, PlainFile, landed, read_file, read_landed, workbook, workbook_of_xml
 from tests.support import assert_same_rows, final_plan, settings, tuples
@@ -75,6 +78,47 @@ def test_header_names_match_a_plain_reading(spark, either_dir):
     assert_same_rows(queries.sanitize_headers(spark, either_dir), expected)
 
 
+def test_header_drift_matches_a_plain_reading(spark, either_dir):
+    files = [file for file in read_landed(either_dir) if file.header]
+    table_files, uses = Counter(file.table for file in files), defaultdict(list)
+    for file in files:
+        for position, (title, name) in enumerate(zip(file.header, file.names), 1):
+            uses[file.table, name].append((title, position))
+
+    expected = []
+    for (table, name), found in uses.items():
+        titles, positions = zip(*found)
+        n_without = table_files[table] - len(found)
+        expected.append((table, name, len(found), n_without, len(set(titles)), min(positions), max(positions)))
+    assert_same_rows(queries.landed_header_drift(spark, either_dir), expected)
+
+
+def assert_skipped_as_in(files: list[PlainFile], skipped: DataFrame) -> None:
+    delimiters = {file.path: file.delimiter for file in files}
+    found = [
+        (*row[:4], next(csv.reader([row.record], delimiter=delimiters[row.file_path]))) for row in skipped.collect()
+    ]
+    expected = [
+        (file.path, number, len(file.header), len(fields), fields)
+        for file in files
+        for number, fields in file.skipped.items()
+    ]
+    assert expected
+    assert_same_rows(found, expected)
+
+
+def test_skipped_records_match_a_plain_reading(spark, either_dir):
+    assert_skipped_as_in(read_landed(either_dir), queries.skipped_landed_records(spark, either_dir))
+
+
+def test_skipped_records_keep_their_quotes_and_line_breaks(spark):
+    chance = random.Random(3)
+    contents = {f"drop/{n}.csv": random_text_file(chance, n) for n in range(40)}
+    contents["drop/glued.xlsx"] = workbook([["a;b"], ["1;2"], [None], ['1;"2;3";4']])
+    skipped = records.skipped_records(accepted_files(landed(spark, contents)))
+    assert_skipped_as_in([read_file(*file) for file in contents.items()], skipped)
+
+
 def test_random_text_files_round_trip_without_python_workers(spark):
     chance = random.Random(1)
     contents = {f"drop/{n}.csv": random_text_file(chance, n) for n in range(40)}
@@ -91,10 +135,9 @@ def test_odd_text_is_kept_whole(spark):
         "d/empty.csv": "",
         "d/one.csv": '\n\na\n \n""\n',
     }
-    fields = records.delimited_fields(accepted_files(landed(spark, contents))).orderBy(
-        "file_path", "row_no", "column_no"
-    )
-    assert [row.value for row in fields.collect()] == [long.replace('""', '"'), "2", " ", None, '"1', "2", "3", "4"]
+    fields = records.delimited_fields(accepted_files(landed(spark, contents)))
+    values = [row.value for row in fields.orderBy("file_path", "row_no", "column_no").collect()]
+    assert values == [long.replace('""', '"'), "2", " ", None, '"1', "2", "3", "4"]
 
 
 @pytest.mark.parametrize("split_bytes", ["40", "700", "1MB"])
@@ -130,6 +173,14 @@ def test_a_quote_that_never_closes_costs_no_record_in_a_file_of_any_size(spark,
     assert_same_rows(found.dropna(subset="row_no").select("values"), [(['"never closed', "4"],), (["5", "6"],)])
 
 
+def test_a_quote_that_never_closes_does_not_gather_the_rest_of_a_large_file(spark, tmp_path):
+    expected = ["x,y", '"two\nlines","never closed', *(f'{n},""' for n in range(200))]
+    (tmp_path / "open.csv").write_text("\n".join(expected))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        found = record_texts(spark, [(tmp_path / "open.csv").as_uri()]).orderBy("line_no")
+        assert [row.text for row in found.collect()] == expected
+
+
 def test_a_large_text_file_is_never_loaded_whole(spark, tmp_path):
     (tmp_path / "large.csv").write_text("x\n" + "1\n" * 100)
     (tmp_path / "small.csv").write_text("x\n1\n")
@@ -192,15 +243,13 @@ def test_long_sheets_are_read_in_pieces_and_keep_their_row_numbers(spark):
     blocks = dict(open_workbooks(files).groupBy("file_path").count().collect())
     assert blocks.pop("d/glued.xlsx") == 1 and min(blocks.values()) > 1
 
-    found = records.read_records(files).groupBy("file_path").agg(
-        F.count_distinct("row_no"), F.expr("count_if(get(values, 0) = row_no)")
-    )
+    by_file = records.read_records(files).groupBy("file_path")
+    found = by_file.agg(F.count_distinct("row_no"), F.expr("count_if(get(values, 0) = row_no)"))
     last_even = numbers[-1] // 2 * 2
     expected = {path: (len(numbers), len(numbers)) for path in contents} | {"d/gaps.xlsx": (last_even, last_even // 2)}
     assert {row[0]: row[1:] for row in found.collect()} == expected
-    assert sorted(
-        tuples(records.header_names(files).where("file_path = 'd/proper.xlsx'").select("bronze_name"))
-    ) == [("C_COL",), ("M",), ("N",)]
+    names = records.header_names(files).where("file_path = 'd/proper.xlsx'").select("bronze_name")
+    assert_same_rows(names, [("C_COL",), ("M",), ("N",)])
 
 
 def test_the_glue_may_show_only_in_the_first_value(spark):
