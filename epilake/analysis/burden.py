@@ -16,14 +16,18 @@ def weekly_rollup(cases: DataFrame, enriched: DataFrame) -> DataFrame:
     located = weeks.join(enriched.where("population > 0"), "iso_code")
 
     area = ["week_start", "region", "subregion"]
-    level = F.when(F.grouping("region") == 1, "world").when(
-        F.grouping("subregion") == 1, "region"
-    ).otherwise("subregion")
+    level = (
+        F.when(F.grouping("region") == 1, "world").when(F.grouping("subregion") == 1, "region").otherwise("subregion")
+    )
     areas = located.groupingSets([area, area[:2], area[:1]], *area).agg(
-        level.alias("area_level"), F.count("*").alias("n_countries"), F.sum("population").alias("population"), *flows
+        level.alias("area_level"),
+        F.count("*").alias("n_countries"),
+        F.sum("population").alias("population"),
+        *flows,
     )
     rates = [
-        per_100k(F.col(f"new_{count}"), F.col("population")).alias(f"{count}_per_100k") for count in ("cases", "deaths")
+        per_100k(F.col("new_cases"), F.col("population")).alias("cases_per_100k"),
+        per_100k(F.col("new_deaths"), F.col("population")).alias("deaths_per_100k"),
     ]
     figures = ["n_countries", "population", "new_cases", "new_deaths", *rates]
     return areas.select("week_start", "area_level", "region", "subregion", *figures)

@@ -22,9 +22,8 @@ MAIN_MEASURES = {
 
 def daily_totals(cases: DataFrame) -> DataFrame:
     """``daily_cases`` and ``daily_deaths`` per code and date, over all districts and repeats; null if unreported."""
-    return cases.groupBy(*DAY_KEY).agg(
-        F.sum("new_cases").alias("daily_cases"), F.sum("new_deaths").alias("daily_deaths")
-    )
+    days = cases.groupBy(*DAY_KEY)
+    return days.agg(F.sum("new_cases").alias("daily_cases"), F.sum("new_deaths").alias("daily_deaths"))
 
 
 def full_vaccination_reports(vaccination: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
-"""The command line: refresh a warehouse, revise it, check it, print its reports, or run any single query."""
+"""The command line: refresh, revise or stream into a warehouse, check it, print its reports, or run one query."""
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
@@ -20,11 +21,21 @@ from epilake.sources.feed import read_feed_files
 from epilake.sources.landing import read_drops
 from epilake.sources.tables import TableFolder
 from epilake.storage.layers import Warehouse
+from epilake.streaming import inboxes
 
 QUERY_PACKAGES = ("sources", "plans", "dashboard", "quality", "analysis", "models", "streaming")
 
 CHECKS = {"duplicate-keys": checks.DUPLICATE_KEYS_VIEW, "null-keys": checks.NULL_KEYS_VIEW}
 
+STREAM_JOBS = {
+    "files": inboxes.load_files,
+    "revision-log": inboxes.log_revisions,
+    "current-revisions": inboxes.track_revisions,
+    "late-reports": inboxes.monitor_delays,
+    "revise": inboxes.revise_fact,
+    "region-totals": inboxes.total_regions,
+}
+
 REPORTS: dict[str, Callable[[GoldModel, argparse.Namespace], DataFrame]] = {
     "latest-date": lambda gold, _: selectors.latest_date(gold),
     "regions": lambda gold, _: selectors.regions(gold),
@@ -77,6 +88,10 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
     command(revise).add_argument("revisions", help="a Parquet file or folder of revision messages")
 
+    options = command(stream)
+    options.add_argument("name", choices=STREAM_JOBS)
+    options.add_argument("source", help="a folder in which Parquet files arrive; for 'files', a glob of drop folders")
+
     options = command(report)
     options.add_argument("name", choices=REPORTS)
     options.add_argument("--region", type=_region, help="one choice of the region filter; by default all of them")
@@ -118,6 +133,11 @@ def revise(spark: SparkSession, chosen: argparse.Namespace) -> DataFrame:
     return gold_report(warehouse.gold)
 
 
+def stream(spark: SparkSession, chosen: argparse.Namespace) -> DataFrame:
+    """Let a streaming job take in what has arrived since it last ran."""
+    return STREAM_JOBS[chosen.name](spark, chosen.source, _warehouse(spark, chosen))
+
+
 def report(spark: SparkSession, chosen: argparse.Namespace) -> DataFrame:
     """Compute one of the dashboard's tables from the stored gold layer."""
     warehouse = _warehouse(spark, chosen)
@@ -153,6 +173,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in available_queries().items():
             print(f"{name:34}{function.__doc__}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("epilake").setLevel(logging.INFO)
     result = chosen.run(build_session(), chosen)
     if chosen.output:
         result.write.parquet(chosen.output)

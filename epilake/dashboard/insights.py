@@ -83,9 +83,8 @@ def subregion_summary(gold: GoldModel, prefix: str = AMERICAS_PREFIX) -> DataFra
         beyond_decimals = F.round(F.try_divide(over_pairs * 100_000.0 * populated_pairs, pair_population), 2)
         return F.coalesce(per_100k(F.try_multiply(over_pairs, populated_pairs), pair_population), beyond_decimals)
 
-    coverage = rounded_ratio(
-        F.sum(F.col("coverage_hundredths") * fact_rows), F.sum(F.col("coverages") * fact_rows) * 100
-    )
+    covered_pairs = F.sum(F.col("coverages") * fact_rows)
+    coverage = rounded_ratio(F.sum(F.col("coverage_hundredths") * fact_rows), covered_pairs * 100)
     return (
         history.join(latest, "iso_code")
         .join(_subregions(gold, prefix), "iso_code")

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake.functions.aggregates import total
-from epilake.operators.joins import join_skewed
 from epilake.plans.fact import (
     DAY_KEY,
     FLOWS,
@@ -111,7 +110,7 @@ class DerivedGold:
     @cached_property
     def snapshot(self) -> DataFrame:
         vaccinated = self._inputs.vaccination.where(F.col("people_vaccinated").isNotNull())
-        reported = join_skewed(self._inputs.cases, vaccinated.select(*DAY_KEY), DAY_KEY, "left_semi")
+        reported = self._inputs.cases.select(*DAY_KEY).distinct().join(vaccinated, list(DAY_KEY), "left_semi")
         last_days = materialize(reported.groupBy("iso_code").agg(F.max("date").alias("date")), "snapshot_days")
         return with_rates(join_panels(self._inputs, last_days))
 

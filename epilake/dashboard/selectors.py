@@ -40,10 +40,8 @@ def countries(gold: GoldModel) -> DataFrame:
     listed = gold.labels.select(*pair, F.lit(False).alias("in_snapshot"))
     both = listed.union(gold.snapshot.select(*pair, F.lit(True)))
     pairs = materialize(both.groupBy(*pair).agg(F.max("in_snapshot").alias("in_snapshot")), "countries")
-    named = pairs.where(F.col("country").isNotNull())
-    resolved = join_skewed(
-        pairs, named.groupBy("country").agg(F.min("iso_code").alias("resolved_code")), ["country"], "left"
-    )
+    smallest_codes = pairs.dropna(subset="country").groupBy("country").agg(F.min("iso_code").alias("resolved_code"))
+    resolved = join_skewed(pairs, smallest_codes, ["country"], "left")
     flagged = join_skewed(resolved, cohort(gold).withColumn("in_cohort", F.lit(True)), ["iso_code"], "left")
     in_cohort = F.col("in_cohort").isNotNull().alias("in_cohort")
     return flagged.select(*pair, "resolved_code", "in_snapshot", in_cohort).orderBy(*map(F.asc_nulls_last, pair))
@@ -100,7 +98,6 @@ def under_region_filter(rows: DataFrame, gold: GoldModel, region_filter: str | N
     code_regions = gold.enriched.select("iso_code", F.col("region").alias("region_filter"))
     if region_filter is not None:
         return join_skewed(rows, code_regions.where(F.col("region_filter") == region_filter), ["iso_code"])
+    located = join_skewed(rows, code_regions, ["iso_code"], "left")
     both = F.explode(F.array(F.lit(ALL_REGIONS), "region_filter"))
-    return join_skewed(
-        rows, code_regions, ["iso_code"], "left"
-    ).withColumn("region_filter", both).dropna(subset="region_filter")
+    return located.withColumn("region_filter", both).dropna(subset="region_filter")

@@ -4,7 +4,7 @@ This is a chain-ladder estimate with empirical intervals. The revision log shows
 was at every age and where it ended. A recent day is matched with those that were as old and in the same state.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from epilake.storage.scratch import materialize
 # Ages in days at which precedents are taken. A count between two of them is matched with the younger.
 PRECEDENT_AGES = (0, 1, 2, 3, 5, 7, 10, 14, 21, 28, 42, 56)
 
+# A count this many days old is taken to be final.
+SETTLE_DAYS = 42
+
 # The first report has no time of arrival, so it gets an age before that of any revision.
 _FIRST_REPORT = -1
 
@@ -28,17 +31,17 @@ _DRIFT_STEPS = 1_000
 def count_histories(cases: DataFrame, revisions: DataFrame, settle_days: int) -> DataFrame:
     """Per code and date, the ``changes`` of its case count by age, and its age at the code's first message."""
     age = F.greatest(F.datediff(F.col("received_at").cast("date"), "date"), F.lit(0))
-    aged = revisions.select(
-        *CASE_KEY, *REVISION_ORDER, "new_cases", age.alias("age")
-    ).where(F.col("age") <= settle_days)
-    first_reports = cases.groupBy(*CASE_KEY).agg(
-        F.sum("new_cases").alias("new_cases"), F.lit(_FIRST_REPORT).alias("age")
-    )
-    versions = union_all([first_reports.dropna(subset="new_cases"), newest(aged, [*CASE_KEY, "age"], REVISION_ORDER)])
+    aged = revisions.select(*CASE_KEY, *REVISION_ORDER, "new_cases", age.alias("age"))
+    last_of_each_age = newest(aged.where(F.col("age") <= settle_days), [*CASE_KEY, "age"], REVISION_ORDER)
+    first_reports = cases.dropna(subset="new_cases").groupBy(*CASE_KEY).agg(F.sum("new_cases").alias("new_cases"))
+    versions = union_all([first_reports.withColumn("age", F.lit(_FIRST_REPORT)), last_of_each_age])
 
     change = F.col("new_cases") - F.lag("new_cases", default=0).over(Window.partitionBy(*CASE_KEY).orderBy("age"))
-    changes = versions.fillna({"new_cases": 0}).withColumn("change", change).groupBy(*DAY_KEY, "age").agg(
-        F.sum("change").alias("change")
+    changes = (
+        versions.fillna({"new_cases": 0})
+        .withColumn("change", change)
+        .groupBy(*DAY_KEY, "age")
+        .agg(F.sum("change").alias("change"))
     )
     histories = changes.groupBy(*DAY_KEY).agg(F.collect_list(F.struct("age", "change")).alias("changes"))
     senders = revisions.groupBy("iso_code").agg(F.min("received_at").cast("date").alias("first_message"))
@@ -47,7 +50,11 @@ def count_histories(cases: DataFrame, revisions: DataFrame, settle_days: int) ->
 
 
 def nowcast(
-    cases: DataFrame, revisions: DataFrame, as_of: date | None = None, settle_days: int = 42, confidence: float = 0.95
+    cases: DataFrame,
+    revisions: DataFrame,
+    as_of: date | None = None,
+    settle_days: int = SETTLE_DAYS,
+    confidence: float = 0.95,
 ) -> DataFrame:
     """Estimate the settled count of each country-day that is less than ``settle_days`` old on the day ``as_of``.
 
@@ -56,8 +63,7 @@ def nowcast(
     ``change_probability`` and the ``n_precedents`` behind them. Without precedents the interval is null.
     """
     received_on, age = F.col("received_at").cast("date"), F.col("age_days")
-    as_of = as_of or revisions.agg(F.max(received_on)).first()[0] or cases.agg(F.max("date")).first()[0]
-    today = F.lit(as_of).cast("date")
+    today = F.lit(as_of or _last_news(cases, revisions)).cast("date")
     histories = count_histories(cases, revisions.where(received_on <= today), settle_days)
     histories = materialize(histories.withColumn("age_days", F.datediff(today, "date")), "histories")
 
@@ -83,19 +89,48 @@ def nowcast(
     )
 
 
+def backtest(
+    cases: DataFrame, revisions: DataFrame, settle_days: int = SETTLE_DAYS, confidence: float = 0.95
+) -> DataFrame:
+    """Score, by the age of the counts, the latest nowcast whose counts have all settled since.
+
+    ``n_changed`` days ended on another count, against ``expected_changes``, and ``within_interval`` is the share that
+    ended inside their interval. The three totals show whether the nowcast moved the reports the right way.
+    """
+    last_news = _last_news(cases, revisions)
+    as_of = last_news and last_news - timedelta(days=settle_days)
+    estimates = nowcast(cases, revisions, as_of, settle_days, confidence)
+
+    was_recent = F.datediff(F.lit(as_of).cast("date"), "date").between(0, settle_days - 1)
+    histories = count_histories(cases.where(was_recent), revisions.where(was_recent), settle_days)
+    outcomes = histories.select(*DAY_KEY, _count_at(F.lit(settle_days)).alias("settled_cases"))
+
+    settled = F.col("settled_cases")
+    is_within = settled.between(F.rint("lower_cases"), F.rint("upper_cases"))
+    by_age = estimates.join(outcomes, list(DAY_KEY)).groupBy("age_days")
+    return by_age.agg(
+        F.count("*").alias("n_days"),
+        F.count_if(settled != F.col("reported_cases")).alias("n_changed"),
+        F.sum("change_probability").alias("expected_changes"),
+        F.avg(is_within.cast("int")).alias("within_interval"),
+        *(F.sum(count).alias(count) for count in ("reported_cases", "nowcast_cases", "settled_cases")),
+    )
+
+
+def _last_news(cases: DataFrame, revisions: DataFrame) -> date | None:
+    """The day of the last message or, without any, the last reported day."""
+    return revisions.agg(F.max("received_at").cast("date")).first()[0] or cases.agg(F.max("date")).first()[0]
+
+
 def _precedents(settled: DataFrame, ages: Column, confidence: float) -> DataFrame:
     """Per age and state, how far the settled counts still had to drift, on the logarithmic scale."""
     # Most days are never revised. Their size is then of no account, so they are counted together before expanding.
     unrevised = F.array(F.struct(F.lit(_FIRST_REPORT).alias("age"), F.lit(0).cast("long").alias("change")))
-    courses = settled.groupBy(
-        F.when(F.array_max("changes.age") > _FIRST_REPORT, F.col("changes")).otherwise(unrevised).alias("changes"),
-        "opened_at",
-    ).agg(F.count("*").alias("n_days"))
+    course = F.when(F.array_max("changes.age") > _FIRST_REPORT, F.col("changes")).otherwise(unrevised)
+    courses = settled.groupBy(course.alias("changes"), "opened_at").agg(F.count("*").alias("n_days"))
 
     age, n_days = F.col("precedent_age"), F.col("n_days")
-    stages = courses.withColumn("settled", _count_at(F.array_max("changes.age"))).withColumn(
-        "precedent_age", F.explode(ages)
-    )
+    stages = courses.withColumns({"settled": _count_at(F.array_max("changes.age")), "precedent_age": F.explode(ages)})
     known = stages.withColumn("known", _count_at(age)).dropna(subset="known")
     drift, tail = _log(F.col("settled")) - _log(F.col("known")), (1 - confidence) / 2
     return known.groupBy(age, _state_at(age).alias("state")).agg(

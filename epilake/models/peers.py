@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +19,12 @@ PEER_FEATURES = ("median_age", "hospital_beds_per_thousand", "life_expectancy",
 
 def standardize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Scale features to mean 0 and variance 1; a constant feature becomes 0."""
-    means, spreads = rows.agg(
-        F.array(*map(F.avg, features)), F.array(*(F.when(varies(name), F.stddev_pop(name)) for name in features))
-    ).first()
-    scales = zip(features, means, spreads)
-    return rows.withColumns(
-        {name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, mean, spread in scales}
-    )
+    scales = [F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in features]
+    scaled = {
+        name: (F.col(name) - mean) / spread if spread else F.lit(0.0)
+        for name, (mean, spread) in zip(features, rows.agg(*scales).first())
+    }
+    return rows.withColumns(scaled)
 
 
 def peer_groups(
@@ -36,14 +35,13 @@ def peer_groups(
     One start can settle on a poor split, so several run side by side and the tightest wins.
     """
     real = countries.where(~F.col("iso_code").startswith(AGGREGATE_PREFIX)).select("iso_code", *features).dropna()
-    points = standardize(materialize(real, "peers"), features).withColumn(
-        "features", array_to_vector(F.array(*features))
-    )
+    scaled = standardize(materialize(real, "peers"), features)
+    points = scaled.withColumn("features", array_to_vector(F.array(*features)))
     if points.where(F.exists(F.array(*features), lambda value: value != 0)).isEmpty():
         # MLlib needs at least two distinct points.
         return points.select("iso_code", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
 
-    def fit(seed: int):
+    def fit(seed: int) -> KMeansModel:
         return KMeans(k=k, seed=seed, initSteps=3, maxIter=100, tol=0.01, predictionCol="cluster_no").fit(points)
 
     best = min(run_together(points.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
@@ -58,9 +56,8 @@ def weekly_curves(cases: DataFrame, min_active_weeks: int = 8) -> DataFrame:
     week = F.unix_date(week_start(F.col("date"))).alias("week")
     weeks = cases.groupBy("iso_code", week).agg(total("new_cases").cast("double").alias("cases")).where("cases != 0")
     curves = weeks.groupBy("iso_code").agg(
-        F.array_sort(
-            F.collect_list(F.struct("week", "cases"))
-        ).alias("curve"), F.count_if(F.col("cases") > 0).alias("active")
+        F.array_sort(F.collect_list(F.struct("week", "cases"))).alias("curve"),
+        F.count_if(F.col("cases") > 0).alias("active"),
     )
     active = curves.where(F.col("active") >= min_active_weeks)
     return active.selectExpr("iso_code AS id", "curve.week AS axes", "curve.cases AS weights")

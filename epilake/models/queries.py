@@ -42,3 +42,9 @@ def nowcast_revised_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, with intervals, where the last six weeks' daily case counts will settle."""
     bronze = TableFolder(spark, data_dir)
     return nowcast.nowcast(CASES.derive(bronze), clean_revisions(bronze.read(REVISION_TABLE)))
+
+
+def nowcast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the nowcast of six weeks ago against where its counts settled, to see how far it can be trusted."""
+    bronze = TableFolder(spark, data_dir)
+    return nowcast.backtest(CASES.derive(bronze), clean_revisions(bronze.read(REVISION_TABLE)))

@@ -46,9 +46,8 @@ def nearest_neighbours(vectors: DataFrame, k: int, cell_size: int = 1_024) -> Da
         cells.extend(_carve(members, cell_size))
 
     id_type = members.schema["id"].dataType.simpleString()
-    found = union_all(cells or [members]).groupBy("cell").applyInArrow(
-        lambda cell: _search_cell(cell, k), f"id {id_type}, neighbour {id_type}, similarity double"
-    )
+    schema = f"id {id_type}, neighbour {id_type}, similarity double"
+    found = union_all(cells or [members]).groupBy("cell").applyInArrow(lambda cell: _search_cell(cell, k), schema)
     distinct = found.groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity"))
     return top_per_group(distinct, "id", [F.desc("similarity"), F.asc("neighbour")], k)
 

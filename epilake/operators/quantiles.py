@@ -1,6 +1,8 @@
 """Exact quantiles without sorting a column or gathering it in one task."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,35 +16,42 @@ _COARSE, _FINE = 7, 30
 _DOUBLE_BITS = 53
 
 
-def quantile_neighbours(values: DataFrame, group: str, fractions: Mapping[str, float]) -> DataFrame:
+def histogram(values: DataFrame, group: str, *aggregates: Column) -> DataFrame:
+    """Count each group's ``value``s as ``n`` per coarse ``bucket``. Further aggregates can share this scan."""
+    buckets = values.groupBy(group, _bucket(_COARSE))
+    return materialize(buckets.agg(F.count("*").alias("n"), *aggregates), "histogram")
+
+
+def quantile_neighbours(
+    values: DataFrame, group: str, fractions: Mapping[str, float], counted: DataFrame | None = None
+) -> DataFrame:
     """Per group and named fraction p, the values around zero-based position p(n - 1) of the ascending ``value``s.
 
     Each is a struct of ``lower``, ``upper`` and the ``weight`` of the upper one. Values must be finite numbers, and
     groups as few as the columns of some tables: two rows per group and fraction are broadcast.
 
-    One scan counts the values in coarse buckets, and a second keeps only the buckets that hold a wanted position.
-    These are narrowed to fine buckets and then to single values. Nothing else is shuffled.
+    One scan makes the ``histogram``, unless it is given as ``counted``, and a second keeps only the buckets that hold
+    a wanted position. These are narrowed to fine buckets and then to single values. Nothing else is shuffled.
+    Throughout, ``offset`` is the position at which the enclosing bucket starts, and ``total`` the group's size.
     """
 
-    def wanted_buckets(counted: DataFrame) -> DataFrame:
+    def wanted_buckets(buckets: DataFrame) -> DataFrame:
         ascending = Window.partitionBy(group, "offset").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
-        placed = counted.withColumn("start", F.col("offset") + F.sum("n").over(ascending) - F.col("n"))
-        return placed.where(F.array_contains(F.array(*map(_touches, fractions.values())), True))
+        placed = buckets.withColumn("start", F.col("offset") + F.sum("n").over(ascending) - F.col("n"))
+        return placed.where(reduce(or_, map(_touches, fractions.values())))
 
-    def narrow(rows: DataFrame, counted: DataFrame, keys: list[str]) -> DataFrame:
-        wanted = wanted_buckets(counted).select(*keys, "start", F.col("total").alias("of"))
-        return rows.join(F.broadcast(wanted), keys).selectExpr(group, "start AS offset", "of AS total", "value", "n")
+    def narrow(rows: DataFrame, buckets: DataFrame, keys: list[str]) -> DataFrame:
+        wanted = wanted_buckets(buckets).select(*keys, "start", "total")
+        inside = rows.drop("total").join(F.broadcast(wanted), keys)
+        return inside.select(group, F.col("start").alias("offset"), "total", "value", "n")
 
-    place = [group, "offset", "total"]
+    counted = histogram(values, group) if counted is None else counted
+    counted = counted.withColumns({"offset": F.lit(0), "total": F.sum("n").over(Window.partitionBy(group))})
     coarse = values.select(group, "value", _bucket(_COARSE), F.lit(1).alias("n"))
-    histogram = _count(coarse, group, "bucket").withColumns(
-        {"offset": F.lit(0), "total": F.sum("n").over(Window.partitionBy(group))}
-    )
-    candidates = materialize(
-        _count(narrow(coarse, histogram, [group, "bucket"]), *place, "value"), "quantile_candidates"
-    )
-
-    fine = candidates.select("*", _bucket(_FINE))
+    place = [group, "offset", "total"]
+    candidates = _count(narrow(coarse, counted, [group, "bucket"]), *place, "value")
+
+    fine = materialize(candidates, "quantile_candidates").select("*", _bucket(_FINE))
     finalists = narrow(fine, _count(fine, *place, "bucket"), [group, "offset", "bucket"])
     found = wanted_buckets(finalists.withColumn("bucket", F.col("value")))
     return found.groupBy(group).agg(*(_neighbours(fraction).alias(name) for name, fraction in fractions.items()))

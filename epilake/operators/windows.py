@@ -23,13 +23,13 @@ def trailing_sums(rows: DataFrame, key: str, order: Sequence[str], sums: Mapping
     """
     lookback = span - 1
     columns = [key, *order]
+    # The task that a row comes from is the last sort key, so that a bound can fall between identical rows.
     ranges = (
         rows.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(*map(F.asc_nulls_last, columns), "_source")
         .sortWithinPartitions(*map(F.desc_nulls_first, columns))
-        .withColumns(
-            {"_home": F.spark_partition_id(), "_from_end": F.monotonically_increasing_id() % 2**_POSITION_BITS}
-        )
+        .withColumn("_home", F.spark_partition_id())
+        .withColumn("_from_end", F.monotonically_increasing_id() % 2**_POSITION_BITS)
     )
 
     # Range bounds are rows of the table, so no inner slice is empty and a row matters to `lookback` slices at most.

@@ -13,7 +13,7 @@ from epilake.functions.dates import FIRST_PLAUSIBLE_DAY, LAST_PLAUSIBLE_DAY, rep
 from epilake.functions.headers import bronze_names
 from epilake.functions.numbers import is_decimal_text, nan_to_null, number_from_text
 from epilake.operators.reshape import quoted
-from epilake.session import run_together
+from epilake.session import run_all, run_together
 from epilake.sources import xlsx
 from epilake.sources.feed import country_records, unusable_payloads
 from epilake.sources.landing import NothingToLoadError, accepted_files
@@ -170,8 +170,11 @@ def load_staged(staging: TableFolder, bronze: Layer, tables: Sequence[str] | Non
 
 def ingest_feed(payloads: DataFrame, staging: TableFolder, bronze: Layer) -> DataFrame:
     """Stage and load the flattened country records, and return them. Unusable responses get a table of their own."""
-    bronze.replace(FEED_REJECTS_TABLE, unusable_payloads(payloads))
-    staged = staging.overwrite(FEED_TABLE, country_records(payloads).drop("fetched_at", "record_no"))
+    staged, _ = run_all(
+        bronze.spark,
+        lambda: staging.overwrite(FEED_TABLE, country_records(payloads).drop("fetched_at", "record_no")),
+        lambda: bronze.replace(FEED_REJECTS_TABLE, unusable_payloads(payloads)),
+    )
     return bronze.replace(FEED_TABLE, staged)
 
 

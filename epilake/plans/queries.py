@@ -15,7 +15,7 @@ from epilake.plans.fact import FactInputs, dedupe_countries, fact_daily
 from epilake.plans.lenient import build_lenient
 from epilake.plans.refresh import refresh_from_bronze, refresh_from_landing
 from epilake.plans.reports import column_inventory
-from epilake.session import run_together
+from epilake.session import run_all, run_together
 from epilake.sources.feed import PAYLOAD_TABLE
 from epilake.sources.landing import open_landing
 from epilake.sources.tables import SOURCE_TABLES, TableFolder
@@ -202,11 +202,11 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str, warehouse: Ware
     """Store the cases and the fact, apply all revisions to both, and return the updated fact."""
     warehouse, source = warehouse or Warehouse.scratch(spark), TableFolder(spark, data_dir)
     inputs, fact = FactInputs.derived(source), revisions.fact_table(warehouse.gold)
-    first_loads = (
+    run_all(
+        spark,
         lambda: fact.replace(fact_daily(inputs)),
         lambda: revisions.cases_table(warehouse.silver).replace(revisions.unrevised(silver.stamp(inputs.cases))),
     )
-    run_together(spark, lambda load: load(), first_loads)
     revisions.apply_revisions(source.read(revisions.REVISION_TABLE), warehouse.silver, warehouse.gold, inputs)
     return fact.read().select(
         "iso_code",

@@ -11,45 +11,40 @@ from epilake.operators.reshape import aggregate_tables, literal_rows, quoted, st
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``n_rows`` of each table."""
-    return aggregate_tables(
-        {name: rows.select(F.lit(1).alias("one")) for name, rows in tables.items()}, n_rows=total("one")
-    )
+    ones = {name: rows.select(F.lit(1).alias("one")) for name, rows in tables.items()}
+    return aggregate_tables(ones, n_rows=total("one"))
 
 
 def table_extents(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, distinct codes, and first and last date of each table; the dates are null for a dimension."""
-    keys = {
-        name: rows.select(
-            "iso_code",
-            F.col("date") if "date" in rows.columns else F.lit(None).cast("date").alias("date"),
-            F.lit(1).alias("one"),
-        )
-        for name, rows in tables.items()
-    }
+
+    def keys(rows: DataFrame) -> DataFrame:
+        day = F.col("date") if "date" in rows.columns else F.lit(None).cast("date")
+        return rows.select("iso_code", day.alias("date"), F.lit(1).alias("one"))
+
     return aggregate_tables(
-        keys, n_rows=total("one"), n_codes=F.count_distinct("iso_code"), first_date=F.min("date"), last_date=F.max(
-            "date"
-        )
+        {name: keys(rows) for name, rows in tables.items()},
+        n_rows=total("one"),
+        n_codes=F.count_distinct("iso_code"),
+        first_date=F.min("date"),
+        last_date=F.max("date"),
     )
 
 
 def column_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Position, name, type and null count of each column of each bronze table, with the table's row count."""
-    columns = [
+
+    def counted(rows: DataFrame) -> DataFrame:
+        filled = ", ".join(f"count({quoted(column)})" for column in rows.columns)
+        return rows.selectExpr("count(*) AS n_rows", f"array({filled}) AS filled")
+
+    counts = stack({name: counted(rows) for name, rows in tables.items()})
+    described = [
         (name, number, column.name, column.dataType.typeName().removesuffix("_ntz"))
         for name, rows in tables.items()
         for number, column in enumerate(rows.schema, 1)
     ]
-    counts = stack(
-        {
-            name: rows.agg(
-                F.count("*").alias("n_rows"), F.array(*map(F.count, map(quoted, rows.columns))).alias("filled")
-            )
-            for name, rows in tables.items()
-        }
-    )
-    schema = literal_rows(
-        counts.sparkSession, columns, "table_name string, column_no int, column_name string, bronze_type string"
-    )
+    schema = "table_name string, column_no int, column_name string, bronze_type string"
+    columns = literal_rows(counts.sparkSession, described, schema)
     n_nulls = F.col("n_rows") - F.element_at("filled", F.col("column_no"))
-    return schema.join(counts, "table_name").select(*schema.columns, "n_rows", n_nulls.alias("n_nulls"))
+    return columns.join(counts, "table_name").select(*columns.columns, "n_rows", n_nulls.alias("n_nulls"))

@@ -1,5 +1,6 @@
 """Late and corrected data, applied to the stored layers instead of waiting for the next full refresh."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
@@ -25,6 +26,14 @@ REVISION_ORDER = ("received_at", "revision_id")
 FEED_ORDER = ("fetched_at", "payload_id", "record_no")
 CURRENT_META_TABLE = "silver_dim_country_meta_current"
 
+_VERSION_TYPES = {
+    "received_at": "timestamp_ntz",
+    "revision_id": "long",
+    "fetched_at": "timestamp_ntz",
+    "payload_id": "long",
+    "record_no": "int",
+}
+
 
 def clean_revisions(messages: DataFrame) -> DataFrame:
     """Filter and clean a batch or stream of revision messages like any case row."""
@@ -43,9 +52,7 @@ def fact_table(gold: Layer) -> PartitionedTable:
 
 def unrevised(cases: DataFrame) -> DataFrame:
     """Give case rows the empty version of rows that no revision has touched."""
-    return cases.withColumns(
-        {"received_at": F.lit(None).cast("timestamp_ntz"), "revision_id": F.lit(None).cast("long")}
-    )
+    return _unversioned(cases, REVISION_ORDER)
 
 
 def merge_revisions(messages: DataFrame, silver: Layer) -> DataFrame:
@@ -97,8 +104,7 @@ def current_meta_table(silver: Layer, buckets: int = 8) -> PartitionedTable:
 
 def store_current_meta(metadata: DataFrame, table: PartitionedTable) -> None:
     """Start the table from each code's most complete row of cleaned metadata."""
-    never_fetched = {name: F.lit(None).cast(kind) for name, kind in zip(FEED_ORDER, ("timestamp_ntz", "long", "int"))}
-    table.replace(dedupe_countries(metadata).withColumns(never_fetched))
+    table.replace(_unversioned(dedupe_countries(metadata), FEED_ORDER))
 
 
 def upsert_meta(payloads: DataFrame, table: PartitionedTable) -> DataFrame:
@@ -109,3 +115,7 @@ def upsert_meta(payloads: DataFrame, table: PartitionedTable) -> DataFrame:
     changes = fetched.join(known, "iso_code", "left").select("iso_code", kind)
     current = table.read().select(*COUNTRY_META.columns)
     return current.join(changes, "iso_code", "left").fillna({"change_kind": "kept"})
+
+
+def _unversioned(rows: DataFrame, version: Sequence[str]) -> DataFrame:
+    return rows.withColumns({name: F.lit(None).cast(_VERSION_TYPES[name]) for name in version})

@@ -77,9 +77,8 @@ class SilverTable:
         if self.checks:
             bronze = bronze.where(reduce(and_, (_apply(bronze, *ROW_CHECKS[check]) for check in self.checks)))
         cleaned = [
-            _apply(
-                bronze, self.read_from.get(name, name), cleaner
-            ).alias(name) for name, cleaner in self.columns.items()
+            _apply(bronze, self.read_from.get(name, name), cleaner).alias(name)
+            for name, cleaner in self.columns.items()
         ]
         return bronze.select(*carry, *cleaned)
 
@@ -102,6 +101,7 @@ class SilverTable:
 
 
 def _apply(bronze: DataFrame, column: str, cleaner: Cleaner) -> Column:
+    """Apply a cleaner to the bronze column of that name in any case, or to null if there is none."""
     for stored in bronze.schema:
         if stored.name.lower() == column:
             return cleaner(F.col(quoted(stored.name)), stored.dataType)

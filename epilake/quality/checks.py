@@ -55,11 +55,12 @@ def publish_for_session(
 
 
 def publish_quality_views(bronze: Layer, silver: Layer) -> None:
-    """Publish in silver the repeated keys of the silver panels and the null keys of the bronze ones."""
-    silver.publish(
-        DUPLICATE_KEYS_VIEW, duplicate_keys_query({panel.name: silver.registered(panel.name) for panel in PANELS})
-    )
-    silver.publish(NULL_KEYS_VIEW, null_keys_query({panel.source: bronze.registered(panel.source) for panel in PANELS}))
+    """Publish in silver the repeated keys of the silver panels, and the null keys of those that bronze holds."""
+    cleaned = {panel.name: silver.registered(panel.name) for panel in PANELS}
+    raw = {panel.source: bronze.registered(panel.source) for panel in PANELS if bronze.holds(panel.source)}
+    silver.publish(DUPLICATE_KEYS_VIEW, duplicate_keys_query(cleaned))
+    if raw:
+        silver.publish(NULL_KEYS_VIEW, null_keys_query(raw))
 
 
 def join_audit(cases: DataFrame, panels: Mapping[str, DataFrame]) -> DataFrame:
@@ -88,16 +89,14 @@ def join_audit(cases: DataFrame, panels: Mapping[str, DataFrame]) -> DataFrame:
 def running_total_breaks(cases: DataFrame) -> DataFrame:
     """The days on which a place's running total fell, or rose by something else than its new cases."""
     reported = cases.dropna(subset=["country", "total_cases"])
-    highest = reported.groupBy("iso_code", "country", "date").agg(
-        F.max(F.struct("total_cases", "new_cases")).alias("kept")
-    )
+    figures = F.struct("total_cases", "new_cases")
+    highest = reported.groupBy("iso_code", "country", "date").agg(F.max(figures).alias("kept"))
     by_date = Window.partitionBy("iso_code", "country").orderBy("date")
     previous = F.when(F.lag("date").over(by_date) == F.date_sub("date", 1), F.lag("kept.total_cases").over(by_date))
     return (
         highest.select("iso_code", "country", "date", previous.alias("previous_total"), "kept.*")
-        .selectExpr(
-            "*", "total_cases - previous_total - new_cases AS unexplained", "total_cases < previous_total AS total_fell"
-        )
+        .withColumn("unexplained", F.expr("total_cases - previous_total - new_cases"))
+        .withColumn("total_fell", F.expr("total_cases < previous_total"))
         .where("total_fell OR unexplained != 0")
     )
 

@@ -7,7 +7,7 @@ each task. Only frequencies and exact quartiles need the values melted into one
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 from epilake.functions.aggregates import total
 from epilake.functions.dates import instant_of_seconds, micros_since_1970
 from epilake.functions.numbers import WIDE_INTEGER, floor_quotient, nan_to_null, safe_double
-from epilake.operators.quantiles import quantile_neighbours
+from epilake.operators.quantiles import histogram, quantile_neighbours
 from epilake.operators.ranking import preview
 from epilake.operators.reshape import aggregate_tables, literal_rows, quoted, union_all
 from epilake.session import run_together
@@ -62,7 +62,8 @@ class _Columns:
                 if isinstance(field.dataType, types):
                     chosen.append(read(F.col(quoted(field.name)), field.dataType).alias(str(len(described))))
                     described.append((len(described), name, field.name, number, field.dataType.simpleString()))
-            parts += [rows.select(*chosen)] if chosen else []
+            if chosen:
+                parts.append(rows.select(*chosen))
         schema = "column_id int, table_name string, column_name string, column_no int, data_type string"
         placeholder = read(F.lit(None).cast(types[0]()), types[0]()).alias("0")
         return cls(literal_rows(spark, described, schema), parts or [spark.range(0).select(placeholder)])
@@ -92,13 +93,14 @@ class _Columns:
 
 
 def _array_of(template: str, part: DataFrame) -> Column:
+    """An SQL expression applied to each column of a part, gathered as ``items``."""
     return F.expr(f"array({', '.join(template.format(quoted(name)) for name in part.columns)}) AS items")
 
 
 def _by_column(arrays: DataFrame, part: DataFrame) -> DataFrame:
-    return arrays.select(F.posexplode_outer("items")).selectExpr(
-        f"pos + {part.columns[0]} AS column_id", "col AS value"
-    )
+    """One row per item. The ids of a part's columns are consecutive, so an item's place gives its ``column_id``."""
+    items = arrays.select(F.posexplode_outer("items").alias("place", "value"))
+    return items.select((F.col("place") + int(part.columns[0])).alias("column_id"), "value")
 
 
 def profile_shape(tables: Tables) -> DataFrame:
@@ -127,7 +129,18 @@ def profile_columns(tables: Tables) -> DataFrame:
 def describe_numeric(tables: Tables) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of each numeric column's finite values."""
     numbers = _Columns.of(tables, _NUMBERS, safe_double)
-    figures = _with_quartiles(numbers, F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"))
+    values = numbers.values()
+    buckets = _histogram(values, F.sum("value").alias("sum"), F.var_pop("value").alias("variance"))
+
+    # A column's squared deviations are those within its buckets, plus those of the buckets' means from its own.
+    n, column = F.col("n"), Window.partitionBy("column_id")
+    shift = F.col("sum") / n - F.sum("sum").over(column) / F.sum(n).over(column)
+    figures = _with_quartiles(
+        values,
+        buckets.withColumn("squares", n * (F.col("variance") + shift * shift)),
+        (F.sum("sum") / F.sum(n)).alias("mean"),
+        F.sqrt(F.try_divide(F.sum("squares"), F.sum(n) - 1)).alias("stddev"),
+    )
     quartiles = [F.expr(f"{q}.lower + ({q}.upper - {q}.lower) * {q}.weight AS {q}") for q in QUARTILES]
     return numbers.report(figures, "n_values", "mean", "stddev", "min_value", *quartiles, "max_value")
 
@@ -169,7 +182,9 @@ def approx_distinct_counts(tables: Tables, sketch_bits: int = 14) -> DataFrame:
 def describe_temporal(tables: Tables) -> DataFrame:
     """Count, mean, extremes and exact quartiles of each date or time column, floored to the second, in UTC."""
     micros = _Columns.of(tables, _TIMES, micros_since_1970)
-    figures = _with_quartiles(micros, F.sum(F.col("value").cast(WIDE_INTEGER)).alias("total"))
+    values = micros.values()
+    buckets = _histogram(values, F.sum(F.col("value").cast(WIDE_INTEGER)).alias("sum"))
+    figures = _with_quartiles(values, buckets, F.sum("sum").alias("total"))
     exact = {
         "mean": floor_quotient(F.col("total"), F.col("n_values")),
         "min_value": F.col("min_value"),
@@ -197,18 +212,25 @@ def store_profile(tables: Tables, layer: Layer) -> DataFrame:
     """Replace and return the stored profile, stamped ``generated_at``. Each table gets a ``<table>_preview``."""
     outputs = {PROFILE_TABLE: profile_tables(tables).withColumn("generated_at", F.current_timestamp())}
     for name, rows in tables.items():
-        outputs[f"{name}_preview"] = preview(
-            rows, [column for column in rows.columns if column.lower() in ("iso_code", "date")]
-        )
+        keys = [column for column in rows.columns if column.lower() in ("iso_code", "date")]
+        outputs[f"{name}_preview"] = preview(rows, keys)
     return run_together(layer.spark, lambda name: layer.replace(name, outputs[name]), outputs)[0]
 
 
-def _with_quartiles(columns: _Columns, *aggregates: Column) -> DataFrame:
-    """The aggregates of each column that has values, with its count, extremes and the neighbours of its quartiles."""
-    values = columns.values()
-    basics = [F.count("*").alias("n_values"), F.min("value").alias("min_value"), F.max("value").alias("max_value")]
-    figures = values.groupBy("column_id").agg(*basics, *aggregates)
-    return figures.join(quantile_neighbours(values, "column_id", QUARTILES), "column_id")
+def _histogram(values: DataFrame, *aggregates: Column) -> DataFrame:
+    extremes = [F.min("value").alias("min_value"), F.max("value").alias("max_value")]
+    return histogram(values, "column_id", *extremes, *aggregates)
+
+
+def _with_quartiles(values: DataFrame, buckets: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregates over the buckets of each column, with its count, its extremes and the neighbours of its quartiles."""
+    figures = buckets.groupBy("column_id").agg(
+        F.sum("n").alias("n_values"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        *aggregates,
+    )
+    return figures.join(quantile_neighbours(values, "column_id", QUARTILES, buckets), "column_id")
 
 
 def _present(value: Column, stored_as: DataType) -> Column:

@@ -97,10 +97,9 @@ def population_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vaccination_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the days on which a country's vaccination figures contradict each other or its population."""
-    vaccination, countries = silver.derive_all(
-        TableFolder(spark, data_dir), (silver.VACCINATION, silver.COUNTRY)
-    ).values()
-    return checks.vaccination_conflicts(vaccination, dedupe_countries(countries))
+    bronze = TableFolder(spark, data_dir)
+    countries = dedupe_countries(silver.COUNTRY.derive(bronze))
+    return checks.vaccination_conflicts(silver.VACCINATION.derive(bronze), countries)
 
 
 def country_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:

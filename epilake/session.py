@@ -59,6 +59,11 @@ def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iter
         return [future.result() for future in running]
 
 
+def run_all(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Call several different jobs concurrently, in the manner of ``run_together``."""
+    return run_together(spark, lambda job: job(), jobs)
+
+
 def send_with_tasks(*module_names: str) -> None:
     """Have functions of these modules travel inside their tasks, so executors need not have this package."""
     for name in module_names:

@@ -21,7 +21,8 @@ ZIP_SIGNATURE = b"PK\x03\x04"
 LARGE_TEXT_BYTES = 64 * 2**20
 
 # A stream of files would otherwise ignore one whose time is a week behind the newest, and take a backlog all at once.
-FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxFilesPerTrigger": "100000"}
+MAX_FILES_PER_BATCH = 100_000
+FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxFilesPerTrigger": MAX_FILES_PER_BATCH}
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _FILE_IN_DROP = r"^[^/]*/([^./][^/]*)\.([^./]+)\z"
@@ -55,11 +56,15 @@ def read_drops(
     )
 
 
+def has_archive(spark: SparkSession, location: str) -> bool:
+    """Whether a location keeps its landed files in an archive table, instead of in drop folders."""
+    return files.exists(spark, TableFolder(spark, location).path(ARCHIVE_TABLE))
+
+
 def open_landing(spark: SparkSession, location: str) -> DataFrame:
     """The landed files of a location: its archive table if it has one, else the drop folders inside it."""
-    folder = TableFolder(spark, location)
-    if files.exists(spark, folder.path(ARCHIVE_TABLE)):
-        return folder.read(ARCHIVE_TABLE)
+    if has_archive(spark, location):
+        return TableFolder(spark, location).read(ARCHIVE_TABLE)
     return read_drops(spark, f"{location}/*")
 
 

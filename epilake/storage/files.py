@@ -15,6 +15,15 @@ def _locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _make_folder(spark: SparkSession, location: str):
+    """Make a new folder. An existing one is refused, so whatever ends up in it is the caller's own."""
+    file_system, path = _locate(spark, location)
+    if file_system.exists(path):
+        raise FileExistsError(location)
+    file_system.mkdirs(path)
+    return file_system, path
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """The full address of a location. The catalog would resolve a relative one against its own folder."""
     file_system, path = _locate(spark, location)
@@ -40,14 +49,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file or folder to a free place on the same file system."""
-    file_system, destination = _locate(spark, target)
-    file_system.mkdirs(destination.getParent())
-    if file_system.exists(destination) or not file_system.rename(_locate(spark, source)[1], destination):
-        raise OSError(f"Cannot move {source} to {target}")
-
-
 def write_note(spark: SparkSession, location: str, content: Any) -> None:
     """Write a small JSON file."""
     file_system, path = _locate(spark, location)
@@ -72,26 +73,16 @@ def read_note(spark: SparkSession, location: str) -> Any:
         stream.close()
 
 
-def make_folder(spark: SparkSession, location: str) -> None:
-    """Make a new folder. An existing one is refused, so whatever ends up in it is the caller's own."""
-    file_system, path = _locate(spark, location)
-    if file_system.exists(path):
-        raise FileExistsError(location)
-    file_system.mkdirs(path)
-
-
 def make_application_folder(spark: SparkSession, location: str) -> None:
     """Make a new folder that goes when the application ends."""
-    make_folder(spark, location)
-    file_system, path = _locate(spark, location)
+    file_system, path = _make_folder(spark, location)
     file_system.deleteOnExit(path)
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, location: str) -> Iterator[str]:
     """Make a new folder that goes when the block ends."""
-    make_folder(spark, location)
-    file_system, path = _locate(spark, location)
+    file_system, path = _make_folder(spark, location)
     try:
         yield location
     finally:

@@ -1,5 +1,6 @@
 """Warehouse layers: catalog schemas of Parquet tables and the views over them."""
 
+import logging
 import re
 from dataclasses import asdict, dataclass
 
@@ -9,12 +10,14 @@ from epilake.sources.tables import TableFolder
 from epilake.storage import files
 from epilake.storage.scratch import scratch_path, unique_name
 
+logger = logging.getLogger(__name__)
+
 _IDENTIFIER = re.compile(r"[A-Za-z0-9][A-Za-z0-9_]*")
 
 # The two subfolders of a table, which are written in turn.
 _COPY_FOLDERS = ("blue", "green")
 
-# Notes beside the data: the layer's latest rebuild, each finished copy, and the partitions before a table's last update.
+# Notes beside the data: the layer's latest rebuild, each finished copy, and a table's partitions at its last update.
 _REBUILD_NOTE = "_rebuild.json"
 _FINISHED_NOTE = "_finished_{folder}.json"
 _UPDATE_NOTE = "_update.json"
@@ -90,6 +93,7 @@ class Layer:
         self._overwrite(table, copy, rows, "STATIC")
         files.write_note(self.spark, self._finished_note(table, copy.folder), asdict(copy))
         self._register(table, copy)
+        logger.info("Replaced %s.%s by its version %d", self.name, table, version)
         return self.spark.table(self.qualified(table))
 
     def replace_partitions(self, table: str, rows: DataFrame) -> None:
@@ -103,6 +107,7 @@ class Layer:
         files.write_note(self.spark, f"{self.path(table)}/{_UPDATE_NOTE}", before)
         self._overwrite(table, live, rows, "DYNAMIC")
         self.spark.catalog.recoverPartitions(name)
+        logger.info("Updated partitions of %s.%s", self.name, table)
 
     def publish(self, view: str, query: str) -> DataFrame:
         """Publish a query as a named view, evaluated whenever it is read, and return its rows."""

@@ -11,6 +11,7 @@ from epilake.sources.landing import classify_files
 from epilake.sources.records import read_records
 from epilake.sources.tables import TableFolder
 from epilake.storage import files
+from epilake.storage.layers import Layer
 from epilake.storage.scratch import materialize
 from epilake.streaming.runner import checkpointed, tidily
 
@@ -27,6 +28,11 @@ class StreamedBronze(TableFolder):
     A batch that is run again overwrites its own folders and so repeats nothing.
     """
 
+    @classmethod
+    def beside(cls, bronze: Layer) -> "StreamedBronze":
+        """The streamed tables of a warehouse. They lie next to its bronze layer, which a refresh replaces whole."""
+        return cls(bronze.spark, f"{bronze.location}_streamed")
+
     def read(self, table: str) -> DataFrame:
         """A table's records with their ``file_path``, and every column that any batch has brought."""
         return self.spark.read.option("mergeSchema", True).parquet(self.path(storage_name(table))).drop(BATCH_COLUMN)

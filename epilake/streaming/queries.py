@@ -1,55 +1,73 @@
-"""Each streaming job backfilled from a folder of source tables, in several deliveries with a restart between them.
+"""Each streaming job backfilled from a folder of source tables, in several batches with a restart after the first.
 
-Pass a new ``warehouse`` to keep the output; by default it goes to scratch space.
+Pass a ``warehouse`` to keep the output; by default it goes to scratch space. A backfill that was cut short is finished
+by running it again on the same warehouse.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from epilake.plans.gold import derive_enriched
 from epilake.plans.revisions import REVISION_TABLE
 from epilake.plans.silver import CASES
-from epilake.sources.landing import open_landing
+from epilake.sources.landing import ARCHIVE_TABLE, has_archive, read_drops
 from epilake.sources.tables import TableFolder
 from epilake.storage.layers import Warehouse
 from epilake.streaming import landing, revisions, totals
-from epilake.streaming.runner import replay
+from epilake.streaming.runner import backfill, catch_up
+
+# The declared schema with which each source table is streamed.
+_SCHEMAS = {
+    ARCHIVE_TABLE: landing.FILE_SCHEMA,
+    REVISION_TABLE: revisions.MESSAGE_SCHEMA,
+    CASES.source: totals.CASE_SCHEMA,
+}
 
 
 def stream_landed_files(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Ingest the landed files as a stream, and return the ledger of what was loaded."""
-    bronze = landing.StreamedBronze(spark, f"{(warehouse or Warehouse.scratch(spark)).bronze.location}_streamed")
-    replay(open_landing(spark, data_dir), landing.FILE_SCHEMA, lambda files: landing.ingest_as_landed(files, bronze))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    bronze = landing.StreamedBronze.beside(warehouse.bronze)
+    job = partial(landing.ingest_as_landed, bronze=bronze)
+    if has_archive(spark, data_dir):
+        _backfill(job, data_dir, ARCHIVE_TABLE, warehouse)
+    else:
+        catch_up(spark, job(read_drops(spark, f"{data_dir}/*", streaming=True)))
     return bronze.ledger()
 
 
 def stream_silver_cases(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Clean the revisions into an append-only silver log without redeliveries, and return the log."""
-    silver = (warehouse or Warehouse.scratch(spark)).silver
-    replay(_messages(spark, data_dir), revisions.MESSAGE_SCHEMA, lambda stream: revisions.log_revisions(stream, silver))
-    return revisions.read_log(silver)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    _backfill(partial(revisions.log_revisions, silver=warehouse.silver), data_dir, REVISION_TABLE, warehouse)
+    return revisions.read_log(warehouse.silver)
 
 
 def stream_latest_revisions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the current version of each revised country-day, and return those versions."""
-    silver = (warehouse or Warehouse.scratch(spark)).silver
-    replay(_messages(spark, data_dir), revisions.MESSAGE_SCHEMA, lambda stream: revisions.track_current(stream, silver))
-    return revisions.current_table(silver).read()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    _backfill(partial(revisions.track_current, layer=warehouse.silver), data_dir, REVISION_TABLE, warehouse)
+    return revisions.current_table(warehouse.silver).read()
 
 
 def stream_late_reports(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Monitor how late the revisions come, per week of arrival and country, and return the monitoring table."""
-    gold = (warehouse or Warehouse.scratch(spark)).gold
-    replay(_messages(spark, data_dir), revisions.MESSAGE_SCHEMA, lambda stream: revisions.monitor_delays(stream, gold))
-    return revisions.delay_table(gold).read()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    _backfill(partial(revisions.monitor_delays, layer=warehouse.gold), data_dir, REVISION_TABLE, warehouse)
+    return revisions.delay_table(warehouse.gold).read()
 
 
 def stream_region_totals(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Maintain daily totals per region while the case rows stream in, and return the totals."""
-    gold, bronze = (warehouse or Warehouse.scratch(spark)).gold, TableFolder(spark, data_dir)
-    enriched = derive_enriched(bronze)
-    replay(bronze.read(CASES.source), totals.CASE_SCHEMA, lambda stream: totals.maintain_totals(stream, enriched, gold))
-    return totals.totals_table(gold).read().drop(totals.BATCH_COLUMN)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    regions = totals.fix_regions(derive_enriched(TableFolder(spark, data_dir)))
+    _backfill(partial(totals.maintain_totals, regions=regions, layer=warehouse.gold), data_dir, CASES.source, warehouse)
+    return totals.read_totals(warehouse.gold)
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TableFolder(spark, data_dir).read(REVISION_TABLE)
+def _backfill(job: Callable[[DataFrame], DataStreamWriter], data_dir: str, table: str, warehouse: Warehouse) -> None:
+    spark, workspace = warehouse.staging.spark, f"{warehouse.staging.location}/backfill/{table}"
+    backfill(spark, TableFolder(spark, data_dir).path(table), _SCHEMAS[table], job, workspace)

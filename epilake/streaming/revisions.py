@@ -59,7 +59,9 @@ def track_current(messages: DataFrame, layer: Layer) -> DataStreamWriter:
     revision = F.struct(*REVISION_ORDER, "new_cases", "new_deaths")
     history = distinct_revisions(messages).groupBy("iso_code", "country", "date")
     current = history.agg(
-        F.min(revision).alias("first"), F.max(revision).alias("last"), F.count("*").alias("n_revisions")
+        F.min(revision).alias("first"),
+        F.max(revision).alias("last"),
+        F.count("*").alias("n_revisions"),
     )
     versions = current.selectExpr(
         "iso_code",

@@ -1,5 +1,6 @@
-"""Running the streaming jobs: on what has arrived so far, or on a stored table played back."""
+"""Running the streaming jobs: on what has arrived so far, or on a stored table."""
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
@@ -10,9 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from epilake.session import is_local
-from epilake.sources.landing import FILE_STREAM_OPTIONS
+from epilake.sources.landing import FILE_STREAM_OPTIONS, MAX_FILES_PER_BATCH
 from epilake.storage import files
-from epilake.storage.scratch import scratch_path, scratch_scope
+from epilake.storage.scratch import scratch_scope
 
 # State that never expires must not live on the heap. These apply unless the session sets its own.
 STATE_SETTINGS = {
@@ -22,6 +23,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_COPIED_NOTE = "_copied.json"
 _STARTING = Lock()
 
 
@@ -55,25 +57,42 @@ def catch_up(spark: SparkSession, job: DataStreamWriter) -> None:
         query.stop()
 
 
-def replay(
-    rows: DataFrame, schema: StructType | str, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = 3
+def backfill(
+    spark: SparkSession,
+    table_path: str,
+    schema: StructType | str,
+    job: Callable[[DataFrame], DataStreamWriter],
+    workspace: str,
+    n_batches: int = 3,
 ) -> None:
-    """Backfill a job from a stored table.
+    """Feed a stored Parquet table to a job in several batches. Called again, it carries on where it stopped.
 
-    The rows are dealt unchanged, and in no particular order, into several deliveries. After each has arrived, the
-    job starts from its checkpoint, catches up and stops, as it would on a schedule.
+    The table is streamed where it lies, unless it has fewer files than batches. Then its rows are first copied,
+    once, into smaller files in the folder ``workspace``.
+
+    The job first runs on a single file and stops, so that a wrong schema or setting shows early. It then resumes
+    from its checkpoint with the other files.
     """
-    spark = rows.sparkSession
-    outbox, inbox = scratch_path(spark, "outbox"), scratch_path(spark, "inbox")
-    rows.withColumn(
-        "delivery", F.monotonically_increasing_id() % deliveries
-    ).write.parquet(outbox, partitionBy="delivery")
-    files.make_folder(spark, inbox)
-    writer = job(read_inbox(spark, inbox, schema))
-    for name in files.list_names(spark, outbox):
-        if name.startswith("delivery="):
-            files.move(spark, f"{outbox}/{name}", f"{inbox}/{name.removeprefix('delivery=')}")
-            catch_up(spark, writer)
+    table = spark.read.schema(schema).parquet(table_path)
+    parts = table.inputFiles()
+    is_copied = files.read_note(spark, f"{workspace}/{_COPIED_NOTE}") is not None
+    if not is_copied and len(parts) < n_batches:
+        rows_per_file = math.ceil(table.count() / n_batches)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{workspace}/rows", mode="overwrite")
+        files.write_note(spark, f"{workspace}/{_COPIED_NOTE}", table_path)
+        is_copied = True
+    if is_copied:
+        table_path = f"{workspace}/rows"
+        parts = spark.read.schema(schema).parquet(table_path).inputFiles()
+
+    def run(**options: object) -> None:
+        reader = spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS | options)
+        catch_up(spark, job(reader.parquet(table_path)))
+
+    run(pathGlobFilter=files.literal_path(min(parts)).rpartition("/")[2])
+    files_per_batch = math.ceil((len(parts) - 1) / max(n_batches - 1, 1))
+    if files_per_batch:
+        run(maxFilesPerTrigger=min(files_per_batch, MAX_FILES_PER_BATCH))
 
 
 @contextmanager

@@ -1,11 +1,10 @@
 """Daily totals per region over a stream of raw case rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from epilake.functions.aggregates import total
-from epilake.plans.bronze import CASE_COLUMNS
 from epilake.plans.fact import DAY_KEY
 from epilake.plans.silver import CASES
 from epilake.storage.layers import Layer
@@ -13,51 +12,61 @@ from epilake.storage.partitioned import PartitionedTable, by_period
 from epilake.storage.scratch import materialize
 from epilake.streaming.runner import checkpointed, tidily
 
-CASE_SCHEMA = ", ".join(f"{name} {column_type}" for name, column_type in CASE_COLUMNS.items())
+# The columns of a raw case row that the totals need.
+CASE_SCHEMA = "iso_code string, date string, new_cases double, new_deaths double"
 
 TOTALS_TABLE = "region_daily_totals"
-BATCH_COLUMN = "_last_batch"
 
+_LAST_BATCH = "_last_batch"
 _FIGURES = ("n_rows", "daily_cases", "daily_deaths")
+_TOTALS_SCHEMA = f"region string, date date, n_rows long, daily_cases long, daily_deaths long, {_LAST_BATCH} long"
 
 
-def totals_table(layer: Layer) -> PartitionedTable:
+def fix_regions(enriched: DataFrame) -> DataFrame:
+    """Each code's region as it is now, stored so that it neither changes nor is worked out again for every batch."""
+    return materialize(enriched.select("iso_code", "region"), "regions")
+
+
+def maintain_totals(raw_cases: DataFrame, regions: DataFrame, layer: Layer) -> DataStreamWriter:
+    """Keep the totals current. Codes to which ``regions`` gives no region form the null region."""
+    table = _totals_table(layer)
+    table.create(_TOTALS_SCHEMA)
+    cases = CASES.clean(raw_cases).select(*DAY_KEY, "new_cases", "new_deaths")
+    store = tidily(layer.spark, lambda rows, batch_id: _add_batch(rows, batch_id, regions, table))
+    return checkpointed(cases, layer.location, TOTALS_TABLE).foreachBatch(store)
+
+
+def read_totals(layer: Layer) -> DataFrame:
     """Rows, cases and deaths per region and date."""
+    return _totals_table(layer).read().drop(_LAST_BATCH)
+
+
+def _totals_table(layer: Layer) -> PartitionedTable:
     return PartitionedTable(layer, TOTALS_TABLE, ("region", "date"), by_period("date", "year"))
 
 
-def add_batch(case_rows: DataFrame, batch_id: int, regions: DataFrame, table: PartitionedTable) -> None:
+def _add_batch(cases: DataFrame, batch_id: int, regions: DataFrame, table: PartitionedTable) -> None:
     """Add a batch of silver case rows to the totals, unless it is already in them.
 
     The batch is reduced to country-days before it meets the regions, so a large country is no hot key in that join.
     Each total remembers the last batch that it includes, which makes a batch that is run again harmless.
     """
-    days = case_rows.groupBy(*DAY_KEY).agg(
-        F.count("*"), total("new_cases"), total("new_deaths")
-    ).toDF(*DAY_KEY, *_FIGURES)
-    sums = days.join(regions, "iso_code", "left").groupBy(*table.keys).agg(
-        *(F.sum(name).alias(name) for name in _FIGURES)
+    days = cases.groupBy(*DAY_KEY).agg(
+        F.count("*").alias("n_rows"),
+        total("new_cases").alias("daily_cases"),
+        total("new_deaths").alias("daily_deaths"),
     )
+    by_region = days.join(regions, "iso_code", "left").groupBy(*table.keys)
+    sums = by_region.agg(*(F.sum(figure).alias(figure) for figure in _FIGURES))
     increments = materialize(sums, "increments", table.layer.spark)
 
+    def updated(figure: str) -> Column:
+        as_stored = F.sum(F.when(F.col(_LAST_BATCH).isNotNull(), F.col(figure)))
+        return F.when(F.max(_LAST_BATCH) >= batch_id, as_stored).otherwise(F.sum(figure)).alias(figure)
+
     def added(stored: DataFrame) -> DataFrame:
-        is_stored, is_included = F.col(BATCH_COLUMN).isNotNull(), F.max(BATCH_COLUMN) >= batch_id
-        figures = [
-            F.when(
-                is_included, F.sum(F.when(is_stored, F.col(name)))
-            ).otherwise(F.sum(name)).alias(name) for name in _FIGURES
-        ]
-        both = stored.unionByName(increments, allowMissingColumns=True).groupBy(*table.keys)
-        return both.agg(*figures, F.greatest(F.max(BATCH_COLUMN), F.lit(batch_id)).alias(BATCH_COLUMN))
+        both = stored.unionByName(increments, allowMissingColumns=True)
+        last_batch = F.greatest(F.max(_LAST_BATCH), F.lit(batch_id)).alias(_LAST_BATCH)
+        return both.groupBy(*table.keys).agg(*map(updated, _FIGURES), last_batch)
 
     table.rewrite(increments, added)
-
-
-def maintain_totals(raw_cases: DataFrame, enriched: DataFrame, layer: Layer) -> DataStreamWriter:
-    """Keep the totals current. Regions are fixed when this is called; codes without one form the null region."""
-    regions, table = materialize(enriched.select("iso_code", "region"), "regions"), totals_table(layer)
-    table.create(", ".join(["region string", "date date", *(f"{name} long" for name in (*_FIGURES, BATCH_COLUMN))]))
-    writer = checkpointed(
-        CASES.clean(raw_cases).select(*DAY_KEY, "new_cases", "new_deaths"), layer.location, TOTALS_TABLE
-    )
-    return writer.foreachBatch(tidily(layer.spark, lambda rows, batch_id: add_batch(rows, batch_id, regions, table)))

@@ -39,9 +39,9 @@ def test_the_ingestion_report_matches_a_plain_reading(spark, either_dir):
 
 def test_case_files_of_all_formats_are_staged_under_the_declared_schema(spark, either_dir, warehouse):
     def declared(name: str, value: object) -> object:
-        return plain_date(value) if name == "date" else plain_number(value) if bronze.CASE_COLUMNS[
-            name
-        ] == "double" else value
+        if name == "date":
+            return plain_date(value)
+        return plain_number(value) if bronze.CASE_COLUMNS[name] == "double" else value
 
     files = [file for file in read_landed(either_dir) if file.table == "CASES_DATASET"]
     rows = [(file.path, dict(zip(file.names, record))) for file in files for record in file.records]

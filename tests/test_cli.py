@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from epilake import cli
+from epilake.storage.scratch import unique_name
 from tests.files import workbook
 
 
@@ -16,8 +17,10 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
 
-def test_refresh_revise_and_report(tmp_path, capsys):
-    for folder in ("landing/drop", "feed"):
+@pytest.fixture
+def place(tmp_path) -> list[str]:
+    """The options that name a warehouse, refreshed from one drop. A revision of its only day waits in an inbox."""
+    for folder in ("landing/drop", "feed", "inbox"):
         (tmp_path / folder).mkdir(parents=True)
     cases = [["ISO Code", "Location", "Date", "New Cases"], ["cub", "Cuba", datetime(2021, 7, 1), 30]]
     (tmp_path / "landing/drop/cases_dataset.xlsx").write_bytes(workbook(cases))
@@ -31,18 +34,23 @@ def test_refresh_revise_and_report(tmp_path, capsys):
         "iso_code": "CUB",
         "location": "Cuba",
         "date": "2021-07-01",
+        "new_cases": 1234.0,
     }
-    pq.write_table(pa.Table.from_pylist([message | {"new_cases": 1234.0}]), tmp_path / "revisions.parquet")
-    place = ["--warehouse", str(tmp_path / "my lake"), "--layers", "cli_bronze", "cli_silver", "cli_gold"]
+    pq.write_table(pa.Table.from_pylist([message]), tmp_path / "inbox/revisions.parquet")
 
-    cli.main(["refresh", "--landing", f"{tmp_path}/landing/*", "--feed", f"{tmp_path}/feed", *place])
+    options = ["--warehouse", str(tmp_path / "my lake"), "--layers", *map(unique_name, ("bronze", "silver", "gold"))]
+    cli.main(["refresh", "--landing", f"{tmp_path}/landing/*", "--feed", f"{tmp_path}/feed", *options])
+    return options
+
+
+def test_refresh_revise_and_report(tmp_path, place, capsys):
     cli.main(["report", "top-incidence", "--region", "Americas", "--output", f"{tmp_path}/top", *place])
     assert pq.read_table(tmp_path / "top")["cases_per_100k_total"].to_pylist() == [3000.0]
 
     cli.main(["check", "null-keys", "--output", f"{tmp_path}/nulls", *place])
     assert sorted(pq.read_table(tmp_path / "nulls")["null_keys"].to_pylist()) == [0, 1, 1, 1]
 
-    cli.main(["revise", f"{tmp_path}/revisions.parquet", *place])
+    cli.main(["revise", f"{tmp_path}/inbox/revisions.parquet", *place])
     for report in cli.REPORTS:
         cli.main(["report", report, "--country", "Cuba", *place])
     assert "1.234" in capsys.readouterr().out
@@ -52,6 +60,21 @@ def test_refresh_revise_and_report(tmp_path, capsys):
     assert "1.234" not in capsys.readouterr().out
 
 
+def test_every_stream_takes_in_what_has_arrived(tmp_path, place, capsys):
+    def stream(name: str, source: str, column: str) -> list:
+        cli.main(["stream", name, f"{tmp_path}/{source}", "--output", f"{tmp_path}/{name}", *place])
+        return pq.read_table(tmp_path / name)[column].to_pylist()
+
+    assert stream("files", "landing/*", "n_rows") == [1] * 5
+    assert stream("revision-log", "inbox", "revision_id") == [1]
+    assert stream("current-revisions", "inbox", "new_cases") == [1234]
+    assert stream("late-reports", "inbox", "max_delay_days") == [8]
+    assert stream("region-totals", "inbox", "region") == ["AMERICAS"]
+    assert "gold_fact_daily" in stream("revise", "inbox", "object_name")
+    cli.main(["report", "kpis", *place])
+    assert "1.234" in capsys.readouterr().out
+
+
 def test_landed_files_are_profiled(tmp_path, capsys):
     (tmp_path / "Sites 1.csv").write_text("Beds Free\n1\n4\n")
     cli.main(["profile", str(tmp_path), "--warehouse", f"{tmp_path}_lake", "--layers", "profiled", "unused", "unused"])

@@ -55,9 +55,8 @@ def test_rankings_put_unknown_rates_last_unless_asked(gold):
         (1, "ALFA", "AAA", 3600.0),
         (2, "BRAVO", "BBB", None),
     ]
-    assert [
-        row.iso_code for row in overview.top_mortality(gold, ALL_REGIONS, nulls_first=True).collect()
-    ] == ["BBB", "CCC", "AAA"]
+    unknown_first = overview.top_mortality(gold, ALL_REGIONS, nulls_first=True)
+    assert [row.iso_code for row in unknown_first.collect()] == ["BBB", "CCC", "AAA"]
     assert tuples(overview.top_cases(gold, "EUROPE")) == [("EUROPE", 1, "BRAVO", "BBB", 4)]
 
 

@@ -74,9 +74,8 @@ def test_few_distinct_countries_each_get_a_group_of_their_own(spark, ages, n_gro
 
 
 def test_coverage_curves_fit_at_least_as_well_as_a_fine_grid(spark, either_dir):
-    points = frame(either_dir, "full_vaccination_reports").merge(
-        frame(either_dir, "dedupe_country_dim").query("population > 0")
-    )
+    populated = frame(either_dir, "dedupe_country_dim").query("population > 0")
+    points = frame(either_dir, "full_vaccination_reports").merge(populated)
     series = {code: rows for code, rows in points.groupby("iso_code") if len(rows) >= 10}
     found = queries.fit_coverage_curves(spark, either_dir).collect()
     assert {row.iso_code: row.n_points for row in found} == {code: len(rows) for code, rows in series.items()}
@@ -117,9 +116,8 @@ def test_a_known_coverage_curve_is_recovered_beside_flat_and_falling_ones(spark)
 
 def test_expected_mortality_is_the_least_squares_fit_with_the_stored_coefficients(spark, either_dir, warehouse):
     deaths = frame(either_dir, "silver_cases").dropna(subset="new_deaths").groupby("iso_code").new_deaths.sum()
-    countries = frame(either_dir, "dedupe_country_dim").query("population > 0").dropna(
-        subset=list(mortality.RISK_FACTORS)
-    )
+    populated = frame(either_dir, "dedupe_country_dim").query("population > 0")
+    countries = populated.dropna(subset=list(mortality.RISK_FACTORS))
     rows = countries.join(deaths, on="iso_code", how="inner").assign(intercept=1.0)
     design, rates = rows[["intercept", *mortality.RISK_FACTORS]], rows.new_deaths * 100_000 / rows.population
     expected = design @ np.linalg.lstsq(design, rates)[0]
@@ -138,19 +136,16 @@ def test_forecasts_cover_the_right_weeks_and_beat_repeating_the_last_week(spark,
     expected = [
         (code, monday.date(), complete[code, monday - week], cases)
         for (code, monday), cases in complete.items()
-        if monday.date() >= forecast.FIRST_TEST_WEEK and {
-            (code, monday - week),
-            (code, monday - 2 * week),
-        } <= complete.keys()
+        if monday.date() >= forecast.FIRST_TEST_WEEK
+        if (code, monday - week) in complete and (code, monday - 2 * week) in complete
     ]
     forecasts = queries.forecast_weekly_cases(spark, data_dir)
     assert_same_rows(forecasts.drop("forecast_cases"), expected)
 
     logs = np.log1p(forecasts.select("previous_cases", "actual_cases", "forecast_cases").toPandas())
     assert logs.forecast_cases.min() >= 0
-    assert (logs.forecast_cases - logs.actual_cases).abs().mean() < 0.85 * (
-        logs.previous_cases - logs.actual_cases
-    ).abs().mean()
+    errors = logs.sub(logs.actual_cases, axis=0).abs().mean()
+    assert errors.forecast_cases < 0.85 * errors.previous_cases
 
 
 def test_a_forecast_does_not_see_its_own_week_or_later_ones(spark, small_dir):
@@ -168,9 +163,8 @@ def test_nowcast_intervals_hold_the_counts_that_came_later(spark, data_dir):
     cases, revisions = CASES.derive(source), clean_revisions(source.read("case_revisions"))
     backtests = [nowcast.nowcast(cases, revisions, date(2021, month, 1)).toArrow() for month in (3, 4, 5)]
     settled = frame(data_dir, "merged_cases").groupby(["iso_code", "date"]).new_cases.sum()
-    rows = pd.concat(
-        table.to_pandas(date_as_object=False) for table in backtests
-    ).join(settled, on=["iso_code", "date"])
+    estimates = pd.concat(table.to_pandas(date_as_object=False) for table in backtests)
+    rows = estimates.join(settled, on=["iso_code", "date"])
 
     uncertain, changed = rows[rows.upper_cases > rows.lower_cases + 1], rows.new_cases != rows.reported_cases
     assert len(uncertain) > 100
@@ -179,20 +173,32 @@ def test_nowcast_intervals_hold_the_counts_that_came_later(spark, data_dir):
     assert rows.change_probability[changed].mean() > 3 * rows.change_probability[~changed].mean()
 
 
-def test_the_nowcast_learns_that_first_reports_get_doubled(spark):
+@pytest.fixture
+def doubled_reports(spark):
+    """Thirty days of 99 cases for two codes. One of them raises each day to 199 three days later."""
     days = [date(2021, 1, 1) + timedelta(n) for n in range(30)]
     key = "iso_code string, country string, date date, new_cases long"
     cases = literal_rows(spark, [(code, None, day, 99) for code in ("LATE", "FINAL") for day in days], key)
     messages = [("LATE", None, day, 199, n, datetime(2021, 1, 4) + timedelta(n)) for n, day in enumerate(days)]
-    revisions = literal_rows(spark, messages * 2, f"{key}, revision_id long, received_at timestamp_ntz")
+    return cases, literal_rows(spark, messages * 2, f"{key}, revision_id long, received_at timestamp_ntz")
+
 
-    found = nowcast.nowcast(cases, revisions, as_of=days[-1], settle_days=5).where("iso_code = 'LATE'")
+def test_the_nowcast_learns_that_first_reports_get_doubled(doubled_reports):
+    found = nowcast.nowcast(*doubled_reports, as_of=date(2021, 1, 30), settle_days=5).where("iso_code = 'LATE'")
     assert_same_rows(
         found.select("age_days", "reported_cases", "nowcast_cases", "upper_cases", "change_probability"),
         [(age, 99 if age < 3 else 199, 199.0, 199.0, float(age < 3)) for age in range(5)],
     )
 
 
+def test_the_backtest_sets_a_past_nowcast_against_the_settled_counts(doubled_reports):
+    # The silent code's precedents are its own 23 settled days, and those of the other before its first message.
+    risks = {age: (3 - age) / (23 + 3 - age) for age in range(3)}
+    unsettled = [(age, 2, 1, 1 + risk, 1.0, 99 + 99, 199 + 100 * 2**risk - 1, 298) for age, risk in risks.items()]
+    settled = [(age, 2, 0, 0.0, 1.0, 99 + 199, 298.0, 298) for age in (3, 4)]
+    assert_same_rows(nowcast.backtest(*doubled_reports, settle_days=5), unsettled + settled)
+
+
 def test_nowcasts_of_messy_tables_lie_within_their_intervals(spark, messy_dir):
     source = TableFolder(spark, messy_dir)
     found = nowcast.nowcast(CASES.derive(source), clean_revisions(source.read("case_revisions")), settle_days=10)
@@ -209,6 +215,7 @@ def test_nowcasts_of_messy_tables_lie_within_their_intervals(spark, messy_dir):
         queries.mortality_regression,
         queries.forecast_weekly_cases,
         queries.nowcast_revised_cases,
+        queries.nowcast_backtest,
     ],
 )
 def test_models_of_empty_tables_have_no_rows(spark, empty_dir, query):

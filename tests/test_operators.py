@@ -188,17 +188,15 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
 
 def search(spark, vectors: np.ndarray, **options) -> list:
     rows = [(n, np.flatnonzero(vector).tolist(), vector[vector != 0].tolist()) for n, vector in enumerate(vectors)]
-    return nearest_neighbours(
-        literal_rows(spark, rows, "id int, axes array<int>, weights array<double>"), 5, **options
-    ).collect()
+    table = literal_rows(spark, rows, "id int, axes array<int>, weights array<double>")
+    return nearest_neighbours(table, 5, **options).collect()
 
 
 def test_neighbours_are_found_through_several_depths_of_cells_despite_identical_vectors(spark):
     chance, weeks = np.random.default_rng(4), np.arange(30)
     peaks, widths = chance.uniform(0, 30, (2, 1_500, 1)), chance.uniform(1, 5, (2, 1_500, 1))
-    vectors = (
-        chance.uniform(20, 100, (2, 1_500, 1)) * np.exp(-np.square((weeks - peaks) / widths))
-    ).sum(axis=0).round()
+    waves = chance.uniform(20, 100, (2, 1_500, 1)) * np.exp(-np.square((weeks - peaks) / widths))
+    vectors = waves.sum(axis=0).round()
     vectors[:500] = vectors[0]
     vectors[-1] = -np.ones(30)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -227,6 +225,5 @@ def test_least_squares_fits_collinear_and_constant_features_exactly(spark):
 
     model = least_squares(rows, list("abcd"), "y")
     assert [value for (value,) in tuples(rows.select(model.predict()))] == pytest.approx(expected, abs=1e-9)
-    assert least_squares(rows.limit(1), ["a"], "y").coefficients == least_squares(
-        rows.limit(0), ["a"], "y"
-    ).coefficients == {"a": 0}
+    for too_few in (0, 1):
+        assert least_squares(rows.limit(too_few), ["a"], "y").coefficients == {"a": 0}

@@ -58,8 +58,7 @@ def test_a_revision_reaches_six_listed_dates_each_way_however_far_apart(spark):
 def test_older_or_repeated_feed_responses_change_nothing(spark, messy_dir, warehouse):
     source, table = TableFolder(spark, messy_dir), revisions.current_meta_table(warehouse.silver)
     revisions.store_current_meta(silver.COUNTRY_META.derive(source), table)
-    payloads, expected = source.read("country_payloads"), defined(
-        messy_dir, "upserted_country_meta"
-    ).drop_columns("change_kind")
+    payloads = source.read("country_payloads")
+    expected = defined(messy_dir, "upserted_country_meta").drop_columns("change_kind")
     for batch in (payloads, payloads.where("day(fetched_at) = 1"), payloads):
         assert_same_rows(revisions.upsert_meta(batch, table).drop("change_kind"), expected)

@@ -13,6 +13,7 @@ from epilake.plans.refresh import refresh_from_bronze
 from epilake.plans.silver import CASES
 from epilake.sources.landing import read_drops
 from epilake.sources.tables import TableFolder
+from epilake.storage import files
 from epilake.storage.partitioned import PartitionedTable
 from epilake.streaming import landing, queries, revisions, totals
 from epilake.streaming.runner import STATE_SETTINGS, catch_up, read_inbox
@@ -46,11 +47,24 @@ def deliver_with_a_crash(spark, rows, inbox: Path, job) -> None:
 
 def test_region_totals_count_a_repeated_batch_once(spark, messy_dir, warehouse, tmp_path):
     source, layer = TableFolder(spark, messy_dir), warehouse.gold
-    enriched = derive_enriched(source)
-    deliver_with_a_crash(
-        spark, source.read("cases_dataset"), tmp_path, lambda rows: totals.maintain_totals(rows, enriched, layer)
-    )
-    assert_same_rows(totals.totals_table(layer).read().drop(totals.BATCH_COLUMN), defined(messy_dir, "region_totals"))
+    cases, regions = source.read("cases_dataset"), totals.fix_regions(derive_enriched(source))
+    deliver_with_a_crash(spark, cases, tmp_path, lambda rows: totals.maintain_totals(rows, regions, layer))
+    assert_same_rows(totals.read_totals(layer), defined(messy_dir, "region_totals"))
+
+
+def test_a_backfill_that_crashed_or_finished_can_be_run_again(spark, messy_dir, warehouse):
+    with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        crash_after(monkeypatch, PartitionedTable, "rewrite")
+        queries.stream_region_totals(spark, messy_dir, warehouse)
+    for _ in range(2):
+        assert_same_rows(queries.stream_region_totals(spark, messy_dir, warehouse), defined(messy_dir, "region_totals"))
+
+
+def test_a_partitioned_table_of_many_files_is_backfilled_without_a_copy(spark, messy_dir, warehouse, tmp_path):
+    messages = TableFolder(spark, messy_dir).read("case_revisions").repartition(4)
+    messages.write.parquet(str(tmp_path / "case_revisions.parquet"), partitionBy="continent")
+    assert_same_rows(queries.stream_late_reports(spark, str(tmp_path), warehouse), defined(messy_dir, "late_reports"))
+    assert not files.exists(spark, warehouse.staging.location)
 
 
 def test_current_versions_survive_a_repeated_batch(spark, messy_dir, warehouse, tmp_path):
@@ -62,9 +76,8 @@ def test_current_versions_survive_a_repeated_batch(spark, messy_dir, warehouse,
 def test_a_crash_between_silver_and_gold_is_made_good_when_the_stream_resumes(spark, messy_dir, warehouse, tmp_path):
     source, layers = TableFolder(spark, messy_dir), (warehouse.silver, warehouse.gold)
     refresh_from_bronze(source, *layers)
-    deliver_with_a_crash(
-        spark, source.read("case_revisions"), tmp_path, lambda rows: revisions.revise_warehouse(rows, *layers)
-    )
+    messages = source.read("case_revisions")
+    deliver_with_a_crash(spark, messages, tmp_path, lambda rows: revisions.revise_warehouse(rows, *layers))
     expected = defined(messy_dir, "revised_fact")
     assert_same_rows(warehouse.gold.read("gold_fact_daily").select(*expected.column_names), expected)
 
@@ -96,14 +109,8 @@ def test_real_files_are_ingested_once_despite_old_times_new_columns_and_a_crash(
     land("a", {"cases_dataset.csv": b"iso_code,date,new_cases\nx,44197,1\n,,\n", "header.csv": b"a;b"})
     with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(StreamingQueryException, match="made-up crash"):
         crash_after(monkeypatch, landing.StreamedBronze, "load_batch")
-        land(
-            "b",
-            {
-                "Cases_Dataset.xlsx": workbook(
-                    [["New Cases", "File Path", "Date", "ISO code"], ["many", "own", 44198, "y"]]
-                )
-            },
-        )
+        rows = [["New Cases", "File Path", "Date", "ISO code"], ["many", "own", 44198, "y"]]
+        land("b", {"Cases_Dataset.xlsx": workbook(rows)})
     land("c", {"notes.txt": b"no table"})
 
     assert_same_rows(
@@ -116,6 +123,5 @@ def test_real_files_are_ingested_once_despite_old_times_new_columns_and_a_crash(
     )
     tags = [("a/cases_dataset.csv", None)] * 2 + [("b/Cases_Dataset.xlsx", "own")]
     assert_same_rows(bronze.read("CASES_DATASET").select("file_path", "_FILE_PATH"), tags)
-    assert_same_rows(
-        CASES.derive(bronze).selectExpr("iso_code", "day(date)", "new_cases"), [("X", 1, 1), ("Y", 2, None)]
-    )
+    cleaned = CASES.derive(bronze).selectExpr("iso_code", "day(date)", "new_cases")
+    assert_same_rows(cleaned, [("X", 1, 1), ("Y", 2, None)])
