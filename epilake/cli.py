@@ -12,7 +12,7 @@ from epilake.dashboard import insights, overview, selectors, trends
 from epilake.dashboard.model import GoldModel, StoredGold
 from epilake.plans.bronze import read_tables, storage_name
 from epilake.plans.gold import gold_report, publish_views
-from epilake.plans.refresh import LandedSoFar, refresh_from_bronze, refresh_from_landing
+from epilake.plans.refresh import refresh_from_bronze, refresh_from_landing, refresh_from_loaded
 from epilake.plans.revisions import apply_revisions
 from epilake.quality import checks
 from epilake.quality.profile import store_profile
@@ -119,9 +119,10 @@ def refresh(spark: SparkSession, chosen: argparse.Namespace) -> DataFrame:
     warehouse = _warehouse(spark, chosen)
     if chosen.landing:
         refresh_from_landing(read_drops(spark, chosen.landing), read_feed_files(spark, chosen.feed), warehouse)
+    elif chosen.bronze_dir:
+        refresh_from_bronze(TableFolder(spark, chosen.bronze_dir), warehouse.silver, warehouse.gold, chosen.resume)
     else:
-        bronze = TableFolder(spark, chosen.bronze_dir) if chosen.bronze_dir else LandedSoFar(warehouse.bronze)
-        refresh_from_bronze(bronze, warehouse.silver, warehouse.gold, chosen.resume)
+        refresh_from_loaded(warehouse, chosen.resume)
     return gold_report(warehouse.gold)
 
 

@@ -43,9 +43,13 @@ class GoldModel(Protocol):
     def country_totals(self) -> DataFrame:
         """The fact's total cases and deaths, per country name and code."""
 
+    @property
+    def snapshot_days(self) -> DataFrame:
+        """Each code's last date in the fact with vaccination data."""
+
     @property
     def snapshot(self) -> DataFrame:
-        """Each country's fact rows on its last date with vaccination data, with at least the rates added."""
+        """The fact rows of those days, with at least the rates added."""
 
     @property
     def enriched(self) -> DataFrame:
@@ -73,6 +77,10 @@ class StoredGold:
     def country_totals(self) -> DataFrame:
         return self._totals("country", "iso_code")
 
+    @property
+    def snapshot_days(self) -> DataFrame:
+        return _last_days(_vaccinated(self.gold.read(FACT_TABLE)))
+
     @property
     def snapshot(self) -> DataFrame:
         return self.gold.read(LATEST_VACCINATED.name)
@@ -107,12 +115,15 @@ class DerivedGold:
     def country_totals(self) -> DataFrame:
         return totals_by_country(self._inputs)
 
+    @cached_property
+    def snapshot_days(self) -> DataFrame:
+        listed = self._inputs.cases.select(*DAY_KEY).distinct()
+        reported = listed.join(_vaccinated(self._inputs.vaccination), list(DAY_KEY), "left_semi")
+        return materialize(_last_days(reported), "snapshot_days")
+
     @cached_property
     def snapshot(self) -> DataFrame:
-        vaccinated = self._inputs.vaccination.where(F.col("people_vaccinated").isNotNull())
-        reported = self._inputs.cases.select(*DAY_KEY).distinct().join(vaccinated, list(DAY_KEY), "left_semi")
-        last_days = materialize(reported.groupBy("iso_code").agg(F.max("date").alias("date")), "snapshot_days")
-        return with_rates(join_panels(self._inputs, last_days))
+        return with_rates(join_panels(self._inputs, self.snapshot_days))
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -124,3 +135,11 @@ class DerivedGold:
     @cached_property
     def _inputs(self) -> FactInputs:
         return FactInputs.derived(self.bronze)
+
+
+def _vaccinated(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("people_vaccinated").isNotNull())
+
+
+def _last_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("iso_code").agg(F.max("date").alias("date"))

@@ -20,6 +20,8 @@ _FIELD = rf"(?:{_QUOTED})?+(?:[^%1$s\r\n]++|\r(?!\n))*+"
 _RECORD = rf"{_FIELD}(?:[%1$s]{_FIELD})*+"
 _ENDED_RECORD = rf"({_RECORD})(?:\r?\n|\z)"
 _FITTING_RECORD = rf"(?:({_FIELD}(?:[%1$s]{_FIELD}){{0,%2$d}}+)|{_RECORD})(?:\r?\n|\z)"
+_PLAIN_FIELD = '(?:"[^"%1$s]*+")?+[^"%1$s]*+'
+_PLAIN_RECORD = rf"^{_PLAIN_FIELD}(?:[%1$s]{_PLAIN_FIELD})*+\z"
 _DELIMITED_FIELD = rf"[%1$s]((?:{_QUOTED})?+[^%1$s]*+)"
 _QUOTED_FIELD = rf'(?s)^"({_INSIDE_QUOTES})"(.*)'
 _ANY_DELIMITER = "".join(DELIMITERS)
@@ -81,10 +83,11 @@ def fitting_records(text: Column, delimiter: Column, width: Column) -> Column:
 
 
 def split_fields(record: Column, delimiter: Column) -> Column:
-    """The unquoted, untrimmed fields of one record."""
+    """The unquoted, untrimmed fields of one record. Unless its quotes protect something, a plain split will do."""
+    is_plain = ~record.contains('"') | (F.regexp_instr(record, F.format_string(_PLAIN_RECORD, delimiter)) > 0)
+    plain = F.split(F.replace(record, F.lit('"')), F.concat(F.lit("\\"), delimiter))
     written = F.regexp_extract_all(F.concat(delimiter, record), F.format_string(_DELIMITED_FIELD, delimiter), 1)
-    plain = F.split(record, F.concat(F.lit("\\"), delimiter))
-    return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(plain)
+    return F.when(is_plain, plain).otherwise(F.transform(written, _unquote))
 
 
 def missing_to_null(value: Column) -> Column:

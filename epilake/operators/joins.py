@@ -30,14 +30,16 @@ def join_skewed(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def prefilter(tables: Sequence[DataFrame], wanted: DataFrame) -> list[DataFrame]:
+def prefilter(tables: Sequence[DataFrame], wanted: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> list[DataFrame]:
     """Spare a later join with the stored keys ``wanted`` from shuffling rows that it would drop.
 
-    This works only if the keys are counted few enough to broadcast. Otherwise the tables are left as they are.
+    This works only if the keys are counted few enough to broadcast. Failing that, their first column alone is tried,
+    and if that has too many values as well, the tables are left as they are.
     """
-    if wanted.count() > MAX_BROADCAST_KEYS:
-        return list(tables)
-    return [rows.join(F.broadcast(wanted), wanted.columns, "left_semi") for rows in tables]
+    for keys in (wanted, wanted.select(wanted.columns[0]).distinct()):
+        if keys.count() <= max_keys:
+            return [rows.join(F.broadcast(keys), keys.columns, "left_semi") for rows in tables]
+    return list(tables)
 
 
 def left_join_salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:

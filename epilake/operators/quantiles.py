@@ -28,7 +28,7 @@ def quantile_neighbours(
     """Per group and named fraction p, the values around zero-based position p(n - 1) of the ascending ``value``s.
 
     Each is a struct of ``lower``, ``upper`` and the ``weight`` of the upper one. Values must be finite numbers, and
-    groups as few as the columns of some tables: two rows per group and fraction are broadcast.
+    groups as few as the columns of some tables: two buckets per group and fraction are broadcast.
 
     One scan makes the ``histogram``, unless it is given as ``counted``, and a second keeps only the buckets that hold
     a wanted position. These are narrowed to fine buckets and then to single values. Nothing else is shuffled.
@@ -40,19 +40,21 @@ def quantile_neighbours(
         placed = buckets.withColumn("start", F.col("offset") + F.sum("n").over(ascending) - F.col("n"))
         return placed.where(reduce(or_, map(_touches, fractions.values())))
 
-    def narrow(rows: DataFrame, buckets: DataFrame, keys: list[str]) -> DataFrame:
-        wanted = wanted_buckets(buckets).select(*keys, "start", "total")
-        inside = rows.drop("total").join(F.broadcast(wanted), keys)
-        return inside.select(group, F.col("start").alias("offset"), "total", "value", "n")
+    def narrow(rows: DataFrame, buckets: DataFrame, *keys: str) -> DataFrame:
+        starts = F.map_from_entries(F.collect_list(F.struct("bucket", "start"))).alias("starts")
+        wanted = wanted_buckets(buckets).groupBy(*keys, "total").agg(starts)
+        offset = F.try_element_at("starts", "bucket").alias("offset")
+        placed = rows.drop("total").join(F.broadcast(wanted), list(keys)).select(group, offset, "total", "value", "n")
+        return placed.where(F.col("offset").isNotNull())
 
     counted = histogram(values, group) if counted is None else counted
     counted = counted.withColumns({"offset": F.lit(0), "total": F.sum("n").over(Window.partitionBy(group))})
     coarse = values.select(group, "value", _bucket(_COARSE), F.lit(1).alias("n"))
     place = [group, "offset", "total"]
-    candidates = _count(narrow(coarse, counted, [group, "bucket"]), *place, "value")
+    candidates = _count(narrow(coarse, counted, group), *place, "value")
 
     fine = materialize(candidates, "quantile_candidates").select("*", _bucket(_FINE))
-    finalists = narrow(fine, _count(fine, *place, "bucket"), [group, "offset", "bucket"])
+    finalists = narrow(fine, _count(fine, *place, "bucket"), group, "offset")
     found = wanted_buckets(finalists.withColumn("bucket", F.col("value")))
     return found.groupBy(group).agg(*(_neighbours(fraction).alias(name) for name, fraction in fractions.items()))
 

@@ -5,7 +5,7 @@ import re
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructField, TimestampNTZType, TimestampType
 
@@ -16,8 +16,8 @@ from epilake.operators.reshape import quoted
 from epilake.session import run_all, run_together
 from epilake.sources import xlsx
 from epilake.sources.feed import country_records, unusable_payloads
-from epilake.sources.landing import NothingToLoadError, accepted_files
-from epilake.sources.records import kind_at, read_records, value_at
+from epilake.sources.landing import NothingToLoadError, accepted_files, read_drops
+from epilake.sources.records import column_names, kind_at, read_records, value_at, value_named
 from epilake.sources.tables import TableFolder
 from epilake.storage.layers import Layer, is_identifier
 from epilake.storage.scratch import materialize
@@ -77,7 +77,8 @@ def infer_columns(records: DataFrame) -> dict[str, dict[str, str]]:
         .when(F.lower(value).isin("true", "false"), _TRUTH)
         .otherwise(_OTHER)
     )
-    cells = records.select("table_name", "values", "kinds", F.posexplode_outer("names").alias("position", "name"))
+    names = F.posexplode_outer(column_names()).alias("position", "name")
+    cells = records.select("table_name", "values", "kinds", names)
     columns = cells.groupBy("table_name", "name").agg(F.min(position).alias("place"), F.bit_or(bit).alias("bits"))
 
     tables: dict[str, dict[str, str]] = {}
@@ -97,11 +98,12 @@ def tabulate(
     """
 
     def typed(name: str) -> Column:
-        text = F.col(name)
-        return (repair_date(text, *bounds) if name.upper() == DATE_COLUMN else text.try_cast(columns[name])).alias(name)
+        text = F.col(quoted(name))
+        value = repair_date(text, *bounds) if name.upper() == DATE_COLUMN else text.try_cast(columns[name])
+        return value.alias(name)
 
-    texts = [f"get(values, int(array_position(names, '{name.upper()}')) - 1) AS {quoted(name)}" for name in columns]
-    return records.where(F.col("row_no").isNotNull()).selectExpr(*carry, *texts).select(*carry, *map(typed, columns))
+    texts = [value_named(name.upper()).alias(name) for name in columns]
+    return records.where(F.col("row_no").isNotNull()).select(*carry, *texts).select(*carry, *map(typed, columns))
 
 
 def read_tables(
@@ -116,14 +118,17 @@ def read_tables(
     }
 
 
-def ingest_files(
-    landed: DataFrame, staging: TableFolder, bronze: Layer, bounds: DateBounds = DATE_BOUNDS
-) -> dict[str, DataFrame]:
-    """Stage and load the tables of the landed files, and return the loaded tables by name.
+def read_table(spark: SparkSession, path: str, delimiter: str | None = None) -> DataFrame:
+    """One CSV file or workbook as a typed table, or the files of one name in many drops: ``landing/*/cases.*``."""
+    folders, _, name = path.rpartition("/")
+    tables = read_tables(read_drops(spark, folders or ".", names=name), delimiter)
+    if len(tables) > 1:
+        raise ValueError(f"{path} matches files of several tables: {', '.join(tables)}")
+    return next(iter(tables.values()))
 
-    An unreadable file fails the job before any table is replaced. What earlier runs staged is not loaded again.
-    """
-    tables = read_tables(landed, bounds=bounds)
+
+def load_tables(tables: Mapping[str, DataFrame], staging: TableFolder, bronze: Layer) -> dict[str, DataFrame]:
+    """Stage the tables that ``read_tables`` gives, load each from its staged copy, and return the loaded tables."""
 
     def stage_and_load(table: str) -> DataFrame:
         names = tables[table].columns
@@ -133,6 +138,16 @@ def ingest_files(
     return dict(zip(tables, run_together(bronze.spark, stage_and_load, tables)))
 
 
+def ingest_files(
+    landed: DataFrame, staging: TableFolder, bronze: Layer, bounds: DateBounds = DATE_BOUNDS
+) -> dict[str, DataFrame]:
+    """Stage and load the tables of the landed files, and return the loaded tables by name.
+
+    An unreadable file fails the job before any table is replaced. What earlier runs staged is not loaded again.
+    """
+    return load_tables(read_tables(landed, bounds=bounds), staging, bronze)
+
+
 def stage_declared(landed: DataFrame, table: str, columns: Mapping[str, str], staging: TableFolder) -> DataFrame:
     """Stage one table's files under a declared schema, tagged with ``file_path``. This needs a single pass."""
     records = read_records(accepted_files(landed).where(F.col("table_name") == table.upper()))

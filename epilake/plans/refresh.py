@@ -6,15 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from epilake.operators.reshape import literal_rows
-from epilake.plans.bronze import ingest_feed, ingest_files
+from epilake.plans.bronze import ingest_feed, load_tables, read_tables
 from epilake.plans.gold import build_gold
 from epilake.plans.silver import build_silver
+from epilake.session import run_all
 from epilake.sources.tables import TableSource
 from epilake.storage import files
-from epilake.storage.layers import Layer, Warehouse
+from epilake.storage.layers import Layer, UnfinishedTableError, Warehouse
 
 logger = logging.getLogger(__name__)
 
+# A note in the bronze layer that says whether its tables are being replaced, and so may stem from different landings.
+_LOADING_NOTE = "_loading.json"
+
 
 @dataclass(frozen=True)
 class LandedSoFar:
@@ -47,7 +51,21 @@ def refresh_from_bronze(
 
 
 def refresh_from_landing(landed: DataFrame, payloads: DataFrame, warehouse: Warehouse) -> None:
-    """Rebuild all three layers from landed files and feed responses."""
-    ingest_files(landed, warehouse.staging, warehouse.bronze)
-    ingest_feed(payloads, warehouse.staging, warehouse.bronze)
-    refresh_from_bronze(LandedSoFar(warehouse.bronze), warehouse.silver, warehouse.gold)
+    """Rebuild all three layers from landed files and feed responses. An unreadable file leaves them as they were."""
+    bronze, tables = warehouse.bronze, read_tables(landed)
+    files.write_note(bronze.spark, f"{bronze.location}/{_LOADING_NOTE}", True)
+    run_all(
+        bronze.spark,
+        lambda: load_tables(tables, warehouse.staging, bronze),
+        lambda: ingest_feed(payloads, warehouse.staging, bronze),
+    )
+    files.write_note(bronze.spark, f"{bronze.location}/{_LOADING_NOTE}", False)
+    refresh_from_loaded(warehouse)
+
+
+def refresh_from_loaded(warehouse: Warehouse, resume: bool = False) -> None:
+    """Rebuild silver and gold from the warehouse's own bronze layer, unless its last load was cut short."""
+    bronze = warehouse.bronze
+    if files.read_note(bronze.spark, f"{bronze.location}/{_LOADING_NOTE}"):
+        raise UnfinishedTableError(f"The last load of layer {bronze.name} was cut short; refresh from the landed files")
+    refresh_from_bronze(LandedSoFar(bronze), warehouse.silver, warehouse.gold, resume)

@@ -10,7 +10,7 @@ from epilake.operators.joins import join_skewed
 from epilake.operators.reshape import union_all
 from epilake.plans.fact import DAY_KEY, ROLLING_ROWS, FactInputs, dedupe_countries, fact_daily
 from epilake.plans.gold import FACT_TABLE
-from epilake.plans.silver import CASES, COUNTRY_META, stamp
+from epilake.plans.silver import CASES, COUNTRY_META, require_complete, stamp
 from epilake.sources.feed import country_records
 from epilake.storage.layers import Layer
 from epilake.storage.partitioned import PartitionedTable, by_hash, by_period
@@ -91,8 +91,10 @@ def refresh_fact(inputs: FactInputs, revised: DataFrame, gold: Layer) -> None:
 def apply_revisions(messages: DataFrame, silver: Layer, gold: Layer, inputs: FactInputs | None = None) -> None:
     """Merge revisions into silver and carry them into the fact. After a stop between the two, just run it again.
 
-    The other panels and the population come from ``inputs``, by default from the silver layer.
+    The other panels and the population come from ``inputs``, by default from the silver layer, which must be complete.
     """
+    if inputs is None:
+        require_complete(silver)
     revised = merge_revisions(messages, silver)
     refresh_fact(replace(inputs or FactInputs.stored(silver), cases=CASES.stored(silver)), revised, gold)
 

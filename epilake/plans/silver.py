@@ -262,14 +262,12 @@ def require_complete(silver: Layer) -> None:
 def build_silver(bronze: TableSource, silver: Layer, resume: bool = False, stop_after: int | None = None) -> None:
     """Replace the six silver tables, side by side.
 
-    With ``resume``, a rebuild that was cut short is continued, keeping the tables it finished; use it only while
-    bronze is unchanged. ``stop_after`` ends this attempt after so many tables, to be resumed later.
+    With ``resume``, the latest rebuild is continued, keeping the tables it finished, even if that is all of them. Use
+    it only while bronze is unchanged. ``stop_after`` ends this attempt after so many tables, to be resumed later.
     """
-    pending = unfinished_tables(silver) if resume else []
-    if not pending:
+    if not resume:
         silver.begin_rebuild()
-        pending = list(LAYER_TABLES)
-    run_together(silver.spark, lambda table: table.rebuild(bronze, silver), pending[:stop_after])
+    run_together(silver.spark, lambda table: table.rebuild(bronze, silver), unfinished_tables(silver)[:stop_after])
 
 
 def silver_report(bronze: TableSource, silver: Layer) -> DataFrame:

@@ -33,9 +33,9 @@ class NothingToLoadError(ValueError):
 
 
 def read_drops(
-    spark: SparkSession, folders: str, streaming: bool = False, large_bytes: int = LARGE_TEXT_BYTES
+    spark: SparkSession, folders: str, names: str = "*", streaming: bool = False, large_bytes: int = LARGE_TEXT_BYTES
 ) -> DataFrame:
-    """The files in a drop folder, or in all folders matching a glob such as ``landing/*``.
+    """The files matching the glob ``names`` in a drop folder, or in all folders of a glob such as ``landing/*``.
 
     A CSV file above ``large_bytes`` also has its URI in ``large_source``, so that ingestion need not load it whole.
     Spark lists neither empty files nor those whose name starts with a dot or an underscore.
@@ -45,7 +45,7 @@ def read_drops(
     is_large = (F.col("_metadata.file_size") > large_bytes) & F.lower("_metadata.file_name").endswith(".csv")
     return (
         reader.format("binaryFile")
-        .option("recursiveFileLookup", True)
+        .options(recursiveFileLookup=True, pathGlobFilter=names)
         .load(folders)
         .select(
             F.regexp_replace("path", f"^(?:[^/]*/){{{folders.count('/')}}}", "").alias("file_path"),

@@ -16,6 +16,9 @@ from epilake.sources.large_text import record_texts
 from epilake.sources.workbooks import open_workbooks, text_files_only, unopened_columns
 from epilake.storage.scratch import materialize
 
+# The most rows of a file that stay together once its records have been found.
+BLOCK_ROWS = 5_000
+
 _LAYOUT = ("file_path", "table_name", "delimiter", "header", "names")
 _ALL_ITEMS = 2**30
 
@@ -23,9 +26,11 @@ _ALL_ITEMS = 2**30
 def read_records(files: DataFrame, delimiter: str | None = None) -> DataFrame:
     """One row per kept record of the accepted files. Text files are split by ``delimiter``, if one is given.
 
-    ``values`` holds its texts by column, ``kinds`` a workbook's cell kinds, and ``header`` and ``names`` the file's
-    headers as written and as bronze names. A row whose ``row_no`` is null is no record; it stands for a header, so
-    that a file without records is still seen. In large text files, ``row_no`` only gives the order.
+    ``values`` holds its texts by column, ``kinds`` a workbook's cell kinds, and ``header`` the file's headers as
+    written. ``names`` has their bronze names joined by commas, as one text is far cheaper to repeat than a list.
+
+    A row whose ``row_no`` is null is no record; it stands for a header, so that a file without records is still
+    seen. In large text files, ``row_no`` only gives the order.
     """
     if delimiter not in (None, *delimited.DELIMITERS):
         raise ValueError(f"The delimiter must be one of {delimited.DELIMITERS}")
@@ -40,6 +45,16 @@ def read_records(files: DataFrame, delimiter: str | None = None) -> DataFrame:
     return records.unionByName(_large_records(large, record_texts(files.sparkSession, sources), delimiter))
 
 
+def column_names() -> Column:
+    """The bronze names of a record's columns, as a list."""
+    return F.array_remove(F.split("names", ","), "")
+
+
+def value_named(bronze_name: str) -> Column:
+    """A record's value in the column of that name; null if it is missing or the file has no such column."""
+    return value_at(F.find_in_set(F.lit(bronze_name), "names") - 1)
+
+
 def value_at(position: Column) -> Column:
     """A record's value at a zero-based column position; null if it is missing or the record too short."""
     return F.get("values", position)
@@ -58,7 +73,8 @@ def delimited_fields(files: DataFrame) -> DataFrame:
 def glued_fields(files: DataFrame) -> DataFrame:
     """One row per kept record and header column of the workbooks that hold delimited lines in a single column."""
     one_column = open_workbooks(files.where(F.col("file_format") == "workbook")).where(F.size("header") == 1)
-    return _explode_fields(_explode_records(_resolve_layout(one_column).where(F.col("delimiter").isNotNull())))
+    glued = _resolve_layout(one_column).where(F.col("delimiter").isNotNull())
+    return _explode_fields(_explode_records(glued))
 
 
 def workbook_cells(files: DataFrame) -> DataFrame:
@@ -131,6 +147,7 @@ def _header_columns(files: DataFrame) -> DataFrame:
     titles = F.posexplode_outer("header").alias("position", "title")
     return (
         _find_header(open_workbooks(files))
+        .withColumn("names", column_names())
         .select("file_path", "table_name", "names", titles)
         .where(F.col("position").isNotNull())
         .select(
@@ -164,7 +181,7 @@ def _find_header(blocks: DataFrame, given_delimiter: str | None = None, unglue:
         blocks.withColumn("text", delimited.decode_text(F.col("content"), F.col("file_path")))
         .withColumn("delimiter", found)
         .withColumn("header", real_header)
-        .withColumn("names", bronze_names(header))
+        .withColumn("names", F.array_join(bronze_names(header), ","))
         .drop("content")
     )
 
@@ -185,12 +202,29 @@ def _keep_fitting_rows(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("rows", kept).drop("text")
 
 
-def _explode_records(layouts: DataFrame) -> DataFrame:
+def _deal_out(blocks: DataFrame) -> DataFrame:
+    """Cut long blocks, such as whole text files, into short ones, and spread these over the tasks.
+
+    Finding a file's records is quick. Splitting and storing them is not, and must not be left to a single task.
+    """
+
+    def block_from(start: Column) -> Column:
+        rows = F.slice("rows", start + 1, BLOCK_ROWS)
+        return F.struct((F.col("first_row") + start).alias("first_row"), rows.alias("rows"))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.array_size("rows") - 1, F.lit(0)), F.lit(BLOCK_ROWS))
+    return blocks.select(*_LAYOUT, F.inline_outer(F.transform(starts, block_from))).hint("rebalance")
+
+
+def _explode_records(blocks: DataFrame) -> DataFrame:
     row, delimiter = F.col("row"), F.col("delimiter")
     texts = F.when(delimiter.isNull(), row["values"]).otherwise(delimited.split_fields(_line_of(row), delimiter))
-    values = F.transform(texts, delimited.missing_to_null)
-    return layouts.select(*_LAYOUT, "first_row", F.posexplode_outer("rows").alias("offset", "row")).select(
-        *_LAYOUT, (F.col("first_row") + F.col("offset")).alias("row_no"), values.alias("values"), "row.kinds"
+    rows = _deal_out(blocks).select(*_LAYOUT, "first_row", F.posexplode_outer("rows").alias("offset", "row"))
+    return rows.select(
+        *_LAYOUT,
+        (F.col("first_row") + F.col("offset")).alias("row_no"),
+        F.transform(texts, delimited.missing_to_null).alias("values"),
+        "row.kinds",
     )
 
 
@@ -199,7 +233,7 @@ def _large_records(large: DataFrame, texts: DataFrame, delimiter: str | None) ->
     first = texts.groupBy("source").agg(F.min("line_no").alias("line_no"))
     heads = large.join(texts.join(first, ["source", "line_no"]), "source", "left")
     heads = heads.withColumnsRenamed({"text": "content", "line_no": "header_no"}).withColumns(unopened_columns())
-    layouts = materialize(_resolve_layout(heads, delimiter).drop("rows", "first_row"), "layouts")
+    layouts = materialize(_find_header(heads, delimiter).select("source", "header_no", *_LAYOUT), "layouts")
 
     # A stray quote can join the lines of several records, so each text is cut again by the file's own delimiter.
     own = F.col("delimiter")

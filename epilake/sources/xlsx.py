@@ -70,8 +70,7 @@ def cut_first_sheet(content: bytes, piece_bytes: int) -> Iterator[Piece]:
         rows, found, pending = pending.rpartition(row_end)
         if found:
             yield piece(rows + row_end, rows_before)
-            for number in _ROW_NUMBER.findall(rows):
-                rows_before = int(number or rows_before + 1)
+            rows_before = _last_row_number(rows, b"<%srow" % prefix, rows_before)
         pending += more
     yield piece(pending, rows_before)
 
@@ -122,6 +121,15 @@ def read_piece(piece: Piece) -> Iterator[Row]:
         rows_done = row_number
 
 
+def _last_row_number(rows: bytes, row_start: bytes, rows_before: int) -> int:
+    """The number that the last of some rows states or, as rows need not state one, that follows by counting."""
+    if stated := _ROW_NUMBER.findall(rows, rows.rindex(row_start))[-1]:
+        return int(stated)
+    for stated in _ROW_NUMBER.findall(rows):
+        rows_before = int(stated or rows_before + 1)
+    return rows_before
+
+
 def _related_parts(archive: ZipFile, part: str) -> dict[str, str]:
     """The archive paths of the parts that a part refers to, by relationship id and by kind."""
     folder, name = posixpath.split(part)

@@ -8,7 +8,7 @@ from epilake.operators.reshape import literal_rows, union_all
 from epilake.plans.bronze import storage_name, tabulate
 from epilake.session import run_together
 from epilake.sources.landing import classify_files
-from epilake.sources.records import read_records
+from epilake.sources.records import column_names, read_records
 from epilake.sources.tables import TableFolder
 from epilake.storage import files
 from epilake.storage.layers import Layer
@@ -46,7 +46,8 @@ class StreamedBronze(TableFolder):
     def load_batch(self, decoded: DataFrame, batch_id: int) -> None:
         """Append records to their tables, then enter in the ledger what is found there."""
         records = materialize(decoded, "records", self.spark, partition_by="table_name")
-        layouts = materialize(records.select("file_path", "table_name", "names").distinct(), "layouts")
+        layouts = records.select("file_path", "table_name", "names").distinct().withColumn("names", column_names())
+        layouts = materialize(layouts, "layouts")
         names = layouts.select("table_name", F.explode("names").alias("name"))
         tables = dict(names.groupBy("table_name").agg(F.array_sort(F.collect_set("name"))).collect())
 

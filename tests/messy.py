@@ -104,9 +104,8 @@ class _Maker:
         ]
 
     def panel(self, table: str) -> list[dict]:
-        keys = self.day_keys(districts=4, share=0.95) if table == "cases_dataset" else self.day_keys(
-            districts=1, share=0.7
-        )
+        is_cases = table == "cases_dataset"
+        keys = self.day_keys(districts=4 if is_cases else 1, share=0.95 if is_cases else 0.7)
         return self.with_repeats(self.rows(table, keys))
 
     def countries(self) -> list[dict]:

@@ -36,10 +36,9 @@ def assert_same_rows(actual: DataFrame | pa.Table | Iterable[tuple], expected: D
     """Compare two bags of rows, allowing only for the order in which floats were added."""
     found, wanted = (sorted(tuples(rows), key=_sort_key) for rows in (actual, expected))
     for found_row, wanted_row in zip(found, wanted):
-        if found_row != wanted_row and not (
-            len(found_row) == len(wanted_row) and all(map(_same, found_row, wanted_row))
-        ):
-            raise AssertionError(f"Found {found_row}\nwanted {wanted_row}")
+        if found_row != wanted_row:
+            is_close = len(found_row) == len(wanted_row) and all(map(_same, found_row, wanted_row))
+            assert is_close, f"Found {found_row}\nwanted {wanted_row}"
     assert len(found) == len(wanted), f"Found {len(found)} rows, wanted {len(wanted)}"
 
 
@@ -56,10 +55,15 @@ def evaluate(spark: SparkSession, expression: Column, inputs: Iterable, schema:
     return [value for (value,) in rows.coalesce(1).select(expression).collect()]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The physical plan as it stands."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan after adaptive execution has run it."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(rows)
 
 
 @contextmanager

@@ -13,7 +13,10 @@ from pyspark.errors import PySparkException
 from epilake.definitions import definition
 from epilake.operators.reshape import literal_rows
 from epilake.plans import bronze, queries
+from epilake.plans.refresh import refresh_from_landing, refresh_from_loaded
 from epilake.sources.landing import NothingToLoadError
+from epilake.sources.tables import TableFolder
+from epilake.storage.layers import UnfinishedTableError
 from tests.files import landed, plain_date, plain_number, plain_tables, read_landed, workbook
 from tests.support import assert_same_rows, defined, run_sql, tuples
 
@@ -96,6 +99,33 @@ def test_a_given_delimiter_and_date_bounds_override_the_usual_ones(spark):
     assert (table.columns, tuples(table)) == (["CITY_STATE_LAND", "DATE"], [("Rio, RJ, BR", "2030-01-02")])
 
 
+def test_one_file_or_the_same_file_of_many_drops_is_read_as_a_table(spark, tmp_path):
+    contents = {
+        "a/sites.csv": b"Beds;Town\n1;x",
+        "b/sites.xlsx": workbook([["beds", "town"], [2]]),
+        "b/other.csv": b"z\n3",
+    }
+    for path, content in contents.items():
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    assert tuples(bronze.read_table(spark, f"{tmp_path}/a/sites.csv", ";")) == [(1.0, "x")]
+    assert_same_rows(bronze.read_table(spark, f"{tmp_path}/*/sites.*"), [(1.0, "x"), (2.0, None)])
+    with pytest.raises(ValueError, match="several tables"):
+        bronze.read_table(spark, f"{tmp_path}/b/*")
+
+
+def test_nothing_is_built_on_a_bronze_load_that_was_cut_short(spark, empty_dir, warehouse):
+    drop = landed(spark, {"a/cases_dataset.csv": "iso_code,date\nX,2021-01-01"})
+    payloads = TableFolder(spark, empty_dir).read("country_payloads")
+    with pytest.raises(PySparkException, match="body"):
+        refresh_from_landing(drop, payloads.drop("body"), warehouse)
+    with pytest.raises(UnfinishedTableError, match="cut short"):
+        refresh_from_loaded(warehouse)
+
+    refresh_from_landing(drop, payloads, warehouse)
+    assert warehouse.gold.read("gold_trend").count() == 1
+
+
 def test_a_second_ingestion_replaces_its_own_tables_only_and_a_failed_one_none(spark, warehouse):
     def ingest(contents: dict) -> dict:
         return bronze.ingest_files(landed(spark, contents), warehouse.staging, warehouse.bronze)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from epilake.operators.reshape import literal_rows
 from epilake.plans import gold, lenient, queries, silver
 from epilake.plans.refresh import refresh_from_bronze
+from epilake.plans.revisions import apply_revisions
 from epilake.session import run_together
 from epilake.sources.tables import TableFolder
 from epilake.storage import files
@@ -107,6 +108,15 @@ def test_a_stopped_refresh_publishes_nothing_and_resumes_without_redoing_work(so
     assert_same_rows(warehouse.gold.read(gold.FACT_TABLE), defined(messy_dir, "gold_fact_daily"))
 
 
+def test_a_refresh_that_stopped_after_silver_resumes_with_gold(source, warehouse, messy_dir):
+    silver.build_silver(source, warehouse.silver)
+    finished_files = warehouse.silver.read("silver_cases").inputFiles()
+
+    refresh_from_bronze(source, warehouse.silver, warehouse.gold, resume=True)
+    assert warehouse.silver.read("silver_cases").inputFiles() == finished_files
+    assert_same_rows(warehouse.gold.read("gold_trend"), defined(messy_dir, "gold_trend"))
+
+
 def test_neither_half_written_nor_outdated_tables_count_as_finished(source, warehouse, messy_dir):
     refresh_from_bronze(source, warehouse.silver, warehouse.gold)
     fact_files = warehouse.gold.read(gold.FACT_TABLE).inputFiles()
@@ -120,6 +130,8 @@ def test_neither_half_written_nor_outdated_tables_count_as_finished(source, ware
     assert silver.unfinished_tables(warehouse.silver) == list(silver.LAYER_TABLES[1:])
     with pytest.raises(UnfinishedTableError):
         gold.build_gold(warehouse.silver, warehouse.gold)
+    with pytest.raises(UnfinishedTableError):
+        apply_revisions(source.read("case_revisions"), warehouse.silver, warehouse.gold)
     assert warehouse.gold.read(gold.FACT_TABLE).inputFiles() == fact_files
     assert_same_rows(silver.TESTS.stored(warehouse.silver), defined(messy_dir, "silver_tests"))
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epilake.operators.components import smallest_connected
-from epilake.operators.joins import align_panels, join_skewed, left_join_salted
+from epilake.operators.joins import align_panels, join_skewed, left_join_salted, prefilter
 from epilake.operators.neighbours import nearest_neighbours
 from epilake.operators.quantiles import quantile_neighbours
 from epilake.operators.ranking import most_complete, newest, preview, top_per_group
@@ -109,6 +109,13 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_salted_without_changing_the_ro
         assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() > 2
 
 
+@pytest.mark.parametrize("max_keys, n_kept", [(3, 3), (2, 20), (1, 100)])
+def test_a_prefilter_broadcasts_only_as_much_of_its_keys_as_is_counted_small(spark, max_keys, n_kept):
+    rows = spark.range(100).selectExpr("id div 10 AS code", "id % 10 AS day")
+    wanted = literal_rows(spark, [(1, 1), (1, 2), (5, 1)], "code long, day long")
+    assert prefilter([rows], wanted, max_keys)[0].count() == n_kept
+
+
 def test_aligned_panels_multiply_repeats_and_never_match_a_null_key(spark):
     base = literal_rows(spark, [(1, "x"), (1, "y"), (2, "z"), (None, "n")], "key int, base string")
     panel = literal_rows(spark, [(1, 10), (1, 11), (3, 30), (None, 99)], "key int, extra int")

@@ -18,7 +18,7 @@ from epilake.sources.landing import NothingToLoadError, accepted_files, read_dro
 from epilake.sources.large_text import record_texts
 from epilake.sources.workbooks import PIECE_BYTES, open_workbooks
 from tests.files import MISSING, PlainFile, landed, read_file, read_landed, workbook, workbook_of_xml
-from tests.support import assert_same_rows, final_plan, settings, tuples
+from tests.support import assert_same_rows, final_plan, settings
 
 
 def fields_of(file: PlainFile) -> list[tuple]:
@@ -127,6 +127,17 @@ def test_random_text_files_round_trip_without_python_workers(spark):
     assert "Arrow" not in final_plan(fields)
 
 
+def test_the_records_of_one_long_text_are_split_by_many_tasks_and_keep_their_numbers(spark):
+    n_records = 8 * records.BLOCK_ROWS + 1
+    text = "n,m\n" + "".join(f'{n},"x"\ntoo,many,fields\n' for n in range(1, n_records + 1))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = records.read_records(accepted_files(landed(spark, {"d/long.csv": text})))
+        tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("count_if(values[0] = row_no)"))
+        _, n_rows, n_in_place = zip(*tasks.collect())
+    assert sum(n_rows) == sum(n_in_place) == n_records
+    assert max(n_rows) <= 2 * records.BLOCK_ROWS
+
+
 def test_odd_text_is_kept_whole(spark):
     long = 'many ""quotes"",\n' * 50_000
     contents = {
