@@ -8,4 +8,6 @@ SELECT
 FROM country_days
 WINDOW
     this_week AS (PARTITION BY iso_code ORDER BY date RANGE INTERVAL 6 DAYS PRECEDING),
-    week_before AS (PARTITION BY iso_code ORDER BY date RANGE BETWEEN INTERVAL 13 DAYS PRECEDING AND INTERVAL 7 DAYS PRECEDING)
+    week_before AS (
+        PARTITION BY iso_code ORDER BY date RANGE BETWEEN INTERVAL 13 DAYS PRECEDING AND INTERVAL 7 DAYS PRECEDING
+    )

@@ -15,7 +15,8 @@ SELECT
     round(new_deaths::HUGEINT * 100000000 // nullif(population, 0) / 10) / 100 AS new_deaths_per_100k,
     round(new_vaccinations::HUGEINT * 100000000 // nullif(population, 0) / 10) / 100 AS new_vaccinations_per_100k,
     round(people_vaccinated::HUGEINT * 100000 // nullif(population, 0) / 10) / 100 AS vaccinated_coverage_pct,
-    round(people_fully_vaccinated::HUGEINT * 100000 // nullif(population, 0) / 10) / 100 AS fully_vaccinated_coverage_pct,
+    round(people_fully_vaccinated::HUGEINT * 100000 // nullif(population, 0) / 10) / 100
+        AS fully_vaccinated_coverage_pct,
     round(total_boosters::HUGEINT * 100000 // nullif(population, 0) / 10) / 100 AS booster_coverage_pct
 FROM silver_cases
 LEFT JOIN silver_tests USING (iso_code, date)

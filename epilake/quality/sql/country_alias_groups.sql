@@ -1,6 +1,9 @@
 -- uses: silver_cases, silver_dim_country_meta
 WITH RECURSIVE labels AS (
-    FROM (SELECT iso_code, country AS label FROM silver_cases UNION SELECT iso_code, country_name FROM silver_dim_country_meta)
+    FROM (
+        SELECT iso_code, country AS label FROM silver_cases
+        UNION SELECT iso_code, country_name FROM silver_dim_country_meta
+    )
     WHERE iso_code <> ''
 ), reached (iso_code, other) AS (
     SELECT iso_code, iso_code FROM labels

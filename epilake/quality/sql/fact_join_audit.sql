@@ -4,7 +4,9 @@ WITH case_days AS (
     FROM silver_panel_days
     WHERE table_name = 'silver_cases'
 ), panel_days AS (
-    SELECT table_name AS panel, iso_code, date, cnt AS panel_rows FROM silver_panel_days WHERE table_name <> 'silver_cases'
+    SELECT table_name AS panel, iso_code, date, cnt AS panel_rows
+    FROM silver_panel_days
+    WHERE table_name <> 'silver_cases'
 )
 SELECT
     panel,

@@ -6,7 +6,10 @@ WITH missing AS (
     WHERE cell IS NULL OR stored_type = 'double' AND cell LIKE '%nan'
     GROUP BY ALL
 )
-SELECT table_name, column_name, column_no, replace(stored_type, 'varchar', 'string') AS data_type, coalesce(n, 0) AS n_missing
+SELECT
+    table_name, column_name, column_no,
+    replace(stored_type, 'varchar', 'string') AS data_type,
+    coalesce(n, 0) AS n_missing
 FROM source_columns
 LEFT JOIN missing USING (table_name, column_name)
 WHERE table_name <> 'policy_dataset'
