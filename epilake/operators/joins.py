@@ -4,18 +4,21 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epilake.session import fits_one_task, shuffle_width
+from epilake.session import fits_one_task
 from epilake.storage.scratch import materialize
 
 # The most keys that are sent to every executor in order to filter tables before they are shuffled.
 MAX_BROADCAST_KEYS = 250_000
 
-# A key with about this many rows is too much for one task. It shows as so many hits in a sample.
-HOT_KEY_ROWS = 1_000_000
+# A key with about this many rows is hot. It shows as so many hits in a sample, and gets a salt for every few hits.
+HOT_KEY_ROWS = 250_000
 _SAMPLE_HITS = 100
+_HITS_PER_SALT = 20
+
+_SALT_COLUMNS = ("_n_salts", "_salt", "_source")
 
 
 def join_skewed(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,28 +45,28 @@ def prefilter(tables: Sequence[DataFrame], wanted: DataFrame, max_keys: int = MA
     return list(tables)
 
 
-def left_join_salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Left-join ``other``, which may have hot keys. Adaptive execution cannot split the right side of a left join.
+def join_salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """An inner ``join_skewed`` with a large table, which finds the hot keys of ``rows`` by counting.
 
-    A sample finds the hot keys; it affects only how the work is spread. Their rows are salted with the task they come
-    from, and meet a copy of ``rows`` for each salt. Without hot keys this is a plain sort-merge join.
+    Adaptive execution goes by compressed bytes, and so overlooks a key whose rows are all copies of each other. Here
+    the rows of a hot key are salted with the task they come from, and meet a copy of ``other`` for each salt.
     """
-    hot = None if fits_one_task(other) else _hot_keys(other, keys, hot_rows)
-    if hot is None or hot.isEmpty():
-        return rows.join(other.hint("merge"), list(keys), "left")
+    hot = _hot_keys(rows.select(*keys), hot_rows)
+    if hot is None:
+        return join_skewed(rows, other.hint("merge"), keys)
+    salted, copies = _with_one_salt(rows, hot, keys), _with_every_salt(other, hot, keys)
+    return join_skewed(salted, copies.hint("merge"), [*keys, "_salt"]).drop(*_SALT_COLUMNS)
 
-    n_salts = F.when(F.col("_hot"), shuffle_width(rows.sparkSession)).otherwise(1)
-    copies = join_skewed(rows, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    marked = join_skewed(other.withColumn("_source", F.spark_partition_id()), hot, keys, "left")
-    salted = marked.withColumn("_salt", F.col("_source") % n_salts).drop("_hot")
+
+def left_join_salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Left-join ``other``, whose hot keys are salted. Adaptive execution cannot split the right side of a left join."""
+    hot = _hot_keys(other.select(*keys).dropna(), hot_rows)
+    if hot is None:
+        return rows.join(other.hint("merge"), list(keys), "left")
+    copies, salted = _with_every_salt(rows, hot, keys), _with_one_salt(other, hot, keys)
     joined = copies.join(salted.hint("merge"), [*keys, "_salt"], "left")
     # A hot key has a match under some salt, so its copies that found none must not become rows of nulls.
-    return joined.where("_hot IS NULL OR _source IS NOT NULL").drop("_hot", "_salt", "_source")
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
-    hits = rows.select(*keys).dropna().sample(min(1.0, _SAMPLE_HITS / hot_rows), seed=0).groupBy(*keys).count()
-    return materialize(hits.where(F.col("count") >= _SAMPLE_HITS).select(*keys, F.lit(True).alias("_hot")), "hot_keys")
+    return joined.where("_n_salts IS NULL OR _source IS NOT NULL").drop(*_SALT_COLUMNS)
 
 
 def align_panels(base: DataFrame, spine: DataFrame, panels: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -75,4 +78,30 @@ def align_panels(base: DataFrame, spine: DataFrame, panels: Sequence[DataFrame],
     """
     for panel in panels:
         spine = left_join_salted(spine, panel, keys)
-    return join_skewed(base, spine.hint("merge"), keys)
+    return join_salted(base, spine, keys)
+
+
+def _hot_keys(keys: DataFrame, hot_rows: int) -> DataFrame | None:
+    """The keys that a sample shows to be hot, if any, with their number of salts. Errors affect only the spread.
+
+    They are stored, so that Spark knows their true size when it decides whether to broadcast them.
+    """
+    if fits_one_task(keys):
+        return None
+    hits = keys.sample(min(1.0, _SAMPLE_HITS / hot_rows), seed=0).groupBy(*keys.columns).count()
+    n_salts = F.ceil(F.col("count") / _HITS_PER_SALT).alias("_n_salts")
+    hot = materialize(hits.where(F.col("count") >= _SAMPLE_HITS).select(*keys.columns, n_salts), "hot_keys")
+    return None if hot.isEmpty() else hot
+
+
+def _with_one_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    marked = join_skewed(rows.withColumn("_source", F.spark_partition_id()), hot, keys, "left")
+    return marked.withColumn("_salt", F.col("_source") % _n_salts()).drop("_n_salts")
+
+
+def _with_every_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return join_skewed(rows, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), _n_salts() - 1)))
+
+
+def _n_salts() -> Column:
+    return F.coalesce("_n_salts", F.lit(1))

@@ -11,7 +11,9 @@ from epilake.session import shuffle_width
 _POSITION_BITS = 33
 
 
-def trailing_sums(rows: DataFrame, key: str, order: Sequence[str], sums: Mapping[str, str], span: int) -> DataFrame:
+def trailing_sums(
+    rows: DataFrame, key: str, order: Sequence[str], sums: Mapping[str, str], span: int, merge_slices: bool = True
+) -> DataFrame:
     """Add, for each ``name: measure`` of ``sums``, the sum over a row and the ``span - 1`` before it in its series.
 
     Rows follow ``order``, ascending with nulls last. Nulls are skipped; a sum of nulls alone, or too large, is null.
@@ -20,13 +22,17 @@ def trailing_sums(rows: DataFrame, key: str, order: Sequence[str], sums: Mapping
     through series and through runs of equal rows alike. Each slice lends its last rows to the slices after it,
     which use them to start their sums. The result keeps that layout: each partition is a sorted range, so
     writing it gives files clustered by ``key`` and ``order``.
+
+    ``merge_slices`` lets Spark merge slices of few bytes, which suits a small table. In a large one it would put runs
+    of equal rows back together, as they compress to almost nothing.
     """
-    lookback = span - 1
+    lookback, width = span - 1, shuffle_width(rows.sparkSession)
     columns = [key, *order]
+    fixed_count = [] if merge_slices else [width]
     # The task that a row comes from is the last sort key, so that a bound can fall between identical rows.
     ranges = (
         rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*map(F.asc_nulls_last, columns), "_source")
+        .repartitionByRange(*fixed_count, *map(F.asc_nulls_last, columns), "_source")
         .sortWithinPartitions(*map(F.desc_nulls_first, columns))
         .withColumn("_home", F.spark_partition_id())
         .withColumn("_from_end", F.monotonically_increasing_id() % 2**_POSITION_BITS)
@@ -36,7 +42,7 @@ def trailing_sums(rows: DataFrame, key: str, order: Sequence[str], sums: Mapping
     home = F.col("_home")
     farthest = F.when(F.col("_from_end") < lookback, home + lookback).otherwise(home)
     lent = ranges.withColumn("_slice", F.explode(F.sequence(home, farthest)))
-    slices = lent.repartitionById(shuffle_width(rows.sparkSession), "_slice")
+    slices = lent.repartitionById(width, "_slice")
 
     frame = Window.partitionBy("_slice", key).orderBy("_home", F.desc("_from_end")).rowsBetween(-lookback, 0)
     summed = slices.withColumns({name: F.try_sum(measure).over(frame) for name, measure in sums.items()})

@@ -14,6 +14,7 @@ from epilake.operators.ranking import most_complete
 from epilake.operators.reshape import union_all
 from epilake.operators.windows import trailing_sums
 from epilake.plans.silver import COUNTRY, PANELS, derive_all
+from epilake.session import fits_one_task
 from epilake.sources.tables import TableSource
 from epilake.storage.layers import Layer
 
@@ -117,7 +118,8 @@ def with_rates(rows: DataFrame) -> DataFrame:
 
 def fact_daily(inputs: FactInputs, days: DataFrame | None = None) -> DataFrame:
     """The whole fact, in partitions that are sorted ranges of code and date."""
-    summed = trailing_sums(join_panels(inputs, days), "iso_code", CARRIED_COLUMNS[1:], ROLLING_SUMS, ROLLING_ROWS)
+    joined, is_small = join_panels(inputs, days), fits_one_task(inputs.cases)
+    summed = trailing_sums(joined, "iso_code", CARRIED_COLUMNS[1:], ROLLING_SUMS, ROLLING_ROWS, merge_slices=is_small)
     return with_rates(summed).select(*FACT_COLUMNS)
 
 

@@ -69,5 +69,5 @@ def stream_region_totals(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 
 def _backfill(job: Callable[[DataFrame], DataStreamWriter], data_dir: str, table: str, warehouse: Warehouse) -> None:
-    spark, workspace = warehouse.staging.spark, f"{warehouse.staging.location}/backfill/{table}"
+    spark, workspace = warehouse.staging.spark, f"{warehouse.staging.location}/backfill"
     backfill(spark, TableFolder(spark, data_dir).path(table), _SCHEMAS[table], job, workspace)

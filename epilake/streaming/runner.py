@@ -1,5 +1,6 @@
 """Running the streaming jobs: on what has arrived so far, or on a stored table."""
 
+import hashlib
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -66,22 +67,17 @@ def backfill(
 ) -> None:
     """Feed a stored Parquet table to a job in several batches. Called again, it carries on where it stopped.
 
-    The table is streamed where it lies, unless it has fewer files than batches. Then its rows are first copied,
-    once, into smaller files in the folder ``workspace``.
+    The table, which must not change meanwhile, is streamed where it lies unless it has fewer files than batches. Then
+    its rows are first copied, once, into smaller files under ``workspace``.
 
     The job first runs on a single file and stops, so that a wrong schema or setting shows early. It then resumes
     from its checkpoint with the other files.
     """
     table = spark.read.schema(schema).parquet(table_path)
     parts = table.inputFiles()
-    is_copied = files.read_note(spark, f"{workspace}/{_COPIED_NOTE}") is not None
-    if not is_copied and len(parts) < n_batches:
-        rows_per_file = math.ceil(table.count() / n_batches)
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{workspace}/rows", mode="overwrite")
-        files.write_note(spark, f"{workspace}/{_COPIED_NOTE}", table_path)
-        is_copied = True
-    if is_copied:
-        table_path = f"{workspace}/rows"
+    if len(parts) < max(n_batches, 2):
+        source_id = hashlib.sha256(files.absolute(spark, table_path).encode()).hexdigest()[:12]
+        table_path = _copy_once(table, f"{workspace}/{source_id}", n_batches)
         parts = spark.read.schema(schema).parquet(table_path).inputFiles()
 
     def run(**options: object) -> None:
@@ -94,6 +90,15 @@ def backfill(
         run(maxFilesPerTrigger=min(files_per_batch, MAX_FILES_PER_BATCH))
 
 
+def _copy_once(table: DataFrame, folder: str, n_files: int) -> str:
+    """Write a table as at least so many files, unless an earlier call did: a checkpoint knows them by their names."""
+    spark, note = table.sparkSession, f"{folder}/{_COPIED_NOTE}"
+    if not files.read_note(spark, note):
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files)).parquet(folder, mode="overwrite")
+        files.write_note(spark, note, True)
+    return folder
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so afterwards the session can be put back as it was."""

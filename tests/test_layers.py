@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from epilake.operators.reshape import literal_rows
 from epilake.plans import gold, lenient, queries, silver
+from epilake.plans.fact import FactInputs, fact_daily
 from epilake.plans.refresh import refresh_from_bronze
 from epilake.plans.revisions import apply_revisions
 from epilake.session import run_together
@@ -21,7 +22,7 @@ from epilake.sources.tables import TableFolder
 from epilake.storage import files
 from epilake.storage.layers import Layer, UnfinishedTableError, Warehouse
 from epilake.storage.scratch import materialize, scratch_path, scratch_scope, unique_name
-from tests.support import assert_same_rows, defined, final_plan, tuples
+from tests.support import assert_same_rows, defined, final_plan, settings, tuples
 
 
 @dataclass
@@ -64,6 +65,11 @@ def test_the_fact_files_are_sorted_ranges_of_code_and_date(built):
     assert all(earlier <= later for earlier, later in pairwise(keys))
 
 
+def test_the_fact_is_the_same_when_its_inputs_count_as_large(spark, source, messy_dir):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1KB"}):
+        assert_same_rows(fact_daily(FactInputs.derived(source)), defined(messy_dir, "gold_fact_daily"))
+
+
 def test_gold_is_one_table_and_four_views_in_the_catalog(spark, built):
     kinds = {
         entry.name: entry.tableType for entry in spark.catalog.listTables(built.gold.name) if not entry.isTemporary

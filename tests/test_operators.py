@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epilake.operators.components import smallest_connected
-from epilake.operators.joins import align_panels, join_skewed, left_join_salted, prefilter
+from epilake.operators.joins import align_panels, join_salted, join_skewed, left_join_salted, prefilter
 from epilake.operators.neighbours import nearest_neighbours
 from epilake.operators.quantiles import quantile_neighbours
 from epilake.operators.ranking import most_complete, newest, preview, top_per_group
@@ -98,6 +98,17 @@ def test_a_hot_key_is_split_when_panels_are_aligned(spark, hot_rows):
         assert "skew=true" in final_plan(align_panels(hot_rows, hot_rows.select("key").distinct(), panels, ["key"]))
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_copies_of_one_row_are_salted_although_they_compress_to_nothing(spark, hot_key):
+    rows = spark.range(40_000, numPartitions=8).selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS key")
+    other = rows.distinct().withColumn("label", F.col("key").cast("string"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20KB", **UNCOALESCED}):
+        joined = join_salted(rows, other, ["key"], hot_rows=2_000)
+        assert_same_rows(joined, join_skewed(rows, other, ["key"]))
+        tasks = joined.withColumn("task", F.spark_partition_id()).where(f"key <=> {hot_key}").select("task")
+        assert tasks.distinct().count() > 2
+
+
 def test_a_hot_key_on_the_right_of_a_left_join_is_salted_without_changing_the_rows(spark):
     left = literal_rows(spark, [(0, "a"), (0, "b"), (5, "c"), (-1, "d"), (None, "e")], "key long, name string")
     right = spark.range(40_000, numPartitions=8).selectExpr(
