@@ -108,13 +108,14 @@ def backtest(
     settled = F.col("settled_cases")
     is_within = settled.between(F.rint("lower_cases"), F.rint("upper_cases"))
     by_age = estimates.join(outcomes, list(DAY_KEY)).groupBy("age_days")
-    return by_age.agg(
+    scores = by_age.agg(
         F.count("*").alias("n_days"),
         F.count_if(settled != F.col("reported_cases")).alias("n_changed"),
         F.sum("change_probability").alias("expected_changes"),
         F.avg(is_within.cast("int")).alias("within_interval"),
         *(F.sum(count).alias(count) for count in ("reported_cases", "nowcast_cases", "settled_cases")),
     )
+    return scores.orderBy("age_days")
 
 
 def _last_news(cases: DataFrame, revisions: DataFrame) -> date | None:
