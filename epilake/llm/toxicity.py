@@ -22,6 +22,8 @@ SPAN_CHARACTERS = 32
 
 _SENTENCE_END = r"\pL\pL[.!?]+\s|\n"
 _CUES_PER_DOCUMENT = 3
+_STEM_CHARACTERS = 5
+_STEM_ODDS = 10
 _MAX_WITNESSES = 4000
 _HARD_SPANS = 2000
 _TRAINING_PASSES = 3
@@ -168,14 +170,26 @@ def _top_of_each(owners: np.ndarray, values: np.ndarray, count: int) -> tuple[np
 
 
 def _associations(spans: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of text and span, and each span's signed log-likelihood ratio for going with label 1."""
+    """The distinct pairs of text and span, and how strongly each span goes with label 1.
+
+    A form that is too rare to tell by itself also has the strength of its stem, if that is mostly found in toxic texts.
+    """
     pairs = np.sort(owners_of(spans.offsets) << 32 | spans.codes)
     pairs = pairs[run_starts(pairs)]
     owners, codes = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
     found = np.array([np.bincount(codes[labels[owners] == label], minlength=len(spans.vocabulary)) for label in (0, 1)])
-    expected = np.outer((found.sum(axis=1) + 1) / (len(pairs) + 2), found.sum(axis=0))
-    ratios = (found * np.log(np.maximum(found, 1) / np.maximum(expected, 1e-12))).sum(axis=0)
-    return owners, codes, np.where(found[1] > expected[1], ratios, -ratios)
+    stems = pc.utf8_slice_codeunits(spans.vocabulary, 0, _STEM_CHARACTERS).dictionary_encode().indices.to_numpy()
+    own, _ = _strengths(found)
+    of_stem, odds_of_stem = _strengths(np.array([np.bincount(stems, counts) for counts in found]))
+    return owners, codes, own + (own > 0) * (of_stem * (odds_of_stem > _STEM_ODDS))[stems]
+
+
+def _strengths(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From counts under the labels 0 and 1: each one's signed log-likelihood ratio, and its odds ratio for label 1."""
+    shares = (found.sum(axis=1, keepdims=True) + 1) / (found.sum() + 2)
+    ratios = (found * np.log(np.maximum(found, 1) / (shares * np.maximum(found.sum(axis=0), 1)))).sum(axis=0)
+    rates = found / shares + 1
+    return np.where(rates[1] > rates[0], ratios, -ratios), rates[1] / rates[0]
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
