@@ -8,12 +8,15 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epilake.dashboard import insights, overview, selectors, trends
+from epilake.dashboard import insights, overview, publishing, selectors, trends
 from epilake.dashboard.model import GoldModel, StoredGold
+from epilake.plans.appends import append_files
 from epilake.plans.bronze import read_tables, storage_name
 from epilake.plans.gold import gold_report, publish_views
 from epilake.plans.refresh import refresh_from_bronze, refresh_from_landing, refresh_from_loaded
+from epilake.plans.reports import row_counts
 from epilake.plans.revisions import apply_revisions
+from epilake.plans.silver import require_complete
 from epilake.quality import checks
 from epilake.quality.profile import store_profile
 from epilake.session import build_session
@@ -87,6 +90,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     options.add_argument("--resume", action="store_true", help="keep the silver tables that a stopped refresh finished")
 
     command(revise).add_argument("revisions", help="a Parquet file or folder of revision messages")
+    command(append).add_argument("landing", help="the new drop folder, or a glob of them")
+    command(publish).add_argument("--layer", help="the name of the layer to write; by default <gold>_dashboard")
 
     options = command(stream)
     options.add_argument("name", choices=STREAM_JOBS)
@@ -134,6 +139,23 @@ def revise(spark: SparkSession, chosen: argparse.Namespace) -> DataFrame:
     return gold_report(warehouse.gold)
 
 
+def append(spark: SparkSession, chosen: argparse.Namespace) -> DataFrame:
+    """Add newly landed files to silver and gold without a full refresh."""
+    warehouse = _warehouse(spark, chosen)
+    require_complete(warehouse.silver)
+    append_files(read_drops(spark, chosen.landing), warehouse.silver, warehouse.gold)
+    publish_views(warehouse.silver, warehouse.gold)
+    return gold_report(warehouse.gold)
+
+
+def publish(spark: SparkSession, chosen: argparse.Namespace) -> DataFrame:
+    """Write all the dashboard's tables from the stored gold layer."""
+    warehouse = _warehouse(spark, chosen)
+    publish_views(warehouse.silver, warehouse.gold)
+    output = publishing.dashboard_layer(warehouse.gold, chosen.layer)
+    return row_counts(publishing.publish_tables(warehouse.gold, output))
+
+
 def stream(spark: SparkSession, chosen: argparse.Namespace) -> DataFrame:
     """Let a streaming job take in what has arrived since it last ran."""
     return STREAM_JOBS[chosen.name](spark, chosen.source, _warehouse(spark, chosen))

@@ -58,6 +58,9 @@ class GoldModel(Protocol):
     def series(self, codes: Sequence[str]) -> DataFrame:
         """The fact rows of some codes, with all columns."""
 
+    def rates(self, codes: Sequence[str]) -> DataFrame:
+        """The fact rows of some codes, with at least the rates added."""
+
 
 @dataclass(frozen=True)
 class StoredGold:
@@ -92,6 +95,9 @@ class StoredGold:
     def series(self, codes: Sequence[str]) -> DataFrame:
         return self.gold.read(FACT_TABLE).where(F.col("iso_code").isin(list(codes)))
 
+    def rates(self, codes: Sequence[str]) -> DataFrame:
+        return self.series(codes)
+
     def _totals(self, *keys: str) -> DataFrame:
         sums = [total(flow).alias(flow) for flow in FLOWS]
         return self.gold.read(FACT_TABLE).groupBy(*keys).agg(F.count("*").alias("n_rows"), *sums)
@@ -132,6 +138,9 @@ class DerivedGold:
     def series(self, codes: Sequence[str]) -> DataFrame:
         return fact_daily(self._inputs.of_codes(codes))
 
+    def rates(self, codes: Sequence[str]) -> DataFrame:
+        return with_rates(join_panels(self._inputs.of_codes(codes)))
+
     @cached_property
     def _inputs(self) -> FactInputs:
         return FactInputs.derived(self.bronze)

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epilake.dashboard import insights, overview, selectors, trends
+from epilake.dashboard import insights, overview, publishing, selectors, trends
 from epilake.dashboard.model import DerivedGold
+from epilake.plans.refresh import refresh_from_bronze
+from epilake.plans.reports import column_inventory
 from epilake.sources.tables import TableFolder
+from epilake.storage.layers import Warehouse
 
 
 def latest_report_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +62,7 @@ def top_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the rolling series of the default country and the featured ones."""
-    gold = _gold(spark, data_dir)
-    return trends.compare_trends(gold, [*trends.default_names(gold), *trends.FEATURED_COUNTRIES])
+    return trends.featured_trends(_gold(spark, data_dir))
 
 
 def compare_trends_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,5 +123,13 @@ def subregion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.subregion_summary(_gold(spark, data_dir))
 
 
+def publish_dashboard(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store gold, write all the dashboard's tables from it, and report the rows and nulls of each column."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    refresh_from_bronze(TableFolder(spark, data_dir), warehouse.silver, warehouse.gold)
+    tables = publishing.publish_tables(warehouse.gold, publishing.dashboard_layer(warehouse.gold))
+    return column_inventory(tables).select("table_name", "column_name", "n_rows", "n_nulls")
+
+
 def _gold(spark: SparkSession, data_dir: str) -> DerivedGold:
     return DerivedGold(TableFolder(spark, data_dir))

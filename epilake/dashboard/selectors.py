@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epilake.dashboard.model import GoldModel
 from epilake.functions.text import is_in_any_case, starts_with_any_case
-from epilake.operators.joins import join_skewed
+from epilake.operators.joins import join_salted, join_skewed
 from epilake.operators.reshape import literal_rows
 from epilake.plans.fact import DAY_KEY
 from epilake.storage.scratch import materialize
@@ -38,7 +38,7 @@ def regions(gold: GoldModel) -> DataFrame:
 def countries(gold: GoldModel) -> DataFrame:
     """Every name and code, the code that the name resolves to, and whether it is in the snapshot and the Americas."""
     pair = ["country", "iso_code"]
-    marked = join_skewed(gold.labels, gold.snapshot_days.withColumn("in_snapshot", F.lit(True)), DAY_KEY, "left")
+    marked = join_salted(gold.labels, gold.snapshot_days.withColumn("in_snapshot", F.lit(True)), DAY_KEY, "left")
     pairs = materialize(marked.groupBy(*pair).agg((F.count("in_snapshot") > 0).alias("in_snapshot")), "countries")
     smallest_codes = pairs.dropna(subset="country").groupBy("country").agg(F.min("iso_code").alias("resolved_code"))
     resolved = join_skewed(pairs, smallest_codes, ["country"], "left")

@@ -28,6 +28,11 @@ def compare_trends(gold: GoldModel, names: Sequence[str]) -> DataFrame:
     return series.select("country", "date", "new_cases_7d", "new_deaths_7d", "new_vaccinations_7d").orderBy("date")
 
 
+def featured_trends(gold: GoldModel) -> DataFrame:
+    """The comparison of the default country with the featured ones."""
+    return compare_trends(gold, [*default_names(gold), *FEATURED_COUNTRIES])
+
+
 def wide_trends(
     gold: GoldModel, names: Sequence[str] = FEATURED_COUNTRIES, within: DataFrame | None = None
 ) -> DataFrame:
@@ -45,5 +50,5 @@ def wide_trends(
 
 def coverage_curve(gold: GoldModel, name: str = FEATURED_CAMPAIGN, within: DataFrame | None = None) -> DataFrame:
     """One country's share of fully vaccinated people by date, capped at 100. Days without a report stay null."""
-    series = gold.series(list(resolve_names(gold.labels, [name], within).values()))
+    series = gold.rates(list(resolve_names(gold.labels, [name], within).values()))
     return series.select("date", capped(F.col("fully_vaccinated_coverage_pct")).alias("fully_vax_pct")).orderBy("date")

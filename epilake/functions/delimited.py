@@ -18,11 +18,11 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = f'"{_INSIDE_QUOTES}"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^%1$s\r\n]++|\r(?!\n))*+"
 _RECORD = rf"{_FIELD}(?:[%1$s]{_FIELD})*+"
-_ENDED_RECORD = rf"({_RECORD})(?:\r?\n|\z)"
 _FITTING_RECORD = rf"(?:({_FIELD}(?:[%1$s]{_FIELD}){{0,%2$d}}+)|{_RECORD})(?:\r?\n|\z)"
 _PLAIN_FIELD = '(?:"[^"%1$s]*+")?+[^"%1$s]*+'
 _PLAIN_RECORD = rf"^{_PLAIN_FIELD}(?:[%1$s]{_PLAIN_FIELD})*+\z"
 _DELIMITED_FIELD = rf"[%1$s]((?:{_QUOTED})?+[^%1$s]*+)"
+_OPEN_RECORD = rf'^(?:(?:{_QUOTED}|(?!"))[^%1$s]*+[%1$s])*+"{_INSIDE_QUOTES}\z'
 _QUOTED_FIELD = rf'(?s)^"({_INSIDE_QUOTES})"(.*)'
 _ANY_DELIMITER = "".join(DELIMITERS)
 
@@ -34,8 +34,8 @@ def checked_utf8(text: Column, file_path: Column) -> Column:
 
 
 def decode_text(content: Column, file_path: Column) -> Column:
-    """A file's text without byte-order mark and leading empty lines."""
-    return F.regexp_replace(checked_utf8(content.cast("string"), file_path), r"^\x{FEFF}?(?:\r?\n)*+", "")
+    """A file's text without byte-order mark, leading empty lines and a last line end that was cut off."""
+    return F.regexp_replace(checked_utf8(content.cast("string"), file_path), r"^\x{FEFF}?(?:\r?\n)*+|\r\z", "")
 
 
 def has_undoubled_quote(line: Column) -> Column:
@@ -43,10 +43,9 @@ def has_undoubled_quote(line: Column) -> Column:
     return F.replace(line, F.lit('""')).contains('"')
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a line that starts a record leaves a quoted field open, under any of the delimiters."""
-    closed_field = f'(?:{_QUOTED}|(?!"))[^{_ANY_DELIMITER}]*+[{_ANY_DELIMITER}]'
-    return line.rlike(rf'^(?:{closed_field})*+"{_INSIDE_QUOTES}\z')
+def ends_inside_quotes(line: Column, delimiter: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open."""
+    return F.regexp_instr(line, F.format_string(_OPEN_RECORD, delimiter)) > 0
 
 
 def sniff_delimiter(text: Column) -> Column:
@@ -72,13 +71,8 @@ def first_record(text: Column, delimiter: Column) -> Column:
     return F.regexp_substr(text, F.format_string("^" + _RECORD, delimiter))
 
 
-def all_records(text: Column, delimiter: Column) -> Column:
-    """The records of a text, in order, without empty lines."""
-    return F.array_remove(F.regexp_extract_all(text, F.format_string(_ENDED_RECORD, delimiter), 1), "")
-
-
 def fitting_records(text: Column, delimiter: Column, width: Column) -> Column:
-    """Like ``all_records``, but without those of more than ``width`` fields."""
+    """The records of a text in order, without empty lines and without those of more than ``width`` fields."""
     return F.array_remove(F.regexp_extract_all(text, F.format_string(_FITTING_RECORD, delimiter, width - 1), 1), "")
 
 

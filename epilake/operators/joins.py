@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epilake.operators.reshape import union_all
 from epilake.session import fits_one_task
 from epilake.storage.scratch import materialize
 
@@ -33,6 +34,11 @@ def join_skewed(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if it is counted small. A larger one is joined by a shuffle."""
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
+
+
 def prefilter(tables: Sequence[DataFrame], wanted: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> list[DataFrame]:
     """Spare a later join with the stored keys ``wanted`` from shuffling rows that it would drop.
 
@@ -45,53 +51,73 @@ def prefilter(tables: Sequence[DataFrame], wanted: DataFrame, max_keys: int = MA
     return list(tables)
 
 
-def join_salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """An inner ``join_skewed`` with a large table, which finds the hot keys of ``rows`` by counting.
+def join_salted(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """An inner, left, semi or anti ``join_skewed`` that finds the hot keys of ``rows`` by counting.
 
     Adaptive execution goes by compressed bytes, and so overlooks a key whose rows are all copies of each other. Here
     the rows of a hot key are salted with the task they come from, and meet a copy of ``other`` for each salt.
     """
-    hot = _hot_keys(rows.select(*keys), hot_rows)
-    if hot is None:
-        return join_skewed(rows, other.hint("merge"), keys)
-    salted, copies = _with_one_salt(rows, hot, keys), _with_every_salt(other, hot, keys)
-    return join_skewed(salted, copies.hint("merge"), [*keys, "_salt"]).drop(*_SALT_COLUMNS)
+    return _spread_left(rows, other, keys, how, *_hot_keys([rows], keys, hot_rows))
 
 
 def left_join_salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Left-join ``other``, whose hot keys are salted. Adaptive execution cannot split the right side of a left join."""
-    hot = _hot_keys(other.select(*keys).dropna(), hot_rows)
-    if hot is None:
-        return rows.join(other.hint("merge"), list(keys), "left")
-    copies, salted = _with_every_salt(rows, hot, keys), _with_one_salt(other, hot, keys)
-    joined = copies.join(salted.hint("merge"), [*keys, "_salt"], "left")
-    # A hot key has a match under some salt, so its copies that found none must not become rows of nulls.
-    return joined.where("_n_salts IS NULL OR _source IS NOT NULL").drop(*_SALT_COLUMNS)
+    """A left join in which the hot keys are those of ``other``."""
+    return _spread_right(rows, other, keys, *_hot_keys([other.dropna(subset=keys)], keys, hot_rows))
 
 
-def align_panels(base: DataFrame, spine: DataFrame, panels: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+def align_panels(
+    base: DataFrame, spine: DataFrame, panels: Sequence[DataFrame], keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Left-join every panel to those rows of ``base`` whose key is in ``spine``. Repeated keys multiply rows.
 
     ``spine`` has one row per key. The panels are gathered on it first, sharing one partitioning, so ``base`` is
-    shuffled once and meets its hot keys in a single join that can be split. Panels grow with the data and are
+    shuffled once. The hot keys of all tables are found in one job and salted. Panels grow with the data and are
     never broadcast.
     """
-    for panel in panels:
-        spine = left_join_salted(spine, panel, keys)
-    return join_salted(base, spine, keys)
+    hot_in_base, *hot_in_panels = _hot_keys([base, *(panel.dropna(subset=keys) for panel in panels)], keys, hot_rows)
+    for panel, hot in zip(panels, hot_in_panels):
+        spine = _spread_right(spine, panel, keys, hot)
+    return _spread_left(base, spine, keys, "inner", hot_in_base, hint="merge")
+
+
+def _spread_left(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot: DataFrame | None, hint: str | None = None
+) -> DataFrame:
+    if hot is not None:
+        rows, other, keys = _with_one_salt(rows, hot, keys), _with_every_salt(other, hot, keys), [*keys, "_salt"]
+    return join_skewed(rows, other.hint(hint) if hint else other, keys, how).drop(*_SALT_COLUMNS)
+
+
+def _spread_right(rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
+    """Left-join ``other``, whose hot keys are salted. Adaptive execution cannot split the right side of a left join."""
+    if hot is None:
+        return rows.join(other.hint("merge"), list(keys), "left")
+    copies, salted = _with_every_salt(rows, hot, keys), _with_one_salt(other, hot, keys)
+    joined = copies.join(salted.hint("merge"), [*keys, "_salt"], "left")
+    # A hot key has a match under some salt, so its copies that found none must not become rows of nulls.
+    return joined.where("_n_salts IS NULL OR _source IS NOT NULL").drop(*_SALT_COLUMNS)
 
 
-def _hot_keys(keys: DataFrame, hot_rows: int) -> DataFrame | None:
-    """The keys that a sample shows to be hot, if any, with their number of salts. Errors affect only the spread.
+def _hot_keys(tables: Sequence[DataFrame], keys: Sequence[str], hot_rows: int) -> list[DataFrame | None]:
+    """For each table the keys that a sample shows to be hot, if any, with their number of salts.
 
-    They are stored, so that Spark knows their true size when it decides whether to broadcast them.
+    Errors affect only the spread. The keys are stored, so that Spark knows their true size when it decides whether to
+    broadcast them.
     """
-    if fits_one_task(keys):
-        return None
-    hits = keys.sample(min(1.0, _SAMPLE_HITS / hot_rows), seed=0).groupBy(*keys.columns).count()
+    samples = [
+        table.select(*keys, F.lit(number).alias("_table")).sample(min(1.0, _SAMPLE_HITS / hot_rows), seed=0)
+        for number, table in enumerate(tables)
+        if not fits_one_task(table.select(*keys))
+    ]
+    if not samples:
+        return [None] * len(tables)
+    hits = union_all(samples).groupBy("_table", *keys).count().where(F.col("count") >= _SAMPLE_HITS)
     n_salts = F.ceil(F.col("count") / _HITS_PER_SALT).alias("_n_salts")
-    hot = materialize(hits.where(F.col("count") >= _SAMPLE_HITS).select(*keys.columns, n_salts), "hot_keys")
-    return None if hot.isEmpty() else hot
+    hot = materialize(hits.select("_table", *keys, n_salts), "hot_keys")
+    skewed = {number for (number,) in hot.select("_table").distinct().collect()}
+    return [hot.where(F.col("_table") == n).drop("_table") if n in skewed else None for n in range(len(tables))]
 
 
 def _with_one_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -25,6 +25,11 @@ def stack(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFra
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
+def with_null_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Add those of some typed columns that a table lacks, filled with nulls."""
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items() if name not in rows.columns})
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A table of a few known rows, such as table or column names, that needs no Python worker to read."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

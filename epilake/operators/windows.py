@@ -12,7 +12,13 @@ _POSITION_BITS = 33
 
 
 def trailing_sums(
-    rows: DataFrame, key: str, order: Sequence[str], sums: Mapping[str, str], span: int, merge_slices: bool = True
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    sums: Mapping[str, str],
+    span: int,
+    merge_slices: bool = True,
+    max_tasks: int | None = None,
 ) -> DataFrame:
     """Add, for each ``name: measure`` of ``sums``, the sum over a row and the ``span - 1`` before it in its series.
 
@@ -24,7 +30,8 @@ def trailing_sums(
     writing it gives files clustered by ``key`` and ``order``.
 
     ``merge_slices`` lets Spark merge slices of few bytes, which suits a small table. In a large one it would put runs
-    of equal rows back together, as they compress to almost nothing.
+    of equal rows back together, as they compress to almost nothing. ``max_tasks`` spares a small table one task for
+    each of the cluster's shuffle partitions.
     """
     lookback, width = span - 1, shuffle_width(rows.sparkSession)
     columns = [key, *order]
@@ -42,7 +49,7 @@ def trailing_sums(
     home = F.col("_home")
     farthest = F.when(F.col("_from_end") < lookback, home + lookback).otherwise(home)
     lent = ranges.withColumn("_slice", F.explode(F.sequence(home, farthest)))
-    slices = lent.repartitionById(width, "_slice")
+    slices = lent.repartitionById(min(width, max_tasks or width), "_slice")
 
     frame = Window.partitionBy("_slice", key).orderBy("_home", F.desc("_from_end")).rowsBetween(-lookback, 0)
     summed = slices.withColumns({name: F.try_sum(measure).over(frame) for name, measure in sums.items()})

@@ -16,7 +16,7 @@ from epilake.operators.reshape import quoted
 from epilake.session import run_all, run_together
 from epilake.sources import xlsx
 from epilake.sources.feed import country_records, unusable_payloads
-from epilake.sources.landing import NothingToLoadError, accepted_files, read_drops
+from epilake.sources.landing import NothingToLoadError, accepted_files, classify_files, read_drops
 from epilake.sources.records import column_names, kind_at, read_records, value_at, value_named
 from epilake.sources.tables import TableFolder
 from epilake.storage.layers import Layer, is_identifier
@@ -24,6 +24,7 @@ from epilake.storage.scratch import materialize
 
 FEED_TABLE = "country_meta"
 FEED_REJECTS_TABLE = "country_payloads_unusable"
+LOADED_FILES_TABLE = "loaded_files"
 
 # The column whose values are repaired as dates, and the only column of a table whose files have none.
 DATE_COLUMN = "DATE"
@@ -66,6 +67,11 @@ def storage_name(table_name: str) -> str:
     return f"{readable}_{hashlib.sha256(table_name.upper().encode()).hexdigest()[:8]}"
 
 
+def bookkeeping(bronze: Layer) -> Layer:
+    """The tables that say which files bronze holds. They lie apart, as a landed file may have any name."""
+    return Layer(bronze.spark, f"{bronze.name}_files", f"{bronze.location}/_files")
+
+
 def infer_columns(records: DataFrame) -> dict[str, dict[str, str]]:
     """Each table's columns and their types, judged on all values of all its files. Only this schema is collected."""
     position = F.col("position")
@@ -110,7 +116,7 @@ def read_tables(
     landed: DataFrame, delimiter: str | None = None, bounds: DateBounds = DATE_BOUNDS
 ) -> dict[str, DataFrame]:
     """One typed table per file name, with bronze column names. Every file is decoded once, before this returns."""
-    decoded = read_records(accepted_files(landed), delimiter).select("names", "row_no", "values", "kinds", "table_name")
+    decoded = read_records(accepted_files(landed), delimiter, numbered=False).drop("file_path", "header", "delimiter")
     records = materialize(decoded, "records", partition_by="table_name")
     return {
         table: tabulate(records.where(F.col("table_name") == table), columns, bounds=bounds)
@@ -127,15 +133,27 @@ def read_table(spark: SparkSession, path: str, delimiter: str | None = None) ->
     return next(iter(tables.values()))
 
 
-def load_tables(tables: Mapping[str, DataFrame], staging: TableFolder, bronze: Layer) -> dict[str, DataFrame]:
-    """Stage the tables that ``read_tables`` gives, load each from its staged copy, and return the loaded tables."""
+def load_tables(
+    tables: Mapping[str, DataFrame], landed: DataFrame, staging: TableFolder, bronze: Layer
+) -> dict[str, DataFrame]:
+    """Stage the tables that ``read_tables`` gives, load each from its staged copy, and return the loaded tables.
+
+    The ``landed`` files behind them are noted, so that a stream over the same folders does not append them again.
+    """
+
+    def note_files() -> None:
+        books, paths = bookkeeping(bronze), classify_files(landed).where("accepted").select("file_path", "table_name")
+        if books.holds(LOADED_FILES_TABLE):
+            paths = paths.union(books.read(LOADED_FILES_TABLE).where(~F.col("table_name").isin(list(tables))))
+        books.replace(LOADED_FILES_TABLE, paths)
 
     def stage_and_load(table: str) -> DataFrame:
         names = tables[table].columns
         staged = staging.overwrite(storage_name(table), tables[table].toDF(*map(str.lower, names)))
         return bronze.replace(storage_name(table), staged.toDF(*names))
 
-    return dict(zip(tables, run_together(bronze.spark, stage_and_load, tables)))
+    loaded, _ = run_all(bronze.spark, lambda: run_together(bronze.spark, stage_and_load, tables), note_files)
+    return dict(zip(tables, loaded))
 
 
 def ingest_files(
@@ -145,12 +163,12 @@ def ingest_files(
 
     An unreadable file fails the job before any table is replaced. What earlier runs staged is not loaded again.
     """
-    return load_tables(read_tables(landed, bounds=bounds), staging, bronze)
+    return load_tables(read_tables(landed, bounds=bounds), landed, staging, bronze)
 
 
 def stage_declared(landed: DataFrame, table: str, columns: Mapping[str, str], staging: TableFolder) -> DataFrame:
     """Stage one table's files under a declared schema, tagged with ``file_path``. This needs a single pass."""
-    records = read_records(accepted_files(landed).where(F.col("table_name") == table.upper()))
+    records = read_records(accepted_files(landed).where(F.col("table_name") == table.upper()), numbered=False)
     texts = tabulate(records, dict.fromkeys(columns, "string"), carry=["file_path"])
     measures = [name for name, column_type in columns.items() if column_type == "double"]
     # One loop over all measures: a check for each would generate a method too long for the JVM to compile.

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from epilake.functions.aggregates import total
 from epilake.functions.ratios import per_100k, percent
-from epilake.operators.joins import align_panels, join_skewed, prefilter
+from epilake.operators.joins import align_panels, join_salted, prefilter
 from epilake.operators.ranking import most_complete
 from epilake.operators.reshape import union_all
 from epilake.operators.windows import trailing_sums
 from epilake.plans.silver import COUNTRY, PANELS, derive_all
-from epilake.session import fits_one_task
+from epilake.session import estimated_bytes, fits_one_task, run_together
 from epilake.sources.tables import TableSource
 from epilake.storage.layers import Layer
+from epilake.storage.scratch import materialize
 
 DAY_KEY = ("iso_code", "date")
 
@@ -63,6 +64,9 @@ FACT_COLUMNS = (*CARRIED_COLUMNS, *ROLLING_SUMS, *DAILY_RATES, *COVERAGES)
 
 _SIDE_PANELS = ("tests", "hospital", "vaccination")
 
+# Fewer stored bytes of cases than this are not worth a task of their own.
+_SLICE_BYTES = 2**17
+
 
 @dataclass(frozen=True)
 class FactInputs:
@@ -85,8 +89,12 @@ class FactInputs:
         return cls(*derive_all(bronze, (*PANELS, COUNTRY)).values())
 
     def of_codes(self, codes: Sequence[str]) -> "FactInputs":
-        """Narrow all inputs to some codes. A code's fact rows depend on no other code."""
-        return FactInputs(*(rows.where(F.col("iso_code").isin(list(codes))) for rows in vars(self).values()))
+        """Narrow all inputs to some codes, whose fact rows depend on no others.
+
+        Each input is scanned once and its few rows are stored, so that what follows is planned for their true size.
+        """
+        narrowed = [rows.where(F.col("iso_code").isin(list(codes))).hint("rebalance") for rows in vars(self).values()]
+        return FactInputs(*run_together(self.cases.sparkSession, lambda rows: materialize(rows, "chosen"), narrowed))
 
 
 def dedupe_countries(countries: DataFrame) -> DataFrame:
@@ -97,15 +105,16 @@ def dedupe_countries(countries: DataFrame) -> DataFrame:
 def join_panels(inputs: FactInputs, days: DataFrame | None = None) -> DataFrame:
     """The carried columns: each case row beside the other panels' rows of its day and its country's population.
 
-    ``days``, a stored table of distinct codes and dates, narrows the result to those country-days.
+    ``days``, a stored table of distinct codes and dates, narrows the result to those country-days. Any other
+    columns that it has are carried too.
     """
     cases, *panels = inputs.cases, inputs.tests, inputs.hospital, inputs.vaccination
     if days is None:
         days = cases.select(*DAY_KEY).distinct()
     else:
-        cases, *panels = prefilter([cases, *panels], days)
+        cases, *panels = prefilter([cases, *panels], days.select(*DAY_KEY))
     spine = days.join(dedupe_countries(inputs.countries).select("iso_code", "population"), "iso_code", "left")
-    return align_panels(cases, spine, panels, DAY_KEY).select(*CARRIED_COLUMNS)
+    return align_panels(cases, spine, panels, DAY_KEY).select(*CARRIED_COLUMNS, *days.drop(*DAY_KEY).columns)
 
 
 def with_rates(rows: DataFrame) -> DataFrame:
@@ -119,8 +128,9 @@ def with_rates(rows: DataFrame) -> DataFrame:
 def fact_daily(inputs: FactInputs, days: DataFrame | None = None) -> DataFrame:
     """The whole fact, in partitions that are sorted ranges of code and date."""
     joined, is_small = join_panels(inputs, days), fits_one_task(inputs.cases)
-    summed = trailing_sums(joined, "iso_code", CARRIED_COLUMNS[1:], ROLLING_SUMS, ROLLING_ROWS, merge_slices=is_small)
-    return with_rates(summed).select(*FACT_COLUMNS)
+    max_tasks = 1 + estimated_bytes(inputs.cases) // _SLICE_BYTES if is_small else None
+    summed = trailing_sums(joined, "iso_code", CARRIED_COLUMNS[1:], ROLLING_SUMS, ROLLING_ROWS, is_small, max_tasks)
+    return with_rates(summed).select(*FACT_COLUMNS, *joined.drop(*CARRIED_COLUMNS).columns)
 
 
 def totals_by_day(inputs: FactInputs) -> DataFrame:
@@ -146,7 +156,7 @@ def totals_by_country(inputs: FactInputs) -> DataFrame:
     Only the few days on which another panel repeats are joined to the cases, to weight them.
     """
     days = _side_panel_rows(inputs).groupBy(*DAY_KEY).agg(math.prod(_side_panel_factors()).alias("copies"))
-    weighted = join_skewed(inputs.cases, days.where("copies > 1"), DAY_KEY, "left").fillna({"copies": 1})
+    weighted = join_salted(inputs.cases, days.where("copies > 1"), DAY_KEY, "left").fillna({"copies": 1})
     sums = [total(F.col(flow) * F.col("copies")).alias(flow) for flow in ("new_cases", "new_deaths")]
     return weighted.groupBy("country", "iso_code").agg(*sums)
 

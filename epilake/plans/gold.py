@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from epilake.operators.joins import join_salted
 from epilake.operators.ranking import most_complete_query
 from epilake.plans.fact import FACT_COLUMNS, FactInputs, fact_daily
 from epilake.plans.reports import table_extents
@@ -34,12 +35,19 @@ class GoldView:
 
 
 def _snapshot_query(condition: str) -> str:
-    # Aggregating and joining back keeps a large country parallel, which ranking its rows in a window would not.
+    # Aggregating and joining back keeps a large country parallel, which ranking its rows in a window would not. The
+    # join is salted with each row's file: the fact is written in even slices, which cut even through copies of a row.
     return f"""
+        WITH salted AS (SELECT *, hash(_metadata.file_name) AS salt FROM {{fact}}),
+        spans AS (
+            SELECT iso_code, salt, min(date) AS first_date, max(date) AS last_date,
+                   max(max(if({condition}, date, NULL))) OVER (PARTITION BY iso_code) AS date
+            FROM salted
+            GROUP BY iso_code, salt
+        )
         SELECT {", ".join(FACT_COLUMNS)}
-        FROM {{fact}}
-        JOIN (SELECT iso_code, max(date) AS date FROM {{fact}} WHERE {condition} GROUP BY iso_code)
-        USING (iso_code, date)
+        FROM salted
+        JOIN (SELECT * FROM spans WHERE first_date <= date AND date <= last_date) USING (iso_code, date, salt)
     """
 
 
@@ -75,6 +83,7 @@ COUNTRY_ENRICHED = GoldView(
 )
 
 FACT_VIEWS = (LATEST_BY_DATE, LATEST_VACCINATED, TREND)
+GOLD_OBJECTS = (FACT_TABLE, *(view.name for view in (*FACT_VIEWS, COUNTRY_ENRICHED)))
 
 
 def store_fact(inputs: FactInputs, gold: Layer) -> DataFrame:
@@ -111,10 +120,33 @@ def build_gold(silver: Layer, gold: Layer) -> None:
     publish_views(silver, gold)
 
 
+def code_regions(gold: Layer) -> DataFrame:
+    """Each code's region, from the published view."""
+    return gold.read(COUNTRY_ENRICHED.name).select("iso_code", "region")
+
+
+def figures_by_region(gold: Layer) -> DataFrame:
+    """The main figures of every fact row, with its region."""
+    return join_salted(gold.read(FACT_TABLE), code_regions(gold), ["iso_code"], "left").select(
+        "iso_code",
+        "date",
+        "country",
+        "region",
+        "population",
+        "new_cases",
+        "new_deaths",
+        "new_tests",
+        "hosp_patients",
+        "people_vaccinated",
+        "new_cases_7d",
+        "new_cases_per_100k",
+        "vaccinated_coverage_pct",
+    )
+
+
 def gold_report(gold: Layer) -> DataFrame:
     """Kind, rows, codes and date span of the five gold objects, read through their published names."""
-    names = [FACT_TABLE, *(view.name for view in (*FACT_VIEWS, COUNTRY_ENRICHED))]
-    return table_extents({name: gold.read(name) for name in names}).selectExpr(
+    return table_extents({name: gold.read(name) for name in GOLD_OBJECTS}).selectExpr(
         "table_name AS object_name",
         f"if(table_name = '{FACT_TABLE}', 'table', 'view') AS object_kind",
         "* EXCEPT (table_name)",

@@ -4,15 +4,16 @@ Each stores what it builds. Pass a ``warehouse`` to keep that; by default it goe
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.functions.aggregates import total
-from epilake.operators.joins import join_skewed
-from epilake.plans import bronze, gold, revisions, silver
-from epilake.plans.fact import FactInputs, dedupe_countries, fact_daily
+from epilake.plans import appends, bronze, gold, revisions, silver
+from epilake.plans.fact import ROLLING_SUMS, FactInputs, dedupe_countries, fact_daily
 from epilake.plans.lenient import build_lenient
+from epilake.plans.reconciliation import RECONCILIATION_TABLE, reconcile
 from epilake.plans.refresh import refresh_from_bronze, refresh_from_landing
 from epilake.plans.reports import column_inventory
 from epilake.session import run_all, run_together
@@ -38,6 +39,12 @@ def ingest_case_files(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return bronze.stage_declared(landed, silver.CASES.source, bronze.CASE_COLUMNS, warehouse.staging)
 
 
+def reconcile_landed_files(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Account for every landed file, and for what becomes of each of its records on the way to silver."""
+    books = bronze.bookkeeping((warehouse or Warehouse.scratch(spark)).bronze)
+    return books.replace(RECONCILIATION_TABLE, reconcile(open_landing(spark, data_dir)))
+
+
 def load_staged_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the source tables and the policies into bronze as staged Parquet, and report their columns."""
     warehouse = warehouse or Warehouse.scratch(spark)
@@ -149,21 +156,7 @@ def refresh_all(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     """Rebuild all layers from landed files and feed responses, and return the fact's main figures by region."""
     warehouse = warehouse or Warehouse.scratch(spark)
     refresh_from_landing(open_landing(spark, data_dir), TableFolder(spark, data_dir).read(PAYLOAD_TABLE), warehouse)
-    return join_skewed(warehouse.gold.read(gold.FACT_TABLE), _regions(warehouse), ["iso_code"], "left").select(
-        "iso_code",
-        "date",
-        "country",
-        "region",
-        "population",
-        "new_cases",
-        "new_deaths",
-        "new_tests",
-        "hosp_patients",
-        "people_vaccinated",
-        "new_cases_7d",
-        "new_cases_per_100k",
-        "vaccinated_coverage_pct",
-    )
+    return gold.figures_by_region(warehouse.gold)
 
 
 def refresh_after_stop(
@@ -186,7 +179,7 @@ def refresh_after_stop(
     }
     by_code = warehouse.gold.read(gold.FACT_TABLE).groupBy("iso_code")
     totals = by_code.agg(*(figure.alias(name) for name, figure in figures.items()))
-    return totals.join(_regions(warehouse), "iso_code", "left").select("iso_code", "region", *figures)
+    return totals.join(gold.code_regions(warehouse.gold), "iso_code", "left").select("iso_code", "region", *figures)
 
 
 def merge_case_revisions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -202,11 +195,7 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str, warehouse: Ware
     """Store the cases and the fact, apply all revisions to both, and return the updated fact."""
     warehouse, source = warehouse or Warehouse.scratch(spark), TableFolder(spark, data_dir)
     inputs, fact = FactInputs.derived(source), revisions.fact_table(warehouse.gold)
-    run_all(
-        spark,
-        lambda: fact.replace(fact_daily(inputs)),
-        lambda: revisions.cases_table(warehouse.silver).replace(revisions.unrevised(silver.stamp(inputs.cases))),
-    )
+    revisions.store_revisable(inputs, warehouse.silver, warehouse.gold)
     revisions.apply_revisions(source.read(revisions.REVISION_TABLE), warehouse.silver, warehouse.gold, inputs)
     return fact.read().select(
         "iso_code",
@@ -226,6 +215,33 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str, warehouse: Ware
     )
 
 
+def append_landed_drops(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the history's silver tables and fact, add the landed files to both, and return the extended fact."""
+    warehouse, history = warehouse or Warehouse.scratch(spark), FactInputs.derived(TableFolder(spark, data_dir))
+    fact = revisions.fact_table(warehouse.gold)
+    tables = zip(appends.APPENDED_TABLES, vars(history).values())
+    run_all(
+        spark,
+        lambda: fact.replace(fact_daily(history), sized_like=history.cases),
+        *(partial(appends.appendable(table, warehouse.silver).replace, silver.stamp(rows)) for table, rows in tables),
+    )
+    appends.append_files(open_landing(spark, data_dir), warehouse.silver, warehouse.gold)
+    return fact.read().select(
+        "iso_code",
+        "date",
+        "country",
+        "population",
+        "new_cases",
+        "new_deaths",
+        "new_tests",
+        "hosp_patients",
+        "people_vaccinated",
+        *ROLLING_SUMS,
+        "new_cases_per_100k",
+        "vaccinated_coverage_pct",
+    )
+
+
 def upsert_country_meta(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store one metadata row per country, upsert the feed responses, and say which countries they touched."""
     warehouse, source = warehouse or Warehouse.scratch(spark), TableFolder(spark, data_dir)
@@ -244,7 +260,3 @@ def _publish_over_fact(
     warehouse = warehouse or Warehouse.scratch(spark)
     gold_fact_daily(spark, data_dir, warehouse)
     return view.publish(warehouse.gold, fact=warehouse.gold.qualified(gold.FACT_TABLE))
-
-
-def _regions(warehouse: Warehouse) -> DataFrame:
-    return warehouse.gold.read(gold.COUNTRY_ENRICHED.name).select("iso_code", "region")

@@ -1,14 +1,13 @@
 """Whole refreshes. Each layer starts only when the one before it is complete."""
 
 import logging
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from epilake.operators.reshape import literal_rows
 from epilake.plans.bronze import ingest_feed, load_tables, read_tables
 from epilake.plans.gold import build_gold
-from epilake.plans.silver import build_silver
+from epilake.plans.silver import LAYER_TABLES, build_silver
 from epilake.session import run_all
 from epilake.sources.tables import TableSource
 from epilake.storage import files
@@ -20,31 +19,13 @@ logger = logging.getLogger(__name__)
 _LOADING_NOTE = "_loading.json"
 
 
-@dataclass(frozen=True)
-class LandedSoFar:
-    """Bronze, where a table for which no file has ever landed is empty. A half-written table is still an error."""
-
-    bronze: Layer
-
-    @property
-    def spark(self) -> SparkSession:
-        """The layer's session."""
-        return self.bronze.spark
-
-    def read(self, table: str) -> DataFrame:
-        """The rows of a bronze table."""
-        if self.bronze.holds(table) or files.exists(self.spark, self.bronze.path(table)):
-            return self.bronze.read(table)
-        logger.warning("No file has landed for %s yet, so its silver table will be empty", table)
-        return literal_rows(self.spark, [], "iso_code string")
-
-
 def refresh_from_bronze(
     bronze: TableSource, silver: Layer, gold: Layer, resume: bool = False, stop_after: int | None = None
 ) -> None:
     """Rebuild silver and then gold; see ``build_silver`` for ``resume`` and ``stop_after``.
 
-    If silver is left incomplete, ``UnfinishedTableError`` is raised and the fact stays as it was.
+    If bronze lacks a table, ``MissingSourceError`` is raised and both layers stay as they were. If silver is left
+    incomplete, ``UnfinishedTableError`` is raised and the fact stays as it was.
     """
     build_silver(bronze, silver, resume, stop_after)
     build_gold(silver, gold)
@@ -56,16 +37,30 @@ def refresh_from_landing(landed: DataFrame, payloads: DataFrame, warehouse: Ware
     files.write_note(bronze.spark, f"{bronze.location}/{_LOADING_NOTE}", True)
     run_all(
         bronze.spark,
-        lambda: load_tables(tables, warehouse.staging, bronze),
+        lambda: load_tables(tables, landed, warehouse.staging, bronze),
         lambda: ingest_feed(payloads, warehouse.staging, bronze),
     )
     files.write_note(bronze.spark, f"{bronze.location}/{_LOADING_NOTE}", False)
+    declare_awaited_tables(warehouse)
     refresh_from_loaded(warehouse)
 
 
+def declare_awaited_tables(warehouse: Warehouse) -> None:
+    """After a load, give bronze an empty table for each source that has had no file yet.
+
+    A source whose silver table has rows is not awaited but missing, so it stays absent and stops the refresh.
+    """
+    bronze, silver = warehouse.bronze, warehouse.silver
+    for table in LAYER_TABLES:
+        is_absent = not bronze.holds(table.source) and not files.exists(bronze.spark, bronze.path(table.source))
+        if is_absent and (not silver.holds(table.name) or silver.read(table.name).isEmpty()):
+            logger.warning("No file has landed for %s yet, so its silver table will be empty", table.source)
+            bronze.replace(table.source, literal_rows(bronze.spark, [], "ISO_CODE string"))
+
+
 def refresh_from_loaded(warehouse: Warehouse, resume: bool = False) -> None:
     """Rebuild silver and gold from the warehouse's own bronze layer, unless its last load was cut short."""
     bronze = warehouse.bronze
     if files.read_note(bronze.spark, f"{bronze.location}/{_LOADING_NOTE}"):
         raise UnfinishedTableError(f"The last load of layer {bronze.name} was cut short; refresh from the landed files")
-    refresh_from_bronze(LandedSoFar(bronze), warehouse.silver, warehouse.gold, resume)
+    refresh_from_bronze(bronze, warehouse.silver, warehouse.gold, resume)

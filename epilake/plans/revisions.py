@@ -1,19 +1,19 @@
 """Late and corrected data, applied to the stored layers instead of waiting for the next full refresh."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epilake.operators.joins import join_skewed
-from epilake.operators.reshape import union_all
+from epilake.operators.joins import join_salted, prefilter
+from epilake.operators.reshape import union_all, with_null_columns
 from epilake.plans.fact import DAY_KEY, ROLLING_ROWS, FactInputs, dedupe_countries, fact_daily
 from epilake.plans.gold import FACT_TABLE
 from epilake.plans.silver import CASES, COUNTRY_META, require_complete, stamp
+from epilake.session import run_all
 from epilake.sources.feed import country_records
 from epilake.storage.layers import Layer
-from epilake.storage.partitioned import PartitionedTable, by_hash, by_period
+from epilake.storage.partitioned import PartitionedTable
 from epilake.storage.scratch import materialize
 
 REVISION_TABLE = "case_revisions"
@@ -26,13 +26,8 @@ REVISION_ORDER = ("received_at", "revision_id")
 FEED_ORDER = ("fetched_at", "payload_id", "record_no")
 CURRENT_META_TABLE = "silver_dim_country_meta_current"
 
-_VERSION_TYPES = {
-    "received_at": "timestamp_ntz",
-    "revision_id": "long",
-    "fetched_at": "timestamp_ntz",
-    "payload_id": "long",
-    "record_no": "int",
-}
+_REVISION_TYPES = dict(zip(REVISION_ORDER, ("timestamp_ntz", "long")))
+_FEED_TYPES = dict(zip(FEED_ORDER, ("timestamp_ntz", "long", "int")))
 
 
 def clean_revisions(messages: DataFrame) -> DataFrame:
@@ -42,23 +37,32 @@ def clean_revisions(messages: DataFrame) -> DataFrame:
 
 def cases_table(silver: Layer) -> PartitionedTable:
     """The silver cases as a table that revisions are merged into."""
-    return PartitionedTable(silver, CASES.name, CASE_KEY, by_period("date"))
+    return PartitionedTable(silver, CASES.name, CASE_KEY)
 
 
 def fact_table(gold: Layer) -> PartitionedTable:
     """The fact as a table that is refreshed in parts."""
-    return PartitionedTable(gold, FACT_TABLE, DAY_KEY, by_period("date"))
+    return PartitionedTable(gold, FACT_TABLE, DAY_KEY)
 
 
 def unrevised(cases: DataFrame) -> DataFrame:
     """Give case rows the empty version of rows that no revision has touched."""
-    return _unversioned(cases, REVISION_ORDER)
+    return with_null_columns(cases, _REVISION_TYPES)
+
+
+def store_revisable(inputs: FactInputs, silver: Layer, gold: Layer) -> None:
+    """Replace the silver cases and the fact by tables that are partitioned for revisions from the start."""
+    run_all(
+        gold.spark,
+        lambda: fact_table(gold).replace(fact_daily(inputs), sized_like=inputs.cases),
+        lambda: cases_table(silver).replace(unrevised(stamp(inputs.cases))),
+    )
 
 
 def merge_revisions(messages: DataFrame, silver: Layer) -> DataFrame:
     """Merge revision messages into the stored silver cases, and return the newest message of each key."""
     cases = cases_table(silver)
-    cases.adopt(unrevised)
+    cases.adopt(_REVISION_TYPES)
     return cases.upsert(stamp(clean_revisions(messages)), REVISION_ORDER)
 
 
@@ -68,9 +72,10 @@ def affected_days(cases: DataFrame, revised: DataFrame) -> DataFrame:
     Every listed date of a code has at least one row, so a revision reaches at most six listed dates ahead, and
     these need at most six listed dates before them. The window holds one row per date, however large the country.
     """
-    listed = cases.select(*DAY_KEY).distinct().join(revised.select("iso_code").distinct(), "iso_code", "left_semi")
-    days = union_all([listed, revised.select(*DAY_KEY, F.lit(True).alias("revised"))])
-    days = days.groupBy(*DAY_KEY).agg(F.max("revised").alias("revised"))
+    (cases,) = prefilter([cases], revised.select("iso_code").distinct())
+    marks = {"listed": cases, "revised": revised}
+    days = union_all(rows.select(*DAY_KEY, F.lit(True).alias(mark)) for mark, rows in marks.items())
+    days = days.groupBy(*DAY_KEY).agg(*(F.max(mark).alias(mark) for mark in marks)).where("listed")
 
     reach = ROLLING_ROWS - 1
     by_date = Window.partitionBy("iso_code").orderBy("date")
@@ -84,8 +89,8 @@ def refresh_fact(inputs: FactInputs, revised: DataFrame, gold: Layer) -> None:
     fact.adopt()
     days = materialize(affected_days(inputs.cases, revised), "affected_days")
     stale = days.where("stale").drop("stale")
-    fresh = join_skewed(fact_daily(inputs, days.drop("stale")), stale, DAY_KEY, "left_semi")
-    fact.rewrite(stale, lambda stored: join_skewed(stored, stale, DAY_KEY, "left_anti").unionByName(fresh))
+    fresh = fact_daily(inputs, days).where("stale").drop("stale")
+    fact.rewrite(stale, lambda stored: join_salted(stored, stale, DAY_KEY, "left_anti").unionByName(fresh))
 
 
 def apply_revisions(messages: DataFrame, silver: Layer, gold: Layer, inputs: FactInputs | None = None) -> None:
@@ -99,14 +104,14 @@ def apply_revisions(messages: DataFrame, silver: Layer, gold: Layer, inputs: Fac
     refresh_fact(replace(inputs or FactInputs.stored(silver), cases=CASES.stored(silver)), revised, gold)
 
 
-def current_meta_table(silver: Layer, buckets: int = 8) -> PartitionedTable:
+def current_meta_table(silver: Layer) -> PartitionedTable:
     """The country metadata with one row per code, which feed responses keep current."""
-    return PartitionedTable(silver, CURRENT_META_TABLE, ("iso_code",), by_hash("iso_code", buckets))
+    return PartitionedTable(silver, CURRENT_META_TABLE, ("iso_code",), day=None)
 
 
 def store_current_meta(metadata: DataFrame, table: PartitionedTable) -> None:
     """Start the table from each code's most complete row of cleaned metadata."""
-    table.replace(_unversioned(dedupe_countries(metadata), FEED_ORDER))
+    table.replace(with_null_columns(dedupe_countries(metadata), _FEED_TYPES), sized_like=metadata)
 
 
 def upsert_meta(payloads: DataFrame, table: PartitionedTable) -> DataFrame:
@@ -117,7 +122,3 @@ def upsert_meta(payloads: DataFrame, table: PartitionedTable) -> DataFrame:
     changes = fetched.join(known, "iso_code", "left").select("iso_code", kind)
     current = table.read().select(*COUNTRY_META.columns)
     return current.join(changes, "iso_code", "left").fillna({"change_kind": "kept"})
-
-
-def _unversioned(rows: DataFrame, version: Sequence[str]) -> DataFrame:
-    return rows.withColumns({name: F.lit(None).cast(_VERSION_TYPES[name]) for name in version})

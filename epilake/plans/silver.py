@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType, TimestampType
@@ -25,6 +26,10 @@ AUDIT_COLUMN = "_ingested_at"
 _TEMPORAL = (DateType, TimestampNTZType, TimestampType)
 
 
+class MissingSourceError(RuntimeError):
+    """A bronze table is absent, which usually means a wrong path. It is never taken for an empty one."""
+
+
 def label(value: Column, stored_as: DataType) -> Column:
     """Clean a code or name."""
     return clean_text(verbatim(value, stored_as))
@@ -72,6 +77,11 @@ class SilverTable:
     read_from: Mapping[str, str] = field(default_factory=dict)
     checks: Sequence[str] = tuple(ROW_CHECKS)
 
+    @property
+    def source_columns(self) -> list[str]:
+        """The bronze columns that are read."""
+        return [self.read_from.get(name, name) for name in self.columns]
+
     def clean(self, bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """The silver rows of a batch or stream of bronze rows, after the untouched columns ``carry``."""
         if self.checks:
@@ -94,10 +104,13 @@ class SilverTable:
         """The stored rows, without bookkeeping columns."""
         return silver.read(self.name).select(*self.columns)
 
+    def reject_reason(self, bronze: DataFrame) -> Column:
+        """The first check that a bronze row fails; null if it stays."""
+        return F.coalesce(*(F.when(~_apply(bronze, *ROW_CHECKS[check]), check) for check in self.checks))
+
     def rejects(self, bronze: DataFrame) -> DataFrame:
-        """The whole bronze rows that ``clean`` drops, with the first failed check as ``reason``."""
-        reason = F.coalesce(*(F.when(~_apply(bronze, *ROW_CHECKS[check]), check) for check in self.checks))
-        return bronze.withColumn("reason", reason).where(F.col("reason").isNotNull())
+        """The whole bronze rows that ``clean`` drops, with their ``reason``."""
+        return bronze.withColumn("reason", self.reject_reason(bronze)).where(F.col("reason").isNotNull())
 
 
 def _apply(bronze: DataFrame, column: str, cleaner: Cleaner) -> Column:
@@ -260,14 +273,24 @@ def require_complete(silver: Layer) -> None:
 
 
 def build_silver(bronze: TableSource, silver: Layer, resume: bool = False, stop_after: int | None = None) -> None:
-    """Replace the six silver tables, side by side.
+    """Replace the six silver tables, side by side. If any of their sources is absent, nothing is touched.
 
     With ``resume``, the latest rebuild is continued, keeping the tables it finished, even if that is all of them. Use
     it only while bronze is unchanged. ``stop_after`` ends this attempt after so many tables, to be resumed later.
     """
+
+    def open_source(table: SilverTable) -> tuple[str, DataFrame]:
+        try:
+            source = bronze.read(table.source)
+        except (AnalysisException, UnfinishedTableError) as error:
+            raise MissingSourceError(f"Bronze has no table {table.source}: {error}") from error
+        return table.name, stamp(table.clean(source))
+
+    rows = dict(run_together(silver.spark, open_source, LAYER_TABLES))
     if not resume:
         silver.begin_rebuild()
-    run_together(silver.spark, lambda table: table.rebuild(bronze, silver), unfinished_tables(silver)[:stop_after])
+    due = [table.name for table in unfinished_tables(silver)[:stop_after]]
+    run_together(silver.spark, lambda name: silver.replace(name, rows[name]), due)
 
 
 def silver_report(bronze: TableSource, silver: Layer) -> DataFrame:

@@ -43,10 +43,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(adaptive_start or 0))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes for the rows. No job is run."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_one_task(rows: DataFrame) -> bool:
-    """Whether Spark estimates the rows to be no more than it gives a single task to read. No job is run."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows.sparkSession._jconf.filesMaxPartitionBytes()
+    """Whether Spark estimates the rows to be no more than it gives a single task to read."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.filesMaxPartitionBytes()
 
 
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

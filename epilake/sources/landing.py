@@ -4,11 +4,15 @@ All readers take a table of ``file_path`` (``drop/name``), ``modified_at`` and `
 folders of real files or from a table in which many small files have been archived.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epilake.sources.listing import list_drops, read_heads, scanned_path
 from epilake.sources.tables import TableFolder
 from epilake.storage import files
+from epilake.storage.scratch import materialize
 
 ARCHIVE_TABLE = "landed_files"
 
@@ -17,43 +21,35 @@ TEXT_EXTENSIONS = ("csv", "CSV")
 WORKBOOK_EXTENSIONS = ("xlsx", "XLSX", "xls", "XLS")
 ZIP_SIGNATURE = b"PK\x03\x04"
 
-# CSV files above this size are ingested split by split instead of whole.
-LARGE_TEXT_BYTES = 64 * 2**20
+# Files above this size are never loaded whole: text is read split by split, and a workbook is unzipped where it lies.
+LARGE_FILE_BYTES = 64 * 2**20
 
-# A stream of files would otherwise ignore one whose time is a week behind the newest, and take a backlog all at once.
-MAX_FILES_PER_BATCH = 100_000
-FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxFilesPerTrigger": MAX_FILES_PER_BATCH}
+# So much of such a file is loaded, to find its format, delimiter and header.
+HEAD_BYTES = 2**20
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _FILE_IN_DROP = r"^[^/]*/([^./][^/]*)\.([^./]+)\z"
+_HIDDEN_FROM_SPARK = "(^|/)[._]|:"
 
 
 class NothingToLoadError(ValueError):
     """A load found no input, which usually means a wrong path."""
 
 
-def read_drops(
-    spark: SparkSession, folders: str, names: str = "*", streaming: bool = False, large_bytes: int = LARGE_TEXT_BYTES
-) -> DataFrame:
+def read_drops(spark: SparkSession, folders: str, names: str = "*", large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """The files matching the glob ``names`` in a drop folder, or in all folders of a glob such as ``landing/*``.
 
-    A CSV file above ``large_bytes`` also has its URI in ``large_source``, so that ingestion need not load it whole.
-    Spark lists neither empty files nor those whose name starts with a dot or an underscore.
+    A file that is not accepted is never opened, and has no ``content``. That of a file above ``large_bytes`` is only
+    its head, and ``large_source`` says where the whole file is.
     """
     folders = files.absolute(spark, folders)
-    reader = spark.readStream.schema(_BINARY_FILE_SCHEMA).options(**FILE_STREAM_OPTIONS) if streaming else spark.read
-    is_large = (F.col("_metadata.file_size") > large_bytes) & F.lower("_metadata.file_name").endswith(".csv")
-    return (
-        reader.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter=names)
-        .load(folders)
-        .select(
-            F.regexp_replace("path", f"^(?:[^/]*/){{{folders.count('/')}}}", "").alias("file_path"),
-            F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
-            "content",
-            F.when(is_large, F.col("_metadata.file_path")).alias("large_source"),
-        )
-    )
+    roots = [folders] if files.expand_glob(spark, folders) else []
+    return _load(list_drops(spark, folders, names), roots, _depth(folders), names, large_bytes)
+
+
+def read_listed(listing: DataFrame, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """Like ``read_drops``, for one batch of the rows of ``list_drops``. Their locations are collected."""
+    locations = [file.location for file in listing.where(_is_scanned(large_bytes)).select("location").collect()]
+    return _load(listing, list(map(files.literal_path, locations)), None, "*", large_bytes)
 
 
 def has_archive(spark: SparkSession, location: str) -> bool:
@@ -68,22 +64,38 @@ def open_landing(spark: SparkSession, location: str) -> DataFrame:
     return read_drops(spark, f"{location}/*")
 
 
+def glance_at_landing(spark: SparkSession, location: str) -> DataFrame:
+    """Like ``open_landing``, with each file's ``size_bytes``. Of a real file at most the signature is read."""
+    if has_archive(spark, location):
+        return open_landing(spark, location).withColumn("size_bytes", F.octet_length("content").cast("long"))
+    request = {"head_bytes": F.when(is_named_like_workbook(), len(ZIP_SIGNATURE)), "unhide": F.lit(False)}
+    return read_heads(list_drops(spark, f"{location}/*").withColumns(request))
+
+
+def is_accepted() -> Column:
+    """Whether a file lies directly in its drop, is not hidden and has a known extension."""
+    return _extension().isin(*TEXT_EXTENSIONS, *WORKBOOK_EXTENSIONS)
+
+
+def is_named_like_workbook() -> Column:
+    """Whether a file is accepted, and may by its name be a workbook."""
+    return _extension().isin(*WORKBOOK_EXTENSIONS)
+
+
 def classify_files(landed: DataFrame) -> DataFrame:
     """Add ``accepted``, and for accepted files their ``table_name`` and ``file_format``.
 
-    A file is accepted if it lies directly in its drop, is not hidden and has a known extension. One that is
-    named like a workbook but is no ZIP archive is text.
+    A file that is named like a workbook but is no ZIP archive is text.
     """
-    stem, extension = (F.regexp_extract("file_path", _FILE_IN_DROP, group) for group in (1, 2))
-    accepted = extension.isin(*TEXT_EXTENSIONS, *WORKBOOK_EXTENSIONS)
-    is_workbook = extension.isin(*WORKBOOK_EXTENSIONS) & F.startswith("content", F.lit(ZIP_SIGNATURE))
-    return landed.withColumns(
-        {
-            "accepted": accepted,
-            "table_name": F.when(accepted, F.upper(stem)),
-            "file_format": F.when(is_workbook, "workbook").when(accepted, "text"),
-        }
-    )
+    is_workbook = is_named_like_workbook() & F.startswith("content", F.lit(ZIP_SIGNATURE))
+    columns = {
+        "accepted": is_accepted(),
+        "table_name": F.when(is_accepted(), F.upper(F.regexp_extract("file_path", _FILE_IN_DROP, 1))),
+        "file_format": F.when(is_workbook, "workbook").when(is_accepted(), "text"),
+    }
+    if "large_source" not in landed.columns:
+        columns["large_source"] = F.lit(None).cast("string")
+    return landed.withColumns(columns)
 
 
 def discover_files(landed: DataFrame) -> DataFrame:
@@ -97,3 +109,46 @@ def discover_files(landed: DataFrame) -> DataFrame:
 def accepted_files(landed: DataFrame) -> DataFrame:
     """The accepted files, failing if there are none."""
     return discover_files(landed).where("accepted")
+
+
+def _extension() -> Column:
+    return F.regexp_extract("file_path", _FILE_IN_DROP, 2)
+
+
+def _depth(folder: str) -> int:
+    """The number of folders above one, whose full address is given."""
+    return folder.partition(":")[2].removeprefix("//").count("/") - 1
+
+
+def _is_scanned(large_bytes: int) -> Column:
+    """Whether Spark's reader of whole files is the one to load a file."""
+    is_visible = ~F.col("file_path").rlike(_HIDDEN_FROM_SPARK)
+    return is_accepted() & is_visible & F.col("size_bytes").between(1, large_bytes)
+
+
+def _load(listing: DataFrame, roots: Sequence[str], depth: int | None, names: str, large_bytes: int) -> DataFrame:
+    """Scan the ordinary files under ``roots``, and add the others of the listing.
+
+    The drops lie below ``depth`` folders. Without that, the roots are the files themselves.
+    """
+    spark = listing.sparkSession
+    large_bytes = min(large_bytes, int(spark.conf.get("spark.sql.sources.binaryFile.maxLength")))
+    is_hidden = F.col("file_path").rlike(_HIDDEN_FROM_SPARK)
+    is_large = F.col("size_bytes") > F.when(is_hidden, min(large_bytes, HEAD_BYTES)).otherwise(large_bytes)
+    request = {"head_bytes": F.when(is_accepted(), HEAD_BYTES), "unhide": is_large & is_hidden}
+    others = read_heads(listing.where(~_is_scanned(large_bytes)).withColumns(request))
+    source = F.when(is_accepted() & is_large, F.col("location")).alias("large_source")
+    others = materialize(others.select("file_path", "modified_at", "content", source), "unscanned_files")
+    if not roots:
+        return others
+
+    # Spark applies filters on file metadata before it opens a file, so all that is decided by name or size is free.
+    above_drop = "(?s)^.*/(?=[^/]*/)" if depth is None else f"^/([^/]*/){{{depth}}}"
+    scanned = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(list(roots))
+    scanned = scanned.select(
+        F.regexp_replace(scanned_path(), above_drop, "").alias("file_path"),
+        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
+        "content",
+        F.col("_metadata.file_size").alias("size_bytes"),
+    )
+    return scanned.where(_is_scanned(large_bytes)).drop("size_bytes").unionByName(others, allowMissingColumns=True)

@@ -5,68 +5,77 @@ tell whether its split starts inside quotes. So the lines are judged in three st
 
 1. Within each split, every line's state is worked out twice: as if the split began outside quotes, and inside.
 2. The splits of a file, one row each, are chained to find out which of the two is true of each.
-3. The lines take the figures of the true case, and those that belong to one record are joined.
+3. The lines take the figures of the true case, and are joined into blocks of whole records.
+
+A block is then parsed exactly like a small file.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from epilake.functions.delimited import checked_utf8, ends_inside_quotes, has_undoubled_quote
-from epilake.operators.joins import join_skewed
+from epilake.operators.joins import broadcast_if_small, join_skewed
+from epilake.sources.listing import scanned_path, without_store
 from epilake.storage import files
 from epilake.storage.scratch import materialize
 
+BLOCK_RECORDS = 1_000
+
 _SPLIT = ["source", "split"]
 
 # The two states in which a line or a split can be entered: outside or inside quotes.
 _ENTRIES = ("closed", "open")
 
 
-def record_texts(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
-    """The non-empty records of the files at the given URIs: ``source``, the ``line_no`` they start on, and ``text``."""
-    judged = materialize(_judge_within_splits(_lines(spark, sources)), "lines")
+def text_blocks(layouts: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """Cut files between records, giving each ``file_path`` its ``text`` by ``block_no``. Block 0 has the header.
+
+    ``layouts`` is a stored table of the ``file_path``, ``large_source`` and ``delimiter`` of the files at ``sources``.
+    """
+    judged = materialize(_judge_within_splits(_lines(layouts, sources)), "lines")
     placed = join_skewed(judged, _chain_splits(judged), _SPLIT)
 
     line_no = F.col("line_id") + F.col("line_shift")
     # A quote that is still open after the last quote mark never closes. It must not gather the rest of the file.
-    is_piece = (_actual("open") | _actual("continues")) & (line_no <= F.col("last_quote_line"))
-    lines = placed.select(
-        "source",
-        line_no.alias("line_no"),
-        "text",
-        (F.col("records_before") + _actual("ends")).alias("record_no"),
-        is_piece.alias("is_piece"),
-    )
-
-    pieces = F.array_sort(F.collect_list(F.struct("line_no", "text")))["text"]
-    joined = (
-        lines.where("is_piece")
-        .groupBy("source", "record_no")
-        .agg(F.min("line_no").alias("line_no"), F.array_join(pieces, "\n").alias("text"))
+    unclosed = F.when(_actual("continues"), line_no - F.col("last_quote_line"))
+    record_no = F.col("records_before") + _actual("ends") + F.greatest(unclosed, F.lit(0))
+    lines = placed.where(_actual("continues") | _is_filled()).select(
+        F.col("source").alias("file_path"),
+        F.floor(record_no / BLOCK_RECORDS).alias("block_no"),
+        F.struct(line_no, "text").alias("line"),
     )
-    records = lines.where("NOT is_piece").drop("is_piece").unionByName(joined).drop("record_no")
-    return records.withColumn("text", F.regexp_replace("text", r"\r\z", "")).where("text != ''")
+    text = F.concat(F.array_join(F.sort_array(F.collect_list("line"))["text"], "\n"), F.lit("\n"))
+    return lines.groupBy("file_path", "block_no").agg(text.alias("text"))
 
 
-def _lines(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
+def _lines(layouts: DataFrame, sources: Sequence[str]) -> DataFrame:
     """Each line, and whether it ends inside quotes if it starts outside them, and if it starts inside."""
-    raw = spark.read.text([files.literal_path(source) for source in sources], lineSep="\n").select(
-        F.col("_metadata.file_path").alias("source"),
+    raw = layouts.sparkSession.read.text(list(map(files.literal_path, sources)), lineSep="\n").select(
+        scanned_path().alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line_id"),
-        checked_utf8(F.col("value"), F.col("_metadata.file_path")).alias("text"),
+        "value",
     )
-    text, has_quote = F.col("text"), F.col("has_quote")
-    return raw.withColumn("has_quote", has_undoubled_quote(text)).withColumns(
-        {
-            "open_if_closed": has_quote & ends_inside_quotes(text),
-            "open_if_open": ~has_quote | ends_inside_quotes(F.concat(F.lit('"'), text)),
-        }
+    known = layouts.select(without_store(F.col("large_source")).alias("path"), "file_path", "delimiter")
+    text, delimiter, has_quote = F.col("text"), F.col("delimiter"), F.col("has_quote")
+    lines = raw.join(broadcast_if_small(known), "path").withColumnRenamed("file_path", "source")
+    lines = lines.withColumn("text", checked_utf8(F.col("value"), F.col("source")))
+    return lines.withColumn("has_quote", has_undoubled_quote(text)).select(
+        *_SPLIT,
+        "line_id",
+        "text",
+        "has_quote",
+        (has_quote & ends_inside_quotes(text, delimiter)).alias("open_if_closed"),
+        (~has_quote | ends_inside_quotes(F.concat(F.lit('"'), text), delimiter)).alias("open_if_open"),
     )
 
 
+def _is_filled() -> Column:
+    return ~F.col("text").isin("", "\r")
+
+
 def _judge_within_splits(lines: DataFrame) -> DataFrame:
     """For either way of entering a line's split: if the line ends and starts in quotes, and the records before it."""
     in_split = Window.partitionBy(*_SPLIT).orderBy("line_id")
@@ -74,7 +83,7 @@ def _judge_within_splits(lines: DataFrame) -> DataFrame:
     figures = {}
     for entry in _ENTRIES:
         is_open = F.col(f"open_if_{entry}")
-        figures[f"ends_if_{entry}"] = F.count_if(~is_open).over(earlier)
+        figures[f"ends_if_{entry}"] = F.count_if(~is_open & _is_filled()).over(earlier)
         figures[f"continues_if_{entry}"] = F.lag(is_open, default=entry == "open").over(in_split)
     return lines.withColumns(_composed(in_split)).withColumns(figures)
 
@@ -83,7 +92,7 @@ def _chain_splits(judged: DataFrame) -> DataFrame:
     """One row per split: whether it starts inside quotes, and what turns its own counts into those of its file."""
     splits = judged.groupBy(*_SPLIT).agg(
         *(F.max_by(f"open_if_{entry}", "line_id").alias(f"open_if_{entry}") for entry in _ENTRIES),
-        *(F.count_if(~F.col(f"open_if_{entry}")).alias(f"ends_if_{entry}") for entry in _ENTRIES),
+        *(F.count_if(~F.col(f"open_if_{way}") & _is_filled()).alias(f"ends_if_{way}") for way in _ENTRIES),
         F.count("*").alias("n_lines"),
         F.max("line_id").alias("last_id"),
         F.max(F.when(F.col("has_quote"), F.col("line_id"))).alias("last_quote_id"),

@@ -1,19 +1,16 @@
 """What has arrived, step by step. For files, ``data_dir`` holds a ``landed_files`` table or real drop folders."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epilake.sources import feed, records
-from epilake.sources.landing import accepted_files, discover_files, open_landing
+from epilake.sources.landing import accepted_files, discover_files, glance_at_landing, open_landing
 from epilake.sources.tables import TableFolder
 
 
 def discover_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every landed file, whether it will be ingested, into which table, and its true format."""
-    size = F.octet_length("content").cast("long").alias("size_bytes")
-    return discover_files(open_landing(spark, data_dir)).select(
-        "file_path", size, "accepted", "table_name", "file_format"
-    )
+    files = discover_files(glance_at_landing(spark, data_dir))
+    return files.select("file_path", "size_bytes", "accepted", "table_name", "file_format")
 
 
 def read_delimited_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from epilake.functions import delimited
 from epilake.functions.headers import bronze_names, staged_name
-from epilake.operators.joins import join_skewed
+from epilake.operators.joins import broadcast_if_small, join_skewed
+from epilake.operators.reshape import union_all
 from epilake.sources import xlsx
-from epilake.sources.large_text import record_texts
-from epilake.sources.workbooks import open_workbooks, text_files_only, unopened_columns
+from epilake.sources.large_text import text_blocks
+from epilake.sources.workbooks import open_workbooks, unopened_texts, workbook_headings
 from epilake.storage.scratch import materialize
 
 # The most rows of a file that stay together once its records have been found.
@@ -23,26 +24,18 @@ _LAYOUT = ("file_path", "table_name", "delimiter", "header", "names")
 _ALL_ITEMS = 2**30
 
 
-def read_records(files: DataFrame, delimiter: str | None = None) -> DataFrame:
+def read_records(
+    files: DataFrame, delimiter: str | None = None, keep_overlong: bool = False, numbered: bool = True
+) -> DataFrame:
     """One row per kept record of the accepted files. Text files are split by ``delimiter``, if one is given.
 
     ``values`` holds its texts by column, ``kinds`` a workbook's cell kinds, and ``header`` the file's headers as
     written. ``names`` has their bronze names joined by commas, as one text is far cheaper to repeat than a list.
 
     A row whose ``row_no`` is null is no record; it stands for a header, so that a file without records is still
-    seen. In large text files, ``row_no`` only gives the order.
+    seen. Numbering the records of large text files takes a pass of its own, which ``numbered=False`` saves.
     """
-    if delimiter not in (None, *delimited.DELIMITERS):
-        raise ValueError(f"The delimiter must be one of {delimited.DELIMITERS}")
-    if "large_source" not in files.columns:
-        return _explode_records(_resolve_layout(open_workbooks(files), delimiter))
-    is_large = F.col("large_source").isNotNull()
-    records = read_records(files.where(~is_large).drop("large_source"), delimiter)
-    large = files.where(is_large).select(F.col("large_source").alias("source"), "file_path", "table_name")
-    sources = [file.source for file in large.select("source").collect()]
-    if not sources:
-        return records
-    return records.unionByName(_large_records(large, record_texts(files.sparkSession, sources), delimiter))
+    return _explode_records(_all_blocks(files, delimiter, keep_overlong, numbered))
 
 
 def column_names() -> Column:
@@ -67,19 +60,19 @@ def kind_at(position: Column) -> Column:
 
 def delimited_fields(files: DataFrame) -> DataFrame:
     """One row per kept record and header column of the text files."""
-    return _explode_fields(_explode_records(_resolve_layout(text_files_only(files))))
+    return _explode_fields(_explode_records(_text_blocks(files)))
 
 
 def glued_fields(files: DataFrame) -> DataFrame:
     """One row per kept record and header column of the workbooks that hold delimited lines in a single column."""
-    one_column = open_workbooks(files.where(F.col("file_format") == "workbook")).where(F.size("header") == 1)
-    glued = _resolve_layout(one_column).where(F.col("delimiter").isNotNull())
+    one_column = open_workbooks(files).where(F.size("header") == 1)
+    glued = _cut_rows(_find_header(one_column)).where(F.col("delimiter").isNotNull())
     return _explode_fields(_explode_records(glued))
 
 
 def workbook_cells(files: DataFrame) -> DataFrame:
     """One row per workbook cell that has a value, with the value in the column of its type. No text is split."""
-    sheets = _resolve_layout(open_workbooks(files.where(F.col("file_format") == "workbook")), unglue=False)
+    sheets = _cut_rows(_find_header(open_workbooks(files), unglue=False))
     titles = F.posexplode_outer("header").alias("position", "title")
     cells = _explode_records(sheets).select("file_path", "row_no", "values", "kinds", titles)
     value, kind = value_at(F.col("position")), kind_at(F.col("position"))
@@ -125,19 +118,17 @@ def skipped_records(files: DataFrame) -> DataFrame:
 
     ``record_no`` counts all of a file's records after the header, kept or not.
     """
-    text, delimiter = F.col("text"), F.col("delimiter")
-    in_text = F.slice(delimited.all_records(text, delimiter), 2, _ALL_ITEMS)
-    in_cells = F.filter(F.transform("rows", _line_of), lambda line: line != "")
-    lines = F.posexplode_outer(F.coalesce(in_text, in_cells)).alias("position", "record")
+    rows = F.posexplode_outer("rows").alias("offset", "row")
+    record = _line_of(F.col("row"))
     return (
-        _find_header(open_workbooks(files))
-        .select("file_path", "delimiter", F.size("header").alias("n_columns"), lines)
+        _all_blocks(files, keep_overlong=True)
+        .select("file_path", "delimiter", "first_row", F.size("header").alias("n_columns"), rows)
         .select(
             "file_path",
-            (F.col("position") + 1).cast("long").alias("record_no"),
+            (F.col("first_row") + F.col("offset")).alias("record_no"),
             "n_columns",
-            F.array_size(delimited.split_fields(F.col("record"), delimiter)).alias("n_fields"),
-            "record",
+            F.array_size(delimited.split_fields(record, F.col("delimiter"))).alias("n_fields"),
+            record.alias("record"),
         )
         .where("n_fields > n_columns")
     )
@@ -146,7 +137,7 @@ def skipped_records(files: DataFrame) -> DataFrame:
 def _header_columns(files: DataFrame) -> DataFrame:
     titles = F.posexplode_outer("header").alias("position", "title")
     return (
-        _find_header(open_workbooks(files))
+        _find_header(unopened_texts(files).unionByName(workbook_headings(files)))
         .withColumn("names", column_names())
         .select("file_path", "table_name", "names", titles)
         .where(F.col("position").isNotNull())
@@ -158,12 +149,42 @@ def _header_columns(files: DataFrame) -> DataFrame:
             staged_name(F.col("title")).alias("staged_name"),
             F.get("names", "position").alias("bronze_name"),
         )
-        .distinct()
     )
 
 
-def _resolve_layout(blocks: DataFrame, given_delimiter: str | None = None, unglue: bool = True) -> DataFrame:
-    return _keep_fitting_rows(_find_header(blocks, given_delimiter, unglue))
+def _all_blocks(
+    files: DataFrame, delimiter: str | None = None, keep_overlong: bool = False, numbered: bool = True
+) -> DataFrame:
+    sheets = _cut_rows(_find_header(open_workbooks(files), delimiter), keep_overlong)
+    return sheets.unionByName(_text_blocks(files, delimiter, keep_overlong, numbered))
+
+
+def _text_blocks(
+    files: DataFrame, delimiter: str | None = None, keep_overlong: bool = False, numbered: bool = True
+) -> DataFrame:
+    """The rows of the text files. A large file's layout comes from its head, and holds for all its blocks."""
+    if delimiter not in (None, *delimited.DELIMITERS):
+        raise ValueError(f"The delimiter must be one of {delimited.DELIMITERS}")
+    whole = _cut_rows(_find_header(unopened_texts(files.where("large_source IS NULL")), delimiter), keep_overlong)
+    large = files.where("large_source IS NOT NULL AND file_format = 'text'")
+    # One name per large file is collected, as Spark's readers take their files by name and hold that list anyway.
+    sources = [file.large_source for file in large.select("large_source").collect()]
+    if not sources:
+        return whole
+
+    layouts = _find_header(unopened_texts(large), delimiter).drop("text")
+    layouts = materialize(layouts.join(large.select("file_path", "large_source"), "file_path"), "layouts")
+    texts = text_blocks(layouts, sources).join(broadcast_if_small(layouts), "file_path")
+    blocks = _cut_rows(texts, keep_overlong, has_header=F.col("block_no") == 0)
+    return union_all([whole, _numbered(blocks) if numbered else blocks]).select(*whole.columns)
+
+
+def _numbered(blocks: DataFrame) -> DataFrame:
+    """Give each block of a file the number of its first row."""
+    stored = materialize(blocks.drop("first_row").withColumn("n_rows", F.size("rows")), "blocks")
+    before = F.sum("n_rows").over(Window.partitionBy("file_path").orderBy("block_no")) - F.col("n_rows")
+    key = ["file_path", "block_no"]
+    return join_skewed(stored, stored.select(*key, (before + 1).alias("first_row")), key)
 
 
 def _find_header(blocks: DataFrame, given_delimiter: str | None = None, unglue: bool = True) -> DataFrame:
@@ -186,14 +207,15 @@ def _find_header(blocks: DataFrame, given_delimiter: str | None = None, unglue:
     )
 
 
-def _keep_fitting_rows(blocks: DataFrame) -> DataFrame:
+def _cut_rows(blocks: DataFrame, keep_overlong: bool = False, has_header: Column | bool = True) -> DataFrame:
     """Cut each ``text`` into ``rows`` of one line each, and drop the lines with more fields than the header."""
-    text, delimiter, rows, width = F.col("text"), F.col("delimiter"), F.col("rows"), F.size("header")
+    text, delimiter, rows = F.col("text"), F.col("delimiter"), F.col("rows")
+    width = F.lit(_ALL_ITEMS) if keep_overlong else F.size("header")
 
     def fits(row: Column) -> Column:
         return (_line_of(row) != "") & (F.size(delimited.split_fields(_line_of(row), delimiter)) <= width)
 
-    lines = F.slice(delimited.fitting_records(text, delimiter, width), 2, _ALL_ITEMS)
+    lines = F.slice(delimited.fitting_records(text, delimiter, width), 1 + F.lit(has_header).cast("int"), _ALL_ITEMS)
     kept = (
         F.when(text != "", F.transform(lines, _line_as_row))
         .when(delimiter.isNotNull(), F.filter(rows, fits))
@@ -228,29 +250,6 @@ def _explode_records(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _large_records(large: DataFrame, texts: DataFrame, delimiter: str | None) -> DataFrame:
-    """Take each file's layout from its first record, and split the other records by it."""
-    first = texts.groupBy("source").agg(F.min("line_no").alias("line_no"))
-    heads = large.join(texts.join(first, ["source", "line_no"]), "source", "left")
-    heads = heads.withColumnsRenamed({"text": "content", "line_no": "header_no"}).withColumns(unopened_columns())
-    layouts = materialize(_find_header(heads, delimiter).select("source", "header_no", *_LAYOUT), "layouts")
-
-    # A stray quote can join the lines of several records, so each text is cut again by the file's own delimiter.
-    own = F.col("delimiter")
-    lines = F.posexplode(delimited.fitting_records(F.col("text"), own, F.size("header"))).alias("offset", "line")
-    distance = F.col("line_no") - F.col("header_no")
-    return (
-        join_skewed(texts, layouts, ["source"])
-        .select(*_LAYOUT, "line_no", "header_no", lines)
-        .select(
-            *_LAYOUT,
-            F.when(distance + F.col("offset") > 0, distance).alias("row_no"),
-            F.transform(delimited.split_fields(F.col("line"), own), delimited.missing_to_null).alias("values"),
-            F.lit(None).cast("string").alias("kinds"),
-        )
-    )
-
-
 def _explode_fields(records: DataFrame) -> DataFrame:
     titles = F.posexplode_outer("header").alias("position", "title")
     fields = records.where(F.col("row_no").isNotNull()).select("file_path", "row_no", "delimiter", "values", titles)

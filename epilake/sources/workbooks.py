@@ -2,17 +2,21 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from io import BytesIO
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from epilake.functions.delimited import MISSING_WORDS
 from epilake.session import send_with_tasks
 from epilake.sources import xlsx
+from epilake.sources.landing import is_named_like_workbook
+from epilake.storage.files import arrow_location
 
-send_with_tasks(__name__, xlsx.__name__)
+send_with_tasks(__name__, xlsx.__name__, arrow_location.__module__)
 
 # A sheet is cut into pieces of about this much XML. A workbook up to the second size has hardly more, and stays whole.
 PIECE_BYTES = 2**20
@@ -24,35 +28,42 @@ _PIECE_TYPES = (pa.binary(), pa.int64(), pa.map_(pa.string(), pa.string()), _TEX
 _ROW = pa.struct({"values": _TEXTS, "kinds": pa.string()})
 
 # A part is a whole file or a piece of a sheet. Reading it gives one block.
-_PART = pa.schema(_FILE | {"file_format": pa.string(), "piece": pa.struct(zip(xlsx.Piece._fields, _PIECE_TYPES))})
+_PART = pa.schema(_FILE | {"large_source": pa.string(), "piece": pa.struct(zip(xlsx.Piece._fields, _PIECE_TYPES))})
 _BLOCK = pa.schema(_FILE | {"first_row": pa.int64(), "rows": pa.list_(_ROW)})
 
 
 def open_workbooks(files: DataFrame) -> DataFrame:
-    """Turn each workbook into blocks of ``rows`` with their ``header`` and the number of their ``first_row``.
+    """Turn each workbook among the files into blocks of ``rows``, with their ``header`` and ``first_row``.
 
-    A text file, and a workbook that fails to open, stays one row that keeps its ``content``, to be read as text.
+    One that fails to open stays one row that keeps its ``content``, to be read as text.
 
     Only unzipping has to be one task's work. Large sheets are cut into pieces as they stream out, and pieces and
-    other files are dealt out evenly for the far costlier parsing, so one large workbook does not hold up the job.
+    small workbooks are dealt out evenly for the far costlier parsing, so one large workbook does not hold up the job.
     """
-    parts = _flat_map(files.select("file_path", "table_name", "file_format", "content"), _cut_file, _PART)
-    return _flat_map(parts.hint("rebalance"), _read_part, _BLOCK)
+    return _flat_map(_flat_map(_workbooks(files), _cut_file, _PART).hint("rebalance"), _read_part, _BLOCK)
 
 
-def text_files_only(files: DataFrame) -> DataFrame:
-    """What ``open_workbooks`` gives for the text files, without a Python worker."""
-    is_text = F.col("file_format") == "text"
-    # Spark may evaluate later expressions ahead of the filter, and they would fail on the bytes of a workbook.
-    texts = files.where(is_text).withColumns({"content": F.when(is_text, F.col("content")), **unopened_columns()})
-    return texts.select(*_BLOCK.names)
+def workbook_headings(files: DataFrame) -> DataFrame:
+    """One block for each workbook, with its whole ``header`` but no more ``rows`` than the first with a value."""
+    return _flat_map(_workbooks(files), _read_heading, _BLOCK)
 
 
-def unopened_columns() -> dict[str, Column]:
-    """The block columns of a file that is to be read as text."""
-    types = from_arrow_schema(_BLOCK)
+def unopened_texts(files: DataFrame) -> DataFrame:
+    """The text files in the shape of blocks. They need no Python worker."""
+    is_text, types = F.col("file_format") == "text", from_arrow_schema(_BLOCK)
     values = {"header": None, "first_row": 1, "rows": None}
-    return {name: F.lit(value).cast(types[name].dataType) for name, value in values.items()}
+    unopened = {name: F.lit(value).cast(types[name].dataType) for name, value in values.items()}
+    # The head of a large file may end in the middle of a character.
+    head = F.when(F.isnotnull("large_source"), F.make_valid_utf8(F.col("content").cast("string")).cast("binary"))
+    # Spark may evaluate later expressions ahead of the filter, and they would fail on the bytes of a workbook.
+    content = F.when(is_text, F.coalesce(head, "content"))
+    return files.where(is_text).withColumns({"content": content, **unopened}).select(*_BLOCK.names)
+
+
+def _workbooks(files: DataFrame) -> DataFrame:
+    # The test of the name alone lets Spark skip the other files unread.
+    workbooks = files.where(is_named_like_workbook() & (F.col("file_format") == "workbook"))
+    return workbooks.select("file_path", "table_name", "content", "large_source")
 
 
 def _flat_map(rows: DataFrame, convert: Callable[[dict], Iterator[tuple[dict, int]]], schema: pa.Schema) -> DataFrame:
@@ -74,7 +85,7 @@ def _flat_map(rows: DataFrame, convert: Callable[[dict], Iterator[tuple[dict, in
 
 
 def _cut_file(file: dict) -> Iterator[tuple[dict, int]]:
-    """A large workbook as pieces that each carry its header; any other file as it is.
+    """A large workbook as pieces that each carry its header; a small one as it is.
 
     A sheet with a single title stays whole too: it may hold delimited lines, which can be numbered only once the
     overlong ones are gone.
@@ -111,11 +122,37 @@ def _read_part(part: dict) -> Iterator[tuple[dict, int]]:
     yield part | {"content": None, "header": header, "first_row": max(rows_before, 1), "rows": rows}, n_bytes
 
 
+def _read_heading(file: dict) -> Iterator[tuple[dict, int]]:
+    """A column without a title counts if any row fills it. So rows are read only while one of them might."""
+    pieces = _open(file)
+    if pieces is None:
+        yield file, len(file["content"])
+        return
+
+    titles, first_value, width = None, [], 0
+
+    def is_settled(widest: int) -> bool:
+        return titles is not None and width >= widest and (width > 1 or bool(first_value))
+
+    with _naming_on_error(file):
+        for piece in pieces:
+            widest, rows = xlsx.width_bound(piece), xlsx.read_piece(piece)
+            while not is_settled(widest) and (row := next(rows, None)):
+                width = max(width, len(row[0]))
+                if titles is None:
+                    titles = row[0]
+                elif not first_value and row[0] and row[0][0] not in MISSING_WORDS:
+                    first_value = [row]
+    header = [title or "" for title in titles or []]
+    yield file | {"content": None, "header": header + [""] * (width - len(header)), "rows": first_value}, 64 * width
+
+
 def _open(file: dict) -> Iterator[xlsx.Piece] | None:
-    """The pieces of a file's first sheet, or ``None`` if it is no workbook after all."""
-    if file["file_format"] != "workbook":
-        return None
-    pieces = xlsx.cut_first_sheet(file["content"], PIECE_BYTES)
+    """The pieces of a file's first sheet, or ``None`` if it was loaded whole and is no workbook after all."""
+    if file["large_source"]:
+        file_system, path = arrow_location(file["large_source"])
+        return xlsx.cut_first_sheet(file_system.open_input_file(path), PIECE_BYTES)
+    pieces = xlsx.cut_first_sheet(BytesIO(file["content"]), PIECE_BYTES)
     try:
         return chain([next(pieces)], pieces)
     except xlsx.READING_ERRORS:

@@ -6,7 +6,6 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from functools import cache
-from io import BytesIO
 from typing import IO, NamedTuple
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
@@ -32,6 +31,7 @@ _LEAST_SERIAL, _GREATEST_SERIAL = -693_593, 2_957_003
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
 _ROWS_START = re.compile(rb"<(\w+:|)sheetData\s*(/?)>")
 _ROW_NUMBER = re.compile(rb"""<(?:\w+:)?row\b(?:[^>]*?\sr=["'](\d+))?""")
+_CELL_COLUMN = re.compile(rb"""<(?:\w+:)?c\b(?:[^>]*?\sr=["']([A-Z]+))?""")
 _SHARED_INDEX = re.compile(rb"""t=["']s["'][^>]*>\s*<(?:\w+:)?v>(\d+)""")
 
 
@@ -45,9 +45,9 @@ class Piece(NamedTuple):
     is_1904: bool
 
 
-def cut_first_sheet(content: bytes, piece_bytes: int) -> Iterator[Piece]:
+def cut_first_sheet(workbook: IO[bytes], piece_bytes: int) -> Iterator[Piece]:
     """Cut the first tab, between rows, into one or more pieces of about ``piece_bytes`` of XML."""
-    archive = ZipFile(BytesIO(content))
+    archive = ZipFile(workbook)
     book_path = _related_parts(archive, "")["officeDocument"]
     book, parts = ElementTree.fromstring(archive.read(book_path)), _related_parts(archive, book_path)
     first_tab = {name.rpartition("}")[2]: value for name, value in book.findall("{*}sheets/{*}sheet")[0].items()}
@@ -121,6 +121,12 @@ def read_piece(piece: Piece) -> Iterator[Row]:
         rows_done = row_number
 
 
+def width_bound(piece: Piece) -> int:
+    """The most columns that a row of a piece can fill, from the cells' addresses alone."""
+    columns = set(_CELL_COLUMN.findall(piece.xml))
+    return max((_column_index(letters.decode()) + 1 if letters else _MAX_COLUMNS for letters in columns), default=0)
+
+
 def _last_row_number(rows: bytes, row_start: bytes, rows_before: int) -> int:
     """The number that the last of some rows states or, as rows need not state one, that follows by counting."""
     if stated := _ROW_NUMBER.findall(rows, rows.rindex(row_start))[-1]:

@@ -5,8 +5,8 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
-from urllib.parse import unquote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -30,9 +30,29 @@ def absolute(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def literal_path(uri: str) -> str:
-    """A file's URI as a path that Spark's readers will not take for a glob."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+def literal_path(location: str) -> str:
+    """A location written so that Spark's readers will not take it for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def expand_glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The full addresses of the files and folders that match a glob."""
+    file_system, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
+def glob_regex(spark: SparkSession, pattern: str) -> str:
+    """The regular expression of the whole names that match a glob."""
+    return rf"(?s)^(?:{spark._jvm.org.apache.hadoop.fs.GlobPattern(pattern).compiled().pattern()})\z"
+
+
+def arrow_location(location: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a full address. Tasks, which have no session, reach files through these."""
+    scheme, authority, path = re.fullmatch(r"(?s)(\w+):(//[^/]*)?(.*)", location).groups()
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    file_system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority or '//'}/")
+    return file_system, root.rstrip("/") + path
 
 
 def exists(spark: SparkSession, location: str) -> bool:

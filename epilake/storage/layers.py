@@ -2,9 +2,10 @@
 
 import logging
 import re
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from epilake.sources.tables import TableFolder
 from epilake.storage import files
@@ -14,7 +15,7 @@ logger = logging.getLogger(__name__)
 
 _IDENTIFIER = re.compile(r"[A-Za-z0-9][A-Za-z0-9_]*")
 
-# The two subfolders of a table, which are written in turn.
+# The two subfolders of a table, which are written in turn. So are its two notes, which bear the same names.
 _COPY_FOLDERS = ("blue", "green")
 
 # Notes beside the data: the layer's latest rebuild, each finished copy, and a table's partitions at its last update.
@@ -52,6 +53,7 @@ class _Copy:
     columns: str
     partition_by: str | None
     rebuild: str | None
+    layout: dict | None = None
 
 
 @dataclass(frozen=True)
@@ -78,24 +80,39 @@ class Layer:
         """Create the schema if it is missing."""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{_checked(self.name)}` LOCATION {_literal(self.location)}")
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(
+        self, table: str, rows: DataFrame, partition_by: str | None = None, layout: dict | None = None
+    ) -> DataFrame:
         """Replace a table whole, schema included, and return its rows as stored. The rows may come from itself."""
         live = self._live_copy(table)
         version = live.version + 1 if live else 0
         copy = _Copy(
             id=unique_name("copy"),
             version=version,
-            folder=_COPY_FOLDERS[version % 2],
+            folder=next(folder for folder in _COPY_FOLDERS if not live or folder != live.folder),
             columns=rows.schema.toNullable().toDDL(),
             partition_by=partition_by,
             rebuild=self._latest_rebuild(),
+            layout=layout,
         )
         self._overwrite(table, copy, rows, "STATIC")
-        files.write_note(self.spark, self._finished_note(table, copy.folder), asdict(copy))
-        self._register(table, copy)
+        self._make_live(table, copy)
         logger.info("Replaced %s.%s by its version %d", self.name, table, version)
         return self.spark.table(self.qualified(table))
 
+    def layout(self, table: str) -> dict | None:
+        """What the writer of a table noted about its partitions, if anything."""
+        live = self._live_copy(table)
+        return live and live.layout
+
+    def widen(self, table: str, schema: StructType) -> None:
+        """Give a table those columns of a schema that it lacks. No file is rewritten: they are null in all rows."""
+        live = self._live_copy(table)
+        held = StructType.fromDDL(live.columns)
+        if added := [column for column in schema.toNullable() if column.name not in held.names]:
+            columns = StructType([*held, *added]).toDDL()
+            self._make_live(table, replace(live, id=unique_name("copy"), version=live.version + 1, columns=columns))
+
     def replace_partitions(self, table: str, rows: DataFrame) -> None:
         """Replace those partitions of a table for which there are rows, once all of them have been computed.
 
@@ -150,6 +167,10 @@ class Layer:
         writer = rows.write.option("partitionOverwriteMode", partition_mode)
         writer.parquet(f"{self.path(table)}/{copy.folder}", mode="overwrite", partitionBy=copy.partition_by)
 
+    def _make_live(self, table: str, copy: _Copy) -> None:
+        files.write_note(self.spark, self._finished_note(table, _COPY_FOLDERS[copy.version % 2]), asdict(copy))
+        self._register(table, copy)
+
     def _register(self, table: str, copy: _Copy) -> None:
         """Point the catalog at a copy, unless the table's comment shows that it already does."""
         name, catalog = self.qualified(table), self.spark.catalog

@@ -1,7 +1,8 @@
-"""Tables that are updated in place by rewriting only the partitions that a change touches."""
+"""Tables that are updated in place by rewriting only the plain Parquet partitions that a change touches."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,36 +10,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epilake.functions.dates import is_plausible
-from epilake.operators.joins import join_skewed
+from epilake.operators.joins import join_salted
 from epilake.operators.ranking import newest
-from epilake.operators.reshape import literal_rows
+from epilake.operators.reshape import literal_rows, with_null_columns
+from epilake.session import run_all
 from epilake.storage.layers import Layer
 from epilake.storage.scratch import materialize
 
 PARTITION_COLUMN = "_partition"
 
-_LAST_PARTITIONED_DAY = date(2099, 12, 31)
+# A period of n times so many rows gets the square root of n buckets, so that files grow as fast as their number.
+BALANCE_ROWS = 250
 
+# A code is hot if it has the rows of two buckets, and at least one part in so many of the table.
+_MAX_HOT_CODES = 20
 
-def by_period(day_column: str, period: str = "month") -> Column:
-    """Partition by ``week``, ``month``, ``quarter`` or ``year``, numbered by its first day as YYYYMMDD.
+# A table that has grown by this factor since it was laid out is laid out anew.
+_GROWTH = 16
+
+_LAST_PARTITIONED_DAY = date(2099, 12, 31)
+_BUCKETS_PER_PERIOD = 10**7
 
-    Time spreads a large country over all partitions, and late reports mostly touch the recent ones. Implausible
-    days share partition 0, which bounds the number of partitions.
-    """
-    start = F.trunc(day_column, period)
-    number = F.year(start) * 10_000 + F.month(start) * 100 + F.dayofmonth(start)
-    return F.when(is_plausible(F.col(day_column), last=_LAST_PARTITIONED_DAY), number).otherwise(0)
 
+@dataclass(frozen=True)
+class Layout:
+    """How each period is cut: into ``buckets`` of codes, and for the ``hot_codes`` by day. It suits ``n_rows``."""
 
-def by_hash(column: str, buckets: int) -> Column:
-    """Partition into a fixed number of even buckets."""
-    return F.pmod(F.hash(column), F.lit(buckets))
+    buckets: int = 1
+    hot_codes: Sequence[str] = ()
+    n_rows: int = 0
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A layer's table with the ``partition`` of each row, which must follow from the row's ``keys``.
+    """A layer's table, partitioned by the ``period`` of its column ``day`` and by buckets of its column ``code``.
+
+    Either may be left out. The buckets are sized from the rows whenever the table is replaced, and that layout is
+    stored with it.
 
     New partitions take the place of old ones only after every task has succeeded, so a lost executor or a failed
     job leaves the table as it was. Only one job may write to a table at a time.
@@ -47,37 +55,52 @@ class PartitionedTable:
     layer: Layer
     name: str
     keys: Sequence[str]
-    partition: Column
+    day: str | None = "date"
+    code: str | None = "iso_code"
+    period: str = "month"
+
+    @property
+    def layout(self) -> Layout:
+        """The layout of the stored table."""
+        return Layout(**self.layer.layout(self.name))
 
     def read(self) -> DataFrame:
         """The stored rows."""
         return self.layer.read(self.name).drop(PARTITION_COLUMN)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the table whole."""
-        self.layer.replace(self.name, self._arranged(rows), partition_by=PARTITION_COLUMN)
+    def replace(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
+        """Replace the table whole. Rows that are costly to compute twice can be sized like a cheaper table."""
+        self._replace(rows, self._layout_for(sized_like or rows))
 
     def create(self, schema: StructType | str) -> None:
         """Create the table without rows, unless it exists."""
-        if not self.layer.holds(self.name):
-            self.replace(literal_rows(self.layer.spark, [], schema))
-
-    def adopt(self, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Lay out by partition a table that a full refresh wrote in one piece. Nothing happens if it already is."""
-        stored = self.layer.read(self.name)
-        if PARTITION_COLUMN not in stored.columns:
-            self.replace(prepare(stored))
+        if self.layer.holds(self.name):
+            self.adopt()
+        else:
+            self._replace(literal_rows(self.layer.spark, [], schema), Layout())
+
+    def adopt(self, columns: Mapping[str, str] | None = None) -> None:
+        """Partition a table that a full refresh wrote in one piece, and add those ``columns`` that it lacks."""
+        widened = with_null_columns(self.read(), columns or {})
+        if self.layer.layout(self.name) is None:
+            self.replace(widened)
+        else:
+            self.layer.widen(self.name, widened.schema)
 
     def rewrite(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the stored rows of the partitions in which ``touched`` rows lie through ``change``.
 
         A change may not empty a partition, as a partition that receives no rows is kept.
         """
-        partitions = [row[0] for row in touched.select(self.partition).distinct().collect()]
+        layout = self.layout
+        partitions = [str(row[0]) for row in touched.select(self._partition(layout)).distinct().collect()]
         if not partitions:
             return
-        stored = self.layer.read(self.name).where(F.col(PARTITION_COLUMN).isin(partitions)).drop(PARTITION_COLUMN)
-        self.layer.replace_partitions(self.name, self._arranged(change(stored).select(*stored.columns)))
+        stored = self.layer.read(self.name).where(f"{PARTITION_COLUMN} IN ({', '.join(partitions)})")
+        stored = stored.drop(PARTITION_COLUMN)
+        self.layer.replace_partitions(self.name, self._arranged(change(stored).select(*stored.columns), layout))
+        if self.code and self.read().count() > _GROWTH * max(layout.n_rows, _GROWTH * BALANCE_ROWS):
+            self.replace(self.read())
 
     def upsert(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
         """Let each key's newest row take the place of its stored rows, and return those newest rows.
@@ -89,13 +112,45 @@ class PartitionedTable:
 
         def merged(stored: DataFrame) -> DataFrame:
             versioned = F.col(version[0]).isNotNull()
-            untouched = join_skewed(stored.where(~versioned), incoming.select(*self.keys), self.keys, "left_anti")
+            untouched = join_salted(stored.where(~versioned), incoming.select(*self.keys), self.keys, "left_anti")
             rivals = stored.where(versioned).withColumn("_stored", F.lit(True))
-            rivals = rivals.unionByName(incoming.withColumn("_stored", F.lit(False)))
+            rivals = rivals.unionByName(incoming.withColumn("_stored", F.lit(False)), allowMissingColumns=True)
             return untouched.unionByName(newest(rivals, self.keys, [*version, "_stored"]).drop("_stored"))
 
         self.rewrite(incoming, merged)
         return incoming
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PARTITION_COLUMN, self.partition).sortWithinPartitions(PARTITION_COLUMN, *self.keys)
+    def _replace(self, rows: DataFrame, layout: Layout) -> None:
+        self.layer.replace(self.name, self._arranged(rows, layout), PARTITION_COLUMN, asdict(layout))
+
+    def _layout_for(self, rows: DataFrame) -> Layout:
+        if self.code is None:
+            return Layout()
+        largest = rows.groupBy(self.code).count().dropna().orderBy(F.desc("count")).limit(_MAX_HOT_CODES)
+        periods, codes = run_all(self.layer.spark, rows.groupBy(self._period()).count().collect, largest.collect)
+        sizes = [size for _, size in periods]
+        buckets = math.ceil(math.sqrt(max(sizes, default=1) / BALANCE_ROWS))
+        least = sum(sizes) * max(2 / buckets, 1 / _MAX_HOT_CODES)
+        return Layout(buckets, [code for code, size in codes if self.day and size > least], sum(sizes))
+
+    def _period(self) -> Column:
+        """A period's first day as YYYYMMDD. Implausible days share period 0, which bounds the number of periods."""
+        if self.day is None:
+            return F.lit(0).cast("long")
+        start = F.trunc(self.day, self.period)
+        number = F.year(start) * 10_000 + F.month(start) * 100 + F.dayofmonth(start)
+        return F.when(is_plausible(F.col(self.day), last=_LAST_PARTITIONED_DAY), number).otherwise(0).cast("long")
+
+    def _partition(self, layout: Layout) -> Column:
+        bucket = F.pmod(F.hash(self.code), F.lit(layout.buckets)) if self.code else F.lit(0)
+        for rank, code in enumerate(layout.hot_codes):
+            own = layout.buckets + 31 * rank + F.coalesce(F.dayofmonth(self.day), F.lit(1))
+            bucket = F.when(F.col(self.code) == code, own).otherwise(bucket)
+        return self._period() * _BUCKETS_PER_PERIOD + bucket
+
+    def _arranged(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        """Even, sorted ranges: a small partition is written as one file, and a large one by many tasks."""
+        order = [PARTITION_COLUMN, *self.keys]
+        # The task that a row comes from is the last key, so that a bound can fall between identical rows.
+        placed = rows.withColumns({PARTITION_COLUMN: self._partition(layout), "_source": F.spark_partition_id()})
+        return placed.repartitionByRange(*order, "_source").drop("_source").sortWithinPartitions(*order)

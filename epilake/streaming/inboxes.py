@@ -6,16 +6,15 @@ Each takes in what has arrived since its last run, stops, and returns the table
 from pyspark.sql import DataFrame, SparkSession
 
 from epilake.plans.gold import gold_report, publish_enriched, publish_views
-from epilake.sources.landing import read_drops
 from epilake.storage.layers import Warehouse
 from epilake.streaming import landing, revisions, totals
 from epilake.streaming.runner import catch_up, read_inbox
 
 
 def load_files(spark: SparkSession, drops: str, warehouse: Warehouse) -> DataFrame:
-    """Append the new files of some drop folders to the streamed bronze tables."""
-    bronze = landing.StreamedBronze.beside(warehouse.bronze)
-    catch_up(spark, landing.ingest_as_landed(read_drops(spark, drops, streaming=True), bronze))
+    """Append the new files of some drop folders to the bronze tables, for the next refresh to read."""
+    bronze = landing.StreamedBronze(warehouse.bronze)
+    catch_up(spark, landing.ingest_as_landed(landing.arrivals(bronze, drops), bronze))
     return bronze.ledger()
 
 

@@ -1,78 +1,115 @@
-"""Ingesting files as they land, each exactly once."""
+"""Ingesting files as they land, each exactly once, into the bronze tables that a refresh reads."""
 
-from pyspark.sql import DataFrame
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from epilake.operators.reshape import literal_rows, union_all
-from epilake.plans.bronze import storage_name, tabulate
+from epilake.operators.reshape import literal_rows, quoted, union_all, with_null_columns
+from epilake.plans.bronze import LOADED_FILES_TABLE, bookkeeping, storage_name, tabulate
 from epilake.session import run_together
-from epilake.sources.landing import classify_files
+from epilake.sources.landing import classify_files, is_accepted, read_listed
+from epilake.sources.listing import LISTING_SCHEMA, list_drops
 from epilake.sources.records import column_names, read_records
-from epilake.sources.tables import TableFolder
 from epilake.storage import files
 from epilake.storage.layers import Layer
 from epilake.storage.scratch import materialize
-from epilake.streaming.runner import checkpointed, tidily
+from epilake.streaming.runner import checkpointed, read_inbox, tidily
 
 FILE_SCHEMA = "file_path string, modified_at timestamp_ntz, content binary"
 LEDGER_SCHEMA = "file_path string, table_name string, n_columns int, n_rows long"
 
+LEDGER_TABLE = "ledger"
 BATCH_COLUMN = "_batch"
 
+# The most real files that one batch takes.
+MAX_ARRIVALS_PER_BATCH = 10_000
+
+# The batch number of the rows that a table had before the first streamed file.
+_LOADED_BEFORE = -1
+
 
-class StreamedBronze(TableFolder):
-    """Bronze tables that grow by one folder per batch, with a ledger of the files in them.
+@dataclass(frozen=True)
+class StreamedBronze:
+    """A bronze layer whose tables grow by one partition per batch, with a ledger of the files in them.
 
-    A later file may contradict any type inferred so far, so all values stay text, which silver reads just as well.
-    A batch that is run again overwrites its own folders and so repeats nothing.
+    A later file may contradict any type inferred so far, so all values are text, which silver reads just as well.
+    A batch that is run again overwrites its own partitions and so repeats nothing.
     """
 
-    @classmethod
-    def beside(cls, bronze: Layer) -> "StreamedBronze":
-        """The streamed tables of a warehouse. They lie next to its bronze layer, which a refresh replaces whole."""
-        return cls(bronze.spark, f"{bronze.location}_streamed")
+    layer: Layer
 
-    def read(self, table: str) -> DataFrame:
-        """A table's records with their ``file_path``, and every column that any batch has brought."""
-        return self.spark.read.option("mergeSchema", True).parquet(self.path(storage_name(table))).drop(BATCH_COLUMN)
+    @property
+    def spark(self) -> SparkSession:
+        """The layer's session."""
+        return self.layer.spark
 
     def ledger(self) -> DataFrame:
-        """Each loaded file with its table and its numbers of columns and records."""
-        if not files.exists(self.spark, self._ledger_path):
+        """Each streamed file with its table and its numbers of columns and records."""
+        books = bookkeeping(self.layer)
+        if not books.holds(LEDGER_TABLE):
             return literal_rows(self.spark, [], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self._ledger_path).drop(BATCH_COLUMN)
-
-    def load_batch(self, decoded: DataFrame, batch_id: int) -> None:
-        """Append records to their tables, then enter in the ledger what is found there."""
+        return books.read(LEDGER_TABLE).drop(BATCH_COLUMN)
+
+    def load_batch(self, landed: DataFrame, batch_id: int) -> None:
+        """Append files to their tables and enter in the ledger what is found there, unless a full load took them."""
+        books, accepted = bookkeeping(self.layer), classify_files(landed).where("accepted")
+        if books.holds(LOADED_FILES_TABLE):
+            accepted = accepted.join(books.read(LOADED_FILES_TABLE), "file_path", "left_anti")
+        decoded = read_records(accepted, numbered=False).drop("header", "delimiter")
         records = materialize(decoded, "records", self.spark, partition_by="table_name")
         layouts = records.select("file_path", "table_name", "names").distinct().withColumn("names", column_names())
         layouts = materialize(layouts, "layouts")
-        names = layouts.select("table_name", F.explode("names").alias("name"))
+        names = layouts.select("table_name", F.explode_outer("names").alias("name"))
         tables = dict(names.groupBy("table_name").agg(F.array_sort(F.collect_set("name"))).collect())
 
         def append(table: str) -> DataFrame:
             own = records.where(F.col("table_name") == table).withColumnRenamed("file_path", "_file")
             rows = tabulate(own, dict.fromkeys(tables[table], "string"), carry=["_file"])
             tagged = rows.toDF("file_path", *(f"_{name}" if name == "FILE_PATH" else name for name in tables[table]))
-            return self._write_batch(tagged, self.path(storage_name(table)), batch_id).select("file_path")
+            return _write_batch(tagged, self.layer, storage_name(table), batch_id).select("file_path")
 
         stored = union_all([layouts.select("file_path").limit(0), *run_together(self.spark, append, tables)])
         counts = stored.groupBy("file_path").agg(F.count("*").alias("n_rows"))
         entries = layouts.groupBy("file_path", "table_name").agg(F.max(F.array_size("names")).alias("n_columns"))
-        self._write_batch(entries.join(counts, "file_path", "left").fillna(0), self._ledger_path, batch_id)
+        _write_batch(entries.join(counts, "file_path", "left").fillna(0), books, LEDGER_TABLE, batch_id)
 
-    @property
-    def _ledger_path(self) -> str:
-        return f"{self.location}/ledger"
 
-    def _write_batch(self, rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
-        path = f"{folder}/{BATCH_COLUMN}={batch_id}"
-        rows.write.parquet(path, mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(path)
+def ingest_as_landed(landed: DataFrame, bronze: StreamedBronze) -> DataStreamWriter:
+    """Load a stream of files: the rows of an archive table, or those of ``arrivals``."""
 
+    def load(batch: DataFrame, batch_id: int) -> None:
+        bronze.load_batch(batch if "content" in batch.columns else read_listed(batch), batch_id)
 
-def ingest_as_landed(landed: DataFrame, bronze: StreamedBronze) -> DataStreamWriter:
-    """Load a stream of files, such as ``read_drops(..., streaming=True)``."""
-    decoded = read_records(classify_files(landed.drop("large_source")).where("accepted")).drop("header", "delimiter")
-    return checkpointed(decoded, bronze.location, "landed_files").foreachBatch(tidily(bronze.spark, bronze.load_batch))
+    return checkpointed(landed, bronze.layer.location, "landed_files").foreachBatch(tidily(bronze.spark, load))
+
+
+def arrivals(bronze: StreamedBronze, drops: str, min_batches: int = 1) -> DataFrame:
+    """Log the accepted files that are new in some drop folders, and return the log as a stream.
+
+    A stream of the files themselves would miss the empty and the hidden ones, and load the large ones whole.
+    """
+    spark, log = bronze.spark, bookkeeping(bronze.layer).path("arrivals")
+    new = list_drops(spark, drops).where(is_accepted())
+    if has_log := files.exists(spark, log):
+        new = materialize(new.join(spark.read.schema(LISTING_SCHEMA).parquet(log), "file_path", "left_anti"), "new")
+    if (n_new := new.count()) or not has_log:
+        n_batches = max(min_batches, math.ceil(n_new / MAX_ARRIVALS_PER_BATCH))
+        new.repartitionByRange(n_batches, "file_path").write.parquet(log, mode="append")
+    return read_inbox(spark, log, LISTING_SCHEMA, files_per_batch=1)
+
+
+def _write_batch(rows: DataFrame, layer: Layer, table: str, batch_id: int) -> DataFrame:
+    """Make the rows a table's partition for this batch, and return them as stored."""
+    batch = rows.withColumn(BATCH_COLUMN, F.lit(batch_id))
+    if not layer.holds(table):
+        layer.replace(table, batch, BATCH_COLUMN)
+    elif BATCH_COLUMN in (held := layer.read(table)).columns:
+        layer.widen(table, rows.schema)
+        layer.replace_partitions(table, with_null_columns(batch, dict(held.dtypes)))
+    else:
+        texts = held.select(*(F.col(quoted(name)).cast("string") for name in held.columns))
+        layer.replace(table, union_all([batch, texts.withColumn(BATCH_COLUMN, F.lit(_LOADED_BEFORE))]), BATCH_COLUMN)
+    return layer.read(table).where(F.col(BATCH_COLUMN) == batch_id)

@@ -10,10 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from epilake.plans.gold import derive_enriched
-from epilake.plans.revisions import REVISION_TABLE
+from epilake.plans.bronze import ingest_feed
+from epilake.plans.fact import FactInputs
+from epilake.plans.gold import derive_enriched, figures_by_region
+from epilake.plans.refresh import declare_awaited_tables, refresh_from_loaded
+from epilake.plans.revisions import REVISION_TABLE, fact_table, store_revisable
 from epilake.plans.silver import CASES
-from epilake.sources.landing import ARCHIVE_TABLE, has_archive, read_drops
+from epilake.sources.feed import PAYLOAD_TABLE
+from epilake.sources.landing import ARCHIVE_TABLE, has_archive
 from epilake.sources.tables import TableFolder
 from epilake.storage.layers import Warehouse
 from epilake.streaming import landing, revisions, totals
@@ -30,15 +34,36 @@ _SCHEMAS = {
 def stream_landed_files(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Ingest the landed files as a stream, and return the ledger of what was loaded."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    bronze = landing.StreamedBronze.beside(warehouse.bronze)
+    bronze = landing.StreamedBronze(warehouse.bronze)
     job = partial(landing.ingest_as_landed, bronze=bronze)
     if has_archive(spark, data_dir):
         _backfill(job, data_dir, ARCHIVE_TABLE, warehouse)
     else:
-        catch_up(spark, job(read_drops(spark, f"{data_dir}/*", streaming=True)))
+        catch_up(spark, job(landing.arrivals(bronze, f"{data_dir}/*", min_batches=3)))
     return bronze.ledger()
 
 
+def refresh_streamed_files(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Stream the landed files into bronze, rebuild silver and gold from it, and return the fact's main figures."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    stream_landed_files(spark, data_dir, warehouse)
+    ingest_feed(TableFolder(spark, data_dir).read(PAYLOAD_TABLE), warehouse.staging, warehouse.bronze)
+    declare_awaited_tables(warehouse)
+    refresh_from_loaded(warehouse)
+    return figures_by_region(warehouse.gold)
+
+
+def stream_fact_revisions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the cases and the fact unless they are there, carry the revisions into both, and return the fact."""
+    warehouse, inputs = warehouse or Warehouse.scratch(spark), FactInputs.derived(TableFolder(spark, data_dir))
+    fact = fact_table(warehouse.gold)
+    if not (warehouse.silver.holds(CASES.name) and warehouse.gold.holds(fact.name)):
+        store_revisable(inputs, warehouse.silver, warehouse.gold)
+    job = partial(revisions.revise_warehouse, silver=warehouse.silver, gold=warehouse.gold, inputs=inputs)
+    _backfill(job, data_dir, REVISION_TABLE, warehouse)
+    return fact.read()
+
+
 def stream_silver_cases(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Clean the revisions into an append-only silver log without redeliveries, and return the log."""
     warehouse = warehouse or Warehouse.scratch(spark)

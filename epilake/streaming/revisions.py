@@ -6,10 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from epilake.functions.dates import week_start
 from epilake.operators.reshape import literal_rows
+from epilake.plans.fact import FactInputs
 from epilake.plans.revisions import CASE_KEY, REVISION_ORDER, apply_revisions, clean_revisions
 from epilake.storage import files
 from epilake.storage.layers import Layer
-from epilake.storage.partitioned import PartitionedTable, by_period
+from epilake.storage.partitioned import PartitionedTable
 from epilake.streaming.runner import checkpointed, tidily
 
 MESSAGE_SCHEMA = """
@@ -43,15 +44,17 @@ def read_log(silver: Layer) -> DataFrame:
     return silver.spark.read.schema(empty.schema).parquet(path) if files.exists(silver.spark, path) else empty
 
 
-def revise_warehouse(messages: DataFrame, silver: Layer, gold: Layer) -> DataStreamWriter:
+def revise_warehouse(
+    messages: DataFrame, silver: Layer, gold: Layer, inputs: FactInputs | None = None
+) -> DataStreamWriter:
     """Carry each batch into the silver cases and the fact. The merge ignores repeats, so this needs no state."""
     writer = checkpointed(messages, gold.location, "revised_fact")
-    return writer.foreachBatch(tidily(gold.spark, lambda batch, _: apply_revisions(batch, silver, gold)))
+    return writer.foreachBatch(tidily(gold.spark, lambda batch, _: apply_revisions(batch, silver, gold, inputs)))
 
 
 def current_table(layer: Layer) -> PartitionedTable:
     """The current version of each revised place and day."""
-    return PartitionedTable(layer, CURRENT_TABLE, CASE_KEY, by_period("date"))
+    return PartitionedTable(layer, CURRENT_TABLE, CASE_KEY)
 
 
 def track_current(messages: DataFrame, layer: Layer) -> DataStreamWriter:
@@ -79,7 +82,7 @@ def track_current(messages: DataFrame, layer: Layer) -> DataStreamWriter:
 
 def delay_table(layer: Layer) -> PartitionedTable:
     """How late each country's reports came, by week of arrival."""
-    return PartitionedTable(layer, DELAY_TABLE, ("week_start", "iso_code"), by_period("week_start"))
+    return PartitionedTable(layer, DELAY_TABLE, ("week_start", "iso_code"), day="week_start")
 
 
 def monitor_delays(messages: DataFrame, layer: Layer, late_after_days: int = LATE_AFTER_DAYS) -> DataStreamWriter:

@@ -5,13 +5,13 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from epilake.session import is_local
-from epilake.sources.landing import FILE_STREAM_OPTIONS, MAX_FILES_PER_BATCH
 from epilake.storage import files
 from epilake.storage.scratch import scratch_scope
 
@@ -23,6 +23,10 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream of files would otherwise ignore one whose time is a week behind the newest, and take a backlog all at once.
+MAX_FILES_PER_BATCH = 100_000
+FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxFilesPerTrigger": MAX_FILES_PER_BATCH}
+
 _COPIED_NOTE = "_copied.json"
 _STARTING = Lock()
 
@@ -42,9 +46,12 @@ def tidily(spark: SparkSession, store: Callable[[DataFrame, int], object]) -> Ca
     return store_batch
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
+def read_inbox(
+    spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
     """The stream of Parquet files that arrive in a folder or its subfolders."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **FILE_STREAM_OPTIONS).parquet(inbox)
+    options = FILE_STREAM_OPTIONS | {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(schema).options(**options).parquet(inbox)
 
 
 def catch_up(spark: SparkSession, job: DataStreamWriter) -> None:
@@ -84,7 +91,7 @@ def backfill(
         reader = spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS | options)
         catch_up(spark, job(reader.parquet(table_path)))
 
-    run(pathGlobFilter=files.literal_path(min(parts)).rpartition("/")[2])
+    run(pathGlobFilter=files.literal_path(unquote(min(parts))).rpartition("/")[2])
     files_per_batch = math.ceil((len(parts) - 1) / max(n_batches - 1, 1))
     if files_per_batch:
         run(maxFilesPerTrigger=min(files_per_batch, MAX_FILES_PER_BATCH))

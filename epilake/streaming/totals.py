@@ -8,7 +8,7 @@ from epilake.functions.aggregates import total
 from epilake.plans.fact import DAY_KEY
 from epilake.plans.silver import CASES
 from epilake.storage.layers import Layer
-from epilake.storage.partitioned import PartitionedTable, by_period
+from epilake.storage.partitioned import PartitionedTable
 from epilake.storage.scratch import materialize
 from epilake.streaming.runner import checkpointed, tidily
 
@@ -42,7 +42,7 @@ def read_totals(layer: Layer) -> DataFrame:
 
 
 def _totals_table(layer: Layer) -> PartitionedTable:
-    return PartitionedTable(layer, TOTALS_TABLE, ("region", "date"), by_period("date", "year"))
+    return PartitionedTable(layer, TOTALS_TABLE, ("region", "date"), code=None, period="year")
 
 
 def _add_batch(cases: DataFrame, batch_id: int, regions: DataFrame, table: PartitionedTable) -> None:

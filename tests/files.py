@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from pathlib import Path
 from xml.dom import minidom
 from xml.sax.saxutils import escape
 
@@ -74,6 +75,14 @@ def workbook(rows: Iterable[Sequence]) -> bytes:
     return workbook_of_xml(xml, "".join(f"<si><t>{escape(text)}</t></si>" for text in shared))
 
 
+def land(folder: Path, contents: Mapping[str, bytes | str]) -> str:
+    """Write real files under a landing folder, and return the folder."""
+    for path, content in contents.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
 def landed(spark: SparkSession, contents: Mapping[str, bytes | str]) -> DataFrame:
     """A table of landed files from their paths and contents."""
     rows = [

@@ -1,13 +1,14 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 from epilake.definitions import definition
 from epilake.operators.reshape import literal_rows
@@ -66,6 +67,19 @@ def final_plan(rows: DataFrame) -> str:
     return physical_plan(rows)
 
 
+@contextmanager
+def watching_writes(watch: Callable[[str], object]) -> Iterator[None]:
+    """Show ``watch`` the physical plan of everything that is written as Parquet for a while."""
+    write = DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        watch(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", watched):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a while."""

@@ -1,5 +1,8 @@
 """Loading bronze, and the whole refresh from landed files. All file contents here are made up for the tests."""
 
+import re
+import shutil
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -13,12 +16,17 @@ from pyspark.errors import PySparkException
 from epilake.definitions import definition
 from epilake.operators.reshape import literal_rows
 from epilake.plans import bronze, queries
+from epilake.plans.appends import append_files
 from epilake.plans.refresh import refresh_from_landing, refresh_from_loaded
-from epilake.sources.landing import NothingToLoadError
-from epilake.sources.tables import TableFolder
+from epilake.plans.revisions import fact_table
+from epilake.session import run_together
+from epilake.sources import queries as sources
+from epilake.sources.landing import NothingToLoadError, open_landing
+from epilake.sources.tables import PANELS, TableFolder
 from epilake.storage.layers import UnfinishedTableError
-from tests.files import landed, plain_date, plain_number, plain_tables, read_landed, workbook
-from tests.support import assert_same_rows, defined, run_sql, tuples
+from epilake.streaming import queries as streaming
+from tests.files import land, landed, plain_date, plain_number, plain_tables, read_landed, workbook
+from tests.support import assert_same_rows, defined, run_sql, settings, tuples
 
 
 def plain_type(name: str, values: list) -> str:
@@ -31,6 +39,14 @@ def plain_type(name: str, values: list) -> str:
     return next((kind for kind, fits in tests.items() if name != "DATE" and all(map(fits, present))), "string")
 
 
+def plain_fate(record: dict) -> str:
+    if record.get("ISO_CODE") is None:
+        return "null_code"
+    if plain_date(record.get("DATE")) is None:
+        return "bad_date"
+    return "aggregate" if re.match("(?is)OWID.", str(record["ISO_CODE"])) else "silver"
+
+
 def test_the_ingestion_report_matches_a_plain_reading(spark, either_dir):
     expected = [
         (table, name, plain_type(name, values), len(values), values.count(None))
@@ -53,21 +69,73 @@ def test_case_files_of_all_formats_are_staged_under_the_declared_schema(spark, e
     assert warehouse.staging.names() == ["cases_dataset"]
 
 
-def test_a_refresh_from_files_equals_the_fact_of_their_plainly_read_tables(spark, either_dir, tmp_path):
-    for table, columns in plain_tables(read_landed(either_dir)).items():
-        if (given := Path(either_dir, f"{table.lower()}.parquet")).exists():
-            schema, absent = pq.read_schema(given), [None] * len(columns["ISO_CODE"])
+def write_landed_tables(data_dir: str, folder: Path, with_history: bool = False) -> None:
+    """Store the plainly read files like the given tables of their names, if wanted after the given rows."""
+    for table, columns in plain_tables(read_landed(data_dir)).items():
+        if (given := Path(data_dir, f"{table.lower()}.parquet")).exists():
+            history, absent = pq.read_table(given), [None] * len(columns["ISO_CODE"])
             typed = [
                 [
                     value if field.type == pa.string() else plain_number(value)
                     for value in columns.get(field.name.upper(), absent)
                 ]
-                for field in schema
+                for field in history.schema
             ]
-            pq.write_table(pa.table(typed, schema=schema), tmp_path / given.name)
+            parts = [history] * with_history + [pa.table(typed, schema=history.schema)]
+            pq.write_table(pa.concat_tables(parts), folder / given.name)
+
+
+def test_appended_files_give_the_fact_of_the_combined_tables_however_often(spark, either_dir, tmp_path, warehouse):
+    write_landed_tables(either_dir, tmp_path, with_history=True)
+    expected = defined(str(tmp_path), "gold_fact_daily")
+    appended = queries.append_landed_drops(spark, either_dir, warehouse)
+    assert_same_rows(appended, expected.select(appended.columns))
+
+    append_files(open_landing(spark, either_dir), warehouse.silver, warehouse.gold)
+    assert_same_rows(fact_table(warehouse.gold).read(), expected)
+
+
+def test_every_file_and_record_is_accounted_for(spark, either_dir):
+    paths = pq.read_table(f"{either_dir}/landed_files.parquet")["file_path"].to_pylist()
+    expected = {path: (path, False, *[None] * 8) for path in paths}
+    for file in read_landed(either_dir):
+        fates = Counter(plain_fate(dict(zip(file.names, record))) for record in file.records)
+        is_panel = file.table.lower() in PANELS
+        judged = [fates[fate] if is_panel else None for fate in ("null_code", "bad_date", "aggregate", "silver")]
+        counts = len(file.records) + len(file.skipped), len(file.skipped), len(file.records)
+        expected[file.path] = (file.path, True, file.table, *counts, *judged)
+    assert_same_rows(queries.reconcile_landed_files(spark, either_dir), expected.values())
+
+
+def test_real_folders_with_hidden_and_oversized_files_read_like_an_archive_of_them(spark, empty_dir, tmp_path):
+    text = "iso_code,date,new_cases\n" + "".join(f'C{n},2021-07-01,"{n}"\ntoo,many,fields,here\n' for n in range(200))
+    sheet = [["iso_code", "date"], *([f"{hash((n, n)):x}", 44378] for n in range(400))]
+    contents = {"a/cases_dataset.csv": text, "b/cases_dataset.xlsx": text, "b/tests_dataset.xlsx": workbook(sheet)}
+    contents |= {"a/dump.bin": bytes(5000), "a/_extra.csv": "x\n1", "a/_long.csv": text, "a/empty.csv": ""}
+    contents |= {"b/glued.xlsx": workbook([["x;y"], ["1;2"]]), "b/small.csv": "x\n1", "b/old/cases_dataset.csv": text}
+    archive, real = f"{tmp_path}/archive", land(tmp_path / "landing", contents)
+    landed(spark, contents).write.parquet(f"{archive}/landed_files.parquet")
+
+    def compare(query) -> None:
+        assert_same_rows(query(spark, real), query(spark, archive))
+
+    inspections = [sources.discover_landed_files, sources.read_delimited_files, sources.read_workbooks]
+    inspections += [sources.split_glued_columns, sources.sanitize_headers, sources.landed_header_drift]
+    inspections += [sources.skipped_landed_records, queries.reconcile_landed_files]
+    loads = [queries.ingest_files_to_bronze, queries.ingest_case_files, streaming.stream_landed_files]
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "4000"}):
+        run_together(spark, compare, loads + inspections)
+        for folder in (archive, real):
+            shutil.copy(f"{empty_dir}/country_payloads.parquet", folder)
+        compare(queries.refresh_all)
+
+
+@pytest.mark.parametrize("refresh", [queries.refresh_all, streaming.refresh_streamed_files])
+def test_a_refresh_from_files_equals_the_fact_of_their_plainly_read_tables(spark, either_dir, tmp_path, refresh):
+    write_landed_tables(either_dir, tmp_path)
     pq.write_table(defined(either_dir, "flattened_feed"), tmp_path / "country_meta.parquet")
 
-    refreshed = queries.refresh_all(spark, either_dir)
+    refreshed = refresh(spark, either_dir)
     fact, enriched = definition("gold_fact_daily"), definition("gold_country_enriched")
     regions = f"SELECT iso_code, region FROM ({enriched})"
     statement = f"SELECT {', '.join(refreshed.columns)} FROM ({fact}) LEFT JOIN ({regions}) USING (iso_code)"

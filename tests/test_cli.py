@@ -9,7 +9,7 @@ import pytest
 
 from epilake import cli
 from epilake.storage.scratch import unique_name
-from tests.files import workbook
+from tests.files import land, workbook
 
 
 @pytest.fixture(autouse=True)
@@ -65,7 +65,8 @@ def test_every_stream_takes_in_what_has_arrived(tmp_path, place, capsys):
         cli.main(["stream", name, f"{tmp_path}/{source}", "--output", f"{tmp_path}/{name}", *place])
         return pq.read_table(tmp_path / name)[column].to_pylist()
 
-    assert stream("files", "landing/*", "n_rows") == [1] * 5
+    land(tmp_path, {"landing/later/cases_dataset.csv": "iso_code,date,new_cases\nCUB,2021-07-02,7\nCUB,2021-07-03,8"})
+    assert stream("files", "landing/*", "n_rows") == [2]
     assert stream("revision-log", "inbox", "revision_id") == [1]
     assert stream("current-revisions", "inbox", "new_cases") == [1234]
     assert stream("late-reports", "inbox", "max_delay_days") == [8]
@@ -74,6 +75,18 @@ def test_every_stream_takes_in_what_has_arrived(tmp_path, place, capsys):
     cli.main(["report", "kpis", *place])
     assert "1.234" in capsys.readouterr().out
 
+    cli.main(["refresh", *place])
+    cli.main(["report", "trends", "--country", "Cuba", "--output", f"{tmp_path}/trend", *place])
+    assert pq.read_table(tmp_path / "trend")["new_cases_7d"].to_pylist() == [30, 37, 45]
+
+
+def test_an_appended_drop_and_a_revision_reach_the_published_dashboard(spark, tmp_path, place):
+    cases, country = "iso_code,location,date,new_cases\nCUB,Cuba,2021-07-02,6", "iso_code,population,hdi\nCUB,500,"
+    drop = land(tmp_path / "new", {"cases_dataset.csv": cases, "country_dataset.csv": country})
+    for command in (["append", drop], ["revise", f"{tmp_path}/inbox"], ["publish"]):
+        cli.main([*command, *place])
+    assert spark.table(f"{place[-1]}_dashboard.top_incidence").first().cases_per_100k_total == (1234 + 6) * 200
+
 
 def test_landed_files_are_profiled(tmp_path, capsys):
     (tmp_path / "Sites 1.csv").write_text("Beds Free\n1\n4\n")

@@ -4,13 +4,13 @@ from datetime import date
 
 import pytest
 
-from epilake.dashboard import insights, overview, selectors, trends
+from epilake.dashboard import insights, overview, publishing, queries, selectors, trends
 from epilake.dashboard.model import DerivedGold, StoredGold
 from epilake.dashboard.selectors import ALL_REGIONS
 from epilake.operators.reshape import literal_rows
 from epilake.plans.refresh import refresh_from_bronze
 from epilake.storage.layers import Warehouse
-from tests.support import assert_same_rows, final_plan, tuples
+from tests.support import assert_same_rows, defined, final_plan, settings, tuples, watching_writes
 
 DAYS = [date(2021, 1, day) for day in (1, 2, 3, 4, 5, 6, 7, 20)]
 
@@ -106,3 +106,22 @@ def test_the_subregion_summary_labels_a_missing_subregion(gold):
 @pytest.mark.parametrize("gold", ["stored"], indirect=True)
 def test_chosen_codes_are_pushed_down_to_the_stored_fact(gold):
     assert "In(iso_code, [" in final_plan(trends.compare_trends(gold, ["Alfa", "Bravo"]))
+
+
+@pytest.mark.parametrize("query", [queries.compare_trends, queries.coverage_curve])
+def test_a_trend_scans_each_large_side_panel_once(spark, messy_dir, query):
+    plans, as_large = [], {"spark.sql.files.maxPartitionBytes": "4KB", "spark.sql.maxMetadataStringLength": "500"}
+    with settings(spark, as_large), watching_writes(plans.append):
+        plans.append(final_plan(query(spark, messy_dir)))
+    for panel in ("tests", "hospital", "vaccination"):
+        assert "".join(plans).count(f"{panel}_dataset.parquet") == 1
+    assert ("Window" in plans[-1]) == (query is queries.compare_trends)
+
+
+def test_the_published_tables_hold_the_rows_of_their_queries(spark, either_dir, warehouse):
+    report = queries.publish_dashboard(spark, either_dir, warehouse)
+    expected = {name: defined(either_dir, name) for name in publishing.TABLES}
+    for name, rows in expected.items():
+        assert_same_rows(publishing.dashboard_layer(warehouse.gold).read(name), rows)
+    columns = [(name, column, rows[column]) for name, rows in expected.items() for column in rows.column_names]
+    assert_same_rows(report, [(*key, len(values), values.null_count) for *key, values in columns])

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from epilake.operators.reshape import literal_rows
 from epilake.plans import gold, lenient, queries, silver
 from epilake.plans.fact import FactInputs, fact_daily
-from epilake.plans.refresh import refresh_from_bronze
+from epilake.plans.refresh import declare_awaited_tables, refresh_from_bronze, refresh_from_loaded
 from epilake.plans.revisions import apply_revisions
 from epilake.session import run_together
 from epilake.sources.tables import TableFolder
 from epilake.storage import files
 from epilake.storage.layers import Layer, UnfinishedTableError, Warehouse
 from epilake.storage.scratch import materialize, scratch_path, scratch_scope, unique_name
-from tests.support import assert_same_rows, defined, final_plan, settings, tuples
+from tests.support import assert_same_rows, defined, final_plan, settings, tuples, watching_writes
 
 
 @dataclass
@@ -66,8 +66,10 @@ def test_the_fact_files_are_sorted_ranges_of_code_and_date(built):
 
 
 def test_the_fact_is_the_same_when_its_inputs_count_as_large(spark, source, messy_dir):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1KB"}):
+    written = []
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1KB"}), watching_writes(written.append):
         assert_same_rows(fact_daily(FactInputs.derived(source)), defined(messy_dir, "gold_fact_daily"))
+    assert ["Sample" in plan for plan in written] == [True]
 
 
 def test_gold_is_one_table_and_four_views_in_the_catalog(spark, built):
@@ -145,6 +147,14 @@ def test_neither_half_written_nor_outdated_tables_count_as_finished(source, ware
     assert_same_rows(warehouse.gold.read("gold_trend"), defined(messy_dir, "gold_trend"))
 
 
+def test_a_refresh_without_bronze_fails_and_leaves_silver_and_gold_as_they_were(built, data_dir):
+    declare_awaited_tables(built)
+    with pytest.raises(silver.MissingSourceError, match="cases_dataset"):
+        refresh_from_loaded(built)
+    silver.require_complete(built.silver)
+    assert_same_rows(gold.gold_report(built.gold), defined(data_dir, "gold_layer_sizes"))
+
+
 def test_the_quarantine_holds_the_whole_rows_that_silver_lacks(spark, source, warehouse, messy_dir):
     queries.silver_rejects(spark, messy_dir, warehouse)
     for panel in silver.PANELS:

@@ -9,6 +9,7 @@ from epilake.plans import revisions, silver
 from epilake.plans.fact import FactInputs, fact_daily
 from epilake.plans.refresh import refresh_from_bronze
 from epilake.sources.tables import TableFolder
+from epilake.storage.partitioned import PARTITION_COLUMN, Layout, PartitionedTable
 from epilake.streaming.revisions import MESSAGE_SCHEMA
 from tests.support import assert_same_rows, defined
 
@@ -34,8 +35,7 @@ def test_revisions_reach_a_refreshed_warehouse_in_any_batches_and_order(spark, m
 def test_a_revision_rewrites_only_the_months_it_reaches(spark, messy_dir, warehouse):
     inputs = FactInputs.derived(TableFolder(spark, messy_dir))
     cases, fact = revisions.cases_table(warehouse.silver), revisions.fact_table(warehouse.gold)
-    cases.replace(revisions.unrevised(silver.stamp(inputs.cases)))
-    fact.replace(fact_daily(inputs))
+    revisions.store_revisable(inputs, warehouse.silver, warehouse.gold)
     before = {*cases.read().inputFiles(), *fact.read().inputFiles()}
 
     message = literal_rows(spark, [(1, datetime(2021, 1, 1), "CUB", None, "Cuba", "2020-09-29", 5.0)], MESSAGE_SCHEMA)
@@ -48,6 +48,33 @@ def test_a_revision_rewrites_only_the_months_it_reaches(spark, messy_dir, wareho
     assert rewritten(fact) == {"20200901", "20201001"}
 
 
+def test_revising_one_country_in_every_month_keeps_most_files_and_adds_none(spark, data_dir, warehouse):
+    inputs, fact = FactInputs.derived(TableFolder(spark, data_dir)), revisions.fact_table(warehouse.gold)
+    revisions.store_revisable(inputs, warehouse.silver, warehouse.gold)
+    before = set(fact.read().inputFiles())
+    mid_month = inputs.cases.where("country = 'CHILE' AND day(date) = 15").select("iso_code", "country", "date")
+    days = [(code, None, name, str(day)) for code, name, day in mid_month.collect()]
+    for number in (1, 2):
+        messages = literal_rows(spark, [(number, datetime(2021, 8, 1), *day, number) for day in days], MESSAGE_SCHEMA)
+        revisions.apply_revisions(messages, warehouse.silver, warehouse.gold, inputs)
+    after = set(fact.read().inputFiles())
+    assert len(days) >= 8 and 0.7 * len(before) < len(before & after) < len(after) <= len(before)
+
+
+def test_the_layout_follows_the_size_of_a_table_and_spreads_a_hot_code(spark, warehouse):
+    def rows(count: int):
+        code, day = "if(id % 3 = 0, 'HOT', string(id))", "date_add(DATE '2021-01-01', int(id % 31))"
+        return spark.range(count).selectExpr(f"{code} AS iso_code", f"{day} AS date", "id", "1 AS version")
+
+    table = PartitionedTable(warehouse.silver, "grown", ("iso_code", "date", "id"))
+    table.replace(rows(100))
+    assert table.layout == Layout(1, [], 100)
+    table.upsert(rows(100_000), ["version"])
+    assert table.layout == Layout(20, ["HOT"], 100_000)
+    sizes = warehouse.silver.read("grown").groupBy(PARTITION_COLUMN).count()
+    assert_same_rows(sizes.selectExpr("count(*)", "sum(count)", "max(count) < 4000"), [(20 + 31, 100_000, True)])
+
+
 def test_a_revision_reaches_six_listed_dates_each_way_however_far_apart(spark):
     listed = [date(2000 + year, 1, 1) for year in range(20)]
     cases = literal_rows(spark, [(code, day) for code in "AAB" for day in listed], "iso_code string, date date")

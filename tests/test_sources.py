@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake.operators.reshape import literal_rows
-from epilake.sources import feed, queries, records
+from epilake.sources import feed, large_text, queries, records
 from epilake.sources.landing import NothingToLoadError, accepted_files, read_drops
-from epilake.sources.large_text import record_texts
 from epilake.sources.workbooks import PIECE_BYTES, open_workbooks
-from tests.files import MISSING, PlainFile, landed, read_file, read_landed, workbook, workbook_of_xml
-from tests.support import assert_same_rows, final_plan, settings
+from tests.files import MISSING, PlainFile, land, landed, read_file, read_landed, workbook, workbook_of_xml
+from tests.support import assert_same_rows, final_plan, settings, tuples
 
 
 def fields_of(file: PlainFile) -> list[tuple]:
@@ -152,7 +151,8 @@ def test_odd_text_is_kept_whole(spark):
 
 
 @pytest.mark.parametrize("split_bytes", ["40", "700", "1MB"])
-def test_large_text_files_give_the_same_records_wherever_they_are_split(spark, tmp_path, split_bytes):
+def test_large_text_files_give_the_same_records_wherever_they_are_split(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(large_text, "BLOCK_RECORDS", 7)
     chance = random.Random(2)
     contents = {
         "a [1]+%20.csv": random_text_file(chance, 120),
@@ -160,21 +160,35 @@ def test_large_text_files_give_the_same_records_wherever_they_are_split(spark, t
         "header.csv": b"only;header",
     }
     contents |= {"long.csv": b'\r\n\nx,y\n"' + b"line\n" * 60 + b'",1\n2,3', "tiny.csv": b"x\n1"}
-    contents["stray.csv"] = b'x,y\n1;"a,2\n3,"b"\n'
-    (tmp_path / "drop").mkdir()
-    for name, content in contents.items():
-        (tmp_path / "drop" / name).write_bytes(content)
+    contents |= {"stray.csv": b'x,y\n1;"a,2\n3,"b"\n', "_pipe.xlsx": b'id,note\n1,pipe 5;"x\n2,"two\nlines"\n3,ok\n'}
+    land(tmp_path / "drop", contents)
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         found = records.read_records(accepted_files(read_drops(spark, f"{tmp_path}/*", large_bytes=5)))
         padded = F.transform("header", lambda _, position: records.value_at(position))
-        rows = found.orderBy("file_path", "row_no").select("file_path", "header", padded, "row_no").collect()
+        rows = tuples(found.orderBy("file_path", "row_no").select("file_path", "header", "row_no", padded))
 
     plain = [read_file(f"drop/{name}", content) for name, content in sorted(contents.items())]
-    assert [row[:3] for row in rows if row.row_no] == [
-        (file.path, file.header, record) for file in plain for record in file.records
+    assert [row for row in rows if row[2]] == [
+        (file.path, file.header, *numbered) for file in plain for numbered in enumerate(file.records, 1)
     ]
-    assert {row.file_path: row.header for row in rows} == {file.path: file.header for file in plain}
+    assert dict(row[:2] for row in rows) == {file.path: file.header for file in plain}
+
+
+def test_any_mix_of_quotes_and_delimiters_reads_alike_at_every_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_text, "BLOCK_RECORDS", 2)
+    chance, pieces = random.Random(4), [*',;|\t"""xé\n\n\r', '""', "\r\n"]
+    land(tmp_path, {f"d/{n}.csv": "".join(chance.choices(pieces, k=4 * n)) for n in range(40)})
+
+    def read(large_bytes: int) -> tuple[dict, list]:
+        files = accepted_files(read_drops(spark, f"{tmp_path}/*", large_bytes=large_bytes))
+        rows = records.read_records(files, keep_overlong=True).collect()
+        layouts = {row.file_path: (row.delimiter, row.header) for row in rows}
+        return layouts, sorted((row.file_path, row.row_no, row.values) for row in rows if row.row_no)
+
+    whole = read(10_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+        assert read(0) == whole
 
 
 @pytest.mark.parametrize("large_bytes", [5, 500])
@@ -184,12 +198,15 @@ def test_a_quote_that_never_closes_costs_no_record_in_a_file_of_any_size(spark,
     assert_same_rows(found.dropna(subset="row_no").select("values"), [(['"never closed', "4"],), (["5", "6"],)])
 
 
-def test_a_quote_that_never_closes_does_not_gather_the_rest_of_a_large_file(spark, tmp_path):
-    expected = ["x,y", '"two\nlines","never closed', *(f'{n},""' for n in range(200))]
-    (tmp_path / "open.csv").write_text("\n".join(expected))
+@pytest.mark.parametrize("rest", ['"two\nlines","never closed\n{}', 'pipe 5;"x,y\n{}\n"quoted",z'])
+def test_a_quote_that_opens_no_field_does_not_gather_the_lines_after_it(spark, tmp_path, monkeypatch, rest):
+    monkeypatch.setattr(large_text, "BLOCK_RECORDS", 10)
+    text, source = "x,y\n" + rest.format("\n".join(f'{n},""' for n in range(200))), f"file:{tmp_path}/open.csv"
+    (tmp_path / "open.csv").write_text(text)
+    layouts = literal_rows(spark, [("d/a.csv", source, ",")], "file_path string, large_source string, delimiter string")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
-        found = record_texts(spark, [(tmp_path / "open.csv").as_uri()]).orderBy("line_no")
-        assert [row.text for row in found.collect()] == expected
+        blocks = [block.text for block in large_text.text_blocks(layouts, [source]).orderBy("block_no").collect()]
+    assert "".join(blocks) == f"{text}\n" and max(block.count("\n") for block in blocks) <= 11
 
 
 def test_a_large_text_file_is_never_loaded_whole(spark, tmp_path):
@@ -288,27 +305,45 @@ def test_an_unreadable_file_fails_the_job_by_name(spark, path):
         records.read_records(accepted_files(landed(spark, {"d/fine.csv": "a\n1", path: content}))).collect()
 
 
-def test_real_drop_folders_are_discovered(spark, tmp_path):
+def test_real_drop_folders_are_discovered_like_an_archive_of_them(spark, tmp_path):
     contents = {
         "d1/a.b.CSV": b"x",
         "d1/text.xlsx": b"x,y",
         "d1/old/a.csv": b"x",
+        "d1/_extra.csv": b"x",
+        "d1/empty.csv": b"",
+        "d1/.h.csv": b"x",
         "d 2/Real.xls": b"PK\x03\x04",
         "d 2/a.Csv": b"x",
+        "loose.csv": b"x",
     }
-    for path, content in contents.items():
-        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / path).write_bytes(content)
-    assert_same_rows(
-        queries.discover_landed_files(spark, str(tmp_path)),
-        [
-            ("d1/a.b.CSV", 1, True, "A.B", "text"),
-            ("d1/text.xlsx", 3, True, "TEXT", "text"),
-            ("d1/old/a.csv", 1, False, None, None),
-            ("d 2/Real.xls", 4, True, "REAL", "workbook"),
-            ("d 2/a.Csv", 1, False, None, None),
-        ],
-    )
+    expected = [
+        ("d1/a.b.CSV", 1, True, "A.B", "text"),
+        ("d1/text.xlsx", 3, True, "TEXT", "text"),
+        ("d1/old/a.csv", 1, False, None, None),
+        ("d1/_extra.csv", 1, True, "_EXTRA", "text"),
+        ("d1/empty.csv", 0, True, "EMPTY", "text"),
+        ("d1/.h.csv", 1, False, None, None),
+        ("d 2/Real.xls", 4, True, "REAL", "workbook"),
+        ("d 2/a.Csv", 1, False, None, None),
+        ("loose.csv", 1, False, None, None),
+    ]
+    landed(spark, contents).write.parquet(f"{tmp_path}/archive/landed_files.parquet")
+    for folder in (land(tmp_path / "landing", contents), f"{tmp_path}/archive"):
+        assert_same_rows(queries.discover_landed_files(spark, folder), expected)
+
+
+def test_only_workbooks_reach_python(spark):
+    files = accepted_files(landed(spark, {"d/a.csv": "x\n1", "d/b.xlsx": "x\n1", "d/c.xlsx": workbook([["x"], [1]])}))
+    assert_same_rows(open_workbooks(files).select("file_path"), [("d/c.xlsx",)])
+
+
+def test_headers_are_found_without_reading_the_rows_below(spark):
+    # The last row is deliberately broken for the test, so that reading it would fail.
+    rows = '<row><c r="A1"><v>1</v></c><c r="B1"><v>2</v></c></row><row><c r="B2" t="d"><v>no date</v></c></row>'
+    names = records.header_names(accepted_files(landed(spark, {"d/a.xlsx": workbook_of_xml(rows)})))
+    assert_same_rows(names.select("header"), [("1",), ("2",)])
+    assert "Exchange" not in final_plan(names)
 
 
 def test_a_landing_without_accepted_files_is_an_error(spark):

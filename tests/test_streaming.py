@@ -11,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 from epilake.plans.gold import derive_enriched
 from epilake.plans.refresh import refresh_from_bronze
 from epilake.plans.silver import CASES
-from epilake.sources.landing import read_drops
 from epilake.sources.tables import TableFolder
 from epilake.storage import files
 from epilake.storage.partitioned import PartitionedTable
@@ -95,8 +94,8 @@ def test_the_ledger_matches_a_plain_reading(spark, either_dir):
     assert_same_rows(queries.stream_landed_files(spark, either_dir), expected)
 
 
-def test_real_files_are_ingested_once_despite_old_times_new_columns_and_a_crash(spark, tmp_path):
-    bronze = landing.StreamedBronze(spark, str(tmp_path / "bronze"))
+def test_real_files_are_ingested_once_despite_old_times_new_columns_and_a_crash(spark, tmp_path, warehouse):
+    bronze = landing.StreamedBronze(warehouse.bronze)
 
     def land(drop: str, contents: dict[str, bytes]) -> None:
         (tmp_path / "landing" / drop).mkdir(parents=True)
@@ -104,7 +103,7 @@ def test_real_files_are_ingested_once_despite_old_times_new_columns_and_a_crash(
             (tmp_path / "landing" / drop / name).write_bytes(content)
             if drop != "a":
                 os.utime(tmp_path / "landing" / drop / name, (10**9, 10**9))
-        catch_up(spark, landing.ingest_as_landed(read_drops(spark, f"{tmp_path}/landing/*", streaming=True), bronze))
+        catch_up(spark, landing.ingest_as_landed(landing.arrivals(bronze, f"{tmp_path}/landing/*"), bronze))
 
     land("a", {"cases_dataset.csv": b"iso_code,date,new_cases\nx,44197,1\n,,\n", "header.csv": b"a;b"})
     with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(StreamingQueryException, match="made-up crash"):
@@ -122,6 +121,6 @@ def test_real_files_are_ingested_once_despite_old_times_new_columns_and_a_crash(
         ],
     )
     tags = [("a/cases_dataset.csv", None)] * 2 + [("b/Cases_Dataset.xlsx", "own")]
-    assert_same_rows(bronze.read("CASES_DATASET").select("file_path", "_FILE_PATH"), tags)
-    cleaned = CASES.derive(bronze).selectExpr("iso_code", "day(date)", "new_cases")
+    assert_same_rows(warehouse.bronze.read("CASES_DATASET").select("file_path", "_FILE_PATH"), tags)
+    cleaned = CASES.derive(warehouse.bronze).selectExpr("iso_code", "day(date)", "new_cases")
     assert_same_rows(cleaned, [("X", 1, 1), ("Y", 2, None)])
