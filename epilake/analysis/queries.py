@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epilake.analysis import burden, outbreaks, series
+from epilake.analysis import burden, outbreaks, series, timeliness
 from epilake.plans.gold import derive_enriched
 from epilake.plans.queries import dedupe_country_dim
 from epilake.plans.silver import CASES, HOSPITAL, PANELS, POLICIES, VACCINATION, derive_all
@@ -50,3 +50,9 @@ def hospital_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each country's monthly peak of hospital patients and compare it with its beds."""
     hospital = HOSPITAL.derive(TableFolder(spark, data_dir))
     return burden.monthly_hospital_peaks(hospital, dedupe_country_dim(spark, data_dir))
+
+
+def first_report_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long each country takes to deliver a day's case rows for the first time."""
+    reports = TableFolder(spark, data_dir).read(timeliness.FIRST_REPORT_TABLE)
+    return timeliness.delivery_delays(CASES.clean(reports, carry=["received_at"]))

@@ -6,6 +6,7 @@ import json
 import math
 import random
 from datetime import date, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -37,7 +38,7 @@ FIRST_DAY, N_DAYS = date(2020, 8, 20), 60
 
 
 def write_messy_tables(folder: Path, like: str, seed: int = 7) -> None:
-    """Write all ten source tables, with the schemas of those in the folder ``like``."""
+    """Write all eleven source tables, with the schemas of those in the folder ``like``."""
     maker = _Maker(random.Random(seed), like)
     tables = {
         name: maker.panel(name)
@@ -51,6 +52,8 @@ def write_messy_tables(folder: Path, like: str, seed: int = 7) -> None:
         "country_payloads": maker.payloads(),
         "case_revisions": maker.revisions(),
     }
+    arrivals = (datetime(2020, 8, 20) + timedelta(hours=7 * number % 2000) for number in count())
+    tables["case_first_reports"] = [row | {"received_at": at} for row, at in zip(tables["cases_dataset"], arrivals)]
     for name, rows in tables.items():
         pq.write_table(pa.Table.from_pylist(rows, maker.schema(name)), folder / f"{name}.parquet")
 
