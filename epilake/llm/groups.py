@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epilake.llm.batches import sorted_groups
-from epilake.operators.joins import MAX_BROADCAST_KEYS
 from epilake.session import shuffle_width
 from epilake.storage.scratch import materialize
 
@@ -21,11 +20,6 @@ _ANCHORS = 16
 _TILE = ("group", "block", "visit")
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if it is counted small. A larger one is joined by a shuffle."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
-
-
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], totals: Mapping[str, Column], having: str = "true"
 ) -> DataFrame:

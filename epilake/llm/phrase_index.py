@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epilake.llm.expressions import whole_text
-from epilake.llm.groups import broadcast_if_small
-from epilake.operators.joins import join_skewed, prefilter
+from epilake.operators.joins import broadcast_if_small, join_skewed, prefilter
 from epilake.storage.scratch import materialize
 
 # Every ASCII character but the letters and digits parts two words.

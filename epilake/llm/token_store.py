@@ -5,7 +5,6 @@ manifest, which Spark commits, so the files of a lost or repeated task are never
 both Spark and PyArrow reach, such as a shared mount, HDFS, S3 or GCS.
 """
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
@@ -13,7 +12,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,8 +20,11 @@ from epilake.llm.batches import SLICE_BYTES
 from epilake.llm.expressions import whole_text
 from epilake.llm.seekable import TokenFileReader, TokenFileWriter
 from epilake.llm.tokenizing import Encoder
-from epilake.session import shuffle_width
+from epilake.session import send_with_tasks, shuffle_width
 from epilake.storage import files
+from epilake.storage.files import arrow_location
+
+send_with_tasks(files.__name__)
 
 FRAME_BYTES = 64 << 10
 FILE_TOKENS = 128 << 20
@@ -48,7 +49,7 @@ def write_tokens(
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, part_start = TaskContext.get().partitionId(), 0
-        file_system, path = _file_system(folder)
+        file_system, path = arrow_location(folder)
         documents = encoder.documents(batches)
         for number, first in enumerate(documents):
             name = f"tokens-{part:06}-{number:04}-{uuid.uuid4().hex[:12]}.zst"
@@ -87,7 +88,7 @@ def read_tokens(spark: SparkSession, location: str, wanted: DataFrame | None = N
         requests = chosen.groupBy("file", "start").agg(F.collect_set("doc_id").alias("doc_ids"))
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = _file_system(folder)
+        file_system, path = arrow_location(folder)
         for batch in batches:
             for name, start, doc_ids in zip(batch["file"].to_pylist(), batch["start"].to_pylist(), batch["doc_ids"]):
                 with closing(file_system.open_input_file(f"{path}/{name}")) as stream:
@@ -96,15 +97,6 @@ def read_tokens(spark: SparkSession, location: str, wanted: DataFrame | None = N
     return requests.repartition(shuffle_width(spark), "file").mapInArrow(read_files, _DOCUMENT_SCHEMA)
 
 
-def _file_system(location: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's file system and path for one of Hadoop's addresses, which are not escaped."""
-    scheme, authority, path = re.fullmatch(r"(\w+):(//[^/]*)?(.*)", location).groups()
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    file_system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority or '//'}/")
-    return file_system, root.rstrip("/") + path
-
-
 def _as_batches(documents: Iterator[tuple[int, int, np.ndarray]], file_start: int) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "start", "n_tokens", "token_ids"]
     rows, n_bytes = [], 0
