@@ -122,26 +122,39 @@ def search_shard(
     exact_type = float if query_norms.max() * norms.max() < 2**52 else object
     points, asked = points.astype(exact_type), asked.astype(exact_type)
 
-    hits, n_scored = [], 0
-    for query_id, floor, query, limits in zip(queries["id"].to_pylist(), queries["floor"].to_pylist(), asked, bounds):
-        best: dict[int, int] = {}
-        for annulus in np.argsort(-limits).tolist():
-            if limits[annulus] < floor and floor > _LONG.min:
-                break
+    query_ids, floors = queries["id"].to_numpy(), queries["floor"].to_numpy().copy()
+    best: list[dict[int, int]] = [{} for _ in query_ids]
+    n_scored = 0
+    for nearest_left in np.argsort(-bounds, axis=1).T:
+        searching = np.flatnonzero(_reaches(bounds[np.arange(len(bounds)), nearest_left], floors))
+        # The queries that expand into the same annulus are scored together.
+        for annulus in np.unique(nearest_left[searching]).tolist():
+            rows = searching[nearest_left[searching] == annulus]
             ring = slice(annulus * ANNULUS_VECTORS, (annulus + 1) * ANNULUS_VECTORS)
-            scores = points[ring] @ query
+            scores = asked[rows] @ points[ring].T
             scores = (scores if exact_type is float else scores.clip(_LONG.min, _LONG.max)).astype(np.int64)
-            n_scored += len(scores)
-            if (passes := (scores >= floor) & (ids[ring] != query_id)).any():
-                for vec_id, score in zip(ids[ring][passes].tolist(), scores[passes].tolist()):
-                    best[vec_id] = max(score, best.get(vec_id, score))
-                best = dict(sorted(best.items(), key=lambda hit: (-hit[1], hit[0]))[:k])
-                floor = min(best.values()) if len(best) == k else floor
-        hits += [(query_id, *hit) for hit in best.items()]
+            passes = (scores >= floors[rows, None]) & (ids[ring] != query_ids[rows, None])
+            n_scored += scores.size
+            for place in np.flatnonzero(passes.any(axis=1)).tolist():
+                row = rows[place]
+                best[row] = _merged(best[row], ids[ring][passes[place]], scores[place, passes[place]], k)
+                if len(best[row]) == k:
+                    floors[row] = min(best[row].values())
+    hits = [(query_id, *hit) for query_id, own in zip(query_ids.tolist(), best) for hit in own.items()]
     columns = np.array(hits, np.int64).reshape(-1, 3).T
     return pa.record_batch(list(columns), ["query_id", "vec_id", "score"]), n_scored
 
 
+def _reaches(bounds: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    return np.maximum(bounds, _LONG.min) >= floors
+
+
+def _merged(best: dict[int, int], ids: np.ndarray, scores: np.ndarray, k: int) -> dict[int, int]:
+    for vec_id, score in zip(ids.tolist(), scores.tolist()):
+        best[vec_id] = max(score, best.get(vec_id, score))
+    return dict(sorted(best.items(), key=lambda hit: (-hit[1], hit[0]))[:k])
+
+
 def _search(index: PivotIndex, queries: DataFrame, k: int, n_blocks: int, at_home: bool) -> DataFrame:
     """The hits of each query in its home shard, or else in all other shards whose pivot can reach its floor."""
     pivots, n_shards, extents = index.pivots, index.n_shards, (index.inner, index.outer, index.longest)
@@ -151,9 +164,8 @@ def _search(index: PivotIndex, queries: DataFrame, k: int, n_blocks: int, at_hom
             points, centres = _aligned(_matrix(batch["vector"]).astype(float), pivots)
             home = np.where(n_shards > 0, points @ centres.T, -np.inf).argmax(axis=1)
             bounds = score_bounds(np.linalg.norm(points, axis=1), _distances(points, centres), *extents)
-            floors = batch["floor"].to_numpy()[:, None]
-            is_due = home[:, None] == np.arange(len(pivots)) if at_home else (bounds >= floors) | (floors == _LONG.min)
-            is_due &= n_shards > 0
+            is_promising = _reaches(bounds, batch["floor"].to_numpy()[:, None])
+            is_due = (n_shards > 0) & (home[:, None] == np.arange(len(pivots)) if at_home else is_promising)
             due = pa.ListArray.from_arrays(offsets_of(is_due.sum(axis=1)), is_due.nonzero()[1])
             yield batch.append_column("home", pa.array(home)).append_column("due", due)
 
