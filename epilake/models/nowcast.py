@@ -1,7 +1,8 @@
 """Where recent daily case counts will settle, judging by how earlier counts of the same age went on to change.
 
 This is a chain-ladder estimate with empirical intervals. The revision log shows what each older country-day's count
-was at every age and where it ended. A recent day is matched with those that were as old and in the same state.
+was at every age and where it ended. A recent day is matched with those that were as old and in the same state: with
+its own country's for the estimate, since countries revise very differently, and with everyone's for the intervals.
 """
 
 from datetime import date, timedelta
@@ -18,7 +19,7 @@ from epilake.storage.scratch import materialize
 # Ages in days at which precedents are taken. A count between two of them is matched with the younger.
 PRECEDENT_AGES = (0, 1, 2, 3, 5, 7, 10, 14, 21, 28, 42, 56)
 
-# A count this many days old is taken to be final.
+# A count this many days old serves as a precedent. All revisions from this age on form one last step.
 SETTLE_DAYS = 42
 
 # The first report has no time of arrival, so it gets an age before that of any revision.
@@ -27,12 +28,17 @@ _FIRST_REPORT = -1
 # Interval bounds are resolved to a thousandth, which bounds the distinct drifts that a percentile has to hold.
 _DRIFT_STEPS = 1_000
 
+# A country's likely growth counts only with so many precedents. Its mean starts from none, with about as much weight.
+_MIN_OWN_PRECEDENTS = 20
+_WEIGHT_OF_NO_GROWTH = 50
+
 
 def count_histories(cases: DataFrame, revisions: DataFrame, settle_days: int) -> DataFrame:
     """Per code and date, the ``changes`` of its case count by age, and its age at the code's first message."""
-    age = F.greatest(F.datediff(F.col("received_at").cast("date"), "date"), F.lit(0))
+    delay = F.datediff(F.col("received_at").cast("date"), "date")
+    age = F.least(F.greatest(delay, F.lit(0)), F.lit(settle_days))
     aged = revisions.select(*CASE_KEY, *REVISION_ORDER, "new_cases", age.alias("age"))
-    last_of_each_age = newest(aged.where(F.col("age") <= settle_days), [*CASE_KEY, "age"], REVISION_ORDER)
+    last_of_each_age = newest(aged, [*CASE_KEY, "age"], REVISION_ORDER)
     first_reports = cases.dropna(subset="new_cases").groupBy(*CASE_KEY).agg(F.sum("new_cases").alias("new_cases"))
     versions = union_all([first_reports.withColumn("age", F.lit(_FIRST_REPORT)), last_of_each_age])
 
@@ -59,8 +65,13 @@ def nowcast(
     """Estimate the settled count of each country-day that is less than ``settle_days`` old on the day ``as_of``.
 
     ``as_of`` defaults to the last day with news. Later messages are ignored, so an earlier day gives a backtest.
-    Beside the ``reported_cases`` stand ``nowcast_cases``, the interval from ``lower_cases`` to ``upper_cases``, the
-    ``change_probability`` and the ``n_precedents`` behind them. Without precedents the interval is null.
+
+    Beside the ``reported_cases`` stand the likely outcome, ``nowcast_cases``, and the mean, ``expected_cases``. Use the
+    first for a single day and add up the second: rare corrections move a total, but hardly any one day.
+
+    The interval runs from ``lower_cases`` to ``upper_cases``. Most counts never change, so ``lower_if_changed`` and
+    ``upper_if_changed`` say where this one ends if it does, which has the ``change_probability``. Where
+    ``n_precedents`` is 0, these are null.
     """
     received_on, age = F.col("received_at").cast("date"), F.col("age_days")
     today = F.lit(as_of or _last_news(cases, revisions)).cast("date")
@@ -68,7 +79,8 @@ def nowcast(
     histories = materialize(histories.withColumn("age_days", F.datediff(today, "date")), "histories")
 
     ages = F.lit([days for days in PRECEDENT_AGES if days < settle_days])
-    one_row_per_age_and_state = _precedents(histories.where(age >= settle_days), ages, confidence)
+    settled = histories.where(age >= settle_days)
+    one_row_per_age_and_state = _precedents(settled, ages, confidence)
     recent = histories.where(age.between(0, settle_days - 1)).select(
         *DAY_KEY,
         age,
@@ -77,13 +89,21 @@ def nowcast(
         _state_at(age).alias("state"),
     )
     matched = recent.join(F.broadcast(one_row_per_age_and_state), ["precedent_age", "state"], "left")
+    matched = matched.join(_own_growth(settled, ages), ["iso_code", "precedent_age", "state"], "left")
+    # Shares learnt from small counts must not move a large one by more cases than its precedents moved.
+    most = F.abs(F.coalesce("likely_change", F.lit(0.0)))
+    estimate = F.col("reported_cases") + F.least(F.greatest(_share_of_report("likely_growth"), -most), most)
+    lower, upper = (_drifted(F.col("tails")[side]) for side in (0, 1))
     return matched.dropna(subset="reported_cases").select(
         *DAY_KEY,
         age,
         "reported_cases",
-        _drifted(F.coalesce("drift", F.lit(0.0))).alias("nowcast_cases"),
-        _drifted(F.least(F.col("tails")[0], "drift")).alias("lower_cases"),
-        _drifted(F.greatest(F.col("tails")[1], "drift")).alias("upper_cases"),
+        estimate.alias("nowcast_cases"),
+        (F.col("reported_cases") + _share_of_report("mean_growth")).alias("expected_cases"),
+        F.when(lower > estimate, estimate).otherwise(lower).alias("lower_cases"),
+        F.when(upper < estimate, estimate).otherwise(upper).alias("upper_cases"),
+        _drifted(F.col("changed_tails")[0]).alias("lower_if_changed"),
+        _drifted(F.col("changed_tails")[1]).alias("upper_if_changed"),
         "change_probability",
         F.coalesce("n_precedents", F.lit(0)).alias("n_precedents"),
     )
@@ -92,10 +112,11 @@ def nowcast(
 def backtest(
     cases: DataFrame, revisions: DataFrame, settle_days: int = SETTLE_DAYS, confidence: float = 0.95
 ) -> DataFrame:
-    """Score, by the age of the counts, the latest nowcast whose counts have all settled since.
+    """Score, by the age of the counts, the nowcast of ``settle_days`` ago against the counts with every revision.
 
-    ``n_changed`` days ended on another count, against ``expected_changes``, and ``within_interval`` is the share that
-    ended inside their interval. The three totals show whether the nowcast moved the reports the right way.
+    ``n_changed`` days ended on another count, against ``expected_changes``. ``within_interval`` is the share of all
+    days that ended inside their interval, and ``changed_within_interval`` that of the changed days inside theirs. The
+    totals, and the mean absolute errors of the reports and the nowcast, show whether it moved them the right way.
     """
     last_news = _last_news(cases, revisions)
     as_of = last_news and last_news - timedelta(days=settle_days)
@@ -107,13 +128,18 @@ def backtest(
 
     settled = F.col("settled_cases")
     is_within = settled.between(F.rint("lower_cases"), F.rint("upper_cases"))
+    has_changed = settled != F.col("reported_cases")
+    is_foreseen = settled.between(F.rint("lower_if_changed"), F.rint("upper_if_changed")).eqNullSafe(True)
+    errors = {f"{count}_error": F.abs(F.col(f"{count}_cases") - settled) for count in ("reported", "nowcast")}
     by_age = estimates.join(outcomes, list(DAY_KEY)).groupBy("age_days")
     scores = by_age.agg(
         F.count("*").alias("n_days"),
-        F.count_if(settled != F.col("reported_cases")).alias("n_changed"),
+        F.count_if(has_changed).alias("n_changed"),
         F.sum("change_probability").alias("expected_changes"),
         F.avg(is_within.cast("int")).alias("within_interval"),
-        *(F.sum(count).alias(count) for count in ("reported_cases", "nowcast_cases", "settled_cases")),
+        F.avg(F.when(has_changed, is_foreseen.cast("int"))).alias("changed_within_interval"),
+        *(F.sum(count).alias(count) for count in ("reported_cases", "expected_cases", "settled_cases")),
+        *(F.avg(error).alias(name) for name, error in errors.items()),
     )
     return scores.orderBy("age_days")
 
@@ -130,18 +156,47 @@ def _precedents(settled: DataFrame, ages: Column, confidence: float) -> DataFram
     course = F.when(F.array_max("changes.age") > _FIRST_REPORT, F.col("changes")).otherwise(unrevised)
     courses = settled.groupBy(course.alias("changes"), "opened_at").agg(F.count("*").alias("n_days"))
 
-    age, n_days = F.col("precedent_age"), F.col("n_days")
-    stages = courses.withColumns({"settled": _count_at(F.array_max("changes.age")), "precedent_age": F.explode(ages)})
-    known = stages.withColumn("known", _count_at(age)).dropna(subset="known")
-    drift, tail = _log(F.col("settled")) - _log(F.col("known")), (1 - confidence) / 2
-    return known.groupBy(age, _state_at(age).alias("state")).agg(
-        (F.sum(drift * n_days) / F.sum(n_days)).alias("drift"),
-        F.percentile(F.rint(drift * _DRIFT_STEPS) / _DRIFT_STEPS, [tail, 1 - tail], n_days).alias("tails"),
-        (F.sum((F.col("settled") != F.col("known")).cast("int") * n_days) / F.sum(n_days)).alias("change_probability"),
+    n_days, tails = F.col("n_days"), [(1 - confidence) / 2, (1 + confidence) / 2]
+    drift = F.rint((_log(F.col("settled")) - _log(F.col("known"))) * _DRIFT_STEPS) / _DRIFT_STEPS
+    has_changed = F.col("settled") != F.col("known")
+    stages = _stages(courses, ages).groupBy("precedent_age", "state")
+    return stages.agg(
+        F.percentile(drift, tails, n_days).alias("tails"),
+        F.percentile(F.when(has_changed, drift), tails, n_days).alias("changed_tails"),
+        (F.sum(has_changed.cast("int") * n_days) / F.sum(n_days)).alias("change_probability"),
         F.sum(n_days).alias("n_precedents"),
     )
 
 
+def _own_growth(settled: DataFrame, ages: Column) -> DataFrame:
+    """Per code, age and state, how much the settled counts still had to grow.
+
+    ``likely_growth`` is the share, and ``likely_change`` the number of cases, that three quarters of them reached. In
+    ``mean_growth`` larger counts weigh more, as their shares are less noisy, and it is shrunk towards zero.
+    """
+
+    def likely(value: Column) -> Column:
+        quartiles = F.percentile(value, [0.25, 0.75])
+        return F.when(F.count("*") >= _MIN_OWN_PRECEDENTS, F.least(F.greatest(quartiles[0], F.lit(0)), quartiles[1]))
+
+    known = F.col("known")
+    change, weight = F.col("settled") - known, F.log1p(known)
+    stages = _stages(settled.dropna(subset="opened_at"), ages).where(known > 0)
+    return stages.groupBy("iso_code", "precedent_age", "state").agg(
+        likely(change / known).alias("likely_growth"),
+        likely(change).alias("likely_change"),
+        (F.sum(weight * change / known) / (F.sum(weight) + _WEIGHT_OF_NO_GROWTH)).alias("mean_growth"),
+    )
+
+
+def _stages(settled: DataFrame, ages: Column) -> DataFrame:
+    """For each ``precedent_age`` of a settled day: its ``state``, the count ``known`` then, and the ``settled`` one."""
+    age = F.col("precedent_age")
+    stages = settled.withColumn("settled", _count_at(F.array_max("changes.age")))
+    stages = stages.withColumn("precedent_age", F.explode(ages))
+    return stages.withColumns({"known": _count_at(age), "state": _state_at(age)}).dropna(subset="known")
+
+
 def _count_at(age: Column) -> Column:
     """The count as it stood at an age; null if nothing had been reported by then."""
     arrived = F.filter("changes", lambda step: step["age"] <= age)
@@ -160,6 +215,10 @@ def _log(count: Column) -> Column:
     return F.log1p(F.greatest(count, F.lit(0)))
 
 
+def _share_of_report(growth: str) -> Column:
+    return F.greatest("reported_cases", F.lit(0)) * F.coalesce(growth, F.lit(0.0))
+
+
 def _drifted(drift: Column) -> Column:
     """The reported count after a drift on the logarithmic scale. A negative correction is left as it is."""
     reported = F.col("reported_cases")

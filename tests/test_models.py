@@ -11,6 +11,7 @@ from epilake.models import coverage, forecast, mortality, nowcast, peers, querie
 from epilake.operators.reshape import literal_rows
 from epilake.plans.revisions import clean_revisions
 from epilake.plans.silver import CASES
+from epilake.session import run_together
 from epilake.sources.tables import TableFolder
 from tests.support import assert_same_rows, defined, tuples
 
@@ -171,6 +172,20 @@ def test_nowcast_intervals_hold_the_counts_that_came_later(spark, data_dir):
     assert uncertain.new_cases.between(uncertain.lower_cases, uncertain.upper_cases).mean() > 0.9
     assert rows.change_probability.mean() == pytest.approx(changed.mean(), rel=0.3)
     assert rows.change_probability[changed].mean() > 3 * rows.change_probability[~changed].mean()
+    assert rows.new_cases.between(rows.lower_if_changed.round(), rows.upper_if_changed.round())[changed].mean() > 0.85
+
+
+def test_the_nowcast_is_no_worse_than_the_reports_by_day_and_closer_in_total(spark, data_root):
+    source = TableFolder(spark, str(data_root / "sf0.1"))
+    cases, revisions = CASES.derive(source), clean_revisions(source.read("case_revisions"))
+    days = [date(2021, month, day) for month in (3, 4, 5) for day in (1, 16)]
+    backtests = run_together(spark, lambda day: nowcast.nowcast(cases, revisions, day).toArrow(), days)
+    settled = frame(source.location, "merged_cases").groupby(["iso_code", "date"]).new_cases.sum()
+    estimates = pd.concat(table.to_pandas(date_as_object=False) for table in backtests)
+    rows = estimates.join(settled, on=["iso_code", "date"])
+    errors = rows[["reported_cases", "nowcast_cases", "expected_cases"]].sub(rows.new_cases, axis=0)
+    assert errors.nowcast_cases.abs().sum() <= errors.reported_cases.abs().sum()
+    assert abs(errors.expected_cases.sum()) < 0.7 * abs(errors.reported_cases.sum())
 
 
 @pytest.fixture
@@ -194,11 +209,21 @@ def test_the_nowcast_learns_that_first_reports_get_doubled(doubled_reports):
 def test_the_backtest_sets_a_past_nowcast_against_the_settled_counts(doubled_reports):
     # The silent code's precedents are its own 23 settled days, and those of the other before its first message.
     risks = {age: (3 - age) / (23 + 3 - age) for age in range(3)}
-    unsettled = [(age, 2, 1, 1 + risk, 1.0, 99 + 99, 199 + 100 * 2**risk - 1, 298) for age, risk in risks.items()]
-    settled = [(age, 2, 0, 0.0, 1.0, 99 + 199, 298.0, 298) for age in (3, 4)]
+    expected = {age: 198 + 100 / (1 + 50 / ((20 + age) * np.log(100))) for age in risks}
+    unsettled = [(age, 2, 1, 1 + risk, 1.0, 1.0, 99 + 99, expected[age], 298, 50.0, 0.0) for age, risk in risks.items()]
+    settled = [(age, 2, 0, 0.0, 1.0, None, 99 + 199, 298.0, 298, 0.0, 0.0) for age in (3, 4)]
     assert_same_rows(nowcast.backtest(*doubled_reports, settle_days=5), unsettled + settled)
 
 
+def test_a_revision_ninety_days_late_counts_as_a_precedent_and_as_the_truth(spark, doubled_reports):
+    cases, messages = doubled_reports
+    late = literal_rows(spark, [("FINAL", None, date(2021, 1, 30), 500, 1, datetime(2021, 4, 30))], messages.schema)
+    recent = literal_rows(spark, [("LATE", None, date(2021, 4, 29), 99)], cases.schema)
+    assert nowcast.nowcast(cases.union(recent), late).first().change_probability == 1 / 60
+    scores = nowcast.backtest(cases, late, settle_days=50).where("age_days = 40")
+    assert_same_rows(scores.select("n_changed", "settled_cases"), [(1, 99 + 500)])
+
+
 def test_nowcasts_of_messy_tables_lie_within_their_intervals(spark, messy_dir):
     source = TableFolder(spark, messy_dir)
     found = nowcast.nowcast(CASES.derive(source), clean_revisions(source.read("case_revisions")), settle_days=10)
