@@ -1,6 +1,7 @@
 """Token ids from a file of the ``tokenizers`` library, encoding each distinct word only once."""
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 from typing import Any
@@ -18,8 +19,14 @@ MAX_REMEMBERED_BYTES = 64 << 20
 
 _WORDS_PER_CALL = 2000
 
+# A word of these letters alone is one piece to a tokenizer, and goes straight to its model.
+_PLAIN_LETTERS = "".join(letter for letter in map(chr, range(0x100)) if letter.isalpha())
+
 # A tokenizer must give this text the same ids whole and word by word, or else it is given whole texts.
-_PROBE = "It's  the end of the line,\n\n  isn't it? ¿Sí! 12 345 <b> New York e\u0301 \u0301 \u00a0 ΟΔΟΣ 語 語. "
+_PROBE = (
+    "It's  the end of the line,\n\n  isn't it? ¿Sí! 12 345 <b> New York, e.g.\nthe camelCase...\nOne,two "
+    f"e\u0301 \u0301 \u00a0 ΟΔΟΣ 語 語. {_PLAIN_LETTERS} "
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,8 +49,8 @@ class Encoder:
         self.specials_as_text = specials_as_text
         tokenizer = self._load(definition)
         self.largest_id = max(end_id, *tokenizer.get_vocab().values())
-        probe = pa.array([_PROBE])
-        self.by_word = _ids(tokenizer, _cut_words(probe)[0]).flatten().equals(_ids(tokenizer, probe).flatten())
+        probe = pa.array([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
+        self.by_word = _word_ids(tokenizer, _cut_words(probe)[0]).flatten().equals(_ids(tokenizer, probe).flatten())
         # A worker keeps a broadcast value from task to task, so what it has learnt is kept in that value too.
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
@@ -79,13 +86,20 @@ class Encoder:
 
 
 def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that surely follows a visible character; return the pieces and each text's first one."""
+    """Cut texts where no token reaches across, and return the pieces and the number of each text's first one.
+
+    That is before a space that follows a visible character, between a letter and a comma or full stop, and between a
+    single line break and a letter.
+    """
     data, offsets = string_bytes(texts)
     ends_visible = (data > 0x20) & (data < 0x7F)
     # The two-byte characters from U+00C0 on include no white space.
     ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_visible[:-1] & (data[1:] == 0x20)
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_cut[1:-1] = ends_visible[:-1] & (data[1:] == ord(" "))
+    is_cut[1:-1] |= is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[2:-1] |= ends_visible[:-2] & (data[1:-1] == ord("\n")) & is_letter[2:]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -101,6 +115,25 @@ def _ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts)
 
 
+def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """The ids of words. Preparing a plain one costs far more than its model does, so that is done by a table."""
+
+    def prepared(text: str) -> str:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else [(text, None)]
+        return "".join(piece for piece, _ in pieces)
+
+    spelling = {ord(letter): prepared(f"{letter}a").removesuffix(prepared("a")) for letter in f" {_PLAIN_LETTERS}"}
+    is_plain, tokenize = pc.match_substring_regex(words, f"^ ?[{_PLAIN_LETTERS}]+$"), tokenizer.model.tokenize
+    ids, offsets = array("I"), array("q", [0])
+    for word in words.filter(is_plain).to_numpy(zero_copy_only=False):
+        ids.extend([token.id for token in tokenize(word.translate(spelling))])
+        offsets.append(len(ids))
+    plain = pa.LargeListArray.from_arrays(np.array(offsets), np.array(ids))
+    places = np.argsort(np.argsort(~is_plain.to_numpy(zero_copy_only=False), kind="stable"))
+    return pa.concat_arrays([plain, _ids(tokenizer, words.filter(pc.invert(is_plain)))]).take(places)
+
+
 def _recall(memory: dict[str, Any], words: pa.Array) -> pa.Array:
     """The ids of distinct words, of which only those not met before are encoded."""
     if "known" not in memory or memory["known"].nbytes > MAX_REMEMBERED_BYTES:
@@ -111,6 +144,6 @@ def _recall(memory: dict[str, Any], words: pa.Array) -> pa.Array:
     places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
     new = np.flatnonzero(places < 0)
     places[new] = len(known) + np.arange(len(new))
-    learnt = pa.record_batch({"word": words.take(new), "ids": _ids(memory["tokenizer"], words.take(new))})
+    learnt = pa.record_batch({"word": words.take(new), "ids": _word_ids(memory["tokenizer"], words.take(new))})
     memory["known"] = pa.concat_batches([known, learnt])
     return memory["known"]["ids"].take(places)

@@ -45,7 +45,7 @@ def stored(rows: list[tuple]) -> list[tuple]:
 @pytest.mark.parametrize("name", [BYTES, WORDS])
 def test_encoding_by_word_equals_encoding_whole(spark, name):
     draw = random.Random(0)
-    parts = [*"   \n\t\r'sdaZ1.,é語😀Σİß\u00a0\u0085\u2003\u3000\u0301\x1f", "<|endoftext|>", "'ll"]
+    parts = [*"   \n\t\r'sdaZ1.,é語😀ΣİßÿÞµª×\u00a0\u0085\u2003\u3000\u0301\x1f", "<|endoftext|>", "'ll"]
     encoder = Encoder(spark, tokenizer_file(name), end_id=1)
     assert encoder.by_word
     for _ in range(3):
