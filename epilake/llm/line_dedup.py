@@ -57,7 +57,8 @@ def delete_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
 
     text = F.when(F.isnull("deleted"), F.col("row.text")).otherwise(let(F.split("row.text", "\n"), without_deleted))
     row = F.col("row").withField("text", text).withField("deleted_lines", F.coalesce("deleted", F.array()))
-    return rows.join(cuts, list(_TEXT), "left").select(row.alias("row")).select("row.*")
+    # The cuts grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    return rows.join(cuts.hint("shuffle_hash"), list(_TEXT), "left").select(row.alias("row")).select("row.*")
 
 
 def _by_start(first: int, last: int) -> WindowSpec:
