@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epilake.llm.expressions import let
-from epilake.llm.phrase_index import find_phrases, postings_of, term_of, words_of
-from epilake.operators.joins import broadcast_if_small, join_skewed
+from epilake.llm.phrase_index import find_phrases, join_phrase_table, postings_of, term_of, words_of
+from epilake.operators.joins import broadcast_if_small
 from epilake.storage.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -31,7 +31,8 @@ def benchmark_matches(
     terms = F.explode(let(F.transform(words_of("text"), term_of), windows_of)).alias("terms")
     windows = benchmark.select("item_id", terms).where("size(terms) > 0").withColumn("phrase", F.xxhash64("terms"))
     matches = find_phrases(postings, windows.select("phrase", "terms").distinct(), slop)
-    return join_skewed(matches, windows.select("phrase", "item_id").distinct(), ["phrase"]).drop("phrase")
+    items = materialize(windows.select("phrase", "item_id").distinct(), "phrase_items")
+    return join_phrase_table(matches, items, ["phrase"]).drop("phrase")
 
 
 def contamination_report(

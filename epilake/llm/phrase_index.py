@@ -5,12 +5,13 @@ shuffle, and the list of a very common word is spread over all segments.
 """
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epilake.llm.expressions import whole_text
-from epilake.operators.joins import broadcast_if_small, join_skewed, prefilter
+from epilake.operators.joins import MAX_BROADCAST_KEYS, join_salted, join_skewed, prefilter
 from epilake.storage.scratch import materialize
 
 # Every ASCII character but the letters and digits parts two words.
@@ -51,7 +52,7 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
     candidates = materialize(_intersect_rarest(postings, _rarest_pairs(postings, slots), slop), "candidates")
 
     place = F.col("origin") + F.col("offset")
-    needed = _with_positions(candidates.join(broadcast_if_small(slots), "phrase"), place, slop)
+    needed = _with_positions(join_phrase_table(candidates, slots, ["phrase"]), place, slop)
     (nearby,) = prefilter([postings], materialize(candidates.select("doc_id").distinct(), "candidate_documents"))
     found = needed.join(nearby, ["doc_id", "position", "term"], "left_semi")
 
@@ -63,6 +64,13 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
     return matches.where("n_found = length").select("phrase", "doc_id", "start", "end", "distance")
 
 
+def join_phrase_table(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a stored table that grows only with the phrases: by broadcast if it is counted small, else with salts."""
+    if stored.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(stored), list(keys))
+    return join_salted(rows, stored, keys)
+
+
 def _rarest_pairs(postings: DataFrame, slots: DataFrame) -> DataFrame:
     """Each phrase's rarest ``term`` at ``offset``, and its ``second`` rarest ``gap`` further on.
 
@@ -86,11 +94,11 @@ def _intersect_rarest(postings: DataFrame, rarest: DataFrame, slop: int) -> Data
     # Overlapping windows of a text mostly share their rarest pair, which is then looked up once for all of them.
     pair = ["term", "second", "gap"]
     pairs = materialize(rarest.select(*pair).distinct(), "term_pairs")
-    anchors = postings.withColumnRenamed("position", "anchor").join(broadcast_if_small(pairs), "term")
+    anchors = join_phrase_table(postings.withColumnRenamed("position", "anchor"), pairs, ["term"])
     (seconds,) = prefilter([postings.withColumnRenamed("term", "second")], pairs.select("second"))
     expected = _with_positions(anchors, F.col("anchor") + F.col("gap"), slop)
     fitting = expected.join(seconds, ["doc_id", "position", "second"], "left_semi").drop("position").distinct()
-    return fitting.join(broadcast_if_small(rarest), pair).selectExpr("phrase", "doc_id", "anchor - offset AS origin")
+    return join_phrase_table(fitting, rarest, pair).selectExpr("phrase", "doc_id", "anchor - offset AS origin")
 
 
 def _with_positions(rows: DataFrame, place: Column, slop: int) -> DataFrame:

@@ -10,7 +10,6 @@ import pytest
 
 from epilake.llm import phrase_index, queries
 from epilake.llm.decontamination import benchmark_matches, contamination_report, drop_contaminated, index_documents
-from epilake.operators import joins
 from tests.llm.corpus import documents, given, prose, table, with_clashes
 from tests.support import assert_same_rows, settings
 
@@ -53,7 +52,7 @@ def test_the_given_documents(spark, data_dir):
 @pytest.mark.parametrize("may_broadcast", [True, False])
 def test_odd_rows_and_repetitive_texts(spark, monkeypatch, may_broadcast):
     if not may_broadcast:
-        monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", -1)
+        monkeypatch.setattr(phrase_index, "MAX_BROADCAST_KEYS", -1)
         monkeypatch.setattr(phrase_index, "prefilter", lambda tables, wanted: tables)
     draw = random.Random(0)
 
