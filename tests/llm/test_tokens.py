@@ -15,6 +15,7 @@ import zstandard
 from tokenizers import Tokenizer
 
 from epilake.llm import packing, queries
+from epilake.llm.__main__ import main
 from epilake.llm.packing import difference, fit_windows, pack_sequences
 from epilake.llm.seekable import CorruptTokenFile, TokenFileReader, TokenFileWriter
 from epilake.llm.token_store import read_tokens, write_tokens
@@ -61,9 +62,12 @@ def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts(spark, tmp_path):
     assert encoder.encode(pa.array(["a b"]))[0].tolist() == encoded(BYTES, ["#a b"], 0)[0]
 
 
-def test_the_given_documents_come_back_from_the_files(spark, small_dir):
+def test_the_given_documents_come_back_from_the_files(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("epilake.llm.__main__.build_session", lambda: spark)
     expected = [(*row[:3], zlib.crc32(row[3])) for row in stored(given(small_dir, "documents", "doc_id", "text"))]
-    assert_same_rows(queries.token_files(spark, small_dir), expected)
+    main(["token_files", small_dir, f"{tmp_path}/digests", f"{tmp_path}/tokens"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/digests"), expected)
+    assert any((tmp_path / "tokens").glob("*.zst"))
 
 
 def test_odd_rows_round_trip_and_single_documents_are_found(spark, tmp_path):
