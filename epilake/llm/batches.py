@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Text is worked on in slices of this size, which bounds a task's memory whatever batches Spark sends.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 class Words(NamedTuple):
@@ -55,7 +55,10 @@ def bounded_slices(offsets: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Slices of whole texts, each of at most ``limit`` bytes unless it is a single text."""
-    return bounded_slices(offsets_of(pc.binary_length(texts).to_numpy()), limit)
+    for rows in bounded_slices(offsets_of(pc.binary_length(texts).to_numpy()), limit):
+        yield rows
+        # A worker lives on between tasks, and Arrow would keep for it all the memory that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def string_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

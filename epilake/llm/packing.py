@@ -19,7 +19,7 @@ from epilake.llm.expressions import whole_text
 from epilake.llm.tokenizing import Encoder
 
 # A task packs its documents in pools of about so many windows. Larger pools would hardly save any more padding.
-POOL_WINDOWS = 2048
+POOL_WINDOWS = 512
 POOL_DOCUMENTS = 50_000
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")

@@ -15,8 +15,9 @@ from tokenizers import Tokenizer
 from epilake.llm.batches import offsets_of, string_bytes, text_slices
 
 # A Python worker remembers words with their ids, some 40 bytes each, up to this size. Then it starts afresh.
-MAX_REMEMBERED_BYTES = 64 << 20
+MAX_REMEMBERED_BYTES = 40 << 20
 
+_MAX_PARTS = 1000
 _WORDS_PER_CALL = 2000
 
 # A word of these letters alone is one piece to a tokenizer, and goes straight to its model.
@@ -136,14 +137,18 @@ def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
 
 def _recall(memory: dict[str, Any], words: pa.Array) -> pa.Array:
     """The ids of distinct words, of which only those not met before are encoded."""
-    if "known" not in memory or memory["known"].nbytes > MAX_REMEMBERED_BYTES:
-        memory["known"] = pa.record_batch({"word": words[:0], "ids": _ids(memory["tokenizer"], words[:0])})
-    known = memory["known"]
-    asked_at = pc.index_in(known["word"], words).fill_null(-1).to_numpy()
-    places = np.full(len(words), -1)
-    places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
-    new = np.flatnonzero(places < 0)
-    places[new] = len(known) + np.arange(len(new))
-    learnt = pa.record_batch({"word": words.take(new), "ids": _word_ids(memory["tokenizer"], words.take(new))})
-    memory["known"] = pa.concat_batches([known, learnt])
-    return memory["known"]["ids"].take(places)
+    # What was learnt stays in its parts, as joining them would need the memory twice over.
+    known = memory.setdefault("known", [])
+    if len(known) > _MAX_PARTS or sum(part.nbytes for part in known) > MAX_REMEMBERED_BYTES:
+        known.clear()
+    places, ids, is_new = [], [], np.ones(len(words), bool)
+    if known:
+        asked_at = pc.index_in(pa.chunked_array([part["word"] for part in known]), words).fill_null(-1).to_numpy()
+        for part, at in zip(known, np.split(asked_at, offsets_of([len(part) for part in known])[1:])):
+            places.append(at[at >= 0])
+            ids.append(part["ids"].take(np.flatnonzero(at >= 0)))
+            is_new[places[-1]] = False
+    places.append(np.flatnonzero(is_new))
+    ids.append(_word_ids(memory["tokenizer"], words.filter(is_new)))
+    known.append(pa.record_batch({"word": words.filter(is_new), "ids": ids[-1]}))
+    return pa.concat_arrays(ids).take(np.argsort(np.concatenate(places)))
