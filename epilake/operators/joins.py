@@ -79,15 +79,14 @@ def align_panels(
     hot_in_base, *hot_in_panels = _hot_keys([base, *(panel.dropna(subset=keys) for panel in panels)], keys, hot_rows)
     for panel, hot in zip(panels, hot_in_panels):
         spine = _spread_right(spine, panel, keys, hot)
-    return _spread_left(base, spine, keys, "inner", hot_in_base, hint="merge")
+    return _spread_left(base, spine, keys, "inner", hot_in_base)
 
 
-def _spread_left(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot: DataFrame | None, hint: str | None = None
-) -> DataFrame:
+def _spread_left(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot: DataFrame | None) -> DataFrame:
     if hot is not None:
         rows, other, keys = _with_one_salt(rows, hot, keys), _with_every_salt(other, hot, keys), [*keys, "_salt"]
-    return join_skewed(rows, other.hint(hint) if hint else other, keys, how).drop(*_SALT_COLUMNS)
+    # In an inner join Spark might broadcast the well compressed ``rows``, and so emit a hot key from one task.
+    return join_skewed(rows, other.hint("merge") if how == "inner" else other, keys, how).drop(*_SALT_COLUMNS)
 
 
 def _spread_right(rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
