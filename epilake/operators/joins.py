@@ -42,13 +42,17 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 def prefilter(tables: Sequence[DataFrame], wanted: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> list[DataFrame]:
     """Spare a later join with the stored keys ``wanted`` from shuffling rows that it would drop.
 
-    This works only if the keys are counted few enough to broadcast. Failing that, their first column alone is tried,
-    and if that has too many values as well, the tables are left as they are.
+    The keys are broadcast if they are counted few enough. Failing that, their first column alone is tried. If that has
+    too many values as well, the keys are hashed into a bitmap of ``max_keys`` words, which lets some other rows pass.
     """
     for keys in (wanted, wanted.select(wanted.columns[0]).distinct()):
         if keys.count() <= max_keys:
             return [rows.join(F.broadcast(keys), keys.columns, "left_semi") for rows in tables]
-    return list(tables)
+    bit = F.pmod(F.xxhash64(*(F.col(key).cast(kind) for key, kind in wanted.dtypes)), F.lit(64 * max(max_keys, 1)))
+    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
+    return [rows.join(F.broadcast(bitmap), is_set, "left_semi") for rows in tables]
 
 
 def join_salted(

@@ -120,13 +120,20 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_salted_without_changing_the_ro
         assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() > 2
 
 
-@pytest.mark.parametrize("max_keys, n_kept", [(3, 3), (2, 20), (1, 100)])
+@pytest.mark.parametrize("max_keys, n_kept", [(3, 3), (2, 20)])
 def test_a_prefilter_broadcasts_only_as_much_of_its_keys_as_is_counted_small(spark, max_keys, n_kept):
     rows = spark.range(100).selectExpr("id div 10 AS code", "id % 10 AS day")
     wanted = literal_rows(spark, [(1, 1), (1, 2), (5, 1)], "code long, day long")
     assert prefilter([rows], wanted, max_keys)[0].count() == n_kept
 
 
+def test_a_prefilter_with_too_many_keys_keeps_all_their_rows_and_few_others(spark):
+    rows = spark.range(20_000).selectExpr("id AS code", "int(id % 7) AS day")
+    wanted = rows.where("code % 100 = 0").selectExpr("int(code) AS code", "day")
+    (kept,) = prefilter([rows], wanted, max_keys=50)
+    assert kept.columns == rows.columns and kept.where("code % 100 = 0").count() == 200 and kept.count() < 2000
+
+
 def test_aligned_panels_multiply_repeats_and_never_match_a_null_key(spark):
     base = literal_rows(spark, [(1, "x"), (1, "y"), (2, "z"), (None, "n")], "key int, base string")
     panel = literal_rows(spark, [(1, 10), (1, 11), (3, 30), (None, 99)], "key int, extra int")
