@@ -17,6 +17,9 @@ LinkTest = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 # About so many members of a group that is cut into blocks are put in every block, which ties the blocks together.
 _ANCHORS = 16
 
+# Every task reports the salts that it used for a group to one task, so their number must not grow with the cluster.
+_MAX_SALTS = 1024
+
 _TILE = ("group", "block", "visit")
 
 
@@ -28,7 +31,7 @@ def with_group_totals(
     No task gathers a group: rows are salted by ``spread_by``, and the totals are copied to the salts that their
     group uses. Rows with a null key are dropped.
     """
-    salt = F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(rows.sparkSession))).cast("int")
+    salt = F.pmod(F.xxhash64(*spread_by), F.lit(min(shuffle_width(rows.sparkSession), _MAX_SALTS))).cast("int")
     salted = rows.withColumn("_salt", salt)
     named = [total.alias(name) for name, total in totals.items()]
     groups = salted.groupBy(*keys).agg(*named, F.collect_set("_salt").alias("_salt")).where(having)

@@ -150,8 +150,9 @@ def near_duplicate_classes(docs: DataFrame, minhash: OddMinHash = OddMinHash())
     Words are split at ASCII white space, with A-Z in lower case. A text shorter than a shingle is one shingle. Two
     documents are linked if the Jaccard similarity of their whole sets is at least the threshold, a tie included.
 
-    A null or wordless text has no shingles and no links. Rows without an id are left out. Rows that share an id each
-    get a result, and their texts count as linked. Other columns are ignored, and an empty table gives no rows.
+    A null or wordless text has no shingles and no links. Rows without an id are left out. Repeated rows get repeated
+    results. Different texts under one id get a result each, and share a class if no smaller id has either of them.
+    Other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     sets = materialize(texts.mapInArrow(lambda batches: _sketch(batches, minhash), _SKETCH_SCHEMA), "sketches")

@@ -47,8 +47,9 @@ def test_odd_texts_ties_and_chains(spark):
     texts += [numbered(0, 81), numbered(0, 101), numbered(200, 280), numbered(200, 301)]
     texts += [numbered(1000 + 8 * step, 1100 + 8 * step) for step in range(12)]
     rows = [*zip(range(30, -30, -1), texts), (50, "twice over"), (50, "twice over"), (51, None), (51, None)]
-    found = near_duplicate_classes(documents(spark, [*rows, (None, "one")]), OddMinHash(shingle_words=2))
-    assert_same_rows(found, classes_of_all_pairs(rows, 2))
+    odd_ids = [(None, "one"), (60, "its first text"), (60, "another"), (61, "another")]
+    found = near_duplicate_classes(documents(spark, rows + odd_ids), OddMinHash(shingle_words=2))
+    assert_same_rows(found, classes_of_all_pairs(rows, 2) + [(60, 2, 60, True), (60, 1, 60, True), (61, 1, 60, False)])
 
 
 def test_groups_of_many_blocks_lose_no_link(spark, monkeypatch):
