@@ -5,6 +5,8 @@ that depends on the header alone is done once per file or block. Headers and row
 functions, because for an inner one Spark infers a filter that would parse every file a second time.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def read_records(
     A row whose ``row_no`` is null is no record; it stands for a header, so that a file without records is still
     seen. Numbering the records of large text files takes a pass of its own, which ``numbered=False`` saves.
     """
-    return _explode_records(_all_blocks(files, delimiter, keep_overlong, numbered))
+    return _explode_records(_blocks(files, [open_workbooks(files)], delimiter, keep_overlong, numbered))
 
 
 def column_names() -> Column:
@@ -60,7 +62,7 @@ def kind_at(position: Column) -> Column:
 
 def delimited_fields(files: DataFrame) -> DataFrame:
     """One row per kept record and header column of the text files."""
-    return _explode_fields(_explode_records(_text_blocks(files)))
+    return _explode_fields(_explode_records(_blocks(files)))
 
 
 def glued_fields(files: DataFrame) -> DataFrame:
@@ -121,7 +123,7 @@ def skipped_records(files: DataFrame) -> DataFrame:
     rows = F.posexplode_outer("rows").alias("offset", "row")
     record = _line_of(F.col("row"))
     return (
-        _all_blocks(files, keep_overlong=True)
+        _blocks(files, [open_workbooks(files)], keep_overlong=True)
         .select("file_path", "delimiter", "first_row", F.size("header").alias("n_columns"), rows)
         .select(
             "file_path",
@@ -152,20 +154,18 @@ def _header_columns(files: DataFrame) -> DataFrame:
     )
 
 
-def _all_blocks(
-    files: DataFrame, delimiter: str | None = None, keep_overlong: bool = False, numbered: bool = True
-) -> DataFrame:
-    sheets = _cut_rows(_find_header(open_workbooks(files), delimiter), keep_overlong)
-    return sheets.unionByName(_text_blocks(files, delimiter, keep_overlong, numbered))
-
-
-def _text_blocks(
-    files: DataFrame, delimiter: str | None = None, keep_overlong: bool = False, numbered: bool = True
+def _blocks(
+    files: DataFrame,
+    sheets: Sequence[DataFrame] = (),
+    delimiter: str | None = None,
+    keep_overlong: bool = False,
+    numbered: bool = True,
 ) -> DataFrame:
-    """The rows of the text files. A large file's layout comes from its head, and holds for all its blocks."""
+    """The rows of the text files and of any opened ``sheets``. A large file's layout comes from its head."""
     if delimiter not in (None, *delimited.DELIMITERS):
         raise ValueError(f"The delimiter must be one of {delimited.DELIMITERS}")
-    whole = _cut_rows(_find_header(unopened_texts(files.where("large_source IS NULL")), delimiter), keep_overlong)
+    loaded = union_all([unopened_texts(files.where("large_source IS NULL")), *sheets])
+    whole = _cut_rows(_find_header(loaded, delimiter), keep_overlong)
     large = files.where("large_source IS NOT NULL AND file_format = 'text'")
     # One name per large file is collected, as Spark's readers take their files by name and hold that list anyway.
     sources = [file.large_source for file in large.select("large_source").collect()]
