@@ -104,8 +104,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by the longest site rule that fits its URL."""
-    judged = judge_urls(TableFolder(spark, data_dir).read("pages"), SITE_RULES)
+    """Allow or block every page by the longest site rule that fits its host and path as they are written."""
+    judged = judge_urls(TableFolder(spark, data_dir).read("pages"), SITE_RULES, resolve=False)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

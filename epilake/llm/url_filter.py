@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epilake.llm.batches import bounded_slices, offsets_of
-from epilake.llm.expressions import whole_text
+from epilake.llm.expressions import let, whole_text
 
 # The states of the URLs that are simulated together take about so many machine words, or the URLs so many characters.
 _WORDS_AT_ONCE = 1 << 20
@@ -23,6 +23,9 @@ _WORDS_AT_ONCE = 1 << 20
 _GLOB_ITEM = re.compile(r"\\.|\*+|.", re.DOTALL)
 _URL_PARTS = "://([^/?#]*)([^?#]*)"
 
+# The escapes of letters, digits and ``-._~``, which mean the same as these characters (RFC 3986, section 2.3).
+_UNRESERVED = "(?i:2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -108,8 +111,7 @@ class GlobAutomaton:
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to a ``/``, ``?`` or ``#``, with A-Z in lower case; else empty."""
-    host = F.regexp_extract(whole_text(url), _URL_PARTS, 1)
-    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return _lower_ascii(F.regexp_extract(whole_text(url), _URL_PARTS, 1))
 
 
 def url_path(url: Column) -> Column:
@@ -117,9 +119,33 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(whole_text(url), _URL_PARTS, 2)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow") -> DataFrame:
+def resolved_host(url: Column) -> Column:
+    """The host that a client would contact: without user, port, final dot and needless escapes."""
+    host = F.regexp_replace(F.substring_index(url_host(url), "@", -1), r":[0-9]*\z", "")
+    return _lower_ascii(F.regexp_replace(_unescaped(host), r"\.\z", ""))
+
+
+def resolved_path(url: Column) -> Column:
+    """The path that a server would serve: without needless escapes, dot segments and doubled slashes."""
+
+    def step(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        child = F.array_append(kept, segment)
+        return F.when(segment == "..", parent).when(segment.isin("", "."), kept).otherwise(child)
+
+    def joined(segments: Column) -> Column:
+        ending = F.when(F.element_at(segments, -1).isin("", ".", ".."), "/").otherwise("")
+        return F.concat(F.array_join(F.aggregate(segments, F.array(F.lit("")), step), "/"), ending)
+
+    return F.when(url.contains("://"), let(F.split(_unescaped(url_path(url)), "/"), joined)).otherwise("")
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow", resolve: bool = True) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the name of the ``rule`` that decides it, and its ``verdict``.
 
+    Both parts are resolved first, so that ``me@example.com:80/a/../%65n/`` meets the rules of ``example.com/en/``.
+    Without ``resolve`` they are judged as written, but for the case of the host.
+
     The rule with the longest name wins, and of equally long ones the first. Where none fits, the rule is null and the
     verdict ``default``. A null URL, or one without ``://``, has an empty host and path. URLs of any length are read
     whole. Each row is judged alone, so repeated rows stay and an empty table stays empty. Columns of these four names
@@ -136,5 +162,16 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow")
         return pa.StructArray.from_arrays([names.take(chosen), verdicts.take(chosen)], ["rule", "verdict"])
 
     decision = decide(F.concat("host", "path"))
-    parted = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
+    host_of, path_of = (resolved_host, resolved_path) if resolve else (url_host, url_path)
+    parted = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     return parted.withColumns({"rule": decision["rule"], "verdict": decision["verdict"]})
+
+
+def _lower_ascii(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _unescaped(text: Column) -> Column:
+    """Decode the escapes of unreserved characters. All else is escaped once more, and so comes back as it was."""
+    protected = F.regexp_replace(text, f"%(?!{_UNRESERVED})", "%25")
+    return F.url_decode(F.replace(protected, F.lit("+"), F.lit("%2B")))

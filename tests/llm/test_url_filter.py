@@ -1,5 +1,6 @@
 """The glob automaton against regular expressions. The addresses are made up for the tests."""
 
+import posixpath
 import random
 import re
 
@@ -49,11 +50,36 @@ def test_odd_urls(spark):
         "http://a.net:80/es/": ("a.net:80", "/es/", None, "allow"),
         f"http://{'a.' * 20_000}net/fr/": (f"{'a.' * 20_000}net", "/fr/", "net/fr/", "block"),
     }
-    judged = judge_urls(pages(spark, [*expected, *expected]), queries.SITE_RULES)
+    judged = judge_urls(pages(spark, [*expected, *expected]), queries.SITE_RULES, resolve=False)
     assert tuples(judged.select("host", "path", "rule", "verdict")) == [*expected.values()] * 2
     assert physical_plan(judged).count("decide(") == 1 and "Exchange" not in physical_plan(judged)
 
 
+def test_other_spellings_of_an_address_meet_its_rules(spark):
+    expected = {
+        None: ("", "", "allow"),
+        "a.net/es/": ("", "", "allow"),
+        "http://a.net": ("a.net", "/", "allow"),
+        "http://a.net:80/es/": ("a.net", "/es/", "block"),
+        "http://www.example.com@Example.com./en/": ("example.com", "/en/", "block"),
+        "http://a.net@b.org/es/": ("b.org", "/es/", "allow"),
+        "http://a.%4Eet//x/%2e%2E/./%65s/": ("a.net", "/es/", "block"),
+        "http://a.net/es/../en/": ("a.net", "/en/", "allow"),
+        "http://a.net/es%2F%2565+%zz%é%": ("a.net", "/es%2F%2565+%zz%é%", "allow"),
+        "http://[::1]:8080/..": ("[::1]", "/", "allow"),
+        f"http://a.net/{'x/' * 2000}{'../' * 2000}fr/": ("a.net", "/fr/", "block"),
+    }
+    judged = judge_urls(pages(spark, expected), queries.SITE_RULES)
+    assert tuples(judged.select("host", "path", "verdict")) == [*expected.values()]
+
+
+def test_paths_resolve_as_in_the_standard_library(spark):
+    draw = random.Random(0)
+    paths = ["/".join(["/x", *draw.choices(["a", "b.", "", ".", "..", "..."], k=8), "end"]) for _ in range(300)]
+    judged = judge_urls(pages(spark, [f"http://a.org{path}" for path in paths]), [])
+    assert tuples(judged.select("path")) == [(posixpath.normpath(path),) for path in paths]
+
+
 def test_ties_defaults_and_empty_inputs(spark):
     rules = [Rule.glob("block", "**.exe"), Rule.glob("allow", "a.*/**")]
     urls = pages(spark, ["http://a.org/x/y.exe", "http://a.org/x", "http://b.org/x"])
