@@ -9,34 +9,52 @@ from epilake.llm.near_dedup import drop_near_duplicates
 from epilake.llm.queries import THRESHOLD, packed_pieces, toxicity_model
 from epilake.llm.toxicity import drop_toxic
 from epilake.sources.tables import TableFolder
-from epilake.storage.scratch import materialize
+from epilake.storage.scratch import materialize, unique_name
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learnt from the folder's labels takes for toxic."""
+    """Drop the documents that a model learnt from the folder's labels takes for toxic.
+
+    Each whole text is judged alone, so repeated rows stay or go together. A null or empty text holds no evidence, and
+    a score that ties with the threshold is toxic.
+    """
     return drop_toxic(docs, toxicity_model(TableFolder(spark, sf_dir)), THRESHOLD)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines and recount ``n_chars``. A document goes only if that took all its words."""
-    is_cut = F.size("deleted_lines") > 0
+    """Delete later copies of runs of lines and recount ``n_chars``. A document goes only if that took all its words.
+
+    The copy with the smallest id is the first. Null and empty texts and rows without an id are unchanged, and repeated
+    rows are cut alike.
+    """
+    deleted = unique_name("deleted_lines")
+    is_cut = F.size(deleted) > 0
     n_chars = F.when(is_cut, F.length("text")).otherwise(F.col("n_chars"))
-    cleaned = delete_repeated_runs(docs).where(~is_cut | F.col("text").rlike(r"\S"))
-    return cleaned.withColumn("n_chars", n_chars).select(*docs.columns)
+    cleaned = delete_repeated_runs(docs, column=deleted).where(~is_cut | F.col("text").rlike(r"\S"))
+    return cleaned.withColumn("n_chars", n_chars).drop(deleted)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles are at least 80% alike."""
+    """Keep the first document of each group whose five-word shingles are at least 80% alike.
+
+    Null and empty texts are like no other, and stay. Repeated rows become one, and rows without an id go.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of an item of the folder's benchmark."""
+    """Drop the documents that hold ten consecutive words of an item of the folder's benchmark.
+
+    Null and empty texts stay, repeated rows stay or go together, and rows without an id go.
+    """
     return drop_contaminated(docs, TableFolder(spark, sf_dir).read("benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens, and list where each piece lies."""
+    """Pack the documents into sequences of 2,048 tokens, and list where each piece lies.
+
+    A null or empty text is the end id alone, a long one is cut into full sequences and a rest, and every row is packed.
+    """
     return packed_pieces(docs)
 
 
@@ -52,8 +70,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's ``documents``. Each result is written as Parquet and read again by the next.
 
-    Null and empty texts pass every filter and are packed as an end id. Repeated rows become one, and rows without an
-    id go, when near duplicates are removed. An empty table gives no pieces.
+    Every stage reads texts of any length whole, and gives no rows for an empty table. Nulls in other columns do not
+    matter. The filters hand on extra columns unchanged, whatever their names, and packing ignores them.
     """
     docs = TableFolder(spark, sf_dir).read("documents")
     for name, stage in STAGES:

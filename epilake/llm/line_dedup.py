@@ -37,15 +37,15 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return matches.where(F.col("is_later") & (F.col("n_words") >= min_words)).select(*_TEXT, "first_line", "last_line")
 
 
-def delete_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Delete the ``repeated_runs`` from each whole ``text``, and add their sorted line numbers as ``deleted_lines``.
+def delete_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, column: str = "deleted_lines") -> DataFrame:
+    """Delete the ``repeated_runs`` from each whole ``text``, and add their sorted line numbers as ``column``.
 
     Lines are compared without the white space around them. Blank lines are passed over, and go only if they lie inside
     a run. The first copy of every line stays, and a text that is repeated whole becomes empty.
 
     Null and empty texts, and rows without an id, are unchanged. Rows with the same id and text are one document and get
-    the same result; different texts under one id are ordered by their hash. A column named ``deleted_lines`` is
-    replaced and all others are kept. An empty table stays empty.
+    the same result; different texts under one id are ordered by their hash. A column of that name is replaced and
+    all others are kept. An empty table stays empty.
     """
     numbers = repeated_runs(docs, min_words).select(*_TEXT, F.explode(F.sequence("first_line", "last_line")).alias("n"))
     cuts = materialize(numbers.groupBy(*_TEXT).agg(F.sort_array(F.collect_set("n")).alias("deleted")), "deleted_lines")
@@ -56,7 +56,7 @@ def delete_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     text = F.when(F.isnull("deleted"), F.col("row.text")).otherwise(let(F.split("row.text", "\n"), without_deleted))
-    row = F.col("row").withField("text", text).withField("deleted_lines", F.coalesce("deleted", F.array()))
+    row = F.col("row").withField("text", text).withField(column, F.coalesce("deleted", F.array()))
     # The cuts grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
     return rows.join(cuts.hint("shuffle_hash"), list(_TEXT), "left").select(row.alias("row")).select("row.*")
 

@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from epilake.storage.scratch import materialize
-from tests.llm.corpus import edited, prose
-from tests.support import tuples
+from tests.llm.corpus import CLASHING_COLUMNS, edited, prose, table
+from tests.support import assert_same_rows, tuples
 
 DOCUMENTS = dict(doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string(), n_chars=pa.int64())
 
@@ -43,6 +44,29 @@ def test_each_stage_takes_out_what_it_is_for(spark, tmp_path):
     assert sorted(tuples(docs)) == expected
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("toxicity", [1, 2, 3, 3, 4, None]),
+        ("line_dedup", [1, 2, 3, 3, 4, None]),
+        ("near_dedup", [1, 2, 3, 4]),
+        ("decontamination", [1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_filter_hands_on_odd_rows_and_clashing_columns(spark, tmp_path, name, kept):
+    labelled = [(number, prose(number, 30) + " idiot" * (number % 4 == 0)) for number in range(200)]
+    labels = {number: int(text.endswith("idiot")) for number, text in labelled}
+    folder = write_corpus(tmp_path, labelled, labels, [prose("item", 15)])
+
+    texts = {1: None, 2: "", 3: prose("twice", 70), 4: prose("long", 30_000), None: prose("no id", 70)}
+    extra = dict.fromkeys([*CLASHING_COLUMNS, "deleted_lines", "score", "a.b"], pa.string())
+    rows = {doc_id: (doc_id, text, None, None, None, *extra) for doc_id, text in texts.items()}
+    docs = table(spark, [*rows.values(), rows[3]], **DOCUMENTS, **extra)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert result.dtypes == docs.dtypes
+    assert_same_rows(result, [rows[doc_id] for doc_id in kept])
+
+
 def test_the_given_documents_end_in_full_sequences(spark, small_dir):
     packed, totals = defaultdict(int), {}
     for doc_id, _, length, _, doc_tokens, *_ in tuples(corpus_pipeline.run(spark, small_dir)):
