@@ -28,6 +28,9 @@ _MAX_HOT_CODES = 20
 # A table that has grown by this factor since it was laid out is laid out anew.
 _GROWTH = 16
 
+# Partitions are overfull if they hold so many times the rows that they were planned for.
+_OVERFULL = 4
+
 _LAST_PARTITIONED_DAY = date(2099, 12, 31)
 _BUCKETS_PER_PERIOD = 10**7
 
@@ -96,10 +99,9 @@ class PartitionedTable:
         partitions = [str(row[0]) for row in touched.select(self._partition(layout)).distinct().collect()]
         if not partitions:
             return
-        stored = self.layer.read(self.name).where(f"{PARTITION_COLUMN} IN ({', '.join(partitions)})")
-        stored = stored.drop(PARTITION_COLUMN)
+        stored = self._read_partitions(partitions)
         self.layer.replace_partitions(self.name, self._arranged(change(stored).select(*stored.columns), layout))
-        if self.code and self.read().count() > _GROWTH * max(layout.n_rows, _GROWTH * BALANCE_ROWS):
+        if self.code and self._has_outgrown(layout, partitions):
             self.replace(self.read())
 
     def upsert(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
@@ -120,6 +122,17 @@ class PartitionedTable:
         self.rewrite(incoming, merged)
         return incoming
 
+    def _read_partitions(self, partitions: Sequence[str]) -> DataFrame:
+        stored = self.layer.read(self.name).where(f"{PARTITION_COLUMN} IN ({', '.join(partitions)})")
+        return stored.drop(PARTITION_COLUMN)
+
+    def _has_outgrown(self, layout: Layout, written: Sequence[str]) -> bool:
+        """Counting the table opens all its files, so that is done only if the partitions just written are overfull."""
+        planned = len(written) * layout.buckets * BALANCE_ROWS
+        if self._read_partitions(written).count() <= _OVERFULL * planned:
+            return False
+        return self.read().count() > _GROWTH * max(layout.n_rows, _GROWTH * BALANCE_ROWS)
+
     def _replace(self, rows: DataFrame, layout: Layout) -> None:
         self.layer.replace(self.name, self._arranged(rows, layout), PARTITION_COLUMN, asdict(layout))
 

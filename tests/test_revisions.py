@@ -1,6 +1,8 @@
 """Updating stored tables in place."""
 
 from datetime import date, datetime
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import functions as F
 
@@ -75,6 +77,20 @@ def test_the_layout_follows_the_size_of_a_table_and_spreads_a_hot_code(spark, wa
     assert_same_rows(sizes.selectExpr("count(*)", "sum(count)", "max(count) < 4000"), [(20 + 31, 100_000, True)])
 
 
+def test_a_small_update_opens_no_file_of_another_partition(spark, warehouse):
+    day = "add_months(DATE '2021-01-01', int(id))"
+    rows = spark.range(2).selectExpr("'A' AS iso_code", f"{day} AS date", "1 AS version")
+    table = PartitionedTable(warehouse.silver, "monthly", ("iso_code", "date"))
+    table.replace(rows)
+    # Deliberately corrupted for the test: any read of February now fails.
+    (february,) = (name for name in table.read().inputFiles() if f"{PARTITION_COLUMN}=202102" in unquote(name))
+    Path(unquote(urlparse(february).path)).write_bytes(b"not Parquet")
+
+    table.upsert(rows.where("month(date) = 1").selectExpr("iso_code", "date", "2 AS version"), ["version"])
+    january = warehouse.silver.read("monthly").where(f"string({PARTITION_COLUMN}) LIKE '202101%'")
+    assert_same_rows(january.select("version"), [(2,)])
+
+
 def test_a_revision_reaches_six_listed_dates_each_way_however_far_apart(spark):
     listed = [date(2000 + year, 1, 1) for year in range(20)]
     cases = literal_rows(spark, [(code, day) for code in "AAB" for day in listed], "iso_code string, date date")
