@@ -3,7 +3,7 @@
 An odd sketch folds a document's MinHash samples into a bitmap by flipping one bit for each. Samples that two documents
 share cancel in the XOR of their bitmaps, so the bits spend all their precision on the few samples that differ.
 
-1. Documents with equal shingle sets are reduced to one.
+1. Rows with equal shingle sets are reduced to one node, whatever their ids.
 2. Those that share a band are compared by their sketches, and the close ones are joined into neighbourhoods.
 3. Only the texts in a neighbourhood are moved, and their links are confirmed on the full sets.
 """
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epilake.llm.batches import (
@@ -45,7 +45,11 @@ BLOCK_BYTES = 8 << 20
 # So many shingles are permuted at a time, which keeps them in the processor's cache.
 _CACHED_SHINGLES = 100_000
 
-_SKETCH_SCHEMA = "doc_id long, n_bytes long, n_shingles long, digest binary, bands array<long>, sketch array<long>"
+# A text is known by its id and its hash, so rows that share an id are not mixed up.
+_TEXT = ["doc_id", "version"]
+_SKETCH_SCHEMA = (
+    "doc_id long, version long, n_bytes long, n_shingles long, digest binary, bands array<long>, sketch array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -151,33 +155,57 @@ def near_duplicate_classes(docs: DataFrame, minhash: OddMinHash = OddMinHash())
     documents are linked if the Jaccard similarity of their whole sets is at least the threshold, a tie included.
 
     A null or wordless text has no shingles and no links. Rows without an id are left out. Repeated rows get repeated
-    results. Different texts under one id get a result each, and share a class if no smaller id has either of them.
-    Other columns are ignored, and an empty table gives no rows.
+    results. Different texts under one id are each classed by their own links. Other columns are ignored, and an empty
+    table gives no rows.
+    """
+    classes = _with_first_of_class(docs, minhash)
+    return classes.selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id", "doc_id = first.doc_id AS kept")
+
+
+def drop_near_duplicates(docs: DataFrame, minhash: OddMinHash = OddMinHash()) -> DataFrame:
+    """One row of each class of ``near_duplicate_classes``, that of the smallest id, with all its columns.
+
+    Unlike texts under one id all stay. Of alike ones, that with the smallest hash does.
     """
-    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    kept = _with_first_of_class(docs, minhash).where(F.struct(*_TEXT) == F.col("first")).select(*_TEXT)
+    rows = docs.select(F.struct("*").alias("row"), *_text_key()).dropDuplicates(_TEXT)
+    return rows.join(kept, _TEXT, "left_semi").select("row.*")
+
+
+def _text_key() -> list[Column]:
+    return [F.col("doc_id").cast("long"), F.xxhash64("text").alias("version")]
+
+
+def _with_first_of_class(docs: DataFrame, minhash: OddMinHash) -> DataFrame:
+    """The ``doc_id``, ``version`` and ``n_shingles`` of each row, and the ``first`` id and version of its class."""
+    texts = docs.where("doc_id IS NOT NULL").select(*_text_key(), whole_text().alias("text"))
     sets = materialize(texts.mapInArrow(lambda batches: _sketch(batches, minhash), _SKETCH_SCHEMA), "sketches")
-    firsts = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    banded = sets.join(firsts, ["doc_id", "digest"], "left_semi").withColumnRenamed("doc_id", "node")
+    nodes = _distinct_sets(sets)
 
-    buckets = banded.select(F.explode("bands").alias("group"), "node", F.lit(1 / BLOCK_SKETCHES).alias("weight"))
-    sketches = sets.selectExpr("doc_id AS node", "sketch")
+    buckets = nodes.select(F.explode("bands").alias("group"), "node", F.lit(1 / BLOCK_SKETCHES).alias("weight"))
+    sketches = nodes.select("node", "sketch")
     close = smallest_connected(spanning_links(buckets, sketches, lambda tile: _sketch_test(tile, minhash)))
-    roots = smallest_connected(_confirmed_links(close, sets, texts, minhash))
-
-    reached = sets.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id",
+    neighbours = close.union(close.selectExpr("root AS node", "root").distinct()).toDF("node", "group")
+    members = materialize(neighbours.join(nodes.drop("bands"), "node"), "neighbours")
+    roots = smallest_connected(_confirmed_links(members, texts, minhash))
+
+    own = F.struct(*_TEXT)
+    rooted = members.join(roots, "node", "left").select(*_TEXT, F.coalesce("root", "node").alias("root"))
+    linked = with_group_totals(rooted, ["root"], _TEXT, {"reached": F.min(own)}).drop("root")
+    reached = sets.join(materialize(linked, "linked_sets"), _TEXT, "left").select(
+        *_TEXT,
         "n_shingles",
-        F.coalesce("root", "doc_id").alias("root"),
+        F.coalesce("reached", own).alias("reached"),
         F.when(F.col("n_shingles") > 0, F.col("digest")).otherwise(F.unhex(F.hex("doc_id"))).alias("digest"),
     )
-    classes = with_group_totals(reached, ["digest"], ["doc_id"], {"component_id": F.min("root")})
-    return classes.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept")
+    return with_group_totals(reached, ["digest"], _TEXT, {"first": F.min("reached")})
 
 
-def drop_near_duplicates(docs: DataFrame, minhash: OddMinHash = OddMinHash()) -> DataFrame:
-    """One row of each class of ``near_duplicate_classes``, that of the smallest id, with all its columns."""
-    kept = near_duplicate_classes(docs, minhash).where("kept").select("doc_id")
-    return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi").dropDuplicates(["doc_id"])
+def _distinct_sets(sets: DataFrame) -> DataFrame:
+    """The first text of each set under a ``node`` number of its own, so that no join by node multiplies rows."""
+    first = F.min(F.struct(*_TEXT, "n_bytes", "bands", "sketch")).alias("first")
+    distinct = sets.where("n_shingles > 0").groupBy("digest").agg(first)
+    return materialize(distinct.select("first.*", F.monotonically_increasing_id().alias("node")), "distinct_sets")
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], minhash: OddMinHash) -> Iterator[pa.RecordBatch]:
@@ -190,6 +218,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], minhash: OddMinHash) -> Iterator[
             samples = minhash.samples(shingles, offsets)
             columns = {
                 "doc_id": part["doc_id"],
+                "version": part["version"],
                 "n_bytes": pc.binary_length(part["text"]).cast(pa.int64()),
                 "n_shingles": np.diff(offsets),
                 "digest": [xxhash.xxh3_128_digest(shingles[start:stop]) for start, stop in pairwise(offsets.tolist())],
@@ -199,12 +228,10 @@ def _sketch(batches: Iterator[pa.RecordBatch], minhash: OddMinHash) -> Iterator[
             yield pa.record_batch(columns)
 
 
-def _confirmed_links(close: DataFrame, sets: DataFrame, texts: DataFrame, minhash: OddMinHash) -> DataFrame:
-    """The true links within the neighbourhoods ``close``."""
-    neighbours = close.union(close.selectExpr("root AS node", "root").distinct()).toDF("doc_id", "group")
-    members = materialize(neighbours.join(sets.select("doc_id", "n_bytes", "sketch"), "doc_id"), "neighbours")
+def _confirmed_links(members: DataFrame, texts: DataFrame, minhash: OddMinHash) -> DataFrame:
+    """The true links among the ``members`` of each neighbourhood."""
     (wanted,) = prefilter([texts], members.select("doc_id"))
-    members = materialize(wanted.join(members, "doc_id").withColumnRenamed("doc_id", "node"), "neighbour_texts")
+    members = materialize(wanted.dropDuplicates(_TEXT).join(members, _TEXT), "neighbour_texts")
     weight = F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_TEXTS)).alias("weight")
     payloads = members.select("node", "sketch", "text")
     return spanning_links(members.select("group", "node", weight), payloads, lambda tile: _full_test(tile, minhash))

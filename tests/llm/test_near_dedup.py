@@ -103,3 +103,19 @@ def test_odd_sketches_grow_more_precise_with_similarity(n_shared, tolerance):
     assert abs(estimates.mean() - n_shared / 500) < 0.005 and estimates.std() < tolerance
     assert (estimates >= minhash.least_estimate).all() and (bands[::2] == bands[1::2]).any(axis=1).all()
     assert (minhash.estimate(sketches[0], sketches[2:]) < minhash.least_estimate).all()
+
+
+def test_an_id_on_thousands_of_rows_multiplies_no_work(spark):
+    text = prose("repeated", 200)
+    repeated = [(2, text)] * 3000 + [(1, edited(text, 0, 1))]
+    unlike = [(7, prose(number, 100)) for number in range(300)]
+    their_copies = [(8, f"{own} more") for _, own in unlike]
+    docs = documents(spark, repeated + unlike + their_copies + [(8, prose("alone", 50))])
+    classes = near_duplicate_classes(docs).groupBy("doc_id", "component_id").count()
+    assert_same_rows(classes, [(1, 1, 1), (2, 1, 3000), (7, 7, 300), (8, 7, 300), (8, 8, 1)])
+
+
+def test_of_different_texts_under_one_id_only_the_copies_go(spark):
+    kept = [(1, prose(1, 100)), (2, prose(2, 100)), (2, prose(3, 100))]
+    docs = documents(spark, [*kept, kept[1], (2, f"{prose(1, 100)} more"), (3, prose(3, 100))])
+    assert_same_rows(drop_near_duplicates(docs).select("doc_id", "text"), kept)
