@@ -18,9 +18,10 @@ from epilake.llm.batches import offsets_of, owners_of, sorted_groups
 from epilake.session import shuffle_width
 from epilake.storage.scratch import materialize
 
+# A shard is copied to each block of queries that visits it, and a block to each shard. Equal sizes move the least.
 SHARD_VECTORS = 8192
+BLOCK_QUERIES = 8192
 ANNULUS_VECTORS = 128
-BLOCK_QUERIES = 1024
 
 _LLOYD_STEPS = 4
 _LONG = np.iinfo(np.int64)
@@ -124,8 +125,10 @@ def search_shard(
 
     query_ids, floors = queries["id"].to_numpy(), queries["floor"].to_numpy().copy()
     best: list[dict[int, int]] = [{} for _ in query_ids]
+    # A tie with the floor counts only up to this id, so that a great many copies of a vector are not merged in vain.
+    last_ids = np.full(len(query_ids), _LONG.max)
     n_scored = 0
-    for nearest_left in np.argsort(-bounds, axis=1).T:
+    for nearest_left in np.argsort(-bounds, axis=1, kind="stable").T:
         searching = np.flatnonzero(_reaches(bounds[np.arange(len(bounds)), nearest_left], floors))
         # The queries that expand into the same annulus are scored together.
         for annulus in np.unique(nearest_left[searching]).tolist():
@@ -133,13 +136,14 @@ def search_shard(
             ring = slice(annulus * ANNULUS_VECTORS, (annulus + 1) * ANNULUS_VECTORS)
             scores = asked[rows] @ points[ring].T
             scores = (scores if exact_type is float else scores.clip(_LONG.min, _LONG.max)).astype(np.int64)
-            passes = (scores >= floors[rows, None]) & (ids[ring] != query_ids[rows, None])
+            wins_tie = (scores == floors[rows, None]) & (ids[ring] <= last_ids[rows, None])
+            passes = ((scores > floors[rows, None]) | wins_tie) & (ids[ring] != query_ids[rows, None])
             n_scored += scores.size
             for place in np.flatnonzero(passes.any(axis=1)).tolist():
                 row = rows[place]
                 best[row] = _merged(best[row], ids[ring][passes[place]], scores[place, passes[place]], k)
                 if len(best[row]) == k:
-                    floors[row] = min(best[row].values())
+                    last_ids[row], floors[row] = next(reversed(best[row].items()))
     hits = [(query_id, *hit) for query_id, own in zip(query_ids.tolist(), best) for hit in own.items()]
     columns = np.array(hits, np.int64).reshape(-1, 3).T
     return pa.record_batch(list(columns), ["query_id", "vec_id", "score"]), n_scored
@@ -188,7 +192,8 @@ def _search(index: PivotIndex, queries: DataFrame, k: int, n_blocks: int, at_hom
     entries = index.entries.withColumnRenamed("vec_id", "id").join(visited, list(_SHARD))
     tiles = visits.unionByName(entries, allowMissingColumns=True)
     tiles = tiles.repartition(shuffle_width(queries.sparkSession), *_SHARD, "block")
-    return tiles.sortWithinPartitions(*_SHARD, "block", F.asc_nulls_first("radius")).mapInArrow(search, _HITS_SCHEMA)
+    tiles = tiles.sortWithinPartitions(*_SHARD, "block", F.asc_nulls_first("radius"), "id")
+    return tiles.mapInArrow(search, _HITS_SCHEMA)
 
 
 def _best(hits: DataFrame, k: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from operator import mul
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -63,3 +64,12 @@ def test_the_bounds_stop_a_search_early():
     hits, n_scored = search_shard(shard, query, pivot, 3)
     assert hits["vec_id"].to_pylist() == np.argsort(-points @ points[1500], kind="stable")[:3].tolist()
     assert n_scored < 400
+
+
+def test_copies_that_lose_every_tie_are_never_merged(monkeypatch):
+    monkeypatch.setattr(pivot_search, "_merged", merged := Mock(wraps=pivot_search._merged))
+    measures = {"radius": np.zeros(4000), "norm": np.full(4000, 5.0)}
+    shard = pa.record_batch({"id": np.arange(4000), "vector": [[3, 4]] * 4000, **measures})
+    query = pa.record_batch({"id": [1], "vector": [[3, 4]], "floor": [-(2**63)]})
+    hits, _ = search_shard(shard, query, np.array([3.0, 4.0]), 3)
+    assert hits["vec_id"].to_pylist() == [0, 2, 3] and merged.call_count == 1
