@@ -26,7 +26,7 @@ MIN_TOKEN_LENGTH = 16
 
 @dataclass(frozen=True)
 class Pattern:
-    """A kind of secret. It is the ``group`` that ends a match of ``regex``, if that has ``min_length`` characters."""
+    """A kind of secret. It spans a whole match of ``regex`` whose ``group`` has at least ``min_length`` characters."""
 
     kind: str
     regex: str
@@ -124,18 +124,22 @@ def find_secrets(
 def _matches(text: Column, pattern: Pattern, rank: int) -> Column:
     """The spans of a pattern. A match ends where the lengths of all gaps and matches up to it add up to."""
 
-    def located(secrets: Column) -> Column:
-        matches = F.regexp_extract_all(text, F.lit(pattern.regex), 0) if pattern.group else secrets
-        gaps = F.slice(F.split(text, pattern.regex), 1, F.size(secrets))
+    def located(matches: Column) -> Column:
+        secrets = F.regexp_extract_all(text, F.lit(pattern.regex), pattern.group) if pattern.group else matches
+        gaps = F.slice(F.split(text, pattern.regex), 1, F.size(matches))
         ends = running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
-        spans = F.filter(F.zip_with(secrets, ends, span), lambda one: F.length(one["secret"]) >= pattern.min_length)
-        return F.when(F.size(secrets) > 0, spans).otherwise(F.array())
+        found = F.zip_with(F.zip_with(matches, secrets, measured), ends, span)
+        spans = F.filter(found, lambda one: F.length(one["secret"]) >= pattern.min_length)
+        return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
-    def span(secret: Column, end: Column) -> Column:
-        start, kind = (end - F.length(secret)).alias("start"), F.lit(pattern.kind).alias("kind")
-        return F.struct(start, F.lit(rank).alias("rank"), kind, end.alias("end"), secret.alias("secret"))
+    def measured(match: Column, secret: Column) -> Column:
+        return F.struct(F.length(match).alias("length"), secret.alias("secret"))
 
-    return let(F.regexp_extract_all(text, F.lit(pattern.regex), pattern.group), located)
+    def span(match: Column, end: Column) -> Column:
+        start, kind = (end - match["length"]).alias("start"), F.lit(pattern.kind).alias("kind")
+        return F.struct(start, F.lit(rank).alias("rank"), kind, end.alias("end"), match["secret"].alias("secret"))
+
+    return let(F.regexp_extract_all(text, F.lit(pattern.regex), 0), located)
 
 
 def _transitions(token: Column) -> Column:

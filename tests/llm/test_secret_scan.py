@@ -23,7 +23,7 @@ PATTERNS = [
 
 def known_spans(text: str | None) -> list[tuple]:
     spans = [
-        (match.start(group), kind, match.end(group))
+        (match.start(), kind, match.end())
         for kind, regex, group, least in PATTERNS
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least
@@ -62,6 +62,18 @@ def test_odd_texts_are_scanned_natively_without_a_shuffle(spark, model):
     assert find_secrets(documents(spark, []), model).isEmpty()
 
 
+def test_an_assignment_is_spanned_from_its_name_but_judged_by_its_value(spark, model):
+    expected = {
+        "password=1234567": [],
+        "password=12345678": [(0, "assign", 17)],
+        '😀 "API_KEY" : "' + "ab" * 16 + '"': [(3, "assign", 47), (15, "hex", 47)],
+        "\0\ufeff\ufffd\u2028e\u0301\u0130\U0010ffff\r\n token:abcdefgh": [(11, "assign", 25)],
+    }
+    found = find_secrets(documents(spark, list(enumerate(expected))), model)
+    for text, secrets in tuples(found.select("text", "secrets")):
+        assert [tuple(span.values()) for span in secrets if span["kind"] != "random"] == expected[text]
+
+
 def test_unseen_keys_are_told_from_identifiers(spark, model):
     draw = random.Random(1)
     alphabets = [string.ascii_letters + string.digits, string.hexdigits[:16], string.ascii_uppercase + "234567"]
