@@ -71,19 +71,33 @@ def left_join_salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], hot
     return _spread_right(rows, other, keys, *_hot_keys([other.dropna(subset=keys)], keys, hot_rows))
 
 
+def hot_panel_keys(
+    base: DataFrame, panels: Sequence[DataFrame], keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS
+) -> list[DataFrame | None]:
+    """The hot keys of ``base`` and of each panel, found in one job; ``None`` for a table that has none."""
+    return _hot_keys([base, *(panel.dropna(subset=keys) for panel in panels)], keys, hot_rows)
+
+
 def align_panels(
-    base: DataFrame, spine: DataFrame, panels: Sequence[DataFrame], keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS
+    base: DataFrame,
+    spine: DataFrame | None,
+    panels: Sequence[DataFrame],
+    keys: Sequence[str],
+    hot_rows: int = HOT_KEY_ROWS,
+    hot_keys: Sequence[DataFrame | None] | None = None,
 ) -> DataFrame:
     """Left-join every panel to those rows of ``base`` whose key is in ``spine``. Repeated keys multiply rows.
 
     ``spine`` has one row per key. The panels are gathered on it first, sharing one partitioning, so ``base`` is
-    shuffled once. The hot keys of all tables are found in one job and salted. Panels grow with the data and are
-    never broadcast.
+    shuffled once. A ``base`` without hot keys needs no spine: the panels are then gathered on all its rows, which
+    saves a shuffle. Hot keys are salted; pass ``hot_keys`` if ``hot_panel_keys`` has found them already. Panels grow
+    with the data and are never broadcast.
     """
-    hot_in_base, *hot_in_panels = _hot_keys([base, *(panel.dropna(subset=keys) for panel in panels)], keys, hot_rows)
+    hot_in_base, *hot_in_panels = hot_keys or hot_panel_keys(base, panels, keys, hot_rows)
+    gathered = base if spine is None else spine
     for panel, hot in zip(panels, hot_in_panels):
-        spine = _spread_right(spine, panel, keys, hot)
-    return _spread_left(base, spine, keys, "inner", hot_in_base)
+        gathered = _spread_right(gathered, panel, keys, hot)
+    return gathered if spine is None else _spread_left(base, gathered, keys, "inner", hot_in_base)
 
 
 def _spread_left(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot: DataFrame | None) -> DataFrame:

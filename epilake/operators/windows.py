@@ -5,12 +5,33 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epilake.operators.joins import broadcast_if_small, join_skewed
 from epilake.session import shuffle_width
+from epilake.storage.scratch import materialize
+
+# A series is cut between two of its days about once in so many rows.
+SLICE_ROWS = 250_000
 
 # monotonically_increasing_id keeps a row's position within its partition in this many low bits.
 _POSITION_BITS = 33
 
 
+def series_cuts(stored: DataFrame, key: str, day: str, span: int, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """For each day of a long series, the ``_slices`` that need its rows: its own, then those whose sums start from it.
+
+    The cuts suit any table that has the same days as ``stored``, each with at least as many rows.
+    """
+    long_series = stored.groupBy(key).count().where(F.col("count") > slice_rows).select(key)
+    long_series = broadcast_if_small(materialize(long_series, "long_series"))
+    days = join_skewed(stored, long_series, [key], "left_semi").groupBy(key, day).count()
+
+    by_day, size, before = Window.partitionBy(key).orderBy(F.asc_nulls_last(day)), F.col("count"), F.col("before")
+    days = days.withColumn("before", F.sum(size).over(by_day) - size)
+    # A day belongs to the slice of its first row, and its last row counts for the `span - 1` rows after it.
+    slices = F.sequence(F.floor(before / slice_rows), F.floor((before + size - 1 + span - 1) / slice_rows))
+    return broadcast_if_small(materialize(days.select(key, day, slices.alias("_slices")), "cuts"))
+
+
 def trailing_sums(
     rows: DataFrame,
     key: str,
@@ -19,6 +40,7 @@ def trailing_sums(
     span: int,
     merge_slices: bool = True,
     max_tasks: int | None = None,
+    cuts: DataFrame | None = None,
 ) -> DataFrame:
     """Add, for each ``name: measure`` of ``sums``, the sum over a row and the ``span - 1`` before it in its series.
 
@@ -32,7 +54,12 @@ def trailing_sums(
     ``merge_slices`` lets Spark merge slices of few bytes, which suits a small table. In a large one it would put runs
     of equal rows back together, as they compress to almost nothing. ``max_tasks`` spares a small table one task for
     each of the cluster's shuffle partitions.
+
+    Given the ``series_cuts`` on the first column of ``order``, the slices are known beforehand. The rows are then
+    computed and shuffled once instead of twice, but no day is split and the result is in no order.
     """
+    if cuts is not None:
+        return _sums_between_cuts(rows, key, order, sums, span, cuts)
     lookback, width = span - 1, shuffle_width(rows.sparkSession)
     columns = [key, *order]
     fixed_count = [] if merge_slices else [width]
@@ -54,3 +81,13 @@ def trailing_sums(
     frame = Window.partitionBy("_slice", key).orderBy("_home", F.desc("_from_end")).rowsBetween(-lookback, 0)
     summed = slices.withColumns({name: F.try_sum(measure).over(frame) for name, measure in sums.items()})
     return summed.where(F.col("_slice") == home).select(*rows.columns, *sums)
+
+
+def _sums_between_cuts(
+    rows: DataFrame, key: str, order: Sequence[str], sums: Mapping[str, str], span: int, cuts: DataFrame
+) -> DataFrame:
+    placed = join_skewed(rows, cuts, [key, order[0]], "left")
+    lent = placed.select(*rows.columns, F.posexplode_outer("_slices").alias("_ahead", "_slice"))
+    frame = Window.partitionBy(key, "_slice").orderBy(*map(F.asc_nulls_last, order)).rowsBetween(1 - span, 0)
+    summed = lent.withColumns({name: F.try_sum(measure).over(frame) for name, measure in sums.items()})
+    return summed.where("_ahead IS NULL OR _ahead = 0").select(*rows.columns, *sums)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from epilake.functions.aggregates import total
 from epilake.functions.ratios import per_100k, percent
-from epilake.operators.joins import align_panels, join_salted, prefilter
+from epilake.operators.joins import align_panels, broadcast_if_small, hot_panel_keys, join_salted, join_skewed, prefilter
 from epilake.operators.ranking import most_complete
 from epilake.operators.reshape import union_all
-from epilake.operators.windows import trailing_sums
+from epilake.operators.windows import series_cuts, trailing_sums
 from epilake.plans.silver import COUNTRY, PANELS, derive_all
-from epilake.session import estimated_bytes, fits_one_task, run_together
+from epilake.session import estimated_bytes, fits_one_task, run_all, run_together
 from epilake.sources.tables import TableSource
 from epilake.storage.layers import Layer
 from epilake.storage.scratch import materialize
@@ -133,6 +133,28 @@ def fact_daily(inputs: FactInputs, days: DataFrame | None = None) -> DataFrame:
     return with_rates(summed).select(*FACT_COLUMNS, *joined.drop(*CARRIED_COLUMNS).columns)
 
 
+def unordered_fact(inputs: FactInputs) -> DataFrame:
+    """The rows of ``fact_daily`` in no order, which saves two shuffles when a table lays them out itself.
+
+    The keys of the cases are read several times, so those should be stored. A single country-day that is too large
+    for one task can only be cut by sorted ranges, so then the rows come in those after all.
+    """
+    cases, *panels = inputs.cases, inputs.tests, inputs.hospital, inputs.vaccination
+    populations = dedupe_countries(inputs.countries).select("iso_code", "population").dropna()
+    hot_days, cuts, populations = run_all(
+        cases.sparkSession,
+        lambda: hot_panel_keys(cases, panels, DAY_KEY),
+        lambda: series_cuts(cases, *DAY_KEY, ROLLING_ROWS),
+        lambda: broadcast_if_small(materialize(populations, "populations")),
+    )
+    if any(days is not None for days in hot_days):
+        return fact_daily(inputs)
+    cases = join_skewed(cases, populations, ["iso_code"], "left")
+    joined = align_panels(cases, None, panels, DAY_KEY, hot_keys=hot_days).select(*CARRIED_COLUMNS)
+    summed = trailing_sums(joined, "iso_code", CARRIED_COLUMNS[1:], ROLLING_SUMS, ROLLING_ROWS, cuts=cuts)
+    return with_rates(summed).select(*FACT_COLUMNS)
+
+
 def totals_by_day(inputs: FactInputs) -> DataFrame:
     """The fact's ``n_rows`` and its total cases, deaths and doses per code and date, without building the fact.
 

@@ -5,9 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epilake.operators.joins import join_salted, prefilter
+from epilake.operators.days import DaySet
+from epilake.operators.joins import prefilter
 from epilake.operators.reshape import union_all, with_null_columns
-from epilake.plans.fact import DAY_KEY, ROLLING_ROWS, FactInputs, dedupe_countries, fact_daily
+from epilake.plans.fact import DAY_KEY, ROLLING_ROWS, FactInputs, dedupe_countries, fact_daily, unordered_fact
 from epilake.plans.gold import FACT_TABLE
 from epilake.plans.silver import CASES, COUNTRY_META, require_complete, stamp
 from epilake.session import run_all
@@ -88,9 +89,15 @@ def refresh_fact(inputs: FactInputs, revised: DataFrame, gold: Layer) -> None:
     fact = fact_table(gold)
     fact.adopt()
     days = materialize(affected_days(inputs.cases, revised), "affected_days")
-    stale = days.where("stale").drop("stale")
-    fresh = fact_daily(inputs, days).where("stale").drop("stale")
-    fact.rewrite(stale, lambda stored: join_salted(stored, stale, DAY_KEY, "left_anti").unionByName(fresh))
+    needed, stale, (countries,) = run_all(
+        gold.spark,
+        lambda: DaySet.of(days, *DAY_KEY),
+        lambda: DaySet.of(days.where("stale"), *DAY_KEY),
+        lambda: prefilter([inputs.countries], days.select("iso_code").distinct()),
+    )
+    cases, *panels = map(needed.keep, (inputs.cases, inputs.tests, inputs.hospital, inputs.vaccination))
+    fresh = stale.keep(unordered_fact(FactInputs(materialize(cases, "needed_cases"), *panels, countries)))
+    fact.rewrite(stale.days, lambda stored: stale.drop(stored).unionByName(fresh))
 
 
 def apply_revisions(messages: DataFrame, silver: Layer, gold: Layer, inputs: FactInputs | None = None) -> None:

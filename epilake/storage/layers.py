@@ -165,6 +165,10 @@ class Layer:
 
     def _overwrite(self, table: str, copy: _Copy, rows: DataFrame, partition_mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", partition_mode)
+        if copy.layout is not None:
+            # These files are small and often rewritten, and their measures repeat too seldom to repay a dictionary.
+            measures = (name for name, kind in rows.dtypes if kind in ("bigint", "double"))
+            writer = writer.options(**{f"parquet.enable.dictionary#{name}": False for name in measures})
         writer.parquet(f"{self.path(table)}/{copy.folder}", mode="overwrite", partitionBy=copy.partition_by)
 
     def _make_live(self, table: str, copy: _Copy) -> None:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epilake.functions.dates import is_plausible
+from epilake.operators.days import DaySet
 from epilake.operators.joins import join_salted
 from epilake.operators.ranking import newest
 from epilake.operators.reshape import literal_rows, with_null_columns
-from epilake.session import run_all
+from epilake.session import run_all, shuffle_width
 from epilake.storage.layers import Layer
 from epilake.storage.scratch import materialize
 
@@ -22,6 +23,10 @@ PARTITION_COLUMN = "_partition"
 # A period of n times so many rows gets the square root of n buckets, so that files grow as fast as their number.
 BALANCE_ROWS = 250
 
+# Every file has to be listed, opened and moved. So beyond these buckets, more are added only to keep files this small.
+_AMPLE_BUCKETS = 32
+_FILE_ROWS = 200_000
+
 # A code is hot if it has the rows of two buckets, and at least one part in so many of the table.
 _MAX_HOT_CODES = 20
 
@@ -119,7 +124,11 @@ class PartitionedTable:
             rivals = rivals.unionByName(incoming.withColumn("_stored", F.lit(False)), allowMissingColumns=True)
             return untouched.unionByName(newest(rivals, self.keys, [*version, "_stored"]).drop("_stored"))
 
-        self.rewrite(incoming, merged)
+        def merged_by_day(stored: DataFrame) -> DataFrame:
+            days = DaySet.of(incoming, self.code, self.day)
+            return days.drop(stored).unionByName(merged(materialize(days.keep(stored), "contested")))
+
+        self.rewrite(incoming, merged_by_day if {self.code, self.day} <= set(self.keys) else merged)
         return incoming
 
     def _read_partitions(self, partitions: Sequence[str]) -> DataFrame:
@@ -128,7 +137,7 @@ class PartitionedTable:
 
     def _has_outgrown(self, layout: Layout, written: Sequence[str]) -> bool:
         """Counting the table opens all its files, so that is done only if the partitions just written are overfull."""
-        planned = len(written) * layout.buckets * BALANCE_ROWS
+        planned = len(written) * (layout.buckets * BALANCE_ROWS if layout.buckets < _AMPLE_BUCKETS else _FILE_ROWS)
         if self._read_partitions(written).count() <= _OVERFULL * planned:
             return False
         return self.read().count() > _GROWTH * max(layout.n_rows, _GROWTH * BALANCE_ROWS)
@@ -139,10 +148,12 @@ class PartitionedTable:
     def _layout_for(self, rows: DataFrame) -> Layout:
         if self.code is None:
             return Layout()
-        largest = rows.groupBy(self.code).count().dropna().orderBy(F.desc("count")).limit(_MAX_HOT_CODES)
-        periods, codes = run_all(self.layer.spark, rows.groupBy(self._period()).count().collect, largest.collect)
+        counts = materialize(rows.groupBy(self.code, self._period().alias("_period")).count(), "sizes")
+        largest = counts.groupBy(self.code).sum("count").dropna().orderBy(F.desc("sum(count)")).limit(_MAX_HOT_CODES)
+        periods, codes = run_all(self.layer.spark, counts.groupBy("_period").sum("count").collect, largest.collect)
         sizes = [size for _, size in periods]
-        buckets = math.ceil(math.sqrt(max(sizes, default=1) / BALANCE_ROWS))
+        fullest = max(sizes, default=1)
+        buckets = math.ceil(min(math.sqrt(fullest / BALANCE_ROWS), max(_AMPLE_BUCKETS, fullest / _FILE_ROWS)))
         least = sum(sizes) * max(2 / buckets, 1 / _MAX_HOT_CODES)
         return Layout(buckets, [code for code, size in codes if self.day and size > least], sum(sizes))
 
@@ -162,8 +173,10 @@ class PartitionedTable:
         return self._period() * _BUCKETS_PER_PERIOD + bucket
 
     def _arranged(self, rows: DataFrame, layout: Layout) -> DataFrame:
-        """Even, sorted ranges: a small partition is written as one file, and a large one by many tasks."""
-        order = [PARTITION_COLUMN, *self.keys]
-        # The task that a row comes from is the last key, so that a bound can fall between identical rows.
-        placed = rows.withColumns({PARTITION_COLUMN: self._partition(layout), "_source": F.spark_partition_id()})
-        return placed.repartitionByRange(*order, "_source").drop("_source").sortWithinPartitions(*order)
+        """Sorted partitions: a small one is written as one file, and a large one by many tasks.
+
+        Adaptive execution sizes the tasks. Ranges would need a sample, for which all rows are computed once more.
+        """
+        width = max(shuffle_width(self.layer.spark), layout.n_rows // _FILE_ROWS)
+        placed = rows.withColumn(PARTITION_COLUMN, self._partition(layout))
+        return placed.hint("rebalance", width, PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN, *self.keys)
