@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epilake.operators.joins import join_salted, prefilter
+from epilake.operators.joins import join_salted, join_skewed, prefilter
 from epilake.operators.reshape import union_all
 from epilake.plans.bronze import tabulate
 from epilake.plans.fact import DAY_KEY, FactInputs, dedupe_countries
@@ -67,5 +67,8 @@ def _days_with_old_population(landed_countries: DataFrame, inputs: FactInputs, f
     codes = materialize(landed_countries.select("iso_code").distinct(), "landed_codes")
     countries, fact = prefilter([inputs.countries, fact], codes)
     current = dedupe_countries(countries).select("iso_code", F.col("population").alias("current"))
-    days = fact.select(*DAY_KEY, "population").distinct().join(current, "iso_code")
-    return days.where(~F.col("population").eqNullSafe(F.col("current")))
+    held = fact.select("iso_code", "population").distinct().join(current, "iso_code")
+    outdated = materialize(held.where(~F.col("population").eqNullSafe(F.col("current"))), "outdated_populations")
+    (fact,) = prefilter([fact], outdated.select("iso_code"))
+    days = fact.select(*DAY_KEY, "population").distinct()
+    return join_skewed(days, outdated, ["iso_code", "population"], "left_semi")

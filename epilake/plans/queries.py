@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from epilake.functions.aggregates import total
 from epilake.plans import appends, bronze, gold, revisions, silver
-from epilake.plans.fact import ROLLING_SUMS, FactInputs, dedupe_countries, fact_daily
+from epilake.plans.fact import ROLLING_SUMS, FactInputs, dedupe_countries, unordered_fact
 from epilake.plans.lenient import build_lenient
 from epilake.plans.reconciliation import RECONCILIATION_TABLE, reconcile
 from epilake.plans.refresh import refresh_from_bronze, refresh_from_landing
@@ -222,9 +222,10 @@ def append_landed_drops(spark: SparkSession, data_dir: str, warehouse: Warehouse
     tables = zip(appends.APPENDED_TABLES, vars(history).values())
     run_all(
         spark,
-        lambda: fact.replace(fact_daily(history), sized_like=history.cases),
         *(partial(appends.appendable(table, warehouse.silver).replace, silver.stamp(rows)) for table, rows in tables),
     )
+    layout = revisions.cases_table(warehouse.silver).layout
+    fact.replace(unordered_fact(FactInputs.stored(warehouse.silver)), sized_like=layout)
     appends.append_files(open_landing(spark, data_dir), warehouse.silver, warehouse.gold)
     return fact.read().select(
         "iso_code",

@@ -76,9 +76,9 @@ class PartitionedTable:
         """The stored rows."""
         return self.layer.read(self.name).drop(PARTITION_COLUMN)
 
-    def replace(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
-        """Replace the table whole. Rows that are costly to compute twice can be sized like a cheaper table."""
-        self._replace(rows, self._layout_for(sized_like or rows))
+    def replace(self, rows: DataFrame, sized_like: DataFrame | Layout | None = None) -> None:
+        """Replace the table whole. Rows that are costly to compute twice can be sized like a table or its layout."""
+        self._replace(rows, sized_like if isinstance(sized_like, Layout) else self._layout_for(sized_like or rows))
 
     def create(self, schema: StructType | str) -> None:
         """Create the table without rows, unless it exists."""

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from epilake.operators.days import DaySet
 from epilake.operators.reshape import literal_rows
 from epilake.operators.windows import series_cuts, trailing_sums
+from epilake.plans import queries
 from epilake.plans.fact import FactInputs, unordered_fact
 from epilake.sources.tables import TableFolder
 from epilake.storage.partitioned import PartitionedTable
-from tests.support import assert_same_rows, assert_same_table, defined, physical_plan, settings
+from tests.support import assert_same_rows, assert_same_table, defined, physical_plan, settings, watching_writes
 
 
 @pytest.mark.parametrize("max_words", [1000, 0])
@@ -65,3 +66,11 @@ def test_a_large_table_gets_larger_files_before_it_gets_more(spark, warehouse):
     table = PartitionedTable(warehouse.silver, "large", ("iso_code", "date"))
     table.replace(rows)
     assert len(table.read().inputFiles()) == 32
+
+
+def test_appending_builds_the_fact_from_stored_silver_without_cleaning_again(spark, messy_dir):
+    written = []
+    with watching_writes(written.append):
+        queries.append_landed_drops(spark, messy_dir)
+    fact_plans = [plan for plan in written if "new_cases_7d" in plan and "Window" in plan]
+    assert [("RLIKE" in plan, "rangepartitioning" in plan) for plan in fact_plans] == [(False, False)] * 2
