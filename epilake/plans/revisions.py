@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epilake.operators.days import DaySet
 from epilake.operators.joins import prefilter
 from epilake.operators.reshape import union_all, with_null_columns
-from epilake.plans.fact import DAY_KEY, ROLLING_ROWS, FactInputs, dedupe_countries, fact_daily, unordered_fact
+from epilake.plans.fact import DAY_KEY, ROLLING_ROWS, FactInputs, dedupe_countries, unordered_fact
 from epilake.plans.gold import FACT_TABLE
 from epilake.plans.silver import CASES, COUNTRY_META, require_complete, stamp
 from epilake.session import run_all
@@ -53,11 +53,9 @@ def unrevised(cases: DataFrame) -> DataFrame:
 
 def store_revisable(inputs: FactInputs, silver: Layer, gold: Layer) -> None:
     """Replace the silver cases and the fact by tables that are partitioned for revisions from the start."""
-    run_all(
-        gold.spark,
-        lambda: fact_table(gold).replace(fact_daily(inputs), sized_like=inputs.cases),
-        lambda: cases_table(silver).replace(unrevised(stamp(inputs.cases))),
-    )
+    cases = cases_table(silver)
+    cases.replace(unrevised(stamp(inputs.cases)))
+    fact_table(gold).replace(unordered_fact(replace(inputs, cases=CASES.stored(silver))), sized_like=cases.layout)
 
 
 def merge_revisions(messages: DataFrame, silver: Layer) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epilake.operators.days import DaySet
 from epilake.operators.reshape import literal_rows
 from epilake.operators.windows import series_cuts, trailing_sums
-from epilake.plans import queries
+from epilake.plans import queries, revisions
 from epilake.plans.fact import FactInputs, unordered_fact
 from epilake.sources.tables import TableFolder
 from epilake.storage.partitioned import PartitionedTable
@@ -74,3 +74,12 @@ def test_appending_builds_the_fact_from_stored_silver_without_cleaning_again(spa
         queries.append_landed_drops(spark, messy_dir)
     fact_plans = [plan for plan in written if "new_cases_7d" in plan and "Window" in plan]
     assert [("RLIKE" in plan, "rangepartitioning" in plan) for plan in fact_plans] == [(False, False)] * 2
+
+
+def test_a_revisable_fact_is_built_from_the_stored_cases_and_shares_their_layout(spark, messy_dir, warehouse):
+    written = []
+    with watching_writes(written.append):
+        revisions.store_revisable(FactInputs.derived(TableFolder(spark, messy_dir)), warehouse.silver, warehouse.gold)
+    (fact_plan,) = (plan for plan in written if "new_cases_7d" in plan)
+    assert "silver_cases" in fact_plan and "rangepartitioning" not in fact_plan
+    assert revisions.fact_table(warehouse.gold).layout == revisions.cases_table(warehouse.silver).layout
